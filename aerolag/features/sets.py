@@ -49,6 +49,7 @@ BASELINE_FEATURES = (
     "crs_elapsed_time",
     "distance",
 )
+SHORT_FEATURES = ("date_ordinal", "crs_elapsed_time", "distance")
 DURATION_FEATURES = ("date_ordinal", "taxi_out", "taxi_in", "crs_elapsed_time", "air_time", "distance")
 LINEAR_FEATURES = (
     *DURATION_FEATURES,
@@ -72,7 +73,7 @@ WEEK_AHEAD_FEATURES = tuple(name for name in BOOSTED_FEATURES if name not in ("a
 
 
 def baseline_features(flights: DataFrame) -> DataFrame:
-    """The `BASELINE_FEATURES` and `DURATION_FEATURES`: raw columns, and the date as a number."""
+    """The `BASELINE_FEATURES`, `SHORT_FEATURES` and `DURATION_FEATURES`: raw columns, and the date as a number."""
     return flights.withColumn("date_ordinal", date_ordinal("fl_date"))
 
 

@@ -21,6 +21,11 @@ def as_rows(rows: Iterable[Mapping[str, Column]]) -> Column:
     return F.stack(F.lit(len(rows)), *values).alias(*rows[0])
 
 
+def aggregate_rows(df: DataFrame, aggregates: Iterable[Mapping[str, Column]]) -> DataFrame:
+    """Compute several sets of aggregates in one pass, and give each set its own row even if ``df`` is empty."""
+    return df.agg(F.array([F.struct(named(each)) for each in aggregates]).alias("sets")).select(F.inline("sets"))
+
+
 def numbers_by_column(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per value present in the numeric ``columns``, as ``position`` (in ``columns``) and ``value``."""
     values = F.posexplode(F.array([number(name) for name in columns])).alias("position", "value")

@@ -45,9 +45,10 @@ class Frame:
 
     def window(self, key: Sequence[str], date: str) -> WindowSpec:
         """The frame over a table with one row per key and date."""
-        by_date = Window.partitionBy(*key).orderBy(date)
-        between = by_date.rangeBetween if self.calendar else by_date.rowsBetween
-        return between(-self.reach, -self.lag)
+        by_key = Window.partitionBy(*key)
+        if self.calendar:
+            return by_key.orderBy(F.unix_date(date)).rangeBetween(-self.reach, -self.lag)
+        return by_key.orderBy(date).rowsBetween(-self.reach, -self.lag)
 
     def mean(self, figure: ColumnOrName, key: Sequence[str], date: str) -> Column:
         """The rolling mean of a column in a table with one row per key and date."""
@@ -143,8 +144,8 @@ def add_rolling_features(
     enriched = events
     for key, table in zip(keys, concurrently(events.sparkSession, *[partial(table_of, key) for key in keys])):
         enriched = enriched.join(table, [*key.columns, date], "left")
-    added = [name for feature in features for name in (feature.count_name, feature.name) if name]
-    return enriched.select(*events.columns, *added)
+    counts = {each.count_name: F.zeroifnull(each.count_name) for each in features if each.count_name}
+    return enriched.select(*events.columns, *[each.name for each in features], *named(counts))
 
 
 def history_within_reach(history: DataFrame, events: DataFrame, date: str, frame: Frame) -> DataFrame:

@@ -103,6 +103,10 @@ OUTCOME_COLUMNS = (
     "no_name",
 )
 
+# The columns shown when flights are listed, and the total order that they are listed in.
+FLIGHT_SUMMARY = ("fl_date", "mkt_carrier", "mkt_carrier_fl_num", "origin_airport_id", "dest_airport_id", "arr_delay")
+DATE_ORDER = ("fl_date", "flight_id")
+
 SCHEDULE = without(FLIGHTS, OUTCOME_COLUMNS)
 
 FLIGHT_EXTRACT = without(FLIGHTS, ["flight_id", "mkt_unique_carrier", "branded_code_share", "op_unique_carrier"])

@@ -15,10 +15,12 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aerolag.sources import files
 
@@ -67,3 +69,14 @@ class CommitFolder:
         write(path)
         files.write_text(self.spark, f"{path}/{_MARKER}", "")
         return path
+
+    def read_parquet(self, schema: StructType, paths: Iterable[str] | None = None) -> DataFrame:
+        """The current writes, or some folders within this one, as one table.
+
+        A text field ``commit`` in the schema tells, in a form that sorts by age, which write a row comes from.
+        """
+        paths = list(self.current().values() if paths is None else paths)
+        if not paths:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self.spark.range(0).select(nulls).limit(0)
+        return self.spark.read.schema(schema).option("basePath", self.root).parquet(*paths).select(schema.names)

@@ -13,11 +13,6 @@ from aerolag.sources.commits import Commit, CommitFolder
 _WHOLE, _CHANGES = "whole.", "changes."
 
 
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table without rows, which the optimizer removes from unions and joins."""
-    return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
-
-
 class KeyedTable:
     """A stored table with one row per key.
 
@@ -28,7 +23,6 @@ class KeyedTable:
     def __init__(
         self, spark: SparkSession, root: str, schema: StructType, key: Sequence[str], max_changes: int = 16
     ):
-        self.spark = spark
         self.schema = schema
         self.key = list(key)
         self.max_changes = max_changes
@@ -41,10 +35,8 @@ class KeyedTable:
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that agree with some row of ``matching`` on its key columns."""
         commits = self._live_commits()
-        if not commits:
-            return empty_table(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self._folder.root)
-        versions = reader.parquet(*[commit.path for commit in commits])
+        with_commit = StructType([*self.schema]).add("commit", "string")
+        versions = self._folder.read_parquet(with_commit, [commit.path for commit in commits])
         if matching is not None:
             versions = versions.join(matching, [name for name in self.key if name in matching.columns], "semi")
         if len(commits) > 1:

@@ -9,7 +9,6 @@ from pyspark.sql.types import StructType
 from aerolag.schemas import INT, schema_of
 from aerolag.sources import files
 from aerolag.sources.commits import CommitFolder
-from aerolag.sources.keyed_table import empty_table
 
 _ALL_MONTHS = "all"
 _DIVISIONS = schema_of(year=INT, month=INT)
@@ -48,11 +47,7 @@ class MonthlyTable:
                 divisions = {_division_name(path): [path] for path in paths}
             else:
                 divisions[commit.name] = paths
-        current = [path for paths in divisions.values() for path in paths]
-        if not current:
-            return empty_table(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self._folder.root)
-        return reader.parquet(*current).select(self.schema.names)
+        return self._folder.read_parquet(self.schema, [path for paths in divisions.values() for path in paths])
 
     def _write(self, name: str, rows: DataFrame) -> None:
         divided = rows.withColumns({"year": F.year(self.date), "month": F.month(self.date)})

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolag import schemas
+from aerolag.operators.reshape import tagged_union
 from aerolag.sources import files
 
 
@@ -23,6 +24,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_history_and_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past and scheduled flights together: the columns known in advance, and each row's table as ``source``."""
+    return tagged_union({name: read_table(spark, data_dir, name) for name in ("flights", "flights_test")}, "source")
+
+
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table under the schema found in its files, for jobs that describe whatever columns it has."""
     return spark.read.parquet(table_path(data_dir, name))

@@ -85,7 +85,7 @@ def fetching_lookup(fetch: Callable[[Mapping[str, Any]], str | None], connection
 
 
 def flatten_responses(responses: DataFrame) -> DataFrame:
-    """Replace the JSON ``body`` of each response by ``usable``, the four readings and ``error``.
+    """Read the JSON ``body`` of each response into ``usable``, the four readings and ``error``.
 
     The readings are those of the first value of the first location. Each is null on its own if it is absent, empty
     or unreadable. A body without such a value is unusable, and ``error`` says why.
@@ -108,7 +108,7 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
         .when(F.isnull("_value"), "no values")
     )
     return parsed.select(
-        *[name for name in responses.columns if name != "body"],
+        *responses.columns,
         F.isnotnull("_value").alias("usable"),
         parse_decimal("_reading.wspd").alias("wspd"),
         parse_decimal("_reading.visibility").alias("visibility"),
