@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from aerolag.features import sets
 from aerolag.features.labels import DELAY, ROW_ID
-from aerolag.operators.cleaning import fill_missing, fit_means, nan_to_null
+from aerolag.operators.cleaning import complete_rows, fill_missing, fit_means, nan_to_null
 from aerolag.session import concurrently
 
 
@@ -25,12 +25,12 @@ def baseline_rows(flights: DataFrame) -> tuple[DataFrame, dict[str, float | None
 
 def linear_rows(flights: DataFrame, weather: DataFrame) -> DataFrame:
     """The flights that have all linear features."""
-    return _labelled(sets.linear_features, sets.LINEAR_FEATURES, flights, weather).dropna()
+    return complete_rows(_labelled(sets.linear_features, sets.LINEAR_FEATURES, flights, weather))
 
 
 def tuned_linear_rows(flights: DataFrame, weather: DataFrame, holidays: DataFrame) -> DataFrame:
     """The flights that have all tuned linear features."""
-    return _labelled(sets.tuned_linear_features, sets.TUNED_LINEAR_FEATURES, flights, weather, holidays).dropna()
+    return complete_rows(_labelled(sets.tuned_linear_features, sets.TUNED_LINEAR_FEATURES, flights, weather, holidays))
 
 
 def boosted_rows(flights: DataFrame, weather: DataFrame, holidays: DataFrame) -> DataFrame:

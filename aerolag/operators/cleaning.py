@@ -72,6 +72,19 @@ def fill_missing(df: DataFrame, values: Mapping[str, float | None]) -> DataFrame
     return df.withColumns({name: filled(name, value) for name, value in values.items()})
 
 
+def complete_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The rows in which none of the columns, by default all, is null or NaN.
+
+    ``dropna`` means the same, but its one condition over all columns cannot be pushed to the scan, and the optimizer
+    doubles its work on it for each of those columns that is renamed later.
+    """
+    schema = df.schema
+    fields = [schema[name] for name in columns or schema.names]
+    conditions = [f"`{field.name}` is not null" for field in fields]
+    conditions += [f"not isnan(`{field.name}`)" for field in fields if is_floating(field)]
+    return df.where(" and ".join(conditions))
+
+
 def nan_to_null(df: DataFrame) -> DataFrame:
     """The table with null in place of every NaN."""
     return df.withColumns({field.name: value_of(field) for field in df.schema if is_floating(field)})

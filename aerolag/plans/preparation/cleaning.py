@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from aerolag.features.labels import DELAY, ROW_ID, is_late
 from aerolag.functions.columns import named, number
-from aerolag.operators.cleaning import filled, fit_fences, inlier_mean, nan_to_null, remove_outliers, shared_columns
+from aerolag.operators.cleaning import (
+    complete_rows,
+    filled,
+    fit_fences,
+    inlier_mean,
+    nan_to_null,
+    remove_outliers,
+    shared_columns,
+)
 from aerolag.sources.output import JobOutput
 from aerolag.sources.tables import read_as_stored, read_table
 
@@ -76,5 +84,5 @@ def serving_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     flights, schedule = (read_as_stored(spark, data_dir, name) for name in ("flights", "flights_test"))
     features = shared_columns(flights, schedule, excluding=NOT_FEATURES)
-    complete = flights.dropna(subset=["tail_num", *features])
+    complete = complete_rows(flights, ["tail_num", *features])
     return nan_to_null(complete.select(ROW_ID, *features, DELAY, is_late().cast("int").alias("late")))
