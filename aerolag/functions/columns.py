@@ -26,6 +26,9 @@ def number(column: ColumnOrName) -> Column:
 
     Spark counts NaN as a value and orders it above every number, so aggregates and comparisons go through here.
     """
+    if isinstance(column, str) and column.isidentifier():
+        # One call into the JVM instead of four, which shows when a plan has hundreds of these.
+        return F.expr(f"nanvl(double(`{column}`), NULL)")
     return F.nanvl(as_column(column).cast("double"), F.lit(None))
 
 
@@ -47,3 +50,8 @@ def comparable_value_of(field: StructField) -> Column:
 def flag(condition: Column) -> Column:
     """1 where the condition holds, and 0 where it is false or null."""
     return F.when(condition, 1).otherwise(0)
+
+
+def sql_double(value: float | None) -> str:
+    """A fitted number as SQL text, without loss of precision."""
+    return "double(NULL)" if value is None else f"double('{float(value)!r}')"

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolag.functions.columns import comparable_value_of, number, value_of
+from aerolag.functions.columns import comparable_value_of, named, number, value_of
 from aerolag.operators.cleaning import FENCE_DISTANCE, fit_fences
 from aerolag.operators.quantiles import exact_quantiles
-from aerolag.operators.reshape import as_rows, numbers_by_column, summary_table, union_all
+from aerolag.operators.reshape import numbers_by_column, summary_table, union_all
 from aerolag.session import concurrently
 
 # 2 ** 14 registers give a standard error of 0.8%.
@@ -115,11 +115,13 @@ def distinct_counts(df: DataFrame) -> DataFrame:
 
 def estimate_distinct_counts(df: DataFrame) -> DataFrame:
     """Each column's number of values and a HyperLogLog estimate of how many are distinct."""
-    values = [comparable_value_of(field) for field in df.schema]
-    sketches = [F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS) for value in values]
+    # The sketch takes no doubles or dates and skips empty text, so it is given hashes.
+    hashes = {
+        field.name: F.when(value_of(field).isNotNull(), F.xxhash64(comparable_value_of(field))) for field in df.schema
+    }
     return _per_column(
-        df,
+        df.select(named(hashes)),
         df.columns,
-        value_count=[F.count(value) for value in values],
-        distinct_estimate=[F.hll_sketch_estimate(sketch) for sketch in sketches],
+        value_count=[F.count(name) for name in hashes],
+        distinct_estimate=[F.hll_sketch_estimate(F.hll_sketch_agg(name, _SKETCH_BITS)) for name in hashes],
     ).drop("row_count")

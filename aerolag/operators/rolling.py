@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from aerolag.functions.columns import ColumnOrName, flag, named, number
 from aerolag.operators.joins import as_lookup
-from aerolag.session import concurrently
+from aerolag.session import concurrently, spread
 
 
 @dataclass(frozen=True)
@@ -141,7 +141,7 @@ def add_rolling_features(
 
     # The joins that may shuffle come first, while the rows are still narrow.
     keys = sorted(by_key, key=lambda key: key.few_values)
-    enriched = events
+    enriched = spread(events, date) if len(keys) > 1 else events
     for key, table in zip(keys, concurrently(events.sparkSession, *[partial(table_of, key) for key in keys])):
         enriched = enriched.join(table, [*key.columns, date], "left")
     counts = {each.count_name: F.zeroifnull(each.count_name) for each in features if each.count_name}

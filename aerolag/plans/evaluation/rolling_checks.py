@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolag.features.history import KEYS, add_history
@@ -13,7 +13,7 @@ from aerolag.features.labels import DELAY
 from aerolag.functions.columns import number
 from aerolag.operators.correlation import pearson
 from aerolag.operators.metrics import regression_scores
-from aerolag.operators.reshape import aggregate_rows, union_all
+from aerolag.operators.reshape import aggregate_rows, as_rows, summary_table, union_all
 from aerolag.operators.rolling import Frame, by_key_and_date
 from aerolag.sources.tables import read_table
 
@@ -23,7 +23,7 @@ def rolling_baseline_backtest(
 ) -> DataFrame:
     """The error of forecasting each flight's delay by a key's lagged weekly mean: the figure a model has to beat."""
     forecasts = add_history(read_table(spark, data_dir, "flights"), [f"arr_delay_by_{key}" for key in keys])
-    scores = [{"key_name": _key_name(key), **regression_scores(DELAY, f"arr_delay_by_{key}")} for key in keys]
+    scores = [{"key_name": F.lit(_key_name(key)), **regression_scores(DELAY, f"arr_delay_by_{key}")} for key in keys]
     return aggregate_rows(forecasts, scores).drop("mse")
 
 
@@ -42,10 +42,27 @@ def rolling_window_comparison(
     """
     flights = read_table(spark, data_dir, "flights")
     frames = [Frame(span, lag) for span, lag in product(spans, lags)]
-    return union_all(_compare_frames(flights, key, frames) for key in keys)
+    wanted = summary_table(
+        spark,
+        [(_key_name(key), frame.span, frame.lag) for key, frame in product(keys, frames)],
+        "key_name string, span_days int, lag_days int",
+    )
+    days = union_all(_daily_pairs(flights, key, frames) for key in keys)
 
+    feature, flight_count = F.col("feature"), F.col("delay_count")
+    count, features, delays = F.sum(flight_count), F.sum(flight_count * feature), F.sum("delay_sum")
+    correlation = pearson(
+        F.sum(feature * F.col("delay_sum")) - features * delays / count,
+        F.sum(flight_count * feature * feature) - features * features / count,
+        F.sum("delay_squares") - delays * delays / count,
+    )
+    both_vary = (F.min(feature) < F.max(feature)) & (F.min("delay_min") < F.max("delay_max"))
+    found = days.groupBy(wanted.columns).agg(count.alias("pair_count"), F.when(both_vary, correlation).alias("correlation"))
+    return wanted.join(found, wanted.columns, "left").fillna(0, ["pair_count"])
 
-def _compare_frames(flights: DataFrame, key: str, frames: Sequence[Frame]) -> DataFrame:
+
+def _daily_pairs(flights: DataFrame, key: str, frames: Sequence[Frame]) -> DataFrame:
+    """One row per frame, key and date that has both the ``feature`` and arrival delays, with sums of the latter."""
     columns, delay = KEYS[key].columns, number(DELAY)
     daily = by_key_and_date(
         flights,
@@ -59,30 +76,14 @@ def _compare_frames(flights: DataFrame, key: str, frames: Sequence[Frame]) -> Da
         delay_max=F.max(delay),
     )
     features = {f"feature_{at}": frame.mean("dep_delay", columns, "fl_date") for at, frame in enumerate(frames)}
-    rows = [
-        {"key_name": _key_name(key), "span_days": F.lit(frame.span), "lag_days": F.lit(frame.lag), **_correlation(name)}
+    each_frame = as_rows(
+        {"span_days": F.lit(frame.span), "lag_days": F.lit(frame.lag), "feature": F.col(name)}
         for name, frame in zip(features, frames)
-    ]
-    return aggregate_rows(daily.withColumns(features), rows)
-
-
-def _correlation(name: str) -> dict[str, Column]:
-    """Aggregates over daily rows that correlate a daily feature with the delays of that day's flights."""
-    feature, flights = F.col(name), F.col("delay_count")
-
-    def paired(value: Column) -> Column:
-        return F.when(feature.isNotNull() & (flights > 0), value)
-
-    count, features, delays = (F.sum(paired(each)) for each in (flights, flights * feature, F.col("delay_sum")))
-    correlation = pearson(
-        F.sum(paired(feature * F.col("delay_sum"))) - features * delays / count,
-        F.sum(paired(flights * feature * feature)) - features * features / count,
-        F.sum(paired(F.col("delay_squares"))) - delays * delays / count,
     )
-    feature_varies = F.min(paired(feature)) < F.max(paired(feature))
-    delay_varies = F.min(paired(F.col("delay_min"))) < F.max(paired(F.col("delay_max")))
-    return {"pair_count": F.zeroifnull(count), "correlation": F.when(feature_varies & delay_varies, correlation)}
+    sums = [name for name in daily.columns if name.startswith("delay_")]
+    pairs = daily.withColumns(features).select(F.lit(_key_name(key)).alias("key_name"), each_frame, *sums)
+    return pairs.where("feature is not null and delay_count > 0")
 
 
-def _key_name(key: str) -> Column:
-    return F.lit(", ".join(KEYS[key].columns))
+def _key_name(key: str) -> str:
+    return ", ".join(KEYS[key].columns)

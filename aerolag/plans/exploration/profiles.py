@@ -11,6 +11,7 @@ from aerolag.functions.columns import is_floating, named, number
 from aerolag.operators import profiling
 from aerolag.operators.cleaning import filled, fit_fences, inlier_mean
 from aerolag.operators.reshape import tagged_union, union_all
+from aerolag.session import spread
 from aerolag.sources.tables import read_as_stored, read_table
 
 _FENCED = ("arr_delay", "dep_delay", "taxi_out", "taxi_in", "air_time", "crs_elapsed_time", "flights")
@@ -69,8 +70,8 @@ def cardinality_profile(spark: SparkSession, data_dir: str, *, limit: int = 50)
 
 
 def approx_cardinality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of each flight column's number of distinct values, without shuffling any value."""
-    return profiling.estimate_distinct_counts(read_table(spark, data_dir, "flights"))
+    """An estimate of each flight column's number of distinct values, from one small sketch per column."""
+    return profiling.estimate_distinct_counts(spread(read_table(spark, data_dir, "flights"), "flight_id"))
 
 
 def delay_exploration_report(

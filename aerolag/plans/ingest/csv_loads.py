@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolag.schemas import FLIGHT_EXTRACT, WEATHER_READINGS
+from aerolag.session import spread
 from aerolag.sources.csv_lines import BAD, GOOD, SKIPPED, CsvLayout, keep_text_of_bad_lines, parse_lines, read_lines
 from aerolag.sources.output import JobOutput
 from aerolag.sources.tables import read_table
@@ -75,4 +76,4 @@ def flight_csv_audit(spark: SparkSession, data_dir: str, *, csv_dir: str | None
 
 
 def _lines(spark: SparkSession, data_dir: str, table: str, csv_dir: str | None) -> DataFrame:
-    return read_lines(spark, csv_dir) if csv_dir else read_table(spark, data_dir, table)
+    return spread(read_lines(spark, csv_dir) if csv_dir else read_table(spark, data_dir, table))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from aerolag.functions.calendar import in_period, month_label
 from aerolag.functions.columns import number
 from aerolag.schemas import FLIGHT_EXTRACT
+from aerolag.session import spread
 from aerolag.sources.commits import CommitFolder
 from aerolag.sources.csv_files import read_csv, write_csv
 from aerolag.sources.output import JobOutput
@@ -39,7 +40,7 @@ def write_extract(source: DataFrame, extract: Extract, collection: CommitFolder)
     Other extracts stay as they are. The same extract, run again, takes the place of its earlier run.
     """
     wanted = in_period("fl_date", extract.start, extract.until) & F.col("mkt_carrier").like(extract.carrier_pattern)
-    rows = source.where(wanted).select([F.col(field.name).cast(field.dataType) for field in FLIGHT_EXTRACT])
+    rows = spread(source.where(wanted), "fl_date").to(FLIGHT_EXTRACT)
     pattern = hashlib.sha256(extract.carrier_pattern.encode()).hexdigest()[:16]
     collection.commit(lambda path: write_csv(rows, path), f"{extract.start}_{extract.until}_{pattern}")
 

@@ -13,7 +13,7 @@ from aerolag.functions.calendar import is_clock_time
 from aerolag.functions.columns import number
 from aerolag.operators.duplicates import content_digest, later_copies
 from aerolag.schemas import without
-from aerolag.session import checkpoint
+from aerolag.session import checkpoint, spread
 from aerolag.sources.output import JobOutput
 from aerolag.sources.tables import read_table
 
@@ -43,7 +43,7 @@ def find_violations(flights: DataFrame) -> DataFrame:
     """One row per flight and ``rule`` that it breaks. The wide rows are read once and never shuffled."""
     broken = F.array([F.when(breaks, rule) for rule, breaks in row_rules().items()])
     digest = content_digest(without(flights.schema, [ROW_ID]))
-    checked = checkpoint(flights.select(ROW_ID, digest.alias("digest"), F.array_compact(broken).alias("broken")))
+    checked = checkpoint(spread(flights, ROW_ID).select(ROW_ID, digest.alias("digest"), F.array_compact(broken).alias("broken")))
     repeats = later_copies(checked, ROW_ID, "digest").withColumn("rule", F.lit(REPEATED))
     return checked.select(ROW_ID, F.explode("broken").alias("rule")).unionByName(repeats)
 

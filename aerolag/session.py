@@ -68,10 +68,16 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give every core a share of a stored table that has too few splits; a large table is left as it is."""
+def spread(df: DataFrame, *by: str) -> DataFrame:
+    """Give every core a share of a table that is stored in too few pieces, ahead of costly work on each row.
+
+    ``by`` names columns that tell rows apart; without them rows are dealt out in turn. Any other table, and so
+    every large one, is left as it is.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() * 2 <= cores else df
+    if 0 < len(df.inputFiles()) * 2 <= cores and df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores, *by)
+    return df
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -66,19 +66,18 @@ def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     raw_schema = ", ".join(
         f"`{field.name}` {'string' if field in ranged else field.dataType.simpleString()}" for field in layout.fields
     )
-    record = F.when(text.rlike(layout.line_pattern), F.from_csv(text, raw_schema, CSV_DIALECT))
+    record = F.when(F.col("_well_formed"), F.from_csv(text, raw_schema, CSV_DIALECT))
     # Behind a generator the line is parsed once; a later filter would otherwise repeat that for every field.
-    parsed = lines.withColumn("_record", F.explode(F.array(record)))
+    parsed = lines.withColumn("_well_formed", text.rlike(layout.line_pattern)).select("*", F.inline(F.array(record)))
 
-    raw = {name: F.col(f"_record.`{name}`") for name in layout.schema.names}
-    typed = raw | {field.name: _within_range(raw[field.name], field.dataType) for field in ranged}
-    fits = [raw[field.name].isNull() | typed[field.name].isNotNull() for field in ranged]
+    typed = {field.name: _within_range(field) for field in ranged}
+    fits = [F.isnull(name) | value.isNotNull() for name, value in typed.items()]
     status = (
         F.when((text == "") | text.startswith(layout.header_start), SKIPPED)
-        .when(reduce(operator.and_, fits, F.col("_record").isNotNull()), GOOD)
+        .when(reduce(operator.and_, fits, F.col("_well_formed")), GOOD)
         .otherwise(BAD)
     )
-    return parsed.withColumns({"status": status, **typed}).drop("_record")
+    return parsed.withColumns({"status": status, **typed}).select(*lines.columns, "status", *layout.schema.names)
 
 
 def keep_text_of_bad_lines(parsed: DataFrame) -> DataFrame:
@@ -87,9 +86,9 @@ def keep_text_of_bad_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(status != SKIPPED).withColumn("line_text", F.when(status == BAD, F.col("line_text")))
 
 
-def _within_range(text: Column, data_type: DataType) -> Column:
+def _within_range(field: StructField) -> Column:
     """The date or whole number, or null for a day that does not exist or a number too large for its type."""
-    return F.substring_index(text, ".", 1).try_cast(data_type.simpleString())
+    return F.substring_index(field.name, ".", 1).try_cast(field.dataType.simpleString())
 
 
 def _field_pattern(data_type: DataType) -> str:
