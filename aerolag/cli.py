@@ -25,7 +25,10 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:<31}{inspect.getdoc(job).splitlines()[0]}")
         return
 
-    name, given = (args.job, args.set) if args.command == "run" else ("adhoc_sql_query", [f"statement={args.statement}"])
+    if args.command == "sql":
+        name, given = "adhoc_sql_query", [f"statement={args.statement}"]
+    else:
+        name, given = args.job, args.set
     if name not in catalog:
         parser.error(f"there is no job {name!r}; see 'aerolag list'")
     job = catalog[name]

@@ -6,6 +6,8 @@ filled or dropped here, and columns that the caller does not select are never co
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from aerolag.features.crosses import CROSSES, add_crosses
@@ -23,7 +25,7 @@ _AIRPORT_HISTORY = (
     "traffic_by_dest",
     "dep_delay_by_origin",
 )
-_FULL_HISTORY = (
+HISTORY_FEATURES = (
     "taxi_out_by_origin",
     "taxi_in_by_dest",
     "taxi_out_by_number",
@@ -63,7 +65,7 @@ BOOSTED_FEATURES = (
     "crs_elapsed_time",
     "air_time",
     "distance",
-    *_FULL_HISTORY,
+    *HISTORY_FEATURES,
     *MONTH_FLAGS,
     *WEATHER_FEATURES,
     "federal_holiday",
@@ -89,7 +91,7 @@ def tuned_linear_features(flights: DataFrame, weather: DataFrame, holidays: Data
 
 def boosted_features(flights: DataFrame, weather: DataFrame, holidays: DataFrame) -> DataFrame:
     """The 53 `BOOSTED_FEATURES`: lagged weekly means by four keys, months, weather, holidays and products."""
-    enriched = _with_history_and_weather(flights, weather, _FULL_HISTORY, LAGGED_WEEK)
+    enriched = _with_history_and_weather(flights, weather, HISTORY_FEATURES, LAGGED_WEEK)
     return add_crosses(add_holidays(enriched, holidays))
 
 
@@ -99,7 +101,7 @@ def week_ahead_features(flights: DataFrame, holidays: DataFrame, history: DataFr
     Training and scoring share this one definition: past flights are their own history, and a schedule gets the
     past flights as ``history``.
     """
-    enriched = _with_calendar(add_history(flights, _FULL_HISTORY, LAST_KNOWN_WEEK, history))
+    enriched = _with_calendar(add_history(flights, HISTORY_FEATURES, LAST_KNOWN_WEEK, history))
     return add_crosses(add_holidays(enriched, holidays))
 
 
@@ -107,7 +109,7 @@ def _with_calendar(flights: DataFrame) -> DataFrame:
     return flights.withColumns({"date_ordinal": date_ordinal("fl_date"), **month_flags("fl_date")})
 
 
-def _with_history_and_weather(flights: DataFrame, weather: DataFrame, names: tuple[str, ...], frame: Frame) -> DataFrame:
+def _with_history_and_weather(flights: DataFrame, weather: DataFrame, names: Sequence[str], frame: Frame) -> DataFrame:
     enriched, daily = concurrently(
         flights.sparkSession, lambda: add_history(flights, names, frame), lambda: daily_weather(weather)
     )

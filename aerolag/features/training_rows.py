@@ -43,7 +43,9 @@ def week_ahead_rows(flights: DataFrame, holidays: DataFrame) -> DataFrame:
     return _labelled(sets.week_ahead_features, sets.WEEK_AHEAD_FEATURES, flights, holidays)
 
 
-def _labelled(build: Callable[..., DataFrame], names: Sequence[str], flights: DataFrame, *others: DataFrame) -> DataFrame:
+def _labelled(
+    build: Callable[..., DataFrame], names: Sequence[str], flights: DataFrame, *others: DataFrame
+) -> DataFrame:
     features, fill_values = concurrently(
         flights.sparkSession, lambda: build(flights, *others), lambda: fit_means(flights, [DELAY])
     )

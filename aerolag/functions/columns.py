@@ -39,7 +39,7 @@ def is_floating(field: StructField) -> bool:
 
 def value_of(field: StructField) -> Column:
     """A field of any type, null where it is NaN."""
-    return F.nanvl(field.name, F.lit(None)) if is_floating(field) else F.col(field.name)
+    return F.expr(f"nanvl(`{field.name}`, NULL)" if is_floating(field) else f"`{field.name}`")
 
 
 def comparable_value_of(field: StructField) -> Column:

@@ -15,7 +15,8 @@ from aerolag.operators.reshape import summary_table
 def pearson(products: Column, squares_a: Column, squares_b: Column) -> Column:
     """The correlation from sums of deviations; null if either side is constant."""
     ratio = products / (F.sqrt(squares_a) * F.sqrt(squares_b))
-    return F.when((squares_a > 0) & (squares_b > 0) & ~F.isnan(ratio), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio)))
+    defined = (squares_a > 0) & (squares_b > 0) & ~F.isnan(ratio)
+    return F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio)))
 
 
 def correlate(df: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataFrame:

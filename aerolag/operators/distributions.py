@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolag.functions.columns import ColumnOrName, number
 from aerolag.functions.numeric import bin_start
-from aerolag.operators.reshape import as_rows
+from aerolag.operators.quantiles import exact_quantiles
+from aerolag.operators.reshape import as_rows, summary_table
 
 # The chi-squared quantile with two degrees of freedom at the 5% level.
 JARQUE_BERA_LIMIT = 5.991465
@@ -31,6 +33,16 @@ def joint_histograms(df: DataFrame, widths: Mapping[str, float], target: str, ta
     return binned.dropna().groupBy("feature", "feature_bin", "target_bin").count()
 
 
+def normal_quantiles(df: DataFrame, column: str, steps: int) -> DataFrame:
+    """The points of a normal Q-Q plot: each exact ``quantile`` beside that of the best-fitting normal distribution."""
+    probabilities = [step / steps for step in range(1, steps)]
+    observed = exact_quantiles(df, [column], probabilities)[column]
+    mean, deviation = df.agg(F.avg(number(column)), F.std(number(column))).first()
+    normal = [NormalDist(mean, deviation).inv_cdf(each) if deviation else mean for each in probabilities]
+    rows = zip(probabilities, observed, normal)
+    return summary_table(df.sparkSession, rows, "probability double, quantile double, normal_quantile double")
+
+
 def normality_test(column: ColumnOrName) -> dict[str, Column]:
     """Aggregates for the Jarque-Bera test, which needs only moments. They are null if all values are equal."""
     value = number(column)

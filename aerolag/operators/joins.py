@@ -33,7 +33,15 @@ def as_lookup(table: DataFrame) -> DataFrame:
     size = Observation()
     stored = checkpoint(table.observe(size, F.sum(row_bytes).alias("bytes")))
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(stored) if (size.get["bytes"] or 0) <= limit else stored
+    return F.broadcast(stored) if (size.get["bytes"] or 0) <= limit else as_large(stored)
+
+
+def as_large(table: DataFrame) -> DataFrame:
+    """Mark a table that grows with the data for a sort-merge join.
+
+    Spark guesses sizes from compressed files, and would broadcast millions of rows where those compress well.
+    """
+    return table.hint("merge")
 
 
 def attach(df: DataFrame, lookup: DataFrame, on: Mapping[str, str], prefix: str = "") -> DataFrame:

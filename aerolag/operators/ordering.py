@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolag.operators.reshape import summary_table, tagged_union
@@ -19,7 +19,7 @@ TOP_K_LIMIT = 1_000_000
 _MAX_SORTED_FILES = 100_000
 
 
-def _ascending(order: Sequence[str]) -> list:
+def _ascending(order: Sequence[str]) -> list[Column]:
     return [F.asc_nulls_last(name) for name in order]
 
 
@@ -42,6 +42,13 @@ def write_in_order(df: DataFrame, order: Sequence[str], target: CommitFolder, po
     return numbered.select(*df.columns, (F.col("_start") + F.col("_row")).alias(position))
 
 
+def first_rows(df: DataFrame, order: Sequence[str], size: int) -> DataFrame:
+    """The first ``size`` rows of a total order, however many that is."""
+    if size <= TOP_K_LIMIT:
+        return df.orderBy(_ascending(order)).limit(size)
+    return page(df, order, size, 0, "_position").drop("_position")
+
+
 def page(df: DataFrame, order: Sequence[str], size: int, offset: int, position: str) -> DataFrame:
     """The rows at positions ``offset + 1`` to ``offset + size`` of a total order, with their ``position``.
 
@@ -50,7 +57,7 @@ def page(df: DataFrame, order: Sequence[str], size: int, offset: int, position:
     if size < 0 or offset < 0:
         raise ValueError(f"Size and offset cannot be negative, got {size} and {offset}")
     if offset + size <= TOP_K_LIMIT:
-        numbered = _number_few(df.orderBy(_ascending(order)).limit(offset + size), order, position)
+        numbered = _number_few(first_rows(df, order, offset + size), order, position)
     else:
         spark = df.sparkSession
         numbered = write_in_order(df, order, CommitFolder(spark, new_folder(spark, "sorted")), position)
@@ -62,7 +69,7 @@ def head_and_tail(df: DataFrame, order: Sequence[str], head: int, tail: int) ->
     if max(head, tail) > TOP_K_LIMIT:
         raise ValueError(f"A preview holds at most {TOP_K_LIMIT} rows a side; use pages for more")
     sides = {
-        "head": df.orderBy(_ascending(order)).limit(head),
+        "head": first_rows(df, order, head),
         "tail": df.orderBy([F.desc_nulls_first(name) for name in order]).limit(tail),
     }
     both = tagged_union({side: _number_few(rows, order, "place") for side, rows in sides.items()}, "side")

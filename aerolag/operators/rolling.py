@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aerolag.functions.columns import ColumnOrName, flag, named, number
-from aerolag.operators.joins import as_lookup
+from aerolag.operators.joins import as_large, as_lookup
 from aerolag.session import concurrently, spread
 
 
@@ -137,11 +137,11 @@ def add_rolling_features(
     def table_of(key: Key) -> DataFrame:
         source, also_for = (events, None) if history is None else (history, events)
         table = rolling_table(source, by_key[key], date, also_for)
-        return as_lookup(table) if key.few_values else table
+        return as_lookup(table) if key.few_values else as_large(table)
 
-    # The joins that may shuffle come first, while the rows are still narrow.
+    # The joins that shuffle come first, while the rows are still narrow.
     keys = sorted(by_key, key=lambda key: key.few_values)
-    enriched = spread(events, date) if len(keys) > 1 else events
+    enriched = spread(events) if len(keys) > 1 and keys[0].few_values else events
     for key, table in zip(keys, concurrently(events.sparkSession, *[partial(table_of, key) for key in keys])):
         enriched = enriched.join(table, [*key.columns, date], "left")
     counts = {each.count_name: F.zeroifnull(each.count_name) for each in features if each.count_name}

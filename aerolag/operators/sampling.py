@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolag.functions.hashing import uniform
-from aerolag.operators.ordering import page
+from aerolag.operators.ordering import first_rows
 
 DEFAULT_SEED = 17
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
@@ -46,5 +46,5 @@ def sample_exactly(df: DataFrame, size: int, row_id: str, seed: int = DEFAULT_SE
     for bound, count in sorted(drawn.groupBy(level).count().collect()):
         candidates += count
         if candidates > size:
-            return page(drawn.where(level <= bound), ["_draw", row_id], size, 0, "_position").select(df.columns)
+            return first_rows(drawn.where(level <= bound), ["_draw", row_id], size).drop("_draw")
     return df

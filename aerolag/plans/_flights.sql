@@ -13,4 +13,4 @@ SELECT * REPLACE (
     if(isnan(total_add_gtime), NULL, total_add_gtime) AS total_add_gtime,
     if(isnan(longest_add_gtime), NULL, longest_add_gtime) AS longest_add_gtime
 ), fl_date - DATE '0001-01-01' + 1 AS date_ordinal
-FROM flights AS stored
+FROM flights

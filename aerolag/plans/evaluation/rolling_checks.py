@@ -1,4 +1,4 @@
-"""How much the rolling means say about the delay by themselves."""
+"""How much the rolling means say about the delay by themselves, and how far ahead they reach."""
 
 from __future__ import annotations
 
@@ -8,14 +8,15 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolag.features.history import KEYS, add_history
+from aerolag.features.history import KEYS, LAST_KNOWN_WEEK, add_history
 from aerolag.features.labels import DELAY
+from aerolag.features.sets import HISTORY_FEATURES
 from aerolag.functions.columns import number
 from aerolag.operators.correlation import pearson
 from aerolag.operators.metrics import regression_scores
 from aerolag.operators.reshape import aggregate_rows, as_rows, summary_table, union_all
 from aerolag.operators.rolling import Frame, by_key_and_date
-from aerolag.sources.tables import read_table
+from aerolag.sources.tables import read_table, read_tables
 
 
 def rolling_baseline_backtest(
@@ -57,10 +58,26 @@ def rolling_window_comparison(
         F.sum("delay_squares") - delays * delays / count,
     )
     both_vary = (F.min(feature) < F.max(feature)) & (F.min("delay_min") < F.max("delay_max"))
-    found = days.groupBy(wanted.columns).agg(count.alias("pair_count"), F.when(both_vary, correlation).alias("correlation"))
+    found = days.groupBy(wanted.columns).agg(
+        count.alias("pair_count"), F.when(both_vary, correlation).alias("correlation")
+    )
     return wanted.join(found, wanted.columns, "left").fillna(0, ["pair_count"])
 
 
+def schedule_feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each scheduled date and rolling feature, the share of flights that have the feature.
+
+    The shares are zero beyond twelve days after the history ends. They show how far ahead a forecast is informed.
+    """
+    flights, schedule = read_tables(spark, data_dir, "flights", "flights_test")
+    enriched = add_history(schedule, HISTORY_FEATURES, LAST_KNOWN_WEEK, flights)
+    known = {name: F.count(name) for name in HISTORY_FEATURES}
+    daily = by_key_and_date(enriched, [], "fl_date", flight_count=F.count("*"), **known)
+    counts = daily.unpivot(["fl_date", "flight_count"], list(known), "feature", "known_count")
+    share = (F.col("known_count") / F.col("flight_count")).alias("known_share")
+    return counts.select("fl_date", "feature", "flight_count", "known_count", share)
+
+
 def _daily_pairs(flights: DataFrame, key: str, frames: Sequence[Frame]) -> DataFrame:
     """One row per frame, key and date that has both the ``feature`` and arrival delays, with sums of the latter."""
     columns, delay = KEYS[key].columns, number(DELAY)

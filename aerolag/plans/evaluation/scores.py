@@ -55,9 +55,10 @@ def classification_metrics(spark: SparkSession, data_dir: str, *, threshold: flo
 
 def threshold_sweep(spark: SparkSession, data_dir: str, *, steps: int = 20) -> DataFrame:
     """How each run's accuracy and recall change as the threshold rises from 0 to 1 in equal steps."""
-    swept = sweep_thresholds(read_table(spark, data_dir, "holdout_scores"), is_late(), _PROBABILITY, ["run_name"], steps)
+    scores = read_table(spark, data_dir, "holdout_scores")
+    swept = sweep_thresholds(scores, is_late(), _PROBABILITY, ["run_name"], steps).withColumnsRenamed(_CLASS_NAMES)
     predicted_late = (F.col("tp") + F.col("fp")).alias("predicted_late")
-    return swept.select("run_name", "step", "threshold", predicted_late, "accuracy", F.col("recall").alias("late_recall"))
+    return swept.select("run_name", "step", "threshold", predicted_late, "accuracy", "late_recall")
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:

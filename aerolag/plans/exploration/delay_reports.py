@@ -82,8 +82,9 @@ def recurring_late_flights(spark: SparkSession, data_dir: str, *, top: int = 10,
         )
         .where(F.col("flight_count") >= min_flights)
     )
-    order = Window.partitionBy("mkt_carrier").orderBy(F.desc("late_share"), F.desc("flight_count"), "mkt_carrier_fl_num")
-    ranked = numbers.select("mkt_carrier", F.row_number().over(order).alias("place"), *numbers.columns[1:])
+    order = [F.desc("late_share"), F.desc("flight_count"), "mkt_carrier_fl_num"]
+    place = F.row_number().over(Window.partitionBy("mkt_carrier").orderBy(order))
+    ranked = numbers.select("mkt_carrier", place.alias("place"), *numbers.columns[1:])
     return ranked.where(F.col("place") <= top)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aerolag.features.labels import DELAY
 from aerolag.functions.columns import named
-from aerolag.operators.distributions import histogram, joint_histograms, normality_test
+from aerolag.operators.distributions import histogram, joint_histograms, normal_quantiles, normality_test
 from aerolag.operators.reshape import as_rows
 from aerolag.sources.tables import read_table
 
@@ -42,3 +42,11 @@ def delay_normality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     delays = read_table(spark, data_dir, "flights").select(scopes, DELAY).dropna()
     return delays.groupBy("scope", "mkt_carrier").agg(*named(normality_test(DELAY)))
+
+
+def delay_normal_quantiles(spark: SparkSession, data_dir: str, *, column: str = DELAY, steps: int = 100) -> DataFrame:
+    """The delay's exact percentiles beside those of a normal distribution with the same mean and deviation.
+
+    On millions of flights every test rejects normality. This shows where the delay departs from it, and by how much.
+    """
+    return normal_quantiles(read_table(spark, data_dir, "flights"), column, steps)

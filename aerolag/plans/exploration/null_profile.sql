@@ -5,7 +5,7 @@ WITH counts AS (
     FROM ${_schedule}
     UNION ALL BY NAME
     SELECT 'weather' AS table_name, count(*) AS row_count, count(COLUMNS(*))
-    FROM (SELECT * REPLACE (if(isnan(wspd), NULL, wspd) AS wspd, if(isnan(visibility), NULL, visibility) AS visibility) FROM weather)
+    FROM ${_weather}
 )
 SELECT
     table_name, name AS column_name, row_count, row_count - value AS null_count,

@@ -26,7 +26,9 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {name: read_as_stored(spark, data_dir, name) for name in ("flights", "flights_test")}
     layouts = tagged_union({name: profiling.column_layout(table) for name, table in tables.items()}, "table_name")
     known = F.col("column_name").isin(tables["flights_test"].columns).alias("known_in_advance")
-    return layouts.select("table_name", "column_name", "column_position", "data_type", known, "row_count", "column_count")
+    return layouts.select(
+        "table_name", "column_name", "column_position", "data_type", known, "row_count", "column_count"
+    )
 
 
 def null_profile(

@@ -1,8 +1,8 @@
 WITH daily AS (
     SELECT
-        fl_date, city_name, avg(if(isnan(wspd), NULL, wspd)) AS wspd, avg(if(isnan(visibility), NULL, visibility)) AS visibility,
+        fl_date, city_name, avg(wspd) AS wspd, avg(visibility) AS visibility,
         flatten(list(string_split(conditions, ', '))) AS labels
-    FROM weather
+    FROM ${_weather}
     GROUP BY fl_date, city_name
 )
 SELECT

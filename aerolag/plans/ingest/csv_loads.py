@@ -5,7 +5,7 @@ Each job reads a table of lines or, given ``csv_dir``, the files in that folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolag.schemas import FLIGHT_EXTRACT, WEATHER_READINGS
@@ -55,7 +55,7 @@ def flight_csv_audit(spark: SparkSession, data_dir: str, *, csv_dir: str | None
     """Count each extract's skipped, good, bad and repeated lines, and give the dates that it covers.
 
     Repeats show that pages of the extract overlapped or that it was run twice. Lines are compared by their SHA-256,
-    so their text is not shuffled.
+    which is far shorter to shuffle than their text.
     """
     parsed = parse_lines(_lines(spark, data_dir, "flight_csv_lines", csv_dir), FLIGHT_CSV)
     good = F.col("status") == GOOD
@@ -65,11 +65,14 @@ def flight_csv_audit(spark: SparkSession, data_dir: str, *, csv_dir: str | None
         F.when(good, F.col("fl_date")).alias("fl_date"),
         F.when(good, F.unhex(F.sha2("line_text", 256))),
     ).count()
-    counts = {status: F.sum(F.when(F.col("status") == status, F.col("count")).otherwise(0)) for status in (SKIPPED, GOOD, BAD)}
+
+    def lines(status: str) -> Column:
+        return F.sum(F.when(F.col("status") == status, F.col("count")).otherwise(0))
+
     return distinct.groupBy("file_name").agg(
         F.sum("count").alias("line_count"),
-        *[count.alias(f"{status}_count") for status, count in counts.items()],
-        (counts[GOOD] - F.count_if(good)).alias("repeated_count"),
+        *[lines(status).alias(f"{status}_count") for status in (SKIPPED, GOOD, BAD)],
+        (lines(GOOD) - F.count_if(good)).alias("repeated_count"),
         F.min("fl_date").alias("first_date"),
         F.max("fl_date").alias("last_date"),
     )

@@ -40,7 +40,8 @@ def write_extract(source: DataFrame, extract: Extract, collection: CommitFolder)
     Other extracts stay as they are. The same extract, run again, takes the place of its earlier run.
     """
     wanted = in_period("fl_date", extract.start, extract.until) & F.col("mkt_carrier").like(extract.carrier_pattern)
-    rows = spread(source.where(wanted), "fl_date").to(FLIGHT_EXTRACT)
+    columns = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in FLIGHT_EXTRACT]
+    rows = spread(source.where(wanted).selectExpr(columns))
     pattern = hashlib.sha256(extract.carrier_pattern.encode()).hexdigest()[:16]
     collection.commit(lambda path: write_csv(rows, path), f"{extract.start}_{extract.until}_{pattern}")
 

@@ -41,9 +41,9 @@ def row_rules() -> dict[str, Column]:
 
 def find_violations(flights: DataFrame) -> DataFrame:
     """One row per flight and ``rule`` that it breaks. The wide rows are read once and never shuffled."""
-    broken = F.array([F.when(breaks, rule) for rule, breaks in row_rules().items()])
+    broken = F.array_compact(F.array([F.when(breaks, rule) for rule, breaks in row_rules().items()]))
     digest = content_digest(without(flights.schema, [ROW_ID]))
-    checked = checkpoint(spread(flights, ROW_ID).select(ROW_ID, digest.alias("digest"), F.array_compact(broken).alias("broken")))
+    checked = checkpoint(flights.select(ROW_ID, digest.alias("digest"), broken.alias("broken")))
     repeats = later_copies(checked, ROW_ID, "digest").withColumn("rule", F.lit(REPEATED))
     return checked.select(ROW_ID, F.explode("broken").alias("rule")).unionByName(repeats)
 
@@ -52,7 +52,7 @@ def flight_validation(spark: SparkSession, data_dir: str, *, output_dir: str | N
     """Write the rules that each flight breaks, and report the number of flights per rule."""
     output = JobOutput(spark, output_dir)
     counts = {rule: F.count_if(F.col("rule") == rule) for rule in (*row_rules(), REPEATED)}
-    violations = find_violations(read_table(spark, data_dir, "flights"))
+    violations = find_violations(spread(read_table(spark, data_dir, "flights"), ROW_ID))
     stored, rows_per_rule = output.write_measured("violations", violations, counts)
     output.report("rows_per_rule", rows_per_rule)
     return stored

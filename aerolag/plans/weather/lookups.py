@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aerolag.features.weather import city_days, city_visits
 from aerolag.functions.columns import number
 from aerolag.schemas import WEATHER_RESPONSES
-from aerolag.session import checkpoint
+from aerolag.session import checkpoint, spread
 from aerolag.sources.commits import CommitFolder
 from aerolag.sources.csv_files import read_csv, write_csv
 from aerolag.sources.output import JobOutput
@@ -62,9 +62,10 @@ def weather_lookup(
 def weather_response_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each logged JSON response into typed readings, or say why it cannot be used.
 
-    Copies of a response are removed after flattening, so that no body is shuffled.
+    Copies of a response are removed after flattening, when the rows are short.
     """
-    return flatten_responses(read_table(spark, data_dir, "weather_responses")).drop("fetched_at", "body").distinct()
+    responses = spread(read_table(spark, data_dir, "weather_responses"))
+    return flatten_responses(responses).drop("fetched_at", "body").distinct()
 
 
 def weather_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,4 +96,4 @@ def weather_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _answers(responses: CommitFolder) -> DataFrame:
-    return best_responses(flatten_responses(responses.read_parquet(WEATHER_RESPONSES)))
+    return best_responses(flatten_responses(spread(responses.read_parquet(WEATHER_RESPONSES))))

@@ -11,6 +11,7 @@ from aerolag.functions.columns import number
 from aerolag.functions.labels import split_labels
 from aerolag.operators.rolling import by_key_and_date
 from aerolag.schemas import DATE, DOUBLE, LONG, TEXT, schema_of
+from aerolag.session import spread
 from aerolag.sources.keyed_table import KeyedTable
 from aerolag.sources.output import JobOutput
 from aerolag.sources.tables import read_table, read_tables
@@ -69,7 +70,7 @@ def weather_upsert(spark: SparkSession, data_dir: str, *, output_dir: str | None
     table = readings_table(JobOutput(spark, output_dir))
     if not table.loads():
         table.upsert("weather", first_readings(weather))
-    merge_responses(table, flatten_responses(responses), "responses")
+    merge_responses(table, flatten_responses(spread(responses)), "responses")
     return table.read().drop("fetched_at")
 
 

@@ -1,8 +1,8 @@
 WITH fetched AS ${_latest_readings}, stored AS (
     SELECT
-        fl_date, city_name, avg(if(isnan(wspd), NULL, wspd)) AS wspd, avg(if(isnan(visibility), NULL, visibility)) AS visibility,
+        fl_date, city_name, avg(wspd) AS wspd, avg(visibility) AS visibility,
         max(nullif(conditions, '')) AS conditions
-    FROM weather
+    FROM ${_weather}
     WHERE fl_date IS NOT NULL AND city_name IS NOT NULL
     GROUP BY fl_date, city_name
 )

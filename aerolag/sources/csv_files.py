@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from aerolag.functions.columns import value_of
+from aerolag.operators.cleaning import nan_to_null
 
 # RFC 4180: quotes are doubled, spaces belong to the value, and an empty field is a missing value.
 CSV_DIALECT = {
@@ -28,8 +28,7 @@ ROWS_PER_FILE = 1_000_000
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a new folder of CSV files, each with a header. Null, NaN and empty text become empty fields."""
-    values = df.select([value_of(field).alias(field.name) for field in df.schema])
-    values.write.options(**CSV_DIALECT, header=True, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    nan_to_null(df).write.options(**CSV_DIALECT, header=True, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType) -> DataFrame:

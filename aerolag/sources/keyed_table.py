@@ -10,19 +10,17 @@ from pyspark.sql.types import StructType
 
 from aerolag.sources.commits import Commit, CommitFolder
 
-_WHOLE, _CHANGES = "whole.", "changes."
+_WHOLE, _CHANGES = "whole", "changes."
 
 
 class KeyedTable:
     """A stored table with one row per key.
 
     An upsert writes only the rows that change, and reading takes each key's newest row. After ``max_changes``
-    upserts the next one writes the table whole, which bounds both the folders read and the versions of a key.
+    upserts the table is written whole again, which bounds both the folders read and the versions of a key.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, schema: StructType, key: Sequence[str], max_changes: int = 16
-    ):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: Sequence[str], max_changes: int = 16):
         self.schema = schema
         self.key = list(key)
         self.max_changes = max_changes
@@ -30,7 +28,7 @@ class KeyedTable:
 
     def loads(self) -> list[str]:
         """The names of the upserts applied so far, oldest first."""
-        return [commit.name.partition(".")[2] for commit in self._folder.history()]
+        return [commit.name.removeprefix(_CHANGES) for commit in self._folder.history() if commit.name != _WHOLE]
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that agree with some row of ``matching`` on its key columns."""
@@ -46,14 +44,12 @@ class KeyedTable:
 
     def upsert(self, load: str, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which must be distinct by key, and record the name of the load with them."""
-        rows = rows.to(self.schema)
-        live = len(self._live_commits())
-        if live > self.max_changes:
-            rows = rows.unionByName(self.read().join(rows, self.key, "anti"))
-        kind = _CHANGES if 0 < live <= self.max_changes else _WHOLE
-        self._folder.commit(rows.write.parquet, kind + load)
+        earlier = len(self._live_commits())
+        self._folder.commit(rows.to(self.schema).write.parquet, _CHANGES + load)
+        if earlier >= self.max_changes:
+            self._folder.commit(self.read().write.parquet, _WHOLE)
 
     def _live_commits(self) -> list[Commit]:
         history = self._folder.history()
-        start = max((at for at, commit in enumerate(history) if commit.name.startswith(_WHOLE)), default=0)
+        start = max((at for at, commit in enumerate(history) if commit.name == _WHOLE), default=0)
         return history[start:]

@@ -30,12 +30,11 @@ FIXED_PARAMETERS = {
 # A lookup turns a table of requests into a table of responses (`schemas.WEATHER_RESPONSES`).
 Lookup = Callable[[DataFrame], DataFrame]
 
-# A body is read level by level, with the level below kept as text, so that an oddly shaped part that is not
-# needed cannot spoil the part that is.
-_ENVELOPE_SCHEMA = "body struct<locations: map<string, string>>, complete boolean"
-_LOCATION_SCHEMA = "values array<string>"
-_READING_SCHEMA = "wspd string, visibility string, weathertype string, conditions string"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Readings are read as text, because the service sends numbers both as numbers and as text.
+_READING_SCHEMA = "struct<wspd: string, visibility: string, weathertype: string, conditions: string>"
+_LOCATION_SCHEMA = "struct<values: array<{}>>"
+_ENVELOPE_SCHEMA = "body struct<locations: map<string, {}>>, complete boolean, misfit string"
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
 
 def build_requests(city_days: DataFrame) -> DataFrame:
@@ -90,26 +89,32 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
     The readings are those of the first value of the first location. Each is null on its own if it is absent, empty
     or unreadable. A body without such a value is unusable, and ``error`` says why.
     """
-    # Spark stops reading at the end of the first JSON value. A field placed after the body shows that the body was
-    # whole and that nothing trailed it.
-    envelope = F.concat(F.lit('{"body":'), "body", F.lit(',"complete":true}'))
-    location = F.get(F.map_values("_envelope.body.locations"), 0)
-    value = F.get(F.from_json("_location", _LOCATION_SCHEMA)["values"], 0)
+    typed = _read_envelope(F.col("body"), _LOCATION_SCHEMA.format(_READING_SCHEMA))
+    fits = F.col("_typed.complete") & F.isnull("_typed.misfit")
+    reading = F.when(fits, F.get(F.get(F.map_values("_typed.body.locations"), 0)["values"], 0))
+    # A body that gives no reading under the full schema is read again level by level, the level below kept as text.
+    # That finds the reason, and keeps an oddly shaped part that is not needed from spoiling the part that is.
+    location = F.when(F.col("_envelope.complete"), F.get(F.map_values("_envelope.body.locations"), 0))
+    value = F.get(F.from_json("_location", _LOCATION_SCHEMA.format("string"))["values"], 0)
     parsed = (
-        responses.withColumn("_envelope", _once(F.from_json(envelope, _ENVELOPE_SCHEMA, _STRICT_JSON)))
-        .withColumn("_location", F.when(F.col("_envelope.complete"), location))
+        responses.withColumn("_typed", _once(typed))
+        .withColumn("_fitting", reading)
+        .withColumn("_envelope", _once(_read_envelope(F.when(F.isnull("_fitting"), F.col("body")), "string")))
+        .withColumn("_location", location)
         .withColumn("_value", _once(value))
-        .withColumn("_reading", _once(F.from_json("_value", _READING_SCHEMA)))
+        .withColumn("_reading", _once(F.coalesce("_fitting", F.from_json("_value", _READING_SCHEMA))))
     )
+    usable = F.isnotnull("_fitting") | F.isnotnull("_value")
     error = (
-        F.when(F.isnull("body"), "no body")
+        F.when(usable, None)
+        .when(F.isnull("body"), "no body")
         .when(F.isnull("_envelope.complete"), "not a whole JSON document")
         .when(F.isnull("_location"), "no location")
-        .when(F.isnull("_value"), "no values")
+        .otherwise("no values")
     )
     return parsed.select(
         *responses.columns,
-        F.isnotnull("_value").alias("usable"),
+        usable.alias("usable"),
         parse_decimal("_reading.wspd").alias("wspd"),
         parse_decimal("_reading.visibility").alias("visibility"),
         F.nullif("_reading.weathertype", F.lit("")).alias("weathertype"),
@@ -125,6 +130,12 @@ def best_responses(flattened: DataFrame) -> DataFrame:
     return best.select(*CITY_DAY, "best.*")
 
 
+def _read_envelope(body: Column, location_schema: str) -> Column:
+    """Spark stops at the end of the first JSON value. A field after the body shows that nothing trailed it."""
+    envelope = F.concat(F.lit('{"body":'), body, F.lit(',"complete":true}'))
+    return F.from_json(envelope, _ENVELOPE_SCHEMA.format(location_schema), _JSON_OPTIONS)
+
+
 def _once(costly: Column) -> Column:
     """Put an expression behind a generator, so that later filters reuse its value and do not repeat it."""
     return F.explode(F.array(costly))

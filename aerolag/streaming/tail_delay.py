@@ -36,11 +36,10 @@ def aircraft_table(output: JobOutput) -> KeyedTable:
 def updated_aircraft(table: KeyedTable, reports: DataFrame) -> DataFrame:
     """The new rows of the aircraft that some reports touch. Reports are summed by day before they are shuffled."""
     delay = number("dep_delay")
-    reported = reports.select("tail_num", "fl_date", delay.alias("delay_sum"), delay.isNotNull().cast("long").alias("delay_count"))
+    reported = reports.withColumns({"delay_sum": delay, "delay_count": delay.isNotNull().cast("long")})
     known = table.read(matching=reports.select("tail_num").distinct()).select("tail_num", F.inline("days"))
-    daily = by_key_and_date(
-        reported.unionByName(known), ["tail_num"], "fl_date", delay_sum=F.sum("delay_sum"), delay_count=F.sum("delay_count")
-    )
+    sums = {name: F.sum(name) for name in ("delay_sum", "delay_count")}
+    daily = by_key_and_date(reported.select(known.columns).unionByName(known), ["tail_num"], "fl_date", **sums)
     days = F.sort_array(F.collect_list(F.struct("fl_date", "delay_sum", "delay_count")), asc=False)
     aircraft = daily.groupBy("tail_num").agg(
         F.max("fl_date").alias("last_date"), F.count("*").alias("observed_days"), days.alias("days")

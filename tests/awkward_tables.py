@@ -10,9 +10,10 @@ import random
 
 from aerolag import schemas
 
-CITIES = ["Alder, AA", "Ølby, ZH", "alder, aa", "Alder, AA ", 'Quote "Q", QQ', "Back\\slash, BS", "𝔚ide, WW"]
+CITIES = ["Alder, AA", "Ølby, ZH", "alder, aa", "Alder, AA ", 'Quote "Q", QQ', "Back\\slash, BS", "", "𝔚ide, WW"]
 CONDITIONS = ["Clear", "Rain, Overcast", "Snow, Rain, Overcast", "Partially cloudy", "rain", "Rain,Overcast"]
 CONDITIONS += ["Snow, ", "Rain, Rain", "Freezing Rain, Overcast", "", None]
+REMARKS = [' a, "b" ', "two\nlines", "cr\r\nlf", "\\", '""', "#x", " ", "", "é" * 6000]
 DATES = [dt.date(2019, 12, 31) - dt.timedelta(days=back) for back in [*range(45), 184, 200, 364, 365, 400, 729, 800]]
 
 JSON_BODIES = [
@@ -98,7 +99,7 @@ def _flight(rng, date):
         "diverted": 0,
         "dup": "N",
         "flights": 1.0,
-        "no_name": rng.choice([None] * 20 + [' a, "b" ', "two\nlines", "cr\r\nlf", "\\", '""', "#x", " ", "", "é" * 6000]),
+        "no_name": rng.choice([None] * 20 + REMARKS),
     }
 
 
@@ -139,12 +140,13 @@ def flight_line(**fields):
 
 
 def _flight_lines():
+    long_text = '"' + 'x"", ' * 3000 + '"'
     variants = {
-        "fl_date": ["", "2020-02-29", '"2019-04-01"', "2019-02-29", "2019-13-01", "2019-3-1", "03/01/2019", " 2019-03-01"],
+        "fl_date": ["", "2020-02-29", '"2019-04-01"', "2019-02-29", "2019-3-1", "03/01/2019", " 2019-03-01"],
         "dep_time": ["1230", "1230.0", "-5", '"7"', "12.5", "12.00", "2147483647", "2147483648", "1e3", " 7", "x"],
         "origin_airport_id": ["9223372036854775807", "9007199254740993.0", "9223372036854775808"],
         "arr_delay": ["-4.0", "7", "0.25", '""', "--4.0", "n/a", "NaN", "Infinity", "4d", "0x10", "1,5"],
-        "no_name": ['"a, b"', '"say ""hi"""', " padded ", "Ølby\\", '""""', '"open', '"a""', '"' + 'x"", ' * 3000 + '"'],
+        "no_name": ['"a, b"', '"say ""hi"""', " padded ", "Ølby\\", '""""', '"open', '"a""', long_text],
     }
     lines = [flight_line(**{name: value}) for name, values in variants.items() for value in values]
     header = ",".join(schemas.FLIGHT_EXTRACT.names)

@@ -5,13 +5,16 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from aerolag import schemas
 from aerolag.plans.statements import duckdb_statements
+from aerolag.sources import files
 
 
 def write_tables(folder, **rows):
@@ -22,6 +25,14 @@ def write_tables(folder, **rows):
     return str(folder)
 
 
+def read_pandas(data_dir, name, with_ordinal=False):
+    """An input table in pandas, optionally with ``date_ordinal``."""
+    table = pd.read_parquet(f"{data_dir}/{name}.parquet")
+    if with_ordinal:
+        table["date_ordinal"] = [date.toordinal() if date else np.nan for date in table["fl_date"]]
+    return table
+
+
 def run_sql(data_dir, statement):
     """The result of a DuckDB statement over the input tables, as an Arrow table."""
     with duckdb.connect() as connection:
@@ -38,7 +49,8 @@ def expected_result(data_dir, job):
 def assert_same_table(actual, expected):
     """Check that a DataFrame and an Arrow table agree in names, types and rows, in any order."""
     actual = actual.toArrow()
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     actual, expected = _in_order(actual), _in_order(expected)
     for field in expected.schema:
@@ -63,6 +75,19 @@ def as_tuples(df):
     return sorted((tuple(row) for row in df.collect()), key=lambda row: [(value is None, value) for value in row])
 
 
+def fit_and_predict(train, rows, features):
+    """Predict ``rows`` by a least-squares fit of ``arr_delay`` on ``train``."""
+    known = train[list(features)].astype(float)
+    means, scales = known.mean(), known.std(ddof=0).replace(0, 1)
+    weights = np.linalg.lstsq((known - means) / scales, train["arr_delay"] - train["arr_delay"].mean(), rcond=1e-9)[0]
+    return ((rows[list(features)] - means) / scales).to_numpy() @ weights + train["arr_delay"].mean()
+
+
+def r2(labels, predictions):
+    """The coefficient of determination."""
+    return 1 - np.mean((labels - predictions) ** 2) / np.var(labels)
+
+
 def final_plan(df):
     """Run a DataFrame and return the physical plan that was used in the end."""
     df.collect()
@@ -80,3 +105,22 @@ def settings(spark, values):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+@contextmanager
+def stop_before_commit(path_part, after_marker=False):
+    """Expect the block to die at the first commit whose path holds ``path_part``, when its data is already written.
+
+    With ``after_marker`` the commit has just been finished instead.
+    """
+    write_text = files.write_text
+
+    def write_or_stop(spark, path, text):
+        if after_marker or path_part not in path:
+            write_text(spark, path, text)
+        if path_part in path:
+            raise RuntimeError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(files, "write_text", write_or_stop)
+        yield
