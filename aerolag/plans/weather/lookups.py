@@ -56,7 +56,9 @@ def weather_lookup(
 
     status = F.when(F.col("usable"), "ok").when(~F.col("usable"), "failed").otherwise("unanswered")
     weather = needed.join(_answers(responses), CITY_DAY, "left").select(*CITY_DAY, status.alias("status"), *READINGS)
-    return read_csv(spark, output.folder("weather").commit(lambda path: write_csv(weather, path)), weather.schema)
+    saved = read_csv(spark, output.folder("weather").commit(lambda path: write_csv(weather, path)), weather.schema)
+    # CSV reads an empty name as null, which no city of this table is.
+    return saved.fillna("", ["city_name"])
 
 
 def weather_response_flatten(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """Boosted trees: exact steps on planted data, the stopping rule, and held-out accuracy of the jobs."""
 
 import datetime as dt
+import itertools
 import math
 from dataclasses import replace
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
@@ -17,7 +19,6 @@ from aerolag.models.boosting import Booster, BoostingSettings, Logistic, Squared
 from aerolag.plans.training import boosted, forecast
 from aerolag.plans.training.comparison import model_comparison
 from aerolag.sources.output import JobOutput
-from tests import awkward_tables
 from tests.support import as_tuples, expected_result, r2, read_pandas, stop_before_commit, write_tables
 
 # For tests of what a job does with its model. Accuracy is tested under the default settings.
@@ -63,7 +64,8 @@ def test_nothing_to_learn_from_is_an_error(spark):
 
 def test_feature_sets_hold_no_label_and_the_week_ahead_set_no_outcome():
     counted = [sets.BASELINE_FEATURES, sets.LINEAR_FEATURES, sets.TUNED_LINEAR_FEATURES, sets.BOOSTED_FEATURES]
-    assert [len(set(names) - {"arr_delay", "flight_id"}) for names in counted] == list(map(len, counted)) == [8, 35, 38, 53]
+    assert [len(set(names) - {"arr_delay", "flight_id"}) for names in counted] == [8, 35, 38, 53]
+    assert [len(names) for names in counted] == [8, 35, 38, 53]
     assert len(set(sets.WEEK_AHEAD_FEATURES) - {*schemas.OUTCOME_COLUMNS, *WEATHER_FEATURES}) == 38
 
 
@@ -87,7 +89,8 @@ def test_delay_model_predicts_unseen_flights(spark, medium_dir, tmp_path):
     assert np.isfinite(scored[["label", "prediction"]]).all(axis=None)
     assert len(test) / len(scored) == pytest.approx(0.25, abs=0.02)
     assert r2(test["label"], test["prediction"]) > 0.1
-    assert JobOutput(spark, tmp_path).read_report("test_errors")["r2"] == pytest.approx(r2(test["label"], test["prediction"]))
+    reported = JobOutput(spark, tmp_path).read_report("test_errors")
+    assert reported["r2"] == pytest.approx(r2(test["label"], test["prediction"]))
 
 
 def test_classifier_ranks_unseen_flights(spark, medium_dir, tmp_path):
@@ -139,19 +142,25 @@ def test_forecast_names_the_columns_that_a_schedule_lacks(spark, tmp_path):
         forecast.week_ahead_forecast(spark, tmp_path)
 
 
-def test_backtest_ignores_the_week_before_each_flight(spark, awkward_dir, tmp_path):
-    tables = awkward_tables.build()
-    for flight in tables["flights"]:
-        if flight["fl_date"] and flight["fl_date"] > dt.date(2019, 11, 24):
-            flight.update(arr_delay=500.0, dep_delay=500.0, taxi_out=90.0, taxi_in=90.0)
-    settings = replace(BRIEF, min_leaf_rows=5)
-    original, altered = (
-        forecast.week_ahead_backtest(spark, data_dir, settings=settings).select("fl_date", "flight_id", "predicted_delay")
-        for data_dir in (awkward_dir, write_tables(tmp_path, **tables))
-    )
-    first_day = "fl_date = date '2019-12-01'"
-    assert as_tuples(original.where(first_day)) == as_tuples(altered.where(first_day)) != []
-    assert as_tuples(original) != as_tuples(altered)
+def test_backtest_ignores_the_week_before_each_flight(spark, tmp_path):
+    def forecast_with(name, delay_on):
+        days = [dt.date(2019, 12, 31) - dt.timedelta(back) for back in range(200)]
+        flights = [
+            {"flight_id": at, "fl_date": day, "origin_airport_id": airport, "arr_delay": delay_on(day, airport)}
+            for at, (day, airport) in enumerate(itertools.product(days, range(6)))
+        ]
+        data_dir = write_tables(tmp_path / name, flights=flights)
+        scored = forecast.week_ahead_backtest(spark, data_dir, settings=replace(BRIEF, feature_share=1.0))
+        return as_tuples(scored.select("fl_date", "flight_id", "predicted_delay"))
+
+    def slow_wave(day, airport):
+        return 40 * math.sin(day.toordinal() / 25 + airport)
+
+    original = forecast_with("original", slow_wave)
+    altered = forecast_with("altered", lambda day, at: 500.0 if day > dt.date(2019, 11, 24) else slow_wave(day, at))
+    assert {row[0] for row in original[:6]} == {dt.date(2019, 12, 1)}
+    assert original[:6] == altered[:6]
+    assert original[6:12] != altered[6:12]
 
 
 def test_backtest_forecasts_all_of_december(spark, medium_dir, tmp_path):
@@ -171,8 +180,8 @@ def test_models_are_compared_on_the_same_unseen_flights(spark, medium_dir, tmp_p
         for model in compared.index
     }
     shared = set.intersection(*[set(test["flight_id"]) for test in tests.values()])
-    assert shared == set(tests["linear"]["flight_id"])
     for model, test in tests.items():
+        assert test["flight_id"].isin(tests["boosted"]["flight_id"]).all()
         common = test[test["flight_id"].isin(shared)]
         assert compared["test_count"][model] == len(shared)
         assert compared["r2"][model] == pytest.approx(r2(common["label"], common["prediction"]))

@@ -46,7 +46,9 @@ def test_fields_must_fit_their_type(spark, field, good, bad):
     assert [row[field] for row in parsed[: len(good)]] == list(good.values())
 
 
-@pytest.mark.parametrize(("job", "table"), [(flight_csv_load, "flight_csv_lines"), (weather_csv_load, "weather_csv_lines")])
+@pytest.mark.parametrize(
+    ("job", "table"), [(flight_csv_load, "flight_csv_lines"), (weather_csv_load, "weather_csv_lines")]
+)
 def test_a_folder_of_files_loads_like_the_table_of_lines(spark, awkward_dir, empty_dir, tmp_path, job, table):
     for name, lines in read_pandas(awkward_dir, table).groupby("file_name"):
         (tmp_path / name).write_text("\r\n".join(lines["line_text"]) + "\r\n", encoding="utf-8")

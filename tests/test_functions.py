@@ -74,7 +74,8 @@ def test_multi_hot_reads_every_label_exactly(spark):
 
 
 def test_missing_delays_count_as_on_time(spark):
-    assert evaluate(spark, [-5.0, 0.0, 1.0, None, math.nan], "double", is_late("x")) == [False, False, True, False, False]
+    late = evaluate(spark, [-5.0, 0.0, 1.0, None, math.nan], "double", is_late("x"))
+    assert late == [False, False, True, False, False]
 
 
 def test_number_treats_names_and_columns_alike(spark):

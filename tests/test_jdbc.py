@@ -14,8 +14,8 @@ def database(spark, small_dir):
     url = "jdbc:derby:memory:flights"
     texts = ", ".join(f"{field.name} VARCHAR(8000)" for field in schemas.FLIGHTS if field.dataType == schemas.TEXT)
     # Spark cannot write null to a Derby VARCHAR. An extract makes no difference between null and empty text.
-    flights = read_table(spark, small_dir, "flights").fillna("")
-    flights.where("mkt_carrier != ''").write.option("createTableColumnTypes", texts).jdbc(f"{url};create=true", "flights")
+    flights = read_table(spark, small_dir, "flights").dropna(subset="mkt_carrier").fillna("")
+    flights.write.option("createTableColumnTypes", texts).jdbc(f"{url};create=true", "flights")
     return Database(spark, url)
 
 

@@ -82,7 +82,7 @@ def test_parameters_are_read_by_their_type():
     assert job_parameters(jobs()["flights_extract"], ["carrier_pattern=1"]) == {"carrier_pattern": "1"}
 
 
-@pytest.mark.parametrize("arguments", [["no_such_job"], ["roc_auc", "--set", "x=1"], ["rolling_taxi", "--set", "lag=a"]])
+@pytest.mark.parametrize("arguments", [["unknown"], ["roc_auc", "--set", "x=1"], ["rolling_taxi", "--set", "lag=a"]])
 def test_mistakes_on_the_command_line_are_explained(arguments, capsys):
     with pytest.raises(SystemExit):
         main(["run", *arguments, "--data", "unused"])

@@ -100,7 +100,8 @@ def test_the_last_week_never_leaks_into_a_feature(spark, awkward_dir, calendar):
     def features_after_changing(days_back):
         changed = F.when(F.col("fl_date") >= day - dt.timedelta(days_back), 1e6).otherwise(F.col("arr_delay"))
         enriched = add_history(flights.withColumn("arr_delay", changed), names, Frame(7, 7, calendar))
-        return [value for row in as_tuples(enriched.where(F.col("fl_date") == day).select("flight_id", *names)) for value in row]
+        rows = as_tuples(enriched.where(F.col("fl_date") == day).select("flight_id", *names))
+        return [value for row in rows for value in row]
 
     untouched = features_after_changing(-100)
     assert features_after_changing(6) == pytest.approx(untouched)

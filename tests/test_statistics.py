@@ -115,7 +115,8 @@ def test_estimated_quartiles_keep_their_rank_error(spark, request, data):
         for probability, estimate in [(0.25, row.q1), (0.5, row.median), (0.75, row.q3)]:
             assert (values < estimate).sum() <= (probability + 0.001) * len(values) + 1
             assert (values <= estimate).sum() >= (probability - 0.001) * len(values) - 1
-        assert (row.lower_fence, row.upper_fence) == pytest.approx((2.5 * row.q1 - 1.5 * row.q3, 2.5 * row.q3 - 1.5 * row.q1))
+        reach = 1.5 * (row.q3 - row.q1)
+        assert (row.lower_fence, row.upper_fence) == pytest.approx((row.q1 - reach, row.q3 + reach))
 
 
 @pytest.mark.parametrize("data", ["medium_dir", "awkward_dir", "empty_dir"])

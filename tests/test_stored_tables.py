@@ -106,6 +106,7 @@ def test_a_load_counts_once_and_rewrites_only_later_dates_of_its_airport(spark,
     merge_load(table, flights.where(~late.eqNullSafe(True)), "first")
     for _ in range(2):
         merge_load(table, flights.where(late), "late")
-    assert_same_table(table.read().drop("delay_count", "delay_sum"), expected_result(awkward_dir, "rolling_feature_refresh"))
+    stored = table.read().drop("delay_count", "delay_sum")
+    assert_same_table(stored, expected_result(awkward_dir, "rolling_feature_refresh"))
     rewritten = output.read_table("airport_features").groupBy("origin_airport_id").agg(F.min("fl_date"))
     assert as_tuples(rewritten) == [(10_001, dt.date(2019, 12, 20))]

@@ -66,8 +66,8 @@ def test_enrichment_resumes_after_a_failed_batch(spark, awkward_dir, tmp_path):
 
 
 def test_a_growing_folder_updates_only_the_aircraft_touched(spark, tmp_path):
-    def report(tail, delays_by_day):
-        rows = [{"tail_num": tail, "fl_date": dt.date(2019, 1, day), "dep_delay": delay} for day, delay in delays_by_day]
+    def report(tail, delays):
+        rows = [{"tail_num": tail, "fl_date": dt.date(2019, 1, day), "dep_delay": delay} for day, delay in delays]
         spark.createDataFrame(rows, schemas.FLIGHTS).coalesce(1).write.parquet(f"{tmp_path}/flights.parquet", "append")
 
     def run():
