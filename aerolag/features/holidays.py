@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolag.functions.labels import indicator_name, one_hot
-from aerolag.operators.joins import attach
+from aerolag.operators.joins import as_lookup, attach
 from aerolag.operators.rolling import by_key_and_date
 
 # The types of day in the holiday calendar.
@@ -14,9 +14,12 @@ HOLIDAY_TYPES = ("Federal holiday", "Observance", "State holiday", "Local holida
 HOLIDAY_FLAGS = tuple(map(indicator_name, HOLIDAY_TYPES))
 
 
-def add_holidays(flights: DataFrame, holidays: DataFrame, date: str = "fl_date") -> DataFrame:
-    """Add the `HOLIDAY_FLAGS`; several can be set at once. The flights may be a stream."""
+def holiday_calendar(holidays: DataFrame) -> DataFrame:
+    """A lookup table with one row of flags per date, so that two holidays on a date cannot multiply flights."""
     flags = {name: F.max(is_set) for name, is_set in one_hot("holiday_type", HOLIDAY_TYPES).items()}
-    # One short row per date: the calendar bounds this table, whatever the size of the input.
-    by_date = F.broadcast(by_key_and_date(holidays, [], "holiday_date", **flags))
-    return attach(flights, by_date, {"holiday_date": date}).fillna(0, list(HOLIDAY_FLAGS))
+    return as_lookup(by_key_and_date(holidays, [], "holiday_date", **flags))
+
+
+def add_holidays(flights: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Add the `HOLIDAY_FLAGS` from `holiday_calendar`; several can be set at once. The flights may be a stream."""
+    return attach(flights, calendar, {"holiday_date": "fl_date"}).fillna(0, list(HOLIDAY_FLAGS))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from aerolag.features.crosses import CROSSES, add_crosses
 from aerolag.features.history import LAGGED_WEEK, LAST_KNOWN_WEEK, TRAILING_MONTH, add_history
-from aerolag.features.holidays import add_holidays
+from aerolag.features.holidays import add_holidays, holiday_calendar
 from aerolag.features.weather import WEATHER_FEATURES, add_weather, daily_weather
 from aerolag.functions.calendar import MONTH_FLAGS, date_ordinal, month_flags
 from aerolag.operators.rolling import Frame
@@ -81,18 +81,18 @@ def baseline_features(flights: DataFrame) -> DataFrame:
 
 def linear_features(flights: DataFrame, weather: DataFrame) -> DataFrame:
     """The 35 `LINEAR_FEATURES`: durations, unlagged monthly airport means, months and weather."""
-    return _with_history_and_weather(flights, weather, _AIRPORT_HISTORY, TRAILING_MONTH)
+    return _enrich(flights, _AIRPORT_HISTORY, TRAILING_MONTH, weather=weather)
 
 
 def tuned_linear_features(flights: DataFrame, weather: DataFrame, holidays: DataFrame) -> DataFrame:
     """The 38 `TUNED_LINEAR_FEATURES`: the linear ones, the holiday flag and two date-airport products."""
-    return add_crosses(add_holidays(linear_features(flights, weather), holidays), _AIRPORT_CROSSES)
+    enriched = _enrich(flights, _AIRPORT_HISTORY, TRAILING_MONTH, weather=weather, holidays=holidays)
+    return add_crosses(enriched, _AIRPORT_CROSSES)
 
 
 def boosted_features(flights: DataFrame, weather: DataFrame, holidays: DataFrame) -> DataFrame:
     """The 53 `BOOSTED_FEATURES`: lagged weekly means by four keys, months, weather, holidays and products."""
-    enriched = _with_history_and_weather(flights, weather, HISTORY_FEATURES, LAGGED_WEEK)
-    return add_crosses(add_holidays(enriched, holidays))
+    return add_crosses(_enrich(flights, HISTORY_FEATURES, LAGGED_WEEK, weather=weather, holidays=holidays))
 
 
 def week_ahead_features(flights: DataFrame, holidays: DataFrame, history: DataFrame | None = None) -> DataFrame:
@@ -101,16 +101,26 @@ def week_ahead_features(flights: DataFrame, holidays: DataFrame, history: DataFr
     Training and scoring share this one definition: past flights are their own history, and a schedule gets the
     past flights as ``history``.
     """
-    enriched = _with_calendar(add_history(flights, HISTORY_FEATURES, LAST_KNOWN_WEEK, history))
-    return add_crosses(add_holidays(enriched, holidays))
-
-
-def _with_calendar(flights: DataFrame) -> DataFrame:
-    return flights.withColumns({"date_ordinal": date_ordinal("fl_date"), **month_flags("fl_date")})
-
-
-def _with_history_and_weather(flights: DataFrame, weather: DataFrame, names: Sequence[str], frame: Frame) -> DataFrame:
-    enriched, daily = concurrently(
-        flights.sparkSession, lambda: add_history(flights, names, frame), lambda: daily_weather(weather)
+    return add_crosses(_enrich(flights, HISTORY_FEATURES, LAST_KNOWN_WEEK, history=history, holidays=holidays))
+
+
+def _enrich(
+    flights: DataFrame,
+    rolling: Sequence[str],
+    frame: Frame,
+    history: DataFrame | None = None,
+    weather: DataFrame | None = None,
+    holidays: DataFrame | None = None,
+) -> DataFrame:
+    """Add rolling and calendar features, and those of the other tables given. Lookups are prepared side by side."""
+    enriched, daily, calendar = concurrently(
+        flights.sparkSession,
+        lambda: add_history(flights, rolling, frame, history),
+        lambda: None if weather is None else daily_weather(weather),
+        lambda: None if holidays is None else holiday_calendar(holidays),
     )
-    return _with_calendar(add_weather(enriched, daily))
+    if daily is not None:
+        enriched = add_weather(enriched, daily)
+    if calendar is not None:
+        enriched = add_holidays(enriched, calendar)
+    return enriched.withColumns({"date_ordinal": date_ordinal("fl_date"), **month_flags("fl_date")})

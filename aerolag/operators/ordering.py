@@ -30,12 +30,15 @@ def write_in_order(df: DataFrame, order: Sequence[str], target: CommitFolder, po
     that sees every row.
     """
     spark = df.sparkSession
-    ranges = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_SORTED_FILES)
-    ordered = df.repartitionByRange(ranges, *_ascending(order)).sortWithinPartitions(*_ascending(order))
+    if int(spark.conf.get("spark.sql.shuffle.partitions")) <= _MAX_SORTED_FILES:
+        ordered = df.orderBy(_ascending(order))
+    else:
+        ordered = df.repartitionByRange(_MAX_SORTED_FILES, *_ascending(order)).sortWithinPartitions(_ascending(order))
     path = target.commit(ordered.write.option("maxRecordsPerFile", 0).parquet)
 
     stored = spark.read.schema(df.schema).parquet(path)
     located = stored.withColumns({"_file": F.col("_metadata.file_name"), "_row": F.col("_metadata.row_index")})
+    # One row per file, and so at most _MAX_SORTED_FILES, is collected and broadcast.
     sizes = dict(sorted(located.groupBy("_file").count().collect()))
     starts = summary_table(spark, zip(sizes, accumulate(sizes.values(), initial=1)), "_file string, _start long")
     numbered = located.join(F.broadcast(starts), "_file")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerolag.features.holidays import add_holidays
+from aerolag.features.holidays import add_holidays, holiday_calendar
 from aerolag.features.labels import DELAY
 from aerolag.features.weather import city_visits
 from aerolag.functions.calendar import clock_hour, is_clock_time, season
@@ -43,7 +43,7 @@ def delay_by_season_holiday(spark: SparkSession, data_dir: str) -> DataFrame:
     flights, holidays = read_tables(spark, data_dir, "flights", "holidays")
     daily = by_key_and_date(flights, ["origin_airport_id"], "fl_date", **_delay_sums())
     return (
-        add_holidays(daily, holidays)
+        add_holidays(daily, holiday_calendar(holidays))
         .groupBy("origin_airport_id", season("fl_date").alias("season"), "federal_holiday")
         .agg(F.count("*").alias("day_count"), F.sum("flight_count").alias("flight_count"), *_means())
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolag.features.history import LAST_KNOWN_WEEK, add_history, add_overall_taxi_means
-from aerolag.features.holidays import HOLIDAY_FLAGS, add_holidays
+from aerolag.features.holidays import HOLIDAY_FLAGS, add_holidays, holiday_calendar
 from aerolag.features.weather import WEATHER_FEATURES, add_weather, daily_weather
 from aerolag.functions.calendar import date_ordinal, month_flags, season_flags
 from aerolag.functions.columns import named
@@ -25,7 +25,7 @@ def flight_weather_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_holiday_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One indicator per type of holiday for each flight's date."""
     flights, holidays = read_tables(spark, data_dir, "flights", "holidays")
-    return add_holidays(flights, holidays).select("flight_id", "fl_date", *HOLIDAY_FLAGS)
+    return add_holidays(flights, holiday_calendar(holidays)).select("flight_id", "fl_date", *HOLIDAY_FLAGS)
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:

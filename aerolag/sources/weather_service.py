@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from aerolag import schemas
 from aerolag.functions.numeric import parse_decimal
+from aerolag.operators.joins import as_lookup
 from aerolag.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -50,7 +51,7 @@ def build_requests(city_days: DataFrame) -> DataFrame:
 
 def logged_lookup(log: DataFrame) -> Lookup:
     """A lookup that answers from a log of earlier responses."""
-    return lambda requests: log.join(requests, CITY_DAY, "semi")
+    return lambda requests: log.join(as_lookup(requests.select(CITY_DAY)), CITY_DAY, "semi")
 
 
 def fetching_lookup(fetch: Callable[[Mapping[str, Any]], str | None], connections: int = 8) -> Lookup:
@@ -95,21 +96,20 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
     # A body that gives no reading under the full schema is read again level by level, the level below kept as text.
     # That finds the reason, and keeps an oddly shaped part that is not needed from spoiling the part that is.
     location = F.when(F.col("_envelope.complete"), F.get(F.map_values("_envelope.body.locations"), 0))
-    value = F.get(F.from_json("_location", _LOCATION_SCHEMA.format("string"))["values"], 0)
+    values = F.from_json(location, _LOCATION_SCHEMA.format("string"))["values"]
     parsed = (
         responses.withColumn("_typed", _once(typed))
         .withColumn("_fitting", reading)
         .withColumn("_envelope", _once(_read_envelope(F.when(F.isnull("_fitting"), F.col("body")), "string")))
-        .withColumn("_location", location)
-        .withColumn("_value", _once(value))
-        .withColumn("_reading", _once(F.coalesce("_fitting", F.from_json("_value", _READING_SCHEMA))))
+        .withColumn("_values", _once(values))
+        .withColumn("_reading", _once(F.coalesce("_fitting", F.from_json(F.get("_values", 0), _READING_SCHEMA))))
     )
-    usable = F.isnotnull("_fitting") | F.isnotnull("_value")
+    usable = F.isnotnull("_fitting") | _has_entries("_values")
     error = (
         F.when(usable, None)
         .when(F.isnull("body"), "no body")
         .when(F.isnull("_envelope.complete"), "not a whole JSON document")
-        .when(F.isnull("_location"), "no location")
+        .when(~_has_entries("_envelope.body.locations"), "no location")
         .otherwise("no values")
     )
     return parsed.select(
@@ -136,6 +136,10 @@ def _read_envelope(body: Column, location_schema: str) -> Column:
     return F.from_json(envelope, _ENVELOPE_SCHEMA.format(location_schema), _JSON_OPTIONS)
 
 
+def _has_entries(collection: str) -> Column:
+    return F.zeroifnull(F.size(collection)) > 0
+
+
 def _once(costly: Column) -> Column:
     """Put an expression behind a generator, so that later filters reuse its value and do not repeat it."""
     return F.explode(F.array(costly))

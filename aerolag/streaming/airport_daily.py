@@ -10,6 +10,7 @@ from aerolag.functions.columns import number
 from aerolag.operators.reshape import as_rows
 from aerolag.operators.rolling import by_key_and_date
 from aerolag.schemas import DATE, DOUBLE, LONG, schema_of
+from aerolag.session import using_settings
 from aerolag.sources.keyed_table import KeyedTable
 from aerolag.sources.output import JobOutput
 from aerolag.streaming.runner import DEFAULT_BATCHES, Trigger, start_upserting, stream_table
@@ -50,7 +51,11 @@ def airport_days_table(output: JobOutput) -> KeyedTable:
 
 def start_airport_daily(flights: DataFrame, output: JobOutput, trigger: Trigger = None) -> StreamingQuery:
     """After each batch, store the airport-days that it changed. The state is one row of sums per airport-day."""
-    return start_upserting(airport_days(flights), output, airport_days_table(output), trigger=trigger)
+    # Every batch visits every partition of the state, and their number is fixed when the query first starts.
+    spark, partitions = output.spark, "spark.sql.shuffle.partitions"
+    at_most_one_per_core = min(int(spark.conf.get(partitions)), spark.sparkContext.defaultParallelism)
+    with using_settings(spark, {partitions: str(at_most_one_per_core)}):
+        return start_upserting(airport_days(flights), output, airport_days_table(output), trigger=trigger)
 
 
 def stream_airport_daily(

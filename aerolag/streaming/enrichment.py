@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from aerolag.features.holidays import add_holidays
+from aerolag.features.holidays import add_holidays, holiday_calendar
 from aerolag.features.weather import WEATHER_FEATURES, add_weather, daily_weather
 from aerolag.sources.output import JobOutput
 from aerolag.sources.tables import read_tables
@@ -15,8 +15,11 @@ from aerolag.streaming.runner import DEFAULT_BATCHES, Trigger, start_appending,
 def start_flight_enrichment(
     flights: DataFrame, weather: DataFrame, holidays: DataFrame, output: JobOutput, trigger: Trigger = None
 ) -> StreamingQuery:
-    """Append the reports to ``enriched``, using the same transforms as the batch jobs. No state is kept."""
-    enriched = add_holidays(add_weather(flights, daily_weather(weather)), holidays)
+    """Append the reports to ``enriched``, using the same transforms as the batch jobs.
+
+    Weather and holidays are taken as they are when the query starts. No state is kept.
+    """
+    enriched = add_holidays(add_weather(flights, daily_weather(weather)), holiday_calendar(holidays))
     rows = enriched.select("flight_id", *WEATHER_FEATURES, "federal_holiday")
     return start_appending(rows, output, "enriched", trigger)
 

@@ -7,18 +7,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aerolag.features.labels import DELAY, ROW_ID
 from aerolag.features.sets import SHORT_FEATURES, baseline_features
-from aerolag.models.linear import LinearModel, least_squares, measure
+from aerolag.models.linear import least_squares, measure
+from aerolag.plans.training.linear import score_with_saved_model
 from aerolag.sources.output import JobOutput
 from aerolag.sources.tables import read_table
 from aerolag.streaming.runner import DEFAULT_BATCHES, Trigger, start_appending, stream_table
 
 
 def start_schedule_scoring(
-    schedule: DataFrame, model: LinearModel, output: JobOutput, trigger: Trigger = None
+    schedule: DataFrame, model_path: str, output: JobOutput, trigger: Trigger = None
 ) -> StreamingQuery:
     """Append each flight's predicted delay to ``predictions``; it is null where a feature is missing."""
-    scored = baseline_features(schedule).select(ROW_ID, "fl_date", model.prediction().alias("predicted_delay"))
-    return start_appending(scored, output, "predictions", trigger)
+    scored = score_with_saved_model(schedule, model_path, "predicted_delay")
+    return start_appending(scored.select(ROW_ID, "fl_date", "predicted_delay"), output, "predictions", trigger)
 
 
 def stream_schedule_scoring(
@@ -34,5 +35,5 @@ def stream_schedule_scoring(
         least_squares(measure(history, SHORT_FEATURES, DELAY)).save(spark, output.path("model"))
     columns = [ROW_ID, "fl_date", "crs_elapsed_time", "distance"]
     schedule = stream_table(output, data_dir, "flights_test", columns, batches)
-    start_schedule_scoring(schedule, LinearModel.load(spark, output.path("model")), output).awaitTermination()
+    start_schedule_scoring(schedule, output.path("model"), output).awaitTermination()
     return spark.read.parquet(output.path("predictions"))

@@ -24,6 +24,11 @@ JSON_BODIES = [
     '{"locations":{"A":{"values":[{"wspd":"NaN","visibility":"Infinity"}]}}}',
     '{"locations":{"A":{"values":[{"wspd":"7d","visibility":[1]}]}}}',
     '{"locations":{"A":{"values":[{}]}}}',
+    '{"locations":{"A":{"values":[null,{"wspd":2}]}}}',
+    '{"locations":{"A":{"values":[7,{"wspd":2}]}}}',
+    '{"locations":{"A":null,"B":{"values":[{"wspd":2}]}}}',
+    '{"locations":{"A":7,"B":{"values":[{"wspd":2}]}}}',
+    '{"locations":{"A":{"values":{"wspd":2}}}}',
     '{"locations":{"A":{"values":[]},"B":{"values":[{"wspd":2}]}}}',
     '{"locations":{"A":{"label":"A"}}}',
     '{"locations":{"A":{"values":"none"}}}',

@@ -13,6 +13,7 @@ from aerolag.operators.sampling import sample_exactly, split
 from aerolag.plans.exploration.browsing import flights_page
 from aerolag.plans.ingest.staging import flights_sorted_by_date
 from aerolag.plans.preparation.sampling import delay_sample, train_test_split
+from aerolag.session import using_settings
 from tests.support import as_tuples, read_pandas
 
 
@@ -21,7 +22,8 @@ def assert_share(hits, chance):
 
 
 def test_sorted_files_follow_the_order_and_share_a_hot_date(spark, awkward_dir, tmp_path):
-    positions = flights_sorted_by_date(spark, awkward_dir, output_dir=tmp_path).toPandas()
+    with using_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        positions = flights_sorted_by_date(spark, awkward_dir, output_dir=tmp_path).toPandas()
     files = [pd.read_parquet(path) for path in sorted(Path(tmp_path).rglob("part-*.parquet"))]
     stored = pd.concat(files)
     assert list(stored) == schemas.FLIGHTS.names

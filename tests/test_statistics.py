@@ -15,7 +15,8 @@ from aerolag.operators.quantiles import exact_quantiles
 from aerolag.operators.scaling import Scaler
 from aerolag.plans.exploration.distributions import delay_normal_quantiles
 from aerolag.plans.exploration.profiles import approx_cardinality_profile, approx_outlier_fences
-from tests.support import read_pandas, settings
+from aerolag.session import using_settings
+from tests.support import read_pandas
 
 RNG = np.random.default_rng(3)
 PROBABILITIES = [0, 0.01, 0.25, 0.5, 0.75, 0.999, 1]
@@ -85,7 +86,7 @@ def test_correlations_match_pandas_across_batches_and_gaps(spark):
             "absent": np.nan,
         }
     )
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "97"}):
+    with using_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "97"}):
         found = correlation_matrix(spark.createDataFrame(frame), list(frame)).collect()
     assert len(found) == 64
     for a, b, pair_count, correlation in found:
@@ -97,7 +98,7 @@ def test_correlations_match_pandas_across_batches_and_gaps(spark):
 
 def test_moments_of_more_groups_than_a_task_holds(spark):
     table = spark.range(0, 7500, 1, 1).selectExpr("nullif(id % 2500, 0) AS group", "id AS x")
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "600"}):
+    with using_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "600"}):
         found = pair_moments(table, ["x"], ["group"]).collect()
     assert len(found) == 2500
     assert {(row.pair_count, row.mean_a - (row.group or 0), row.squares_a) for row in found} == {(3, 2500, 2 * 2500**2)}

@@ -47,7 +47,7 @@ def test_only_the_first_value_of_the_first_location_counts(spark):
         (10.0, None, None, 'Snow, "deep"'),
         (None, None, None, "Fog"),
     ]
-    assert [row.usable for row in rows] == [True] * 7 + [False] * (len(rows) - 7)
+    assert [row.usable for row in rows] == [True] * 9 + [False] * (len(rows) - 9)
     assert all(row.usable == (row.error is None) for row in rows)
     assert not any(row[name] is not None for row in rows[4:] for name in READINGS)
 
