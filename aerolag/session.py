@@ -90,10 +90,14 @@ def spread(df: DataFrame, *by: str) -> DataFrame:
     ``by`` names columns that tell rows apart; without them rows are dealt out in turn. Any other table, and so
     every large one, is left as it is.
     """
+    few_files = 0 < len(df.inputFiles()) * 2 <= df.sparkSession.sparkContext.defaultParallelism
+    return spread_partitions(df, *by) if few_files else df
+
+
+def spread_partitions(df: DataFrame, *by: str) -> DataFrame:
+    """Like `spread` for rows that do not come from files, such as the batch of a stream."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if 0 < len(df.inputFiles()) * 2 <= cores and df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores, *by)
-    return df
+    return df.repartition(cores, *by) if 0 < df.rdd.getNumPartitions() * 2 <= cores else df
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from aerolag.plans.weather.readings import merge_responses, readings_table
 from aerolag.schemas import TEXT, WEATHER_RESPONSES, schema_of
-from aerolag.session import cached
+from aerolag.session import cached, spread_partitions
 from aerolag.sources.output import JobOutput
 from aerolag.sources.weather_service import flatten_responses
 from aerolag.streaming.runner import DEFAULT_BATCHES, Trigger, start_batches, stream_table
@@ -27,8 +27,8 @@ def start_weather_latest(responses: DataFrame, output: JobOutput, trigger: Trigg
     table = readings_table(output)
 
     def apply(batch: DataFrame, name: str) -> None:
-        flattened = flatten_responses(batch).withColumn("body", F.when(~F.col("usable"), F.col("body")))
-        with cached(flattened):
+        body_if_unusable = F.when(~F.col("usable"), F.col("body"))
+        with cached(flatten_responses(spread_partitions(batch)).withColumn("body", body_if_unusable)) as flattened:
             unusable = flattened.where("not usable").select(UNUSABLE_RESPONSES.names)
             output.folder("unusable").commit(unusable.write.parquet, name)
             merge_responses(table, flattened, name)

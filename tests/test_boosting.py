@@ -35,6 +35,7 @@ def test_every_tree_closes_the_same_share_of_the_gap(spark):
     fit = Booster(rows, ["x"], "y", F.col("id") >= 300).fit(SquaredError(), replace(STUMPS, max_rounds=12))
     gaps = [10 * 0.7**trees for trees in range(1, 13)]
     assert [scores.validation for scores in fit.curve] == pytest.approx(gaps)
+    assert fit.model.transform(rows).columns == [*rows.columns, "prediction"]
     assert predictions_by_x(fit.model, rows) == pytest.approx({0: gaps[-1], 1: 20 - gaps[-1]})
 
 
