@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from aerolag import schemas
 from aerolag.features import sets
 from aerolag.features.weather import WEATHER_FEATURES
+from aerolag.models import boosting
 from aerolag.models.boosting import Booster, BoostingSettings, Logistic, SquaredError
 from aerolag.plans.training import boosted, forecast
 from aerolag.plans.training.comparison import model_comparison
@@ -30,7 +31,9 @@ def predictions_by_x(model, rows):
     return dict(model.transform(rows).select("x", "prediction").distinct().collect())
 
 
-def test_every_tree_closes_the_same_share_of_the_gap(spark):
+def test_every_tree_closes_the_same_share_of_the_gap(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "_ROUNDS_PER_CACHE", 2)
+    monkeypatch.setattr(boosting, "_ROUNDS_PER_CHECKPOINT", 4)
     rows = spark.range(400).selectExpr("id", "id % 2 AS x", "id % 2 * 20 AS y")
     fit = Booster(rows, ["x"], "y", F.col("id") >= 300).fit(SquaredError(), replace(STUMPS, max_rounds=12))
     gaps = [10 * 0.7**trees for trees in range(1, 13)]
