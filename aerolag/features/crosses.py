@@ -11,6 +11,7 @@ from aerolag.functions.calendar import date_ordinal
 from aerolag.functions.hashing import text_code
 from aerolag.functions.numeric import product
 
+# The products that the boosted models use.
 CROSSES = (
     "date_x_origin",
     "date_x_dest",

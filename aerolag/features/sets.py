@@ -18,6 +18,7 @@ from aerolag.functions.calendar import MONTH_FLAGS, date_ordinal, month_flags
 from aerolag.operators.rolling import Frame
 from aerolag.session import concurrently
 
+# The rolling features of the linear models, and those of the boosted ones.
 _AIRPORT_HISTORY = (
     "taxi_out_by_origin",
     "taxi_in_by_dest",
@@ -41,6 +42,7 @@ HISTORY_FEATURES = (
 )
 _AIRPORT_CROSSES = ("date_x_origin", "date_x_dest")
 
+# The features of each model, in the order of its table.
 BASELINE_FEATURES = (
     "date_ordinal",
     "mkt_carrier_fl_num",

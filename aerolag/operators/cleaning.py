@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from aerolag.functions.columns import is_floating, number, value_of
 from aerolag.operators.quantiles import exact_quantiles
 
+# How far outside the quartiles the fences stand, in interquartile ranges.
 FENCE_DISTANCE = 1.5
 
 

@@ -50,9 +50,9 @@ def weather_lookup(
     needed = checkpoint(city_days(read_table(spark, data_dir, "flights")))
 
     pending = needed.join(_answers(responses).where("usable"), CITY_DAY, "anti")
-    for instalment in range(instalments):
-        requests = build_requests(pending.where(F.pmod(F.xxhash64(*CITY_DAY), instalments) == instalment))
-        responses.commit(lookup(requests).to(WEATHER_RESPONSES).write.parquet, f"lookup{len(responses.history())}")
+    for instalment in _divide(pending, instalments):
+        answered = lookup(build_requests(instalment)).to(WEATHER_RESPONSES)
+        responses.commit(answered.write.parquet, f"lookup{len(responses.history())}")
 
     status = F.when(F.col("usable"), "ok").when(~F.col("usable"), "failed").otherwise("unanswered")
     weather = needed.join(_answers(responses), CITY_DAY, "left").select(*CITY_DAY, status.alias("status"), *READINGS)
@@ -97,5 +97,12 @@ def weather_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _divide(pairs: DataFrame, parts: int) -> list[DataFrame]:
+    """Tables of about equal size that together hold every city-day once."""
+    if parts <= 1:
+        return [pairs]
+    return [pairs.where(F.pmod(F.xxhash64(*CITY_DAY), parts) == part) for part in range(parts)]
+
+
 def _answers(responses: CommitFolder) -> DataFrame:
     return best_responses(flatten_responses(spread(responses.read_parquet(WEATHER_RESPONSES))))

@@ -31,6 +31,7 @@ def without(schema: StructType, names: Iterable[str]) -> StructType:
     return StructType([field for field in schema if field.name not in dropped])
 
 
+# The columns of a flight report, in stored order.
 FLIGHTS = schema_of(
     flight_id=LONG,
     fl_date=DATE,
@@ -109,6 +110,7 @@ DATE_ORDER = ("fl_date", "flight_id")
 
 SCHEDULE = without(FLIGHTS, OUTCOME_COLUMNS)
 
+# The 39 fields of a CSV extract.
 FLIGHT_EXTRACT = without(FLIGHTS, ["flight_id", "mkt_unique_carrier", "branded_code_share", "op_unique_carrier"])
 
 CSV_LINES = schema_of(file_name=TEXT, line_no=LONG, line_text=TEXT)

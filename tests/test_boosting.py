@@ -4,6 +4,7 @@ import datetime as dt
 import itertools
 import math
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,7 @@ from aerolag.models import boosting
 from aerolag.models.boosting import Booster, BoostingSettings, Logistic, SquaredError
 from aerolag.plans.training import boosted, forecast
 from aerolag.plans.training.comparison import model_comparison
+from aerolag.session import concurrently
 from aerolag.sources.output import JobOutput
 from tests.support import as_tuples, expected_result, r2, read_pandas, stop_before_commit, write_tables
 
@@ -27,6 +29,23 @@ BRIEF = BoostingSettings(max_depth=3, max_rounds=3)
 STUMPS = BoostingSettings(max_depth=1, feature_share=1.0, min_leaf_rows=1)
 
 
+@pytest.fixture(scope="module")
+def full_runs(spark, small_dir, medium_dir):
+    """The result and the output folder of four jobs under their default settings, run side by side to save time."""
+    runs = {
+        boosted.boosting_early_stopping: small_dir,
+        boosted.boosted_delay_model: medium_dir,
+        boosted.late_flight_classifier: medium_dir,
+        forecast.week_ahead_backtest: medium_dir,
+    }
+
+    def run(job):
+        output = JobOutput(spark)
+        return job(spark, runs[job], output_dir=output.root).toPandas(), output
+
+    return dict(zip(runs, concurrently(spark, *[partial(run, job) for job in runs])))
+
+
 def predictions_by_x(model, rows):
     return dict(model.transform(rows).select("x", "prediction").distinct().collect())
 
@@ -73,38 +92,37 @@ def test_feature_sets_hold_no_label_and_the_week_ahead_set_no_outcome():
     assert len(set(sets.WEEK_AHEAD_FEATURES) - {*schemas.OUTCOME_COLUMNS, *WEATHER_FEATURES}) == 38
 
 
-def test_boosting_stops_thirty_trees_after_its_best_and_keeps_that_model(spark, small_dir, tmp_path):
-    curve = boosted.boosting_early_stopping(spark, small_dir, output_dir=tmp_path).toPandas().set_index("round_number")
+def test_boosting_stops_thirty_trees_after_its_best_and_keeps_that_model(full_runs):
+    result, output = full_runs[boosted.boosting_early_stopping]
+    curve = result.set_index("round_number")
     best = curve["validation_mae"].idxmin()
     assert list(curve.index) == list(range(1, best + 31))
     assert list(curve.index[curve["is_best"]]) == [best]
     assert curve["train_mae"].iloc[-1] < curve["train_mae"].iloc[0]
 
-    output = JobOutput(spark, tmp_path)
     scored = PipelineModel.load(output.folder("model").latest()).transform(output.read_table("rows"))
     errors = dict(scored.groupBy("split").agg(F.avg(F.abs(F.col("arr_delay") - F.col("prediction")))).collect())
     assert errors == pytest.approx({"train": curve["train_mae"][best], "validation": curve["validation_mae"][best]})
 
 
-def test_delay_model_predicts_unseen_flights(spark, medium_dir, tmp_path):
-    scored = boosted.boosted_delay_model(spark, medium_dir, output_dir=tmp_path).toPandas()
+def test_delay_model_predicts_unseen_flights(full_runs, medium_dir):
+    scored, output = full_runs[boosted.boosted_delay_model]
     test = scored.query("split == 'test'")
     assert sorted(scored["flight_id"]) == sorted(read_pandas(medium_dir, "flights")["flight_id"])
     assert np.isfinite(scored[["label", "prediction"]]).all(axis=None)
     assert len(test) / len(scored) == pytest.approx(0.25, abs=0.02)
     assert r2(test["label"], test["prediction"]) > 0.1
-    reported = JobOutput(spark, tmp_path).read_report("test_errors")
-    assert reported["r2"] == pytest.approx(r2(test["label"], test["prediction"]))
+    assert output.read_report("test_errors")["r2"] == pytest.approx(r2(test["label"], test["prediction"]))
 
 
-def test_classifier_ranks_unseen_flights(spark, medium_dir, tmp_path):
-    scored = boosted.late_flight_classifier(spark, medium_dir, output_dir=tmp_path).toPandas()
+def test_classifier_ranks_unseen_flights(full_runs, medium_dir):
+    scored, output = full_runs[boosted.late_flight_classifier]
     rows = read_pandas(medium_dir, "flights").merge(scored, on="flight_id", how="left", validate="one_to_one")
     assert (rows["label"] == (rows["arr_delay"] > 0)).all()
     assert rows["probability"].between(0, 1).all()
     assert (rows["predicted"] == (rows["probability"] > 0.5)).all()
 
-    test, output = rows.query("split == 'test'"), JobOutput(spark, tmp_path)
+    test = rows.query("split == 'test'")
     late, on_time = (test["probability"][test["label"] == label].to_numpy() for label in (1, 0))
     assert np.greater.outer(late, on_time).mean() > 0.7
     assert output.read_report("test_scores")["tp"] == (late > 0.5).sum()
@@ -167,14 +185,14 @@ def test_backtest_ignores_the_week_before_each_flight(spark, tmp_path):
     assert original[6:12] != altered[6:12]
 
 
-def test_backtest_forecasts_all_of_december(spark, medium_dir, tmp_path):
-    scored = forecast.week_ahead_backtest(spark, medium_dir, output_dir=tmp_path).toPandas()
+def test_backtest_forecasts_all_of_december(full_runs, medium_dir):
+    scored, output = full_runs[forecast.week_ahead_backtest]
     months = pd.to_datetime(read_pandas(medium_dir, "flights")["fl_date"]).dt.strftime("%Y-%m")
     assert len(scored) == scored["flight_id"].nunique() == (months == "2019-12").sum()
     assert np.isfinite(scored["predicted_delay"]).all()
     assert scored["predicted_delay"].corr(scored["arr_delay"]) > 0
     mae = (scored["predicted_delay"] - scored["arr_delay"]).abs().mean()
-    assert JobOutput(spark, tmp_path).read_report("errors")["mae"] == pytest.approx(mae)
+    assert output.read_report("errors")["mae"] == pytest.approx(mae)
 
 
 def test_models_are_compared_on_the_same_unseen_flights(spark, medium_dir, tmp_path):
