@@ -23,6 +23,9 @@ from aerolag.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# A column that varies by less than this share of its size is constant: means of equal values differ that much.
+ROUNDING_NOISE = 1e-12
+
 _GROUPS_HELD_PER_TASK = 1000
 _CANCELLATION_LIMIT = 1e-6
 
@@ -57,7 +60,7 @@ def pair_moments(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
         between = F.sum(count * offset[left] * offset[right]) - F.sum(count) * drift[left] * drift[right]
         return (F.sum(within) + between).alias(within)
 
-    return (
+    totals = (
         partials.withColumns(anchors)
         .groupBy(pair)
         .agg(
@@ -68,6 +71,9 @@ def pair_moments(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
             merged("products", "a", "b"),
         )
     )
+    flat = {side: F.expr(f"squares_{side} <= pair_count * pow({ROUNDING_NOISE} * mean_{side}, 2)") for side in "ab"}
+    zero_if = {"squares_a": flat["a"], "squares_b": flat["b"], "products": flat["a"] | flat["b"]}
+    return totals.withColumns({name: F.when(is_flat, 0.0).otherwise(F.col(name)) for name, is_flat in zero_if.items()})
 
 
 def _task_moments(by: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,6 +14,7 @@ from aerolag.features.sets import HISTORY_FEATURES
 from aerolag.functions.columns import number
 from aerolag.operators.correlation import pearson
 from aerolag.operators.metrics import regression_scores
+from aerolag.operators.moments import ROUNDING_NOISE
 from aerolag.operators.reshape import aggregate_rows, as_rows, summary_table, union_all
 from aerolag.operators.rolling import Frame, by_key_and_date
 from aerolag.sources.tables import read_table, read_tables
@@ -57,7 +58,8 @@ def rolling_window_comparison(
         F.sum(flight_count * feature * feature) - features * features / count,
         F.sum("delay_squares") - delays * delays / count,
     )
-    both_vary = (F.min(feature) < F.max(feature)) & (F.min("delay_min") < F.max("delay_max"))
+    feature_varies = F.max(feature) - F.min(feature) > ROUNDING_NOISE * F.abs(F.max(feature))
+    both_vary = feature_varies & (F.min("delay_min") < F.max("delay_max"))
     found = days.groupBy(wanted.columns).agg(
         count.alias("pair_count"), F.when(both_vary, correlation).alias("correlation")
     )

@@ -16,6 +16,9 @@ WITH frames AS (
 )
 SELECT
     key_name, span_days, lag_days, count(feature) AS pair_count,
-    if(min(feature) < max(feature) AND min(arr_delay) < max(arr_delay), corr(feature, arr_delay), NULL) AS correlation
+    CASE
+        WHEN stddev_pop(feature) > 1e-12 * abs(avg(feature)) AND min(arr_delay) < max(arr_delay)
+        THEN corr(feature, arr_delay)
+    END AS correlation
 FROM frames LEFT JOIN pairs USING (kind, span_days, lag_days)
 GROUP BY ALL

@@ -9,7 +9,10 @@ WITH source AS (
 ), found AS (
     SELECT
         x.name AS column_a, y.name AS column_b, count(*) AS pair_count,
-        if(min(x.value) < max(x.value) AND min(y.value) < max(y.value), corr(x.value, y.value), NULL) AS correlation
+        CASE
+            WHEN stddev_pop(x.value) > 1e-12 * abs(avg(x.value)) AND stddev_pop(y.value) > 1e-12 * abs(avg(y.value))
+            THEN corr(x.value, y.value)
+        END AS correlation
     FROM cells AS x JOIN cells AS y USING (flight_id)
     GROUP BY ALL
 )

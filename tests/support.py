@@ -37,7 +37,9 @@ def run_sql(data_dir, statement):
     """The result of a DuckDB statement over the input tables, as an Arrow table."""
     with duckdb.connect() as connection:
         for name in schemas.TABLES:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+            # Without the option DuckDB concludes from Parquet statistics, which skip NaN, that there is none.
+            source = f"read_parquet('{data_dir}/{name}.parquet', can_have_nan = true)"
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM {source}")
         return pa.table(connection.sql(statement))
 
 

@@ -96,6 +96,12 @@ def test_correlations_match_pandas_across_batches_and_gaps(spark):
         assert correlation == (pytest.approx(both[a].corr(both[b]), abs=1e-8) if varies else None), (a, b)
 
 
+def test_means_of_equal_values_count_as_constant(spark):
+    means = spark.createDataFrame([(size, float(np.full(size, 0.1).cumsum()[-1] / size)) for size in range(1, 50)])
+    assert means.select("_2").distinct().count() > 1
+    assert correlation_matrix(means, means.columns, full=False).first().correlation is None
+
+
 def test_moments_of_more_groups_than_a_task_holds(spark):
     table = spark.range(0, 7500, 1, 1).selectExpr("nullif(id % 2500, 0) AS group", "id AS x")
     with using_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "600"}):
