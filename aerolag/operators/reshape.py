@@ -26,10 +26,10 @@ def aggregate_rows(df: DataFrame, aggregates: Iterable[Mapping[str, Column]]) ->
     return df.agg(F.array([F.struct(named(each)) for each in aggregates]).alias("sets")).select(F.inline("sets"))
 
 
-def numbers_by_column(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def numbers_by_column(df: DataFrame, columns: Sequence[str], keep: Sequence[Column] = ()) -> DataFrame:
     """One row per value present in the numeric ``columns``, as ``position`` (in ``columns``) and ``value``."""
     values = F.posexplode(F.array([number(name) for name in columns])).alias("position", "value")
-    return df.select(values).where(F.isnotnull("value"))
+    return df.select(values, *keep).where(F.isnotnull("value"))
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
