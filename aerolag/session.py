@@ -84,13 +84,18 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.set(name, value)
 
 
+def file_count(df: DataFrame) -> int:
+    """How many files a table is read from. ``inputFiles`` would fetch their names from the JVM one call at a time."""
+    return len(df._jdf.inputFiles())
+
+
 def spread(df: DataFrame, *by: str) -> DataFrame:
     """Give every core a share of a table that is stored in too few pieces, ahead of costly work on each row.
 
     ``by`` names columns that tell rows apart; without them rows are dealt out in turn. Any other table, and so
     every large one, is left as it is.
     """
-    few_files = 0 < len(df.inputFiles()) * 2 <= df.sparkSession.sparkContext.defaultParallelism
+    few_files = 0 < file_count(df) * 2 <= df.sparkSession.sparkContext.defaultParallelism
     return spread_partitions(df, *by) if few_files else df
 
 

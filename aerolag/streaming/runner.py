@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from aerolag.session import file_count
 from aerolag.sources.keyed_table import KeyedTable
 from aerolag.sources.output import JobOutput
 from aerolag.sources.tables import read_table, table_path
@@ -28,14 +29,14 @@ def stream_table(output: JobOutput, data_dir: str, name: str, columns: Sequence[
     """
     spark, source = output.spark, table_path(data_dir, name)
     table = read_table(spark, data_dir, name).select(*columns)
-    files = table.inputFiles()
-    if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
+    files = file_count(table)
+    if files == 1 and table.inputFiles()[0].endswith(f"/{name}.parquet"):
         if not output.has("pieces"):
             rows_per_piece = max(math.ceil(table.count() / batches), 1)
             output.folder("pieces").commit(table.write.option("maxRecordsPerFile", rows_per_piece).parquet)
         source = output.folder("pieces").latest()
-        files = spark.read.schema(table.schema).parquet(source).inputFiles()
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max(round(len(files) / batches), 1))
+        files = file_count(spark.read.schema(table.schema).parquet(source))
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max(round(files / batches), 1))
     return reader.parquet(source)
 
 
