@@ -41,6 +41,7 @@ HISTORY_FEATURES = (
     "arr_delay_by_number",
 )
 _AIRPORT_CROSSES = ("date_x_origin", "date_x_dest")
+_PLAIN_WEATHER = tuple(name for name in WEATHER_FEATURES if not name.endswith("_ratio"))
 
 # The features of each model, in the order of its table.
 BASELINE_FEATURES = (
@@ -55,12 +56,7 @@ BASELINE_FEATURES = (
 )
 SHORT_FEATURES = ("date_ordinal", "crs_elapsed_time", "distance")
 DURATION_FEATURES = ("date_ordinal", "taxi_out", "taxi_in", "crs_elapsed_time", "air_time", "distance")
-LINEAR_FEATURES = (
-    *DURATION_FEATURES,
-    *_AIRPORT_HISTORY,
-    *MONTH_FLAGS,
-    *[name for name in WEATHER_FEATURES if not name.endswith("_ratio")],
-)
+LINEAR_FEATURES = (*DURATION_FEATURES, *_AIRPORT_HISTORY, *MONTH_FLAGS, *_PLAIN_WEATHER)
 TUNED_LINEAR_FEATURES = (*LINEAR_FEATURES, "federal_holiday", *_AIRPORT_CROSSES)
 BOOSTED_FEATURES = (
     "date_ordinal",
@@ -75,6 +71,16 @@ BOOSTED_FEATURES = (
 )
 WEEK_AHEAD_FEATURES = tuple(name for name in BOOSTED_FEATURES if name not in ("air_time", *WEATHER_FEATURES))
 
+# The tuned linear features, by the step that produces them.
+FEATURE_GROUPS = {
+    "durations": DURATION_FEATURES,
+    "airport_history": _AIRPORT_HISTORY,
+    "months": MONTH_FLAGS,
+    "weather": _PLAIN_WEATHER,
+    "holidays": ("federal_holiday",),
+    "products": _AIRPORT_CROSSES,
+}
+
 
 def baseline_features(flights: DataFrame) -> DataFrame:
     """The `BASELINE_FEATURES`, `SHORT_FEATURES` and `DURATION_FEATURES`: raw columns, and the date as a number."""

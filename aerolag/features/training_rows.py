@@ -1,7 +1,7 @@
 """The labelled rows of each model: ``flight_id``, the features, and ``arr_delay``.
 
-A missing delay, as of a cancelled flight, is filled with the outlier-free mean. That happens after the features
-are built, so no filled value feeds a rolling mean.
+A missing delay, as of a cancelled flight, is filled with the outlier-free mean; with ``drop_unlabelled`` the flight
+is left out instead. Either happens after the features are built, so neither changes a rolling mean.
 """
 
 from __future__ import annotations
@@ -16,36 +16,44 @@ from aerolag.operators.cleaning import complete_rows, fill_missing, fit_means, n
 from aerolag.session import concurrently
 
 
-def baseline_rows(flights: DataFrame) -> tuple[DataFrame, dict[str, float | None]]:
+def baseline_rows(flights: DataFrame, drop_unlabelled: bool = False) -> tuple[DataFrame, dict[str, float | None]]:
     """Every flight with the baseline features, and the values that filled its delay and scheduled duration."""
     fill_values = fit_means(flights, [DELAY, "crs_elapsed_time"])
-    rows = sets.baseline_features(flights).select(ROW_ID, *sets.BASELINE_FEATURES, DELAY)
+    kept = complete_rows(flights, [DELAY]) if drop_unlabelled else flights
+    rows = sets.baseline_features(kept).select(ROW_ID, *sets.BASELINE_FEATURES, DELAY)
     return fill_missing(nan_to_null(rows), fill_values), fill_values
 
 
-def linear_rows(flights: DataFrame, weather: DataFrame) -> DataFrame:
+def linear_rows(flights: DataFrame, weather: DataFrame, drop_unlabelled: bool = False) -> DataFrame:
     """The flights that have all linear features."""
-    return complete_rows(_labelled(sets.linear_features, sets.LINEAR_FEATURES, flights, weather))
+    return complete_rows(_labelled(sets.linear_features, sets.LINEAR_FEATURES, drop_unlabelled, flights, weather))
 
 
-def tuned_linear_rows(flights: DataFrame, weather: DataFrame, holidays: DataFrame) -> DataFrame:
+def tuned_linear_rows(
+    flights: DataFrame, weather: DataFrame, holidays: DataFrame, drop_unlabelled: bool = False
+) -> DataFrame:
     """The flights that have all tuned linear features."""
-    return complete_rows(_labelled(sets.tuned_linear_features, sets.TUNED_LINEAR_FEATURES, flights, weather, holidays))
+    tables = flights, weather, holidays
+    return complete_rows(_labelled(sets.tuned_linear_features, sets.TUNED_LINEAR_FEATURES, drop_unlabelled, *tables))
 
 
-def boosted_rows(flights: DataFrame, weather: DataFrame, holidays: DataFrame) -> DataFrame:
+def boosted_rows(
+    flights: DataFrame, weather: DataFrame, holidays: DataFrame, drop_unlabelled: bool = False
+) -> DataFrame:
     """Every flight with the boosted features, which keep their gaps."""
-    return _labelled(sets.boosted_features, sets.BOOSTED_FEATURES, flights, weather, holidays)
+    return _labelled(sets.boosted_features, sets.BOOSTED_FEATURES, drop_unlabelled, flights, weather, holidays)
 
 
-def week_ahead_rows(flights: DataFrame, holidays: DataFrame) -> DataFrame:
+def week_ahead_rows(flights: DataFrame, holidays: DataFrame, drop_unlabelled: bool = False) -> DataFrame:
     """Every flight with the features that it had a week before it left."""
-    return _labelled(sets.week_ahead_features, sets.WEEK_AHEAD_FEATURES, flights, holidays)
+    return _labelled(sets.week_ahead_features, sets.WEEK_AHEAD_FEATURES, drop_unlabelled, flights, holidays)
 
 
 def _labelled(
-    build: Callable[..., DataFrame], names: Sequence[str], flights: DataFrame, *others: DataFrame
+    build: Callable[..., DataFrame], names: Sequence[str], drop_unlabelled: bool, flights: DataFrame, *others: DataFrame
 ) -> DataFrame:
+    if drop_unlabelled:
+        return complete_rows(build(flights, *others).select(ROW_ID, *names, DELAY), [DELAY])
     features, fill_values = concurrently(
         flights.sparkSession, lambda: build(flights, *others), lambda: fit_means(flights, [DELAY])
     )

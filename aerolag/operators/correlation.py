@@ -1,8 +1,8 @@
-"""Pearson correlations, each over the rows where both of its columns are present."""
+"""Correlations, each over the rows where both of its columns are present."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from aerolag.functions.columns import number
 from aerolag.operators.cleaning import complete_rows
 from aerolag.operators.moments import ROUNDING_NOISE, pair_moments
-from aerolag.operators.reshape import numbers_by_column, summary_table
+from aerolag.operators.reshape import as_rows, numbers_by_column, summary_table
 
 
 def pearson(products: Column, squares_a: Column, squares_b: Column) -> Column:
@@ -65,3 +65,32 @@ def rank_by_correlation(df: DataFrame, columns: Sequence[str], target: str) -> D
         strength.alias("strength"),
         F.row_number().over(by_strength).alias("place"),
     )
+
+
+def explained_by_category(df: DataFrame, categories: Mapping[str, Column], target: str) -> DataFrame:
+    """For each categorical column, the share of the variance of ``target`` that lies between its categories.
+
+    ``explained_share`` is the squared correlation ratio. It rises with the number of categories even if they mean
+    nothing, and ``adjusted_share`` takes that part out. Both are null for a constant target.
+    """
+    each = as_rows({"column_name": F.lit(name), "category": value.cast("string")} for name, value in categories.items())
+    value = F.col("value")
+    groups = (
+        complete_rows(df, [target])
+        .select(each, number(target).alias("value"))
+        .where(F.isnotnull("category"))
+        .groupBy("column_name", "category")
+        .agg(F.count("*").alias("size"), F.avg(value).alias("mean"), F.var_pop(value).alias("variance"))
+    )
+    size, mean = F.col("size"), F.col("mean")
+    row_count, category_count = F.sum(size), F.count("*")
+    raw_squares = F.sum(size * mean * mean)
+    within = F.sum(size * F.col("variance"))
+    total = within + F.greatest(raw_squares - F.pow(F.sum(size * mean), 2) / row_count, F.lit(0.0))
+    unexplained = F.when(total > ROUNDING_NOISE * raw_squares, within / total)
+    return groups.groupBy("column_name").agg(
+        row_count.alias("row_count"),
+        category_count.alias("category_count"),
+        (1 - unexplained).alias("explained_share"),
+        (1 - unexplained * F.try_divide(row_count - 1, row_count - category_count)).alias("adjusted_share"),
+    )

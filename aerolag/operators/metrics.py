@@ -56,8 +56,29 @@ def sweep_thresholds(df: DataFrame, actual: Column, score: str, by: Sequence[str
     A row is predicted positive above the threshold. Rows are first counted by how many thresholds they pass, so
     that only those counts are repeated for every step.
     """
-    passed = sum(flag(F.col(score) > step / steps) for step in range(1, steps))
+    passed = _thresholds_passed(score, steps)
     counts = df.dropna(subset=[score]).groupBy(*by, actual.alias("_actual"), passed.alias("_passed")).count()
     stepped = counts.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(steps - 1))))
     scores = classification_scores(F.col("_actual"), F.col("_passed") >= F.col("step"), F.col("count"))
     return stepped.groupBy(*by, "step").agg((F.col("step") / steps).alias("threshold"), *named(scores))
+
+
+def calibration_table(
+    df: DataFrame, actual: Column, probability: str, by: Sequence[str] = (), steps: int = 10
+) -> DataFrame:
+    """The predicted beside the observed share of positives, in ``steps`` equal bins of the probability.
+
+    Bin ``step``, from 1, ends at ``step / steps`` and includes that value. ``brier`` is its mean squared error.
+    """
+    chance, outcome = F.col(probability), actual.cast("double")
+    binned = df.dropna(subset=[probability]).groupBy(*by, (_thresholds_passed(probability, steps) + 1).alias("step"))
+    return binned.agg(
+        F.count("*").alias("row_count"),
+        F.avg(chance).alias("mean_probability"),
+        F.avg(outcome).alias("positive_share"),
+        F.avg(F.pow(chance - outcome, 2)).alias("brier"),
+    )
+
+
+def _thresholds_passed(score: str, steps: int) -> Column:
+    return sum((flag(F.col(score) > step / steps) for step in range(1, steps)), F.lit(0))

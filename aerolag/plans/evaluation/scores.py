@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aerolag.features.labels import DELAY, is_late
 from aerolag.functions.calendar import month_label
 from aerolag.functions.columns import named
-from aerolag.operators.metrics import classification_scores, regression_scores, sweep_thresholds
+from aerolag.operators.metrics import calibration_table, classification_scores, regression_scores, sweep_thresholds
 from aerolag.operators.reshape import as_rows
 from aerolag.operators.roc import estimate_auc, exact_auc
 from aerolag.sources.tables import read_table
@@ -19,6 +19,7 @@ _CLASS_NAMES = {
     "negatives": "on_time_count",
     "precision": "late_precision",
     "recall": "late_recall",
+    "positive_share": "late_share",
 }
 
 
@@ -61,6 +62,12 @@ def threshold_sweep(spark: SparkSession, data_dir: str, *, steps: int = 20) -> D
     return swept.select("run_name", "step", "threshold", predicted_late, "accuracy", "late_recall")
 
 
+def probability_calibration(spark: SparkSession, data_dir: str, *, steps: int = 10) -> DataFrame:
+    """Each run's predicted beside its observed share of late flights, to show whether 0.7 means seven in ten."""
+    scores = read_table(spark, data_dir, "holdout_scores")
+    return calibration_table(scores, is_late(), _PROBABILITY, ["run_name"], steps).withColumnsRenamed(_CLASS_NAMES)
+
+
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact area under each run's ROC curve."""
     areas = exact_auc(read_table(spark, data_dir, "holdout_scores"), is_late(), _PROBABILITY, ["run_name"])

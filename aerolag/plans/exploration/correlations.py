@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerolag.features.labels import DELAY
 from aerolag.features.sets import BASELINE_FEATURES, BOOSTED_FEATURES, baseline_features
 from aerolag.features.training_rows import boosted_rows
-from aerolag.operators.correlation import correlation_matrix, rank_by_correlation
+from aerolag.functions.calendar import clock_hour, is_clock_time
+from aerolag.operators.correlation import correlation_matrix, explained_by_category, rank_by_correlation
 from aerolag.sources.tables import read_table, read_tables
 
+# Columns that name something, although several of them are stored as numbers.
+IDENTIFIERS = ("mkt_carrier", "mkt_carrier_fl_num", "tail_num", "origin_airport_id", "dest_airport_id")
+
 
 def raw_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full correlation matrix of the raw schedule columns and the delay."""
@@ -26,3 +31,17 @@ def target_correlation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boosted features, and the filled delay itself, ranked by how strongly they correlate with the delay."""
     rows = boosted_rows(*read_tables(spark, data_dir, "flights", "weather", "holidays"))
     return rank_by_correlation(rows, [*BOOSTED_FEATURES, DELAY], DELAY)
+
+
+def delay_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the delay's variance the airline, number, aircraft, airports, month, weekday and hour explain.
+
+    The size of an airport id or a flight number means nothing, so a correlation matrix cannot show what they tell.
+    """
+    categories = {
+        **{name: F.col(name) for name in IDENTIFIERS},
+        "month": F.month("fl_date"),
+        "weekday": F.weekday("fl_date"),
+        "dep_hour": F.when(is_clock_time("crs_dep_time"), clock_hour("crs_dep_time")),
+    }
+    return explained_by_category(read_table(spark, data_dir, "flights"), categories, DELAY)

@@ -11,12 +11,17 @@ from aerolag.features.weather import city_visits
 from aerolag.functions.calendar import clock_hour, is_clock_time, season
 from aerolag.functions.columns import named, number
 from aerolag.functions.labels import split_labels
+from aerolag.functions.numeric import bin_start
+from aerolag.operators.reshape import as_rows
 from aerolag.operators.rolling import by_key_and_date
 from aerolag.sources.tables import read_table, read_tables
 
 # Condition labels from the worst flying weather to the best.
 SKIES = ("Snow", "Rain", "Overcast", "Partially cloudy", "Clear")
 
+# The causes among which a report divides its delay, each in the column ``<cause>_delay``.
+CAUSES = ("carrier", "weather", "nas", "security", "late_aircraft")
+
 
 def delay_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delays and cancellations by the worst ``sky`` of the day, at the origin and at the destination.
@@ -88,6 +93,50 @@ def recurring_late_flights(spark: SparkSession, data_dir: str, *, top: int = 10,
     return ranked.where(F.col("place") <= top)
 
 
+def delay_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airline's flights and minutes of delay by reported cause, with the cause's share of those minutes.
+
+    The shares bound what features of the weather, of the airport or of the aircraft can add to a model.
+    """
+    minutes = {cause: F.when(number(f"{cause}_delay") > 0, F.col(f"{cause}_delay")) for cause in CAUSES}
+    airlines = (
+        read_table(spark, data_dir, "flights")
+        .where(F.isnotnull("mkt_carrier"))
+        .groupBy("mkt_carrier")
+        .agg(
+            *[F.count(value).alias(f"{cause}_count") for cause, value in minutes.items()],
+            *[F.zeroifnull(F.sum(value)).alias(cause) for cause, value in minutes.items()],
+        )
+    )
+    each_cause = as_rows(
+        {
+            "cause": F.lit(cause),
+            "flight_count": F.col(f"{cause}_count"),
+            "minutes": F.col(cause),
+            "minutes_share": F.try_divide(cause, sum(map(F.col, CAUSES))),
+        }
+        for cause in CAUSES
+    )
+    return airlines.select("mkt_carrier", each_cause)
+
+
+def delay_by_inbound_delay(spark: SparkSession, data_dir: str, *, width: int = 15) -> DataFrame:
+    """Delays by how late the aircraft arrived from its previous flight of the day, in bins of ``width`` minutes.
+
+    This shows how far delays carry over within an aircraft, which is what its rolling features rely on. Reports of
+    one aircraft, date and scheduled time are one leg, so a day's window holds no more rows than a day has minutes.
+    """
+    flights = read_table(spark, data_dir, "flights").where((F.col("tail_num") != "") & is_clock_time("crs_dep_time"))
+    legs = by_key_and_date(flights, ["tail_num", "crs_dep_time"], "fl_date", **_delay_sums())
+    day = Window.partitionBy("tail_num", "fl_date").orderBy("crs_dep_time")
+    inbound = legs.withColumn("inbound_delay", F.lag(F.try_divide("delay_sum", "delay_count")).over(day))
+    return (
+        inbound.where(F.isnotnull("inbound_delay"))
+        .groupBy(bin_start("inbound_delay", width).alias("inbound_bin"))
+        .agg(F.sum("flight_count").alias("flight_count"), *_means())
+    )
+
+
 def _delay_sums() -> dict[str, Column]:
     delay = number(DELAY)
     return {

@@ -80,6 +80,21 @@ def test_a_gap_is_a_value_of_its_own_or_the_learning_rows_mean(spark):
     assert predictions_by_x(filled, rows) == pytest.approx({None: 20, 0: 0, 1: 20, 2: 0, 99: 0})
 
 
+def test_importance_goes_to_the_features_that_decide_the_label(spark):
+    rows = spark.range(1200).selectExpr("id", "id % 5 AS noise", "id % 3 AS weak", "id % 2 AS strong")
+    labelled = rows.withColumn("y", F.expr("10 * strong + weak"))
+    booster = Booster(labelled, ["noise", "weak", "strong"], "y", F.col("id") >= 900)
+    importances = booster.fit(SquaredError(), replace(STUMPS, max_depth=3, max_rounds=2)).importances
+    assert list(importances) == ["strong", "weak", "noise"]
+    assert importances == pytest.approx({"strong": 75 / 77, "weak": 2 / 77, "noise": 0})
+
+
+def test_the_classifier_can_leave_out_flights_without_a_delay(spark, awkward_dir):
+    scored = boosted.late_flight_classifier(spark, awkward_dir, settings=BRIEF, drop_unlabelled=True)
+    delays = read_pandas(awkward_dir, "flights").set_index("flight_id")["arr_delay"].dropna()
+    assert dict(scored.select("flight_id", "label").collect()) == (delays > 0).to_dict()
+
+
 def test_nothing_to_learn_from_is_an_error(spark):
     with pytest.raises(ValueError, match="no labelled rows"):
         Booster(spark.range(5).selectExpr("id", "double('NaN') AS y"), ["id"], "y", F.lit(False))
@@ -99,6 +114,7 @@ def test_boosting_stops_thirty_trees_after_its_best_and_keeps_that_model(full_ru
     assert list(curve.index) == list(range(1, best + 31))
     assert list(curve.index[curve["is_best"]]) == [best]
     assert curve["train_mae"].iloc[-1] < curve["train_mae"].iloc[0]
+    assert output.read_report("training")["trees"] == best
 
     scored = PipelineModel.load(output.folder("model").latest()).transform(output.read_table("rows"))
     errors = dict(scored.groupBy("split").agg(F.avg(F.abs(F.col("arr_delay") - F.col("prediction")))).collect())
