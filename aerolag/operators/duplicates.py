@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,18 +12,22 @@ from aerolag.functions.columns import comparable_value_of
 from aerolag.operators.joins import KeyJoin
 
 
-def content_digest(fields: StructType) -> Column:
-    """The SHA-256 of the fields' values, for comparing wide rows by 32 bytes. Null and NaN equal each other."""
-    values = F.struct([comparable_value_of(field).alias(str(at)) for at, field in enumerate(fields)])
-    return F.unhex(F.sha2(F.to_json(values), 256))
+def content_digest(fields: StructType) -> dict[str, Column]:
+    """Two differently seeded hashes of the fields' values, for comparing wide rows by 128 bits.
+
+    Null and NaN equal each other. The hash skips nulls, so it is also told where they are.
+    """
+    values = [comparable_value_of(field) for field in fields]
+    gaps = [value.isNull() for value in values]
+    return {name: F.xxhash64(F.lit(name), *gaps, *values) for name in ("digest_high", "digest_low")}
 
 
-def later_copies(digests: DataFrame, row_id: str, digest: str) -> DataFrame:
+def later_copies(digests: DataFrame, row_id: str, digest: Sequence[str]) -> DataFrame:
     """The ids of the rows whose digest also occurs under a lower id.
 
     A window would sort all copies of a row in one task. Here they are reduced to their first id before the
     shuffle, and only digests that do repeat are joined back.
     """
-    groups = digests.groupBy(digest).agg(F.min(row_id).alias("_first_id"), F.count("*").alias("_copies"))
-    join_repeated = KeyJoin(digests, groups.where(F.col("_copies") > 1).drop("_copies"), [digest], often_small=True)
+    groups = digests.groupBy(*digest).agg(F.min(row_id).alias("_first_id"), F.count("*").alias("_copies"))
+    join_repeated = KeyJoin(digests, groups.where(F.col("_copies") > 1).drop("_copies"), digest, often_small=True)
     return join_repeated(digests, "inner").where(F.col(row_id) > F.col("_first_id")).select(row_id)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from aerolag.features.labels import ROW_ID
 from aerolag.functions.calendar import is_clock_time
-from aerolag.functions.columns import number
+from aerolag.functions.columns import named, number
 from aerolag.operators.duplicates import content_digest, later_copies
 from aerolag.schemas import without
 from aerolag.session import checkpoint, spread
@@ -43,8 +43,8 @@ def find_violations(flights: DataFrame) -> DataFrame:
     """One row per flight and ``rule`` that it breaks. The wide rows are read once and never shuffled."""
     broken = F.array_compact(F.array([F.when(breaks, rule) for rule, breaks in row_rules().items()]))
     digest = content_digest(without(flights.schema, [ROW_ID]))
-    checked = checkpoint(flights.select(ROW_ID, digest.alias("digest"), broken.alias("broken")))
-    repeats = later_copies(checked, ROW_ID, "digest").withColumn("rule", F.lit(REPEATED))
+    checked = checkpoint(flights.select(ROW_ID, *named(digest), broken.alias("broken")))
+    repeats = later_copies(checked, ROW_ID, list(digest)).withColumn("rule", F.lit(REPEATED))
     return checked.select(ROW_ID, F.explode("broken").alias("rule")).unionByName(repeats)
 
 
