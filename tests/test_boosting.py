@@ -80,6 +80,15 @@ def test_a_gap_is_a_value_of_its_own_or_the_learning_rows_mean(spark):
     assert predictions_by_x(filled, rows) == pytest.approx({None: 20, 0: 0, 1: 20, 2: 0, 99: 0})
 
 
+def test_the_model_does_not_depend_on_how_the_rows_are_ordered_or_divided(spark):
+    rows = spark.range(20_000).selectExpr("id", "sin(id) AS a", "cos(id / 7) AS b", "sin(id) * cos(id / 7) AS y")
+    first, second = (
+        Booster(stored, ["a", "b"], "y", F.col("id") % 10 == 0).fit(SquaredError(), replace(BRIEF, row_share=0.7))
+        for stored in (rows, rows.repartition(11).sortWithinPartitions("b"))
+    )
+    assert first.curve == [pytest.approx(scores, rel=1e-9) for scores in second.curve]
+
+
 def test_importance_goes_to_the_features_that_decide_the_label(spark):
     rows = spark.range(1200).selectExpr("id", "id % 5 AS noise", "id % 3 AS weak", "id % 2 AS strong")
     labelled = rows.withColumn("y", F.expr("10 * strong + weak"))
