@@ -44,6 +44,7 @@ class KeyJoin:
         if self._is_hot is None:
             return rows.join(self._table.hint("merge"), self._on, how)
         common = rows.where(~self._is_hot).join(self._table.hint("merge"), self._on, how)
+        # This broadcast holds one row per hot key, and so at most _MAX_HOT_KEYS rows.
         hot = rows.where(self._is_hot).join(F.broadcast(self._table.where(self._is_hot)), self._on, how)
         return common.unionByName(hot)
 
