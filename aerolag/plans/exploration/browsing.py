@@ -50,12 +50,16 @@ def flights_page(
 def adhoc_sql_query(spark: SparkSession, data_dir: str, *, statement: str = SCHEDULE_AGAINST_HISTORY) -> DataFrame:
     """Run a Spark SQL query on the input tables; by default, compare each airline's schedule with its history.
 
-    The tables that the statement names become temporary views, in which NaN reads as null.
+    NaN reads as null. The tables' names hold within this query only, so it disturbs neither the session's own views
+    nor a query on another folder that runs at the same time.
     """
-    for name in available_tables(spark, data_dir):
-        if name in statement.lower():
-            nan_to_null(read_table(spark, data_dir, name)).createOrReplaceTempView(name)
-    return spark.sql(statement)
+    names = [name for name in available_tables(spark, data_dir) if name in statement.lower()]
+    if not names:
+        return spark.sql(statement)
+    tables = {name: nan_to_null(read_table(spark, data_dir, name)) for name in names}
+    definitions = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in names)
+    query = statement.rstrip().rstrip(";").replace("{", "{{").replace("}", "}}")
+    return spark.sql(f"WITH {definitions} ({query}\n)", **tables)
 
 
 def _listing(flights: DataFrame) -> DataFrame:

@@ -75,6 +75,17 @@ def test_sql_sees_the_tables_with_nan_as_null(spark, awkward_dir, flights, capsy
     assert f"|{flights['arr_delay'].count()}|" in capsys.readouterr().out
 
 
+def test_sql_is_run_as_written_and_leaves_the_sessions_views_alone(spark, awkward_dir, flights):
+    statement = "SELECT flight_id, '{flights} {' AS text FROM flights -- latest first\nORDER BY flight_id DESC;\n"
+    spark.range(3).createOrReplaceTempView("flights")
+    try:
+        found = jobs()["adhoc_sql_query"](spark, awkward_dir, statement=statement).collect()
+        assert spark.table("flights").count() == 3
+    finally:
+        spark.catalog.dropTempView("flights")
+    assert found == [(flight, "{flights} {") for flight in sorted(flights["flight_id"], reverse=True)]
+
+
 def test_parameters_are_read_by_their_type():
     given = ["start=2019-06-01", 'settings={"max_depth": 4}']
     expected = {"start": "2019-06-01", "settings": BoostingSettings(max_depth=4)}
