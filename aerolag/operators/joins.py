@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructField, StructType
 
 from aerolag.session import checkpoint
 
@@ -72,18 +72,29 @@ def attach(df: DataFrame, lookup: DataFrame, on: Mapping[str, str], prefix: str
 
 def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
     """The table, computed once, and whether it is within the broadcast limit."""
-    if not all(isinstance(field.dataType, AtomicType) for field in table.schema):
-        raise TypeError("Only a table without nested columns can be measured for broadcast")
-    texts = [field.name for field in table.schema if isinstance(field.dataType, (StringType, BinaryType))]
-    fixed_bytes = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns))
-    row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed_bytes)
-
+    row_bytes = sum(map(_field_bytes, table.schema), F.lit(_BYTES_PER_ROW))
     size = Observation()
     stored = checkpoint(table.observe(size, F.sum(row_bytes).alias("bytes")))
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     return stored, (size.get["bytes"] or 0) <= limit
 
 
+def _field_bytes(field: StructField) -> Column | int:
+    if isinstance(field.dataType, (StringType, BinaryType)):
+        return _BYTES_PER_FIELD + F.zeroifnull(F.octet_length(field.name))
+    if isinstance(field.dataType, ArrayType):
+        return _BYTES_PER_ROW + F.zeroifnull(F.array_size(field.name)) * _fixed_bytes(field.dataType.elementType)
+    return _fixed_bytes(field.dataType)
+
+
+def _fixed_bytes(kind: DataType) -> int:
+    if isinstance(kind, StructType):
+        return 2 * _BYTES_PER_FIELD + sum(_fixed_bytes(field.dataType) for field in kind)
+    if isinstance(kind, AtomicType) and not isinstance(kind, (StringType, BinaryType)):
+        return _BYTES_PER_FIELD
+    raise TypeError(f"Values of type {kind.simpleString()} cannot be measured for broadcast")
+
+
 def _hot_key_filter(rows: DataFrame, on: Sequence[str]) -> Column | None:
     """A condition, never null, that holds for the hot keys; None if there are none.
 
