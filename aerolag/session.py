@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import re
 import sys
-import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -14,6 +16,7 @@ from pyspark import StorageLevel, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHARED_FOLDER_VARIABLE = "AEROLAG_SHARED_FOLDER"
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -26,6 +29,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_FOLDER_LOCK = threading.Lock()
+
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's preferred settings. Any other session works as well."""
@@ -36,14 +41,17 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out. It then uses the folder that the environment variable
+    ``AEROLAG_SHARED_FOLDER`` names, or else one in its warehouse.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not folder and not context.master.startswith("local"):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="aerolag-"))
+    with _FOLDER_LOCK:
+        if context.getCheckpointDir() is None:
+            folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
+            if not folder and not re.fullmatch(r"local(\[.*])?", context.master):
+                raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+            in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/_aerolag"
+            context.setCheckpointDir(folder or os.environ.get(SHARED_FOLDER_VARIABLE) or in_warehouse)
     return context.getCheckpointDir()
 
 
@@ -89,6 +97,11 @@ def file_count(df: DataFrame) -> int:
     return len(df._jdf.inputFiles())
 
 
+def stored_bytes(df: DataFrame) -> int:
+    """The size of the files that a table is read from, as Spark listed them."""
+    return int(df._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes())
+
+
 def spread(df: DataFrame, *by: str) -> DataFrame:
     """Give every core a share of a table that is stored in too few pieces, ahead of costly work on each row.
 

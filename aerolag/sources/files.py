@@ -1,9 +1,17 @@
-"""Listing and small files on any file system that Spark can reach. Nothing here deletes or overwrites."""
+"""Listing and small files on any file system that Spark can reach.
+
+Nothing here overwrites a file, and the only thing deleted is a scratch folder by the block that made it.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+from aerolag.session import new_folder
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -39,3 +47,31 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a new path on the same file system; it is an error if that path exists."""
+    system, location = _locate(spark, path)
+    _, target = _locate(spark, new_path)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(location, target):
+        raise OSError(f"Cannot move {path} to {new_path}")
+
+
+def depth(spark: SparkSession, path: str) -> int:
+    """The number of names in the absolute form of a path."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).depth()
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder within the shared one, which is removed again at the end of the block."""
+    path = new_folder(spark, label)
+    system, location = _locate(spark, path)
+    if system.exists(location) or not system.mkdirs(location):
+        raise OSError(f"Cannot make the new folder {path}")
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
