@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aerolag.functions.columns import comparable_value_of
-from aerolag.operators.joins import KeyJoin
+from aerolag.operators.joins import as_lookup
 
 
 def content_digest(fields: StructType) -> dict[str, Column]:
@@ -29,5 +29,5 @@ def later_copies(digests: DataFrame, row_id: str, digest: Sequence[str]) -> Data
     shuffle, and only digests that do repeat are joined back.
     """
     groups = digests.groupBy(*digest).agg(F.min(row_id).alias("_first_id"), F.count("*").alias("_copies"))
-    join_repeated = KeyJoin(digests, groups.where(F.col("_copies") > 1).drop("_copies"), digest, often_small=True)
-    return join_repeated(digests, "inner").where(F.col(row_id) > F.col("_first_id")).select(row_id)
+    repeated = as_lookup(groups.where(F.col("_copies") > 1).drop("_copies"))
+    return digests.join(repeated, list(digest)).where(F.col(row_id) > F.col("_first_id")).select(row_id)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -13,42 +13,10 @@ from aerolag.session import checkpoint
 BROADCAST_LIMIT_SETTING = "spark.aerolag.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
-# A key is hot if it has at least this many rows and a twentieth of all rows. At most twenty keys can.
-HOT_KEY_SETTING = "spark.aerolag.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 50_000
-_MAX_HOT_KEYS = 20
-_KEYS_SKETCHED = 190
-
 _BYTES_PER_FIELD = 8
 _BYTES_PER_ROW = 32
 
 
-class KeyJoin:
-    """A table with one row per key, prepared for a join in which no task gets all the rows of a hot key.
-
-    The join is a sort-merge join, because Spark guesses sizes from compressed files and would broadcast millions of
-    rows where those compress well. The rows of hot keys stay out of its shuffle and get their few matches by
-    broadcast; adaptive execution evens out what skew remains. A table that is ``often_small`` is measured first, and
-    broadcast whole if it is small.
-    """
-
-    def __init__(self, rows: DataFrame, table: DataFrame, on: Sequence[str], often_small: bool = False):
-        self._on = list(on)
-        self._table, self._small = _measured(table) if often_small else (table, False)
-        self._is_hot = None if self._small else _hot_key_filter(rows, self._on)
-
-    def __call__(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """The ``left`` or ``inner`` join. The rows may have gained columns since the join was prepared."""
-        if self._small:
-            return rows.join(F.broadcast(self._table), self._on, how)
-        if self._is_hot is None:
-            return rows.join(self._table.hint("merge"), self._on, how)
-        common = rows.where(~self._is_hot).join(self._table.hint("merge"), self._on, how)
-        # This broadcast holds one row per hot key, and so at most _MAX_HOT_KEYS rows.
-        hot = rows.where(self._is_hot).join(F.broadcast(self._table.where(self._is_hot)), self._on, how)
-        return common.unionByName(hot)
-
-
 def as_lookup(table: DataFrame) -> DataFrame:
     """Compute a lookup table once, measure it, and mark it for broadcast only if it is small.
 
@@ -56,8 +24,19 @@ def as_lookup(table: DataFrame) -> DataFrame:
     airport to attach a few thousand airport figures. A table over the limit (``spark.aerolag.broadcastBytes``) is
     joined by shuffle, where adaptive execution splits the partitions of hot keys.
     """
-    stored, small = _measured(table)
-    return F.broadcast(stored) if small else stored.hint("merge")
+    row_bytes = sum(map(_field_bytes, table.schema), F.lit(_BYTES_PER_ROW))
+    size = Observation()
+    stored = checkpoint(table.observe(size, F.sum(row_bytes).alias("bytes")))
+    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return F.broadcast(stored) if (size.get["bytes"] or 0) <= limit else never_broadcast(stored)
+
+
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Mark a table that grows with the data for a sort-merge join, in which adaptive execution splits hot keys.
+
+    Spark guesses sizes from compressed files, and would broadcast millions of rows where those compress well.
+    """
+    return table.hint("merge")
 
 
 def attach(df: DataFrame, lookup: DataFrame, on: Mapping[str, str], prefix: str = "") -> DataFrame:
@@ -70,15 +49,6 @@ def attach(df: DataFrame, lookup: DataFrame, on: Mapping[str, str], prefix: str
     return df.join(renamed, list(on.values()), "left")
 
 
-def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
-    """The table, computed once, and whether it is within the broadcast limit."""
-    row_bytes = sum(map(_field_bytes, table.schema), F.lit(_BYTES_PER_ROW))
-    size = Observation()
-    stored = checkpoint(table.observe(size, F.sum(row_bytes).alias("bytes")))
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return stored, (size.get["bytes"] or 0) <= limit
-
-
 def _field_bytes(field: StructField) -> Column | int:
     if isinstance(field.dataType, (StringType, BinaryType)):
         return _BYTES_PER_FIELD + F.zeroifnull(F.octet_length(field.name))
@@ -93,18 +63,3 @@ def _fixed_bytes(kind: DataType) -> int:
     if isinstance(kind, AtomicType) and not isinstance(kind, (StringType, BinaryType)):
         return _BYTES_PER_FIELD
     raise TypeError(f"Values of type {kind.simpleString()} cannot be measured for broadcast")
-
-
-def _hot_key_filter(rows: DataFrame, on: Sequence[str]) -> Column | None:
-    """A condition, never null, that holds for the hot keys; None if there are none.
-
-    A frequent-items sketch finds them in one scan of the key columns. A key that it misjudges is merely joined the
-    other way, with the same result.
-    """
-    # The casts make both sides of the join hash a key alike, even if they store it in different types.
-    key = F.xxhash64(*[F.col(field.name).try_cast(field.dataType) for field in rows.select(*on).schema])
-    sketch = F.expr(f"approx_top_k(key, {_MAX_HOT_KEYS}, {_KEYS_SKETCHED})")
-    row_count, frequent = rows.select(key.alias("key")).agg(F.count("*"), sketch).first()
-    least = max(int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS))), row_count / _MAX_HOT_KEYS)
-    hot = [value for value, count in frequent if count >= least]
-    return key.isin(hot) if hot else None

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aerolag.functions.columns import ColumnOrName, flag, named, number
-from aerolag.operators.joins import KeyJoin
+from aerolag.operators.joins import as_lookup, never_broadcast
 from aerolag.session import concurrently, spread
 
 
@@ -134,16 +134,16 @@ def add_rolling_features(
     for feature in features:
         by_key[feature.key].append(feature)
 
-    def join_for(key: Key) -> KeyJoin:
+    def table_for(key: Key) -> DataFrame:
         source, also_for = (events, None) if history is None else (history, events)
         table = rolling_table(source, by_key[key], date, also_for)
-        return KeyJoin(events, table, [*key.columns, date], often_small=key.few_values)
+        return as_lookup(table) if key.few_values else never_broadcast(table)
 
     # The joins that shuffle come first, while the rows are still narrow.
     keys = sorted(by_key, key=lambda key: key.few_values)
     enriched = spread(events) if len(keys) > 1 and keys[0].few_values else events
-    for join in concurrently(events.sparkSession, *[partial(join_for, key) for key in keys]):
-        enriched = join(enriched)
+    for key, table in zip(keys, concurrently(events.sparkSession, *[partial(table_for, key) for key in keys])):
+        enriched = enriched.join(table, [*key.columns, date], "left")
     counts = {each.count_name: F.zeroifnull(each.count_name) for each in features if each.count_name}
     return enriched.select(*events.columns, *[each.name for each in features], *named(counts))
 
