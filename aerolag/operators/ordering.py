@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerolag.functions.hashing import uniform
 from aerolag.operators.reshape import summary_table, tagged_union
 from aerolag.session import new_folder
 from aerolag.sources.commits import CommitFolder
 
-# The most rows that a top-k may bring together in one task.
+# The most rows that a top-k may return. Its last task receives up to that many from every task before it.
 TOP_K_LIMIT = 1_000_000
 
+# A page is cut from at most twice its size and this many rows more.
+_SPARE_ROWS = 10_000
+_SAMPLED_KEYS = 4096
+
 # Spark numbers its files with five digits; with more tasks, name order would no longer be sort order.
 _MAX_SORTED_FILES = 100_000
 
@@ -55,16 +61,47 @@ def first_rows(df: DataFrame, order: Sequence[str], size: int) -> DataFrame:
 def page(df: DataFrame, order: Sequence[str], size: int, offset: int, position: str) -> DataFrame:
     """The rows at positions ``offset + 1`` to ``offset + size`` of a total order, with their ``position``.
 
-    An early page is a top-k. One too deep for that is cut from a sorted copy.
+    The rows are first narrowed to a range of keys around the page, so the work of its last task depends on neither
+    the offset nor the size of the table. A page too large for one task is numbered in a sorted copy of that range.
     """
     if size < 0 or offset < 0:
         raise ValueError(f"Size and offset cannot be negative, got {size} and {offset}")
-    if offset + size <= TOP_K_LIMIT:
-        numbered = _number_few(first_rows(df, order, offset + size), order, position)
+    near, skipped = rows_around(df, order, size, offset)
+    if (needed := max(offset + size - skipped, 0)) <= TOP_K_LIMIT:
+        numbered = _number_few(first_rows(near, order, needed), order, position)
     else:
         spark = df.sparkSession
-        numbered = write_in_order(df, order, CommitFolder(spark, new_folder(spark, "sorted")), position)
-    return numbered.where(F.col(position).between(offset + 1, offset + size))
+        numbered = write_in_order(near, order, CommitFolder(spark, new_folder(spark, "sorted")), position)
+    placed = numbered.withColumn(position, F.col(position) + skipped)
+    return placed.where(F.col(position).between(offset + 1, offset + size))
+
+
+def rows_around(df: DataFrame, order: Sequence[str], size: int, offset: int) -> tuple[DataFrame, int]:
+    """A short range of the order that holds the page, and the number of rows before that range.
+
+    This is Floyd and Rivest's selection: a sample suggests a key on either side of the page, and a count confirms
+    them. Each round leaves about a thirtieth of the rows, however many of them share the leading columns of the key.
+    """
+    near, skipped, count = df, 0, df.count()
+    if offset >= count:
+        return df.limit(0), offset
+    attempt = 0
+    while count > 2 * size + _SPARE_ROWS:
+        attempt += 1
+        sample = near.where(uniform(F.struct(*order), attempt, "page") < _SAMPLED_KEYS / count)
+        keys = sample.select(*order).orderBy(_ascending(order)).take(2 * _SAMPLED_KEYS)
+        if len(set(keys)) < len(keys):
+            raise ValueError(f"Pages need a total order, but rows tie in {', '.join(order)}")
+        low, high = ((place - skipped) * len(keys) // count for place in (offset, offset + size))
+        margin = math.isqrt(len(keys))
+        too_early = _sorts_before(order, keys[low - margin]) if low > margin else F.lit(False)
+        not_too_late = _sorts_before(order, keys[high + margin]) if high + margin < len(keys) else F.lit(True)
+        early, in_time = near.agg(F.count_if(too_early), F.count_if(not_too_late)).first()
+        if skipped + in_time >= offset + size:
+            near, count = near.where(not_too_late), in_time
+        if skipped + early <= offset:
+            near, skipped, count = near.where(~too_early), skipped + early, count - early
+    return near, skipped
 
 
 def head_and_tail(df: DataFrame, order: Sequence[str], head: int, tail: int) -> DataFrame:
@@ -79,5 +116,14 @@ def head_and_tail(df: DataFrame, order: Sequence[str], head: int, tail: int) ->
     return both.select("side", F.col("place").cast("int"), *df.columns)
 
 
+def _sorts_before(order: Sequence[str], key: Sequence) -> Column:
+    """Whether a row comes before the key, nulls last. It is never null, and made of comparisons that reach the scan."""
+    before = F.lit(False)
+    for name, value in reversed(list(zip(order, key))):
+        smaller = F.isnotnull(name) if value is None else F.isnotnull(name) & (F.col(name) < value)
+        before = smaller | (F.col(name).eqNullSafe(value) & before)
+    return before
+
+
 def _number_few(limited: DataFrame, order: Sequence[str], position: str) -> DataFrame:
     return limited.withColumn(position, F.row_number().over(Window.orderBy(_ascending(order))).cast("long"))

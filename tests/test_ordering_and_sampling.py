@@ -40,6 +40,17 @@ def test_pages_hold_every_flight_once(spark, awkward_dir, monkeypatch, top_k_lim
     assert [row[:2] for page in pages for row in as_tuples(page)] == list(enumerate(expected, start=1))
 
 
+@pytest.mark.parametrize(("partitions", "offset"), [(2, 0), (40, 150_000), (9, 299_800)])
+def test_few_rows_reach_a_pages_last_task_whatever_the_offset_and_the_hot_date(spark, partitions, offset):
+    rows = spark.range(0, 300_000, 1, partitions).selectExpr("if(id % 3 = 0, 50, nullif(id % 101, 7)) AS day", "id")
+    near, _ = ordering.rows_around(rows, ["day", "id"], 500, offset)
+    assert near.count() <= 11_000
+
+    in_order = sorted(range(300_000), key=lambda at: 50 if at % 3 == 0 else math.inf if at % 101 == 7 else at % 101)
+    found = ordering.page(rows, ["day", "id"], 500, offset, "place").select("place", "id")
+    assert as_tuples(found) == list(enumerate(in_order, start=1))[offset : offset + 500]
+
+
 def test_sample_depends_only_on_ids_and_seed(spark, monkeypatch):
     rows = spark.range(5000)
     sample = as_tuples(sample_exactly(rows, 300, "id", seed=1))
