@@ -24,10 +24,14 @@ def parse_date(value: str | dt.date) -> dt.date:
     return dt.date.fromisoformat(str(value))
 
 
-def in_period(date: ColumnOrName, start: str | dt.date, until: str | dt.date) -> Column:
-    """Whether ``start <= date < until``. Periods are half open so that consecutive ones share no day."""
+def in_period(date: ColumnOrName, start: str | dt.date | None, until: str | dt.date | None) -> Column:
+    """Whether ``start <= date < until``. Periods are half open so that consecutive ones share no day.
+
+    None leaves that side open. A null date lies in no period.
+    """
     date = as_column(date)
-    return (date >= parse_date(start)) & (date < parse_date(until))
+    begun = date.isNotNull() if start is None else date >= parse_date(start)
+    return begun if until is None else begun & (date < parse_date(until))
 
 
 def date_ordinal(date: ColumnOrName) -> Column:

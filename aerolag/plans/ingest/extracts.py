@@ -13,19 +13,32 @@ from aerolag.functions.calendar import in_period, month_label
 from aerolag.functions.columns import number
 from aerolag.schemas import FLIGHT_EXTRACT
 from aerolag.session import spread
-from aerolag.sources.commits import CommitFolder
-from aerolag.sources.csv_files import read_csv, write_csv
+from aerolag.sources.csv_folder import CsvFolder
 from aerolag.sources.output import JobOutput
 from aerolag.sources.tables import read_table
 
 
 class Extract(NamedTuple):
-    """The flights with ``start <= fl_date < until`` whose airline matches a SQL ``LIKE`` pattern."""
+    """The flights with ``start <= fl_date < until`` whose airline matches a SQL ``LIKE`` pattern.
 
-    start: str
-    until: str
+    None leaves that side of the period open. Flights without a date or an airline are in no extract.
+    """
+
+    start: str | None
+    until: str | None
     carrier_pattern: str = "%"
 
+    @property
+    def name(self) -> str:
+        """What tells this extract from the others in a folder."""
+        return f"{self.start}_{self.until}_{hashlib.sha256(self.carrier_pattern.encode()).hexdigest()[:16]}"
+
+    def rows_of(self, source: DataFrame) -> DataFrame:
+        """The extract's rows and columns of a table or a database."""
+        wanted = in_period("fl_date", self.start, self.until) & F.col("mkt_carrier").like(self.carrier_pattern)
+        columns = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in FLIGHT_EXTRACT]
+        return spread(source.where(wanted).selectExpr(columns))
+
 
 CARRIER_EXTRACTS = (
     Extract("2018-01-01", "2019-01-01", "Q%"),
@@ -34,41 +47,25 @@ CARRIER_EXTRACTS = (
 )
 
 
-def write_extract(source: DataFrame, extract: Extract, collection: CommitFolder) -> None:
-    """Add an extract of ``source``, a table or a database, to a collection of CSV files.
-
-    Other extracts stay as they are. The same extract, run again, takes the place of its earlier run.
-    """
-    wanted = in_period("fl_date", extract.start, extract.until) & F.col("mkt_carrier").like(extract.carrier_pattern)
-    columns = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in FLIGHT_EXTRACT]
-    rows = spread(source.where(wanted).selectExpr(columns))
-    pattern = hashlib.sha256(extract.carrier_pattern.encode()).hexdigest()[:16]
-    collection.commit(lambda path: write_csv(rows, path), f"{extract.start}_{extract.until}_{pattern}")
-
-
-def read_extracts(collection: CommitFolder) -> DataFrame:
-    """All finished extracts of a collection as one table."""
-    return read_csv(collection.spark, list(collection.current().values()), FLIGHT_EXTRACT)
-
-
 def flights_extract(
     spark: SparkSession,
     data_dir: str,
     *,
-    start: str = "2019-01-01",
-    until: str = "2019-12-31",
+    start: str | None = "2019-01-01",
+    until: str | None = "2019-12-31",
     carrier_pattern: str = "%",
     source: DataFrame | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Copy a period of the flights to a CSV folder, and return what the folder holds.
+    """Copy a period of the flights to the CSV folder ``extracts``, and return what the folder holds.
 
-    The day ``until`` is left out. ``source`` replaces the flights table, for instance by `Database.read_period`.
+    The day ``until`` is left out. ``source`` replaces the flights table, for instance by `Database.read_period`. A
+    later run on the same ``output_dir`` takes the place of this one, whatever its period.
     """
-    collection = JobOutput(spark, output_dir).folder("extracts")
     flights = read_table(spark, data_dir, "flights") if source is None else source
-    write_extract(flights, Extract(start, until, carrier_pattern), collection)
-    return read_extracts(collection)
+    folder = CsvFolder(spark, JobOutput(spark, output_dir).path("extracts"))
+    folder.replace(Extract(start, until, carrier_pattern).rows_of(flights))
+    return folder.read(FLIGHT_EXTRACT)
 
 
 def carrier_extract_append(
@@ -76,14 +73,15 @@ def carrier_extract_append(
 ) -> DataFrame:
     """Gather several extracts in one CSV folder, and count its rows and delays by airline and month.
 
-    A flight that two extracts match is there twice.
+    A flight that two extracts match is there twice. An extract that is run again takes the place of its earlier run,
+    and leaves the others as they are.
     """
-    collection = JobOutput(spark, output_dir).folder("extracts")
+    folder = CsvFolder(spark, JobOutput(spark, output_dir).path("extracts"))
     flights = read_table(spark, data_dir, "flights")
-    for extract in extracts:
-        write_extract(flights, Extract(*extract), collection)
+    for extract in (Extract(*fields) for fields in extracts):
+        folder.append(extract.rows_of(flights), extract.name)
     return (
-        read_extracts(collection)
+        folder.read(FLIGHT_EXTRACT)
         .groupBy("mkt_carrier", month_label("fl_date").alias("fl_month"))
         .agg(
             F.count("*").alias("row_count"),

@@ -10,7 +10,7 @@ from aerolag.functions.columns import number
 from aerolag.schemas import WEATHER_RESPONSES
 from aerolag.session import checkpoint, spread
 from aerolag.sources.commits import CommitFolder
-from aerolag.sources.csv_files import read_csv, write_csv
+from aerolag.sources.csv_folder import CsvFolder
 from aerolag.sources.output import JobOutput
 from aerolag.sources.tables import read_table, read_tables
 from aerolag.sources.weather_service import (
@@ -56,9 +56,10 @@ def weather_lookup(
 
     status = F.when(F.col("usable"), "ok").when(~F.col("usable"), "failed").otherwise("unanswered")
     weather = needed.join(_answers(responses), CITY_DAY, "left").select(*CITY_DAY, status.alias("status"), *READINGS)
-    saved = read_csv(spark, output.folder("weather").commit(lambda path: write_csv(weather, path)), weather.schema)
+    folder = CsvFolder(spark, output.path("weather"))
+    folder.replace(weather)
     # CSV reads an empty name as null, which no city of this table is.
-    return saved.fillna("", ["city_name"])
+    return folder.read(weather.schema).fillna("", ["city_name"])
 
 
 def weather_response_flatten(spark: SparkSession, data_dir: str) -> DataFrame:

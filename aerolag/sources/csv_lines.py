@@ -11,27 +11,36 @@ import operator
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, IntegralType, StringType, StructField, StructType
 
 from aerolag.functions.numeric import DECIMAL_PATTERN
+from aerolag.operators.joins import as_lookup
+from aerolag.session import checkpoint
+from aerolag.sources import files
 from aerolag.sources.csv_files import CSV_DIALECT
 
 GOOD, BAD, SKIPPED = "good", "bad", "skipped"
 
 # Possessive quantifiers keep the match linear in the length of a line, however long its quoted texts are.
-_TEXT_PATTERN = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_QUOTED_PATTERN = r'"[^"]*+(?:""[^"]*+)*+"'
+_TEXT_PATTERN = rf'(?:{_QUOTED_PATTERN}|[^",]*+)'
 _WHOLE_PATTERN = r"[+-]?[0-9]++(?:\.0)?"
 _DATE_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """The fields of a kind of CSV file. ``row_number`` says that an unnamed field, to be ignored, comes first."""
+    """The fields of a kind of CSV file.
+
+    ``row_number`` says that an unnamed field, to be ignored, comes first. ``named_headers`` says that a header may
+    stand on any line and is known by its first name.
+    """
 
     schema: StructType
     row_number: bool = False
+    named_headers: bool = True
 
     @property
     def fields(self) -> list[StructField]:
@@ -50,9 +59,33 @@ class CsvLayout:
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files in and below a folder, as ``file_name`` and ``line_text``."""
-    text = spark.read.option("recursiveFileLookup", True).text(str(folder))
-    return text.select("_metadata.file_name", F.col("value").alias("line_text"))
+    """The lines of all files in and below a folder, as ``file_name`` (the path below that folder) and ``line_text``."""
+    return _read_text(spark, folder).select("file_name", F.col("value").alias("line_text"))
+
+
+def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Like `read_lines`, with the ``line_no`` from 1 in each file.
+
+    A large file is still read by many tasks. Each numbers its own block, and the blocks' lengths are added up after.
+    """
+    block = {"block": F.col("_metadata.file_block_start"), "serial": F.monotonically_increasing_id()}
+    lines = checkpoint(_read_text(spark, folder).withColumns(block))
+    blocks = lines.groupBy("file_name", "block").agg(F.count("*").alias("length"), F.max("serial").alias("last"))
+    shift = F.sum("length").over(Window.partitionBy("file_name").orderBy("block")) - F.col("last")
+    shifted = lines.join(as_lookup(blocks.select("file_name", "block", shift.alias("shift"))), ["file_name", "block"])
+    return shifted.selectExpr("file_name", "serial + shift AS line_no", "value AS line_text")
+
+
+def read_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Like `read_lines` without each file's first line, for small files in which quoted values may span lines.
+
+    Each file is read whole by one task. A line whose quotes do not close properly is a record of its own.
+    """
+    field = rf'(?:{_QUOTED_PATTERN}|[^",\r\n]*+)'
+    record = rf"({field}(?:,{field})*+(?![^\r\n])|[^\r\n]*+)(?:[\r\n]++|\z)"
+    body = F.regexp_replace("value", r"\A[^\r\n]*+", "")
+    records = F.explode(F.regexp_extract_all(body, F.lit(record))).alias("line_text")
+    return _read_text(spark, folder, whole_files=True).select("file_name", records)
 
 
 def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
@@ -73,7 +106,7 @@ def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     typed = {field.name: _within_range(field) for field in ranged}
     fits = [F.isnull(name) | value.isNotNull() for name, value in typed.items()]
     status = (
-        F.when((text == "") | text.startswith(layout.header_start), SKIPPED)
+        F.when((text == "") | (text.startswith(layout.header_start) & layout.named_headers), SKIPPED)
         .when(reduce(operator.and_, fits, F.col("_well_formed")), GOOD)
         .otherwise(BAD)
     )
@@ -86,6 +119,14 @@ def keep_text_of_bad_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(status != SKIPPED).withColumn("line_text", F.when(status == BAD, F.col("line_text")))
 
 
+def _read_text(spark: SparkSession, folder: str, whole_files: bool = False) -> DataFrame:
+    text = spark.read.text(str(folder), wholetext=whole_files, recursiveFileLookup=True)
+    above = rf"^[^/]*(?://[^/]*)?/(?:[^/]+/){{0,{files.depth(spark, str(folder))}}}"
+    # The path is a URI, in which a plus sign stands for itself.
+    below = F.replace(F.regexp_replace("_metadata.file_path", above, ""), F.lit("+"), F.lit("%2B"))
+    return text.withColumn("file_name", F.url_decode(below))
+
+
 def _within_range(field: StructField) -> Column:
     """The date or whole number, or null for a day that does not exist or a number too large for its type."""
     return F.substring_index(field.name, ".", 1).try_cast(field.dataType.simpleString())

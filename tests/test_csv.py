@@ -7,9 +7,16 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from aerolag.plans.ingest.csv_loads import FLIGHT_CSV, flight_csv_load, read_bad_lines, weather_csv_load
+from aerolag.plans.ingest.csv_loads import (
+    FLIGHT_CSV,
+    flight_csv_audit,
+    flight_csv_load,
+    read_bad_lines,
+    weather_csv_load,
+)
 from aerolag.plans.ingest.extracts import carrier_extract_append, flights_extract
 from aerolag.schemas import DOUBLE, FLIGHT_EXTRACT, INT, TEXT, schema_of
+from aerolag.sources import files
 from aerolag.sources.csv_files import read_csv, write_csv
 from aerolag.sources.csv_lines import parse_lines
 from aerolag.sources.output import JobOutput
@@ -19,6 +26,15 @@ from tests.support import as_tuples, assert_same_table, expected_result, read_pa
 TRICKY_TEXT = st.text(st.sampled_from(' ,"\\\n\r\t#\'aØ𝔚﻿'), min_size=1, max_size=8)
 
 
+def read_plainly(spark, folder):
+    return spark.read.csv(str(folder), header=True, multiLine=True, escape='"')
+
+
+def rows_seen_by_others(spark, folder):
+    """The row counts of a CSV folder by Spark's own reader and by the strict loader."""
+    return {read_plainly(spark, folder).count(), flight_csv_load(spark, "unused", csv_dir=folder).count()}
+
+
 @settings(max_examples=8, deadline=None, database=None)
 @given(values=st.lists(st.tuples(TRICKY_TEXT, st.floats(allow_nan=False), TRICKY_TEXT), min_size=30, max_size=60))
 @example(values=[(text, 1e-7, text) for text in ('"', '""', '"a"', "\\", "\r", "\r\n", " ", "null", "NaN", "#", "\0")])
@@ -76,6 +92,40 @@ def test_extracts_can_be_stopped_and_repeated(spark, awkward_dir, tmp_path):
     for _ in range(2):
         summary = carrier_extract_append(spark, awkward_dir, output_dir=tmp_path)
         assert_same_table(summary, expected_result(awkward_dir, "carrier_extract_append"))
+        (row_count,) = summary.groupBy().sum("row_count").first()
+        assert read_plainly(spark, tmp_path / "extracts").count() == row_count
+
+
+def test_an_extract_replaces_its_folder_after_a_rerun_a_stop_or_other_dates(spark, small_dir, tmp_path, monkeypatch):
+    dates = expected_result(small_dir, "flights_extract")["fl_date"].to_pylist()
+    later = sum(date >= dt.date(2019, 6, 1) for date in dates)
+    for _ in range(2):
+        assert flights_extract(spark, small_dir, output_dir=tmp_path).count() == len(dates)
+    with stop_before_commit("extracts"):
+        flights_extract(spark, small_dir, start="2019-06-01", output_dir=tmp_path)
+    assert rows_seen_by_others(spark, tmp_path / "extracts") == {len(dates)}
+
+    def move_one_file_and_stop(*arguments):
+        monkeypatch.undo()
+        files.move(*arguments)
+        raise RuntimeError("stopped by the test")
+
+    monkeypatch.setattr(files, "move", move_one_file_and_stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        flights_extract(spark, small_dir, output_dir=tmp_path)
+    (tmp_path / "extracts" / "part-of_another_program.csv").touch()
+    assert flights_extract(spark, small_dir, start="2019-06-01", output_dir=tmp_path).count() == later
+    assert rows_seen_by_others(spark, tmp_path / "extracts") == {later}
+    assert (tmp_path / "extracts" / "part-of_another_program.csv").exists()
+
+
+def test_files_of_one_name_in_different_folders_are_audited_apart(spark, empty_dir, tmp_path):
+    names = ["a/f.csv", "b c+é/f.csv", "f.csv"]
+    for name in names:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(flight_line())
+    audit = flight_csv_audit(spark, empty_dir, csv_dir=tmp_path).select("file_name", "good_count", "repeated_count")
+    assert as_tuples(audit) == [(name, 1, 0) for name in names]
 
 
 def test_an_extract_with_a_bad_date_writes_nothing(spark, small_dir, tmp_path):
