@@ -15,6 +15,12 @@ SELECT
     response_id, fl_date, city_name, fetched_at, reading IS NOT NULL AS usable,
     if(isfinite(wind), wind, NULL) AS wspd,
     if(isfinite(sight), sight, NULL) AS visibility,
-    nullif(json_extract_string(reading, '$.weathertype'), '') AS weathertype,
-    nullif(json_extract_string(reading, '$.conditions'), '') AS conditions
+    if(
+        json_type(reading, '$.weathertype') IN ('OBJECT', 'ARRAY'), NULL,
+        nullif(json_extract_string(reading, '$.weathertype'), '')
+    ) AS weathertype,
+    if(
+        json_type(reading, '$.conditions') IN ('OBJECT', 'ARRAY'), NULL,
+        nullif(json_extract_string(reading, '$.conditions'), '')
+    ) AS conditions
 FROM fields

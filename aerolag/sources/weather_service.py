@@ -17,7 +17,8 @@ from aerolag.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 CITY_DAY = ["fl_date", "city_name"]
-READINGS = ["wspd", "visibility", "weathertype", "conditions"]
+_TEXT_READINGS = ["weathertype", "conditions"]
+READINGS = ["wspd", "visibility", *_TEXT_READINGS]
 
 # The request parameters that never vary: one metric summary of the whole day, as JSON.
 FIXED_PARAMETERS = {
@@ -34,7 +35,7 @@ Lookup = Callable[[DataFrame], DataFrame]
 # Readings are read as text, because the service sends numbers both as numbers and as text.
 _READING_SCHEMA = "struct<wspd: string, visibility: string, weathertype: string, conditions: string>"
 _LOCATION_SCHEMA = "struct<values: array<{}>>"
-_ENVELOPE_SCHEMA = "body struct<locations: map<string, {}>>, complete boolean, misfit string"
+_ENVELOPE_SCHEMA = "parts array<struct<locations: map<string, {}>, seal: string>>, misfit string"
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
 
@@ -91,15 +92,15 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
     or unreadable. A body without such a value is unusable, and ``error`` says why.
     """
     typed = _read_envelope(F.col("body"), _LOCATION_SCHEMA.format(_READING_SCHEMA))
-    fits = F.col("_typed.complete") & F.isnull("_typed.misfit")
-    reading = F.when(fits, F.get(F.get(F.map_values("_typed.body.locations"), 0)["values"], 0))
-    # A body that gives no reading under the full schema is read again level by level, the level below kept as text.
-    # That finds the reason, and keeps an oddly shaped part that is not needed from spoiling the part that is.
-    location = F.when(F.col("_envelope.complete"), F.get(F.map_values("_envelope.body.locations"), 0))
-    values = F.from_json(location, _LOCATION_SCHEMA.format("string"))["values"]
+    reading = F.when(F.isnull("_typed.misfit"), F.get(_first_location("_typed")["values"], 0))
+    may_be_nested = F.concat_ws("", *[reading[name] for name in _TEXT_READINGS]).rlike(r"[\[{]")
+    # A body that gives no plain reading under the full schema is read again level by level, the level below kept as
+    # text. That finds the reason, and keeps an oddly shaped part that is not needed from spoiling the part that is.
+    values = F.from_json(_first_location("_envelope"), _LOCATION_SCHEMA.format("string"))["values"]
     parsed = (
-        responses.withColumn("_typed", _once(typed))
-        .withColumn("_fitting", reading)
+        responses.withColumn("_seal", _once(F.xxhash64("body").cast("string")))
+        .withColumn("_typed", _once(typed))
+        .withColumn("_fitting", F.when(~may_be_nested, reading))
         .withColumn("_envelope", _once(_read_envelope(F.when(F.isnull("_fitting"), F.col("body")), "string")))
         .withColumn("_values", _once(values))
         .withColumn("_reading", _once(F.coalesce("_fitting", F.from_json(F.get("_values", 0), _READING_SCHEMA))))
@@ -108,8 +109,8 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
     error = (
         F.when(usable, None)
         .when(F.isnull("body"), "no body")
-        .when(F.isnull("_envelope.complete"), "not a whole JSON document")
-        .when(~_has_entries("_envelope.body.locations"), "no location")
+        .when(~_is_whole("_envelope"), "not a whole JSON document")
+        .when(~_has_entries(F.get("_envelope.parts", 0)["locations"]), "no location")
         .otherwise("no values")
     )
     return parsed.select(
@@ -117,8 +118,7 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
         usable.alias("usable"),
         parse_decimal("_reading.wspd").alias("wspd"),
         parse_decimal("_reading.visibility").alias("visibility"),
-        F.nullif("_reading.weathertype", F.lit("")).alias("weathertype"),
-        F.nullif("_reading.conditions", F.lit("")).alias("conditions"),
+        *[_text_reading(name).alias(name) for name in _TEXT_READINGS],
         error.alias("error"),
     )
 
@@ -131,12 +131,31 @@ def best_responses(flattened: DataFrame) -> DataFrame:
 
 
 def _read_envelope(body: Column, location_schema: str) -> Column:
-    """Spark stops at the end of the first JSON value. A field after the body shows that nothing trailed it."""
-    envelope = F.concat(F.lit('{"body":'), body, F.lit(',"complete":true}'))
+    """Spark stops at the end of the first JSON value, so the body is read as a list's first element.
+
+    The second holds the body's hash, which the body cannot supply itself. It is found there only if nothing trailed.
+    """
+    envelope = F.concat(F.lit('{"parts":['), body, F.lit(',{"seal":"'), F.col("_seal"), F.lit('"}]}'))
     return F.from_json(envelope, _ENVELOPE_SCHEMA.format(location_schema), _JSON_OPTIONS)
 
 
-def _has_entries(collection: str) -> Column:
+def _is_whole(envelope: str) -> Column:
+    return F.get(f"{envelope}.parts", 1)["seal"].eqNullSafe(F.col("_seal"))
+
+
+def _first_location(envelope: str) -> Column:
+    return F.when(_is_whole(envelope), F.get(F.map_values(F.get(f"{envelope}.parts", 0)["locations"]), 0))
+
+
+def _text_reading(name: str) -> Column:
+    """Spark reads an object or a list into a text field as its JSON, so the field is also tried as each of those."""
+    as_object, as_list = (
+        F.from_json(F.get("_values", 0), f"{name} {kind}")[name] for kind in ("map<string, string>", "array<string>")
+    )
+    return F.when(F.isnull(as_object) & F.isnull(as_list), F.nullif(f"_reading.{name}", F.lit("")))
+
+
+def _has_entries(collection: Column | str) -> Column:
     return F.zeroifnull(F.size(collection)) > 0
 
 

@@ -52,6 +52,25 @@ def test_only_the_first_value_of_the_first_location_counts(spark):
     assert not any(row[name] is not None for row in rows[4:] for name in READINGS)
 
 
+def test_only_a_whole_document_is_usable_and_only_plain_values_are_text(spark):
+    def body(**reading):
+        return json.dumps({"locations": {"A": {"values": [reading]}}})
+
+    trailing = [',"x":1', ',{"seal":"1"}', '],"x":[1', "]}", "}", " 1"]
+    bodies = [body(wspd=1) + rest for rest in trailing] + [
+        body(wspd=1, weathertype="Fog", conditions={"a": 1}),
+        body(wspd=1, weathertype=[], conditions=["Rain", {}]),
+        body(wspd=1, weathertype={}, conditions='{"a":1}'),
+    ]
+    flattened = flatten_responses(spark.createDataFrame([(own,) for own in bodies], "body string"))
+    assert flattened.select("usable", "wspd", "weathertype", "conditions").collect() == [
+        *[(False, None, None, None)] * len(trailing),
+        (True, 1.0, "Fog", None),
+        (True, 1.0, None, None),
+        (True, 1.0, None, '{"a":1}'),
+    ]
+
+
 def test_a_failed_call_is_recorded_and_alone_asked_again(spark, data_dir, tmp_path):
     first, second, output_dir = tmp_path / "first", tmp_path / "second", tmp_path / "out"
     result = weather_lookup(spark, data_dir, lookup=recording_service(first, ["Down"]), output_dir=output_dir)
@@ -64,6 +83,7 @@ def test_a_failed_call_is_recorded_and_alone_asked_again(spark, data_dir, tmp_pa
 
     result = weather_lookup(spark, data_dir, lookup=recording_service(second), output_dir=output_dir)
     assert second.read_text().split() == ["Down"]
+    assert spark.read.csv(str(output_dir / "weather"), header=True).count() == 5
     assert as_tuples(result.groupBy("status").count()) == [("ok", 5)]
 
 
