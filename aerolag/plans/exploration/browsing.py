@@ -50,16 +50,16 @@ def flights_page(
 def adhoc_sql_query(spark: SparkSession, data_dir: str, *, statement: str = SCHEDULE_AGAINST_HISTORY) -> DataFrame:
     """Run a Spark SQL query on the input tables; by default, compare each airline's schedule with its history.
 
-    NaN reads as null. The tables' names hold within this query only, so it disturbs neither the session's own views
-    nor a query on another folder that runs at the same time.
+    NaN reads as null. The text runs unchanged in a session of its own with the caller's settings, so it disturbs
+    neither the caller's views nor a query on another folder that runs at the same time.
     """
-    names = [name for name in available_tables(spark, data_dir) if name in statement.lower()]
-    if not names:
-        return spark.sql(statement)
-    tables = {name: nan_to_null(read_table(spark, data_dir, name)) for name in names}
-    definitions = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in names)
-    query = statement.rstrip().rstrip(";").replace("{", "{{").replace("}", "}}")
-    return spark.sql(f"WITH {definitions} ({query}\n)", **tables)
+    session = spark.newSession()
+    for setting, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(setting):
+            session.conf.set(setting, value)
+    for name in available_tables(spark, data_dir):
+        nan_to_null(read_table(session, data_dir, name)).createTempView(name)
+    return session.sql(statement)
 
 
 def _listing(flights: DataFrame) -> DataFrame:

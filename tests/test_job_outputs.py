@@ -86,6 +86,15 @@ def test_sql_is_run_as_written_and_leaves_the_sessions_views_alone(spark, awkwar
     assert found == [(flight, "{flights} {") for flight in sorted(flights["flight_id"], reverse=True)]
 
 
+@pytest.mark.parametrize(
+    ("statement", "row_count"),
+    [("SELECT count(*) FROM flights; -- all", 1), ("EXPLAIN SELECT * FROM flights", 1), ("DESCRIBE holidays", 3)],
+)
+def test_sql_takes_any_statement(spark, awkward_dir, statement, row_count):
+    rows = jobs()["adhoc_sql_query"](spark, awkward_dir, statement=statement).collect()
+    assert len(rows) == row_count and "Error" not in str(rows)
+
+
 def test_parameters_are_read_by_their_type():
     given = ["start=2019-06-01", 'settings={"max_depth": 4}']
     expected = {"start": "2019-06-01", "settings": BoostingSettings(max_depth=4)}
