@@ -43,9 +43,17 @@ class CommitFolder:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._known: list[Commit] | None = None
+
+    def hold(self) -> CommitFolder:
+        """List the folder once and from now on keep count, for a stream that is its only writer while it runs."""
+        self._known = self.history()
+        return self
 
     def history(self) -> list[Commit]:
         """All finished writes, oldest first."""
+        if self._known is not None:
+            return self._known
         found = map(_FINISHED.fullmatch, files.glob(self.spark, f"{self.root}/commit=*/{_MARKER}"))
         return sorted(Commit(int(match["sequence"]), match["name"], match["path"]) for match in found if match)
 
@@ -68,6 +76,8 @@ class CommitFolder:
         path = f"{self.root}/commit={sequence:08d}-{name}-{uuid.uuid4().hex[:8]}"
         write(path)
         files.write_text(self.spark, f"{path}/{_MARKER}", "")
+        if self._known is not None:
+            self._known.append(Commit(sequence, name, path))
         return path
 
     def read_parquet(self, schema: StructType, paths: Iterable[str] | None = None) -> DataFrame:

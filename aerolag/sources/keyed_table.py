@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aerolag.sources import files
 from aerolag.sources.commits import Commit, CommitFolder
 
 _WHOLE, _CHANGES = "whole", "changes."
@@ -17,24 +18,37 @@ class KeyedTable:
     """A stored table with one row per key.
 
     An upsert writes only the rows that change, and reading takes each key's newest row. After ``max_changes``
-    upserts the table is written whole again, which bounds both the folders read and the versions of a key.
+    upserts the table is written whole again, which bounds both the folders read and the versions of a key. With
+    several ``divisions`` the rows are stored by a hash of their key, and looking up a few keys reads only their files.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: Sequence[str], max_changes: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType,
+        key: Sequence[str],
+        max_changes: int = 16,
+        divisions: int = 1,
+    ):
         self.schema = schema
         self.key = list(key)
         self.max_changes = max_changes
-        self._folder = CommitFolder(spark, root)
+        self.divisions = divisions
+        self.folder = CommitFolder(spark, root)
 
     def loads(self) -> list[str]:
         """The names of the upserts applied so far, oldest first."""
-        return [commit.name.removeprefix(_CHANGES) for commit in self._folder.history() if commit.name != _WHOLE]
+        return [commit.name.removeprefix(_CHANGES) for commit in self.folder.history() if commit.name != _WHOLE]
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that agree with some row of ``matching`` on its key columns."""
         commits = self._live_commits()
-        with_commit = StructType([*self.schema]).add("commit", "string")
-        versions = self._folder.read_parquet(with_commit, [commit.path for commit in commits])
+        paths = [commit.path for commit in commits]
+        if self.divisions > 1 and paths and matching is not None and set(self.key) <= set(matching.columns):
+            touched = ",".join(str(number) for (number,) in matching.select(self._division()).distinct().collect())
+            paths = [found for path in paths for found in files.glob(self.folder.spark, f"{path}/division={{{touched}}}")]
+        versions = self.folder.read_parquet(StructType([*self.schema]).add("commit", "string"), paths)
         if matching is not None:
             versions = versions.join(matching, [name for name in self.key if name in matching.columns], "semi")
         if len(commits) > 1:
@@ -45,11 +59,21 @@ class KeyedTable:
     def upsert(self, load: str, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which must be distinct by key, and record the name of the load with them."""
         earlier = len(self._live_commits())
-        self._folder.commit(rows.to(self.schema).write.parquet, _CHANGES + load)
+        self._write(rows.to(self.schema), _CHANGES + load)
         if earlier >= self.max_changes:
-            self._folder.commit(self.read().write.parquet, _WHOLE)
+            self._write(self.read(), _WHOLE)
+
+    def _write(self, rows: DataFrame, name: str) -> None:
+        writer = rows.write
+        if self.divisions > 1:
+            divided = rows.withColumn("division", self._division()).hint("rebalance", "division")
+            writer = divided.write.partitionBy("division")
+        self.folder.commit(writer.parquet, name)
+
+    def _division(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(name).cast(self.schema[name].dataType) for name in self.key]), self.divisions)
 
     def _live_commits(self) -> list[Commit]:
-        history = self._folder.history()
+        history = self.folder.history()
         start = max((at for at, commit in enumerate(history) if commit.name == _WHOLE), default=0)
         return history[start:]

@@ -13,7 +13,8 @@ from aerolag.schemas import DATE, DOUBLE, LONG, schema_of
 from aerolag.session import using_settings
 from aerolag.sources.keyed_table import KeyedTable
 from aerolag.sources.output import JobOutput
-from aerolag.streaming.runner import DEFAULT_BATCHES, Trigger, start_upserting, stream_table
+from aerolag.streaming.runner import Trigger, start_upserting
+from aerolag.streaming.source import DEFAULT_BATCHES, stream_table
 
 _MEASURES = ("dep_delay", "taxi_out", "arr_delay", "taxi_in")
 

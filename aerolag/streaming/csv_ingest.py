@@ -10,16 +10,17 @@ from pyspark.sql.types import BinaryType, StructType
 from aerolag.functions.calendar import month_label
 from aerolag.plans.ingest.csv_loads import FLIGHT_CSV
 from aerolag.schemas import FLIGHT_EXTRACT, TEXT, schema_of
+from aerolag.session import cached
 from aerolag.sources.csv_lines import GOOD, keep_text_of_bad_lines, parse_lines
+from aerolag.sources.keyed_table import KeyedTable
 from aerolag.sources.output import JobOutput
-from aerolag.streaming.runner import DEFAULT_BATCHES, Trigger, start_batches, stream_table
+from aerolag.streaming.runner import Trigger, start_batches
+from aerolag.streaming.source import DEFAULT_BATCHES, stream_table
 
 STORED_LINES = StructType(
     schema_of(file_name=TEXT, line_text=TEXT, digest=BinaryType(), status=TEXT).fields + FLIGHT_EXTRACT.fields
 )
-
-# Up to this many file names are made into a filter on the stored table.
-_MAX_FILES_IN_FILTER = 1000
+_FILES_BY_BATCH = schema_of(file_name=TEXT, batch=TEXT)
 
 
 def ingested_lines(output: JobOutput) -> DataFrame:
@@ -31,16 +32,24 @@ def start_csv_ingest(lines: DataFrame, output: JobOutput, trigger: Trigger = Non
     """Append each distinct ``line_text`` of each ``file_name`` once, however far apart its copies arrive.
 
     The stored table is itself the record of what has been seen. Streaming ``dropDuplicates`` would hold a second
-    copy of it as state for ever, and would send all copies of a line to one task.
+    copy of it as state for ever, and would send all copies of a line to one task. A small table tells which batches
+    held which files, so that a batch reads only the earlier ones that share a file with it.
     """
+    folder = output.folder("lines").hold()
+    contents = KeyedTable(output.spark, output.path("files"), _FILES_BY_BATCH, _FILES_BY_BATCH.names)
+    contents.folder.hold()
 
     def ingest(batch: DataFrame, name: str) -> None:
-        folder = output.folder("lines")
-        if name in folder.current():
+        stored = folder.current()
+        if name in stored:
             return
+        with cached(batch.select("file_name").distinct()) as own_files:
+            # At most one row for each earlier batch.
+            related = [found for (found,) in contents.read(matching=own_files).select("batch").distinct().collect()]
+            contents.upsert(name, own_files.withColumn("batch", F.lit(name)))
+        seen = folder.read_parquet(STORED_LINES, [stored[found] for found in related if found in stored])
         distinct = batch.select("file_name", "line_text").distinct()
-        identified = distinct.withColumn("digest", F.unhex(F.sha2("line_text", 256)))
-        new = identified.join(_of_same_files(ingested_lines(output), batch), ["file_name", "digest"], "anti")
+        new = distinct.withColumn("digest", F.unhex(F.sha2("line_text", 256))).join(seen, ["file_name", "digest"], "anti")
         parsed = keep_text_of_bad_lines(parse_lines(new.sortWithinPartitions("file_name"), FLIGHT_CSV))
         folder.commit(parsed.write.partitionBy("status").parquet, name)
 
@@ -60,9 +69,3 @@ def stream_csv_ingest(
         .groupBy("file_name", month_label("fl_date").alias("fl_month"))
         .agg(F.count("*").alias("flight_count"), F.sum("arr_delay").alias("delay_sum"))
     )
-
-
-def _of_same_files(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Only lines of the batch's own files can be repeated by it, so Parquet may skip the others."""
-    names = [row.file_name for row in batch.select("file_name").distinct().take(_MAX_FILES_IN_FILTER + 1)]
-    return stored.where(F.col("file_name").isin(names)) if len(names) <= _MAX_FILES_IN_FILTER else stored

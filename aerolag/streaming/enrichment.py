@@ -9,7 +9,8 @@ from aerolag.features.holidays import add_holidays, holiday_calendar
 from aerolag.features.weather import WEATHER_FEATURES, add_weather, daily_weather
 from aerolag.sources.output import JobOutput
 from aerolag.sources.tables import read_tables
-from aerolag.streaming.runner import DEFAULT_BATCHES, Trigger, start_appending, stream_table
+from aerolag.streaming.runner import Trigger, start_appending
+from aerolag.streaming.source import DEFAULT_BATCHES, stream_table
 
 
 def start_flight_enrichment(

@@ -1,45 +1,21 @@
-"""Reading a stored table as a stream, and sinks that apply every batch exactly once."""
+"""Sinks that apply every batch exactly once."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from aerolag.session import file_count
 from aerolag.sources.keyed_table import KeyedTable
 from aerolag.sources.output import JobOutput
-from aerolag.sources.tables import read_table, table_path
-
-DEFAULT_BATCHES = 3
 
 # Arguments of ``DataStreamWriter.trigger``, such as ``{"processingTime": "1 minute"}``. None takes in what has
 # arrived and then stops.
 Trigger = Mapping[str, Any] | None
 
 
-def stream_table(output: JobOutput, data_dir: str, name: str, columns: Sequence[str], batches: int) -> DataFrame:
-    """Some columns of an input table, as a stream of about ``batches`` batches.
-
-    A folder of files is streamed where it lies, so a later run picks up the files added since. A batch cannot be
-    less than a file, so a table that is a single file is cut into pieces first, once per output folder.
-    """
-    spark, source = output.spark, table_path(data_dir, name)
-    table = read_table(spark, data_dir, name).select(*columns)
-    files = file_count(table)
-    if files == 1 and table.inputFiles()[0].endswith(f"/{name}.parquet"):
-        if not output.has("pieces"):
-            rows_per_piece = max(math.ceil(table.count() / batches), 1)
-            output.folder("pieces").commit(table.write.option("maxRecordsPerFile", rows_per_piece).parquet)
-        source = output.folder("pieces").latest()
-        files = file_count(spark.read.schema(table.schema).parquet(source))
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max(round(files / batches), 1))
-    return reader.parquet(source)
-
-
 def _writer(stream: DataFrame, output: JobOutput, trigger: Trigger) -> DataStreamWriter:
     checkpointed = stream.writeStream.option("checkpointLocation", output.path("checkpoint"))
     return checkpointed.trigger(**(trigger or {"availableNow": True}))
@@ -66,6 +42,7 @@ def start_upserting(
     trigger: Trigger = None,
 ) -> StreamingQuery:
     """Upsert the ``changes`` that each batch makes into ``table``, and never those of the same batch twice."""
+    table.folder.hold()
 
     def apply(batch: DataFrame, load: str) -> None:
         if load in table.loads():

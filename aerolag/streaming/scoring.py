@@ -11,7 +11,8 @@ from aerolag.models.linear import least_squares, measure
 from aerolag.plans.training.linear import score_with_saved_model
 from aerolag.sources.output import JobOutput
 from aerolag.sources.tables import read_table
-from aerolag.streaming.runner import DEFAULT_BATCHES, Trigger, start_appending, stream_table
+from aerolag.streaming.runner import Trigger, start_appending
+from aerolag.streaming.source import DEFAULT_BATCHES, stream_table
 
 
 def start_schedule_scoring(

@@ -5,19 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, MapType
 
 from aerolag.features.history import LAGGED_WEEK
 from aerolag.functions.columns import number
 from aerolag.operators.rolling import Frame, by_key_and_date
-from aerolag.schemas import DATE, DOUBLE, LONG, TEXT, schema_of
+from aerolag.schemas import DATE, DOUBLE, INT, LONG, TEXT, schema_of
 from aerolag.sources.keyed_table import KeyedTable
 from aerolag.sources.output import JobOutput
-from aerolag.streaming.runner import DEFAULT_BATCHES, Trigger, start_upserting, stream_table
+from aerolag.streaming.runner import Trigger, start_upserting
+from aerolag.streaming.source import DEFAULT_BATCHES, stream_table
 
 LATEST_WEEK = Frame(span=7, lag=0)
 
-# ``days`` has one entry per date flown, latest first. It lets a late report find its date, and the calendar bounds it.
+# Dates are only ever added, so one that has dropped out of the frames never returns to them. ``days`` therefore holds
+# the sums of just the latest dates, latest first. ``calendar`` has a bit for each date flown, by blocks of 64 days,
+# and tells whether a late report adds a date.
 AIRCRAFT = schema_of(
     tail_num=TEXT,
     last_date=DATE,
@@ -25,26 +28,47 @@ AIRCRAFT = schema_of(
     recent_mean=DOUBLE,
     lagged_mean=DOUBLE,
     days=ArrayType(schema_of(fl_date=DATE, delay_sum=DOUBLE, delay_count=LONG)),
+    calendar=MapType(INT, LONG),
 )
+_DIVISIONS = 16
+
+_CALENDAR_WITH_DAYS = """
+    aggregate(
+        days,
+        coalesce(calendar, CAST(map() AS map<int, bigint>)),
+        (flown, day) -> map_zip_with(
+            flown,
+            map(shiftright(unix_date(day.fl_date), 6), shiftleft(1L, unix_date(day.fl_date) & 63)),
+            (block, known, added) -> coalesce(known | added, known, added)
+        )
+    )
+"""
 
 
 def aircraft_table(output: JobOutput) -> KeyedTable:
     """The stored table, with a row per aircraft."""
-    return KeyedTable(output.spark, output.path("aircraft"), AIRCRAFT, ["tail_num"])
+    return KeyedTable(output.spark, output.path("aircraft"), AIRCRAFT, ["tail_num"], divisions=_DIVISIONS)
 
 
 def updated_aircraft(table: KeyedTable, reports: DataFrame) -> DataFrame:
     """The new rows of the aircraft that some reports touch. Reports are summed by day before they are shuffled."""
     delay = number("dep_delay")
     reported = reports.withColumns({"delay_sum": delay, "delay_count": delay.isNotNull().cast("long")})
-    known = table.read(matching=reports.select("tail_num").distinct()).select("tail_num", F.inline("days"))
+    stored = table.read(matching=reports.select("tail_num").distinct())
+    known = stored.select("tail_num", F.inline("days"))
     sums = {name: F.sum(name) for name in ("delay_sum", "delay_count")}
     daily = by_key_and_date(reported.select(known.columns).unionByName(known), ["tail_num"], "fl_date", **sums)
     days = F.sort_array(F.collect_list(F.struct("fl_date", "delay_sum", "delay_count")), asc=False)
-    aircraft = daily.groupBy("tail_num").agg(
-        F.max("fl_date").alias("last_date"), F.count("*").alias("observed_days"), days.alias("days")
+    aircraft = daily.groupBy("tail_num").agg(F.max("fl_date").alias("last_date"), days.alias("days"))
+    with_calendar = aircraft.join(stored.select("tail_num", "calendar"), "tail_num", "left")
+    return with_calendar.withColumn("calendar", F.expr(_CALENDAR_WITH_DAYS)).withColumns(
+        {
+            "observed_days": F.expr("aggregate(map_values(calendar), 0L, (total, bits) -> total + bit_count(bits))"),
+            "recent_mean": _mean_over(LATEST_WEEK),
+            "lagged_mean": _mean_over(LAGGED_WEEK),
+            "days": F.slice("days", 1, LAGGED_WEEK.reach + 1),
+        }
     )
-    return aircraft.withColumns({"recent_mean": _mean_over(LATEST_WEEK), "lagged_mean": _mean_over(LAGGED_WEEK)})
 
 
 def start_tail_delay(flights: DataFrame, output: JobOutput, trigger: Trigger = None) -> StreamingQuery:
@@ -60,7 +84,7 @@ def stream_rolling_tail_delay(
     output = JobOutput(spark, output_dir)
     flights = stream_table(output, data_dir, "flights", ["tail_num", "fl_date", "dep_delay"], batches)
     start_tail_delay(flights, output).awaitTermination()
-    return aircraft_table(output).read().drop("days")
+    return aircraft_table(output).read().drop("days", "calendar")
 
 
 def _mean_over(frame: Frame) -> Column:

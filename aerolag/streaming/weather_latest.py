@@ -12,7 +12,8 @@ from aerolag.schemas import TEXT, WEATHER_RESPONSES, schema_of
 from aerolag.session import cached, spread_partitions
 from aerolag.sources.output import JobOutput
 from aerolag.sources.weather_service import flatten_responses
-from aerolag.streaming.runner import DEFAULT_BATCHES, Trigger, start_batches, stream_table
+from aerolag.streaming.runner import Trigger, start_batches
+from aerolag.streaming.source import DEFAULT_BATCHES, stream_table
 
 UNUSABLE_RESPONSES = StructType(WEATHER_RESPONSES.fields + schema_of(error=TEXT).fields)
 
@@ -24,13 +25,14 @@ def unusable_responses(output: JobOutput) -> DataFrame:
 
 def start_weather_latest(responses: DataFrame, output: JobOutput, trigger: Trigger = None) -> StreamingQuery:
     """Merge each batch into the stored readings and set its unusable responses aside. Both can be repeated safely."""
-    table = readings_table(output)
+    table, set_aside = readings_table(output), output.folder("unusable").hold()
+    table.folder.hold()
 
     def apply(batch: DataFrame, name: str) -> None:
         body_if_unusable = F.when(~F.col("usable"), F.col("body"))
         with cached(flatten_responses(spread_partitions(batch)).withColumn("body", body_if_unusable)) as flattened:
             unusable = flattened.where("not usable").select(UNUSABLE_RESPONSES.names)
-            output.folder("unusable").commit(unusable.write.parquet, name)
+            set_aside.commit(unusable.write.parquet, name)
             merge_responses(table, flattened, name)
 
     return start_batches(responses, output, apply, trigger)

@@ -9,6 +9,7 @@ from aerolag.plans.features.refresh import airport_features_table, merge_load, r
 from aerolag.plans.ingest.staging import flights_stage
 from aerolag.plans.weather.readings import readings_table, weather_upsert
 from aerolag.schemas import DATE, LONG, TEXT, schema_of
+from aerolag.sources import files
 from aerolag.sources.commits import CommitFolder
 from aerolag.sources.keyed_table import KeyedTable
 from aerolag.sources.monthly_table import MonthlyTable
@@ -39,6 +40,16 @@ def test_a_commit_name_cannot_leave_its_folder(spark, tmp_path):
         CommitFolder(spark, tmp_path).commit(spark.range(1).write.parquet, "../outside")
 
 
+def test_a_held_folder_is_not_listed_again(spark, tmp_path, monkeypatch):
+    CommitFolder(spark, tmp_path).commit(lambda path: None, "first")
+    held = CommitFolder(spark, tmp_path).hold()
+    with monkeypatch.context() as patch:
+        patch.delattr(files, "glob")
+        held.commit(lambda path: None, "second")
+        assert [commit[:2] for commit in held.history()] == [(0, "first"), (1, "second")]
+    assert list(CommitFolder(spark, tmp_path).current()) == ["first", "second"]
+
+
 def test_upserts_keep_the_newest_row_and_few_files(spark, tmp_path):
     schema = schema_of(key=LONG, value=TEXT)
     table, expected = KeyedTable(spark, tmp_path, schema, ["key"], max_changes=2), {}

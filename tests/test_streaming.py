@@ -1,20 +1,26 @@
 """Streams give the same result however they are cut, and resume after a stop without losing or doubling rows."""
 
 import datetime as dt
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from aerolag import schemas
 from aerolag.catalog import jobs
+from aerolag.session import using_settings
 from aerolag.sources.output import JobOutput
 from aerolag.sources.tables import read_tables
+from aerolag.streaming.airport_daily import stream_airport_daily
 from aerolag.streaming.csv_ingest import ingested_lines, stream_csv_ingest
 from aerolag.streaming.enrichment import start_flight_enrichment
 from aerolag.streaming.scoring import stream_schedule_scoring
-from aerolag.streaming.tail_delay import stream_rolling_tail_delay
+from aerolag.streaming.source import BATCH_LIMIT_SETTING
+from aerolag.streaming.tail_delay import aircraft_table, stream_rolling_tail_delay
 from aerolag.streaming.weather_latest import stream_weather_latest, unusable_responses
+from tests.awkward_tables import flight_line
 from tests.support import (
     as_tuples,
     assert_same_table,
@@ -22,6 +28,7 @@ from tests.support import (
     fit_and_predict,
     read_pandas,
     stop_before_commit,
+    write_tables,
 )
 
 
@@ -81,6 +88,63 @@ def test_a_growing_folder_updates_only_the_aircraft_touched(spark, tmp_path):
     assert as_tuples(JobOutput(spark, tmp_path / "out").read_table("aircraft").select("tail_num")) == [("A",)]
 
 
+def departures(count):
+    day = dt.date(2019, 1, 1)
+    return [{"flight_id": at, "fl_date": day, "mkt_carrier": "A", "origin_airport_id": at % 7} for at in range(count)]
+
+
+def test_a_source_file_that_has_changed_is_refused(spark, tmp_path):
+    stream_airport_daily(spark, write_tables(tmp_path, flights=departures(100)), batches=2, output_dir=tmp_path / "out")
+    with pytest.raises(ValueError, match="flights.parquet has changed"):
+        stream_airport_daily(spark, write_tables(tmp_path, flights=departures(200)), output_dir=tmp_path / "out")
+
+
+def test_a_folder_of_one_file_gives_several_batches_and_may_grow(spark, tmp_path):
+    rows = pq.read_table(f"{write_tables(tmp_path / 'rows', flights=departures(90))}/flights.parquet")
+    (tmp_path / "flights.parquet").mkdir()
+    for file_count in (1, 2):
+        pq.write_table(rows, tmp_path / "flights.parquet" / f"part-{file_count}.parquet")
+        daily = stream_airport_daily(spark, tmp_path, output_dir=tmp_path / "out")
+        assert daily.groupBy().sum("departures").first() == (90 * file_count,)
+        assert finished_batches(tmp_path / "out") >= 2 + file_count
+
+
+def test_the_byte_limit_makes_more_batches_and_loses_no_row(spark, awkward_dir, tmp_path):
+    with using_settings(spark, {BATCH_LIMIT_SETTING: str(Path(awkward_dir, "flights.parquet").stat().st_size // 30)}):
+        enriched = jobs()["stream_flight_enrichment"](spark, awkward_dir, batches=1, output_dir=tmp_path)
+    assert finished_batches(tmp_path) > 2
+    assert_same_table(enriched, expected_result(awkward_dir, "stream_flight_enrichment"))
+
+
+def test_an_aircraft_is_found_in_a_few_files_and_keeps_only_its_latest_days(spark, small_dir, tmp_path):
+    stream_rolling_tail_delay(spark, small_dir, batches=1, output_dir=tmp_path)
+    table = aircraft_table(JobOutput(spark, tmp_path))
+    busiest = table.read().orderBy(F.desc("observed_days")).first()
+    assert busiest.observed_days > len(busiest.days) == 14
+    found = table.read(matching=spark.createDataFrame([(busiest.tail_num,)], "tail_num string"))
+    assert found.collect() == [busiest]
+    assert len(found.inputFiles()) == 1 < len(table.read().inputFiles())
+
+
+def test_new_lines_are_compared_only_with_the_batches_of_their_own_file(spark, tmp_path):
+    def ingest(file_name, *delays):
+        lines = [(file_name, 1, flight_line(arr_delay=delay)) for delay in delays]
+        table = spark.createDataFrame(lines, schemas.CSV_LINES).coalesce(1)
+        table.write.parquet(f"{tmp_path}/flight_csv_lines.parquet", "append")
+        return stream_csv_ingest(spark, tmp_path, batches=1, output_dir=tmp_path / "out")
+
+    ingest("a.csv", "1")
+    stored = {path: path.read_bytes() for path in (tmp_path / "out" / "lines").rglob("*.parquet")}
+    # While they are deliberately corrupted, any batch that reads the first file's lines fails.
+    for path, content in stored.items():
+        path.write_bytes(bytes(len(content)))
+    ingest("b.csv", "1", "2")
+    summary = ingest("b.csv", "2", "4")
+    for path, content in stored.items():
+        path.write_bytes(content)
+    assert as_tuples(summary) == [("a.csv", "2019-03", 1, 1.0), ("b.csv", "2019-03", 3, 7.0)]
+
+
 def test_bad_lines_are_kept_aside(spark, awkward_dir, tmp_path):
     stream_csv_ingest(spark, awkward_dir, output_dir=tmp_path)
     bad = as_tuples(ingested_lines(JobOutput(spark, tmp_path)).where("status = 'bad'").select("file_name", "line_text"))
