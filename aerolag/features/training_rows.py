@@ -8,12 +8,45 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerolag.features import sets
 from aerolag.features.labels import DELAY, ROW_ID
+from aerolag.functions.calendar import in_period
 from aerolag.operators.cleaning import complete_rows, fill_missing, fit_means, nan_to_null
 from aerolag.session import concurrently
+from aerolag.sources.tables import read_table
+
+
+def with_checked_ids(flights: DataFrame) -> DataFrame:
+    """The same flights, after making sure that each has an id of its own. Splits and folds are drawn from the id."""
+    row_count, id_count = flights.agg(F.count("*"), F.count_distinct(ROW_ID)).first()
+    if id_count < row_count:
+        raise ValueError(
+            f"Training needs a unique {ROW_ID} on every flight, but {row_count} flights have {id_count} distinct ones;"
+            " load CSV files with load_csv_tables to give them ids"
+        )
+    return flights
+
+
+def training_flights(
+    spark: SparkSession,
+    data_dir: str,
+    carrier_pattern: str | None = None,
+    start: str | None = None,
+    until: str | None = None,
+) -> DataFrame:
+    """The flights that a model is built from: all, or those of the airlines and the period that are given.
+
+    ``carrier_pattern`` is a SQL ``LIKE`` pattern, and the day ``until`` is left out. Other flights affect no feature.
+    """
+    flights = read_table(spark, data_dir, "flights")
+    if carrier_pattern is not None:
+        flights = flights.where(F.col("mkt_carrier").like(carrier_pattern))
+    if start is not None or until is not None:
+        flights = flights.where(in_period("fl_date", start, until))
+    return with_checked_ids(flights)
 
 
 def baseline_rows(flights: DataFrame, drop_unlabelled: bool = False) -> tuple[DataFrame, dict[str, float | None]]:

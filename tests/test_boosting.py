@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkContext
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
@@ -20,13 +21,13 @@ from aerolag.models import boosting
 from aerolag.models.boosting import Booster, BoostingSettings, Logistic, SquaredError
 from aerolag.plans.training import boosted, forecast
 from aerolag.plans.training.comparison import model_comparison
-from aerolag.session import concurrently
+from aerolag.session import concurrently, using_settings
 from aerolag.sources.output import JobOutput
 from tests.support import as_tuples, expected_result, r2, read_pandas, stop_before_commit, write_tables
 
 # For tests of what a job does with its model. Accuracy is tested under the default settings.
 BRIEF = BoostingSettings(max_depth=3, max_rounds=3)
-STUMPS = BoostingSettings(max_depth=1, feature_share=1.0, min_leaf_rows=1)
+STUMPS = BoostingSettings(max_depth=1, feature_share=1.0)
 
 
 @pytest.fixture(scope="module")
@@ -89,6 +90,24 @@ def test_the_model_does_not_depend_on_how_the_rows_are_ordered_or_divided(spark)
     assert first.curve == [pytest.approx(scores, rel=1e-9) for scores in second.curve]
 
 
+def test_the_model_does_not_depend_on_the_number_of_cores(spark, medium_dir, monkeypatch):
+    def predictions(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        settings = dict.fromkeys(["spark.sql.shuffle.partitions", "spark.sql.leafNodeDefaultParallelism"], str(cores))
+        with using_settings(spark, settings):
+            scored = boosted.boosted_delay_model(spark, medium_dir, settings=BoostingSettings(max_rounds=3, row_share=0.7))
+        return dict(scored.select("flight_id", "prediction").collect())
+
+    assert predictions(2) == pytest.approx(predictions(5), abs=1e-9)
+
+
+def test_a_small_table_is_fitted_better_than_by_its_mean(spark, small_dir, tmp_path):
+    flights = pq.read_table(f"{small_dir}/flights.parquet")[:140].to_pylist()
+    scored = boosted.boosted_delay_model(spark, write_tables(tmp_path, flights=flights), settings=BRIEF)
+    train = scored.where("split = 'train'").toPandas()
+    assert r2(train["label"], train["prediction"]) > 0.05
+
+
 def test_importance_goes_to_the_features_that_decide_the_label(spark):
     rows = spark.range(1200).selectExpr("id", "id % 5 AS noise", "id % 3 AS weak", "id % 2 AS strong")
     labelled = rows.withColumn("y", F.expr("10 * strong + weak"))
@@ -172,7 +191,8 @@ def test_forecast_covers_the_schedule_and_reuses_a_finished_model(spark, awkward
     output = JobOutput(spark, tmp_path / "job")
     with stop_before_commit("job/forecast"):
         forecast.week_ahead_forecast(spark, awkward_dir, settings=BRIEF, output_dir=output.root)
-    runs = [as_tuples(forecast.week_ahead_forecast(spark, awkward_dir, output_dir=output.root)) for _ in range(2)]
+    run = partial(forecast.week_ahead_forecast, spark, awkward_dir, output_dir=output.root)
+    runs = [as_tuples(run(settings=BRIEF)) for _ in range(2)]
     assert len(output.folder("model").history()) == 1
     assert runs[0] == runs[1] == as_tuples(output.read_table("forecast"))
 
@@ -181,6 +201,9 @@ def test_forecast_covers_the_schedule_and_reuses_a_finished_model(spark, awkward
     assert list(ids) == list(read_pandas(awkward_dir, "flights_test")["flight_id"])
     assert np.isfinite(delays).all() and len(set(delays)) > 1 and low < np.mean(delays) < high
 
+    assert as_tuples(run(settings=replace(BRIEF, max_rounds=1, step_size=0.1))) != runs[0]
+    assert len(output.folder("model").history()) == 2
+
 
 def test_forecast_names_the_columns_that_a_schedule_lacks(spark, tmp_path):
     schedule = f"{write_tables(tmp_path)}/flights_test.parquet"
