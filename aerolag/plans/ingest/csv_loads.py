@@ -5,6 +5,8 @@ Each job reads a table of lines or, given ``csv_dir``, the files in that folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,15 +20,15 @@ FLIGHT_CSV = CsvLayout(FLIGHT_EXTRACT)
 WEATHER_CSV = CsvLayout(WEATHER_READINGS, row_number=True)
 
 
-def load_lines(lines: DataFrame, layout: CsvLayout, output: JobOutput) -> DataFrame:
+def load_lines(lines: DataFrame, layout: CsvLayout, output: JobOutput, keep: Sequence[str] = ()) -> DataFrame:
     """Store typed rows under ``lines/.../status=good`` and bad lines under ``status=bad``; return the former.
 
-    One pass writes both, so the two can never disagree.
+    One pass writes both, so the two can never disagree. ``keep`` names further columns of the lines to carry along.
     """
-    parsed = keep_text_of_bad_lines(parse_lines(lines.select("file_name", "line_text"), layout))
+    parsed = keep_text_of_bad_lines(parse_lines(lines.select("file_name", *keep, "line_text"), layout))
     path = output.folder("lines").commit(parsed.write.partitionBy("status").parquet)
     stored = output.spark.read.schema(parsed.schema).parquet(path)
-    return stored.where(F.col("status") == GOOD).select("file_name", *layout.schema.names)
+    return stored.where(F.col("status") == GOOD).select("file_name", *keep, *layout.schema.names)
 
 
 def read_bad_lines(output: JobOutput) -> DataFrame:
