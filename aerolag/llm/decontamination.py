@@ -109,7 +109,7 @@ def find_contamination(
     schema = "n_hit long, hits array<struct<start long, end long>>"
     merged = add_columns(merged, [F.lit(""), "n_words", "hits.start", "hits.end"], schema, lambda: _merged_hits)
     ordered = merged.select(*KEY, "n_words", "n_hit", "hits", "item_ids", "longest_match")
-    return attach_to_rows(docs, doc_id, text, materialize(ordered).hint("merge"))
+    return attach_to_rows(docs, doc_id, text, materialize(ordered))
 
 
 def drop_contaminated(

@@ -7,6 +7,9 @@ from collections.abc import Callable, Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerolag.llm.storage import materialize
+from aerolag.operators.joins import never_broadcast
+
 # Hashing the id makes a null one joinable. Hashing the text tells apart rows that share an id.
 KEY = ["id_hash", "text_hash"]
 
@@ -19,10 +22,20 @@ def keyed_texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 def attach_to_rows(docs: DataFrame, doc_id: str, text: str, results: DataFrame) -> DataFrame:
     """Add the other columns of ``results``, which has at most one row per `KEY`, in place of any that share a name."""
     added = [name for name in results.columns if name not in KEY]
+    numbered = docs.toDF(*[name if name in (doc_id, text) else f"column_{at}" for at, name in enumerate(docs.columns)])
+    joined = numbered.select(*_key(doc_id, text), "*").join(never_broadcast(results), KEY, "left").drop(*KEY)
     kept = docs.drop(*added).columns
-    numbered = [docs[at].alias(f"column_{at}") for at, name in enumerate(docs.columns) if name in kept]
-    joined = docs.select(*_key(doc_id, text), *numbered).join(results, KEY, "left")
-    return joined.drop(*KEY).toDF(*kept, *added)
+    replaced = [own for own, name in zip(numbered.columns, docs.columns) if name not in kept]
+    return joined.drop(*replaced).toDF(*kept, *added)
+
+
+def rows_with_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match one of any number of distinct keys.
+
+    The keys are stored first. Adaptive execution splits a hot key only if the join does not reuse the partitions of an
+    aggregation.
+    """
+    return rows.join(never_broadcast(materialize(keys)), keys.columns, "semi")
 
 
 def with_others_hidden(docs: DataFrame, shown: Collection[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:

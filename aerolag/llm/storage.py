@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from aerolag.session import checkpoint, new_folder, using_settings
+from aerolag.sources.files import scratch_folder
 
 # Once a result lies in the shared folder, nothing reads the shuffle files that led to it.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -27,8 +31,17 @@ def materialize_with_total(df: DataFrame, amount: Column | None = None) -> tuple
 
 def store(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet and read it back. For many narrow rows this is far smaller than a checkpoint."""
-    spark = df.sparkSession
-    path = new_folder(spark, label)
-    with using_settings(spark, _RELEASE_SHUFFLES):
+    return _write_and_read(df, new_folder(df.sparkSession, label))
+
+
+@contextmanager
+def stored_for_now(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like `store` for the length of a block. What is needed beyond it must be stored or materialised inside."""
+    with scratch_folder(df.sparkSession, label) as folder:
+        yield _write_and_read(df, f"{folder}/table")
+
+
+def _write_and_read(df: DataFrame, path: str) -> DataFrame:
+    with using_settings(df.sparkSession, _RELEASE_SHUFFLES):
         df.select("*").write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

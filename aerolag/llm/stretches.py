@@ -32,10 +32,10 @@ from aerolag.llm.arrays import (
     to_struct,
 )
 from aerolag.llm.batches import Columns, map_slices
-from aerolag.llm.rows import KEY, attach_to_rows, keyed_texts
-from aerolag.llm.storage import materialize, store
+from aerolag.llm.rows import KEY, attach_to_rows, keyed_texts, rows_with_key
+from aerolag.llm.storage import materialize, stored_for_now
 from aerolag.llm.words import window_fits, window_hashes
-from aerolag.operators.joins import as_lookup
+from aerolag.operators.joins import never_broadcast
 
 
 class Unit(NamedTuple):
@@ -51,25 +51,40 @@ class Unit(NamedTuple):
 
 
 def add_repeated_spans(
-    docs: DataFrame, doc_id: str, text: str, unit: Unit, window: int, search: Callable[[DataFrame], DataFrame]
+    docs: DataFrame,
+    doc_id: str,
+    text: str,
+    unit: Unit,
+    window: int,
+    search: Callable[[DataFrame], DataFrame],
+    one_anchor_each: bool = False,
 ) -> DataFrame:
     """Add ``spans``: ranges of units, which may overlap, that cover all repeated windows of the text and no more.
 
     ``search`` gets the distinct stretches as ``stretch`` (an id) and ``text``. It returns ranges ``start`` to ``end``
-    within each ``stretch`` that cover the windows that occur more than once among them.
+    within each ``stretch`` that cover the windows that occur more than once among them. Stretches are as long as
+    possible or, with ``one_anchor_each``, cut so that all windows of a stretch have the same anchor.
     """
-    places = _places(keyed_texts(docs, doc_id, text), unit, window)
+    places = _places(keyed_texts(docs, doc_id, text), unit, window, one_anchor_each)
     distinct = places.groupBy("digest", "length").agg(F.count("*").alias("copies"), F.first("text").alias("text"))
     stretches = materialize(distinct.withColumn("stretch", F.monotonically_increasing_id()))
 
     found = search(stretches.select("stretch", "text"))
-    in_part = found.join(stretches.where("copies = 1").select("stretch", "digest").hint("merge"), "stretch")
+    in_part = found.join(never_broadcast(stretches.where("copies = 1").select("stretch", "digest")), "stretch")
     in_whole = stretches.where("copies > 1").selectExpr("digest", "0L AS start", "length AS end")
     repeats = in_part.select(*in_whole.columns).union(in_whole)
 
     span = F.struct((F.col("offset") + F.col("start")).alias("start"), (F.col("offset") + F.col("end")).alias("end"))
-    spans = places.drop("text").join(as_lookup(repeats), "digest").groupBy(*KEY).agg(F.collect_set(span).alias("spans"))
-    return attach_to_rows(docs, doc_id, text, as_lookup(spans))
+    located = places.drop("text").join(never_broadcast(materialize(repeats)), "digest")
+    spans = materialize(located.groupBy(*KEY).agg(F.collect_set(span).alias("spans")))
+    return attach_to_rows(docs, doc_id, text, spans)
+
+
+def anchors_of(windows: np.ndarray) -> np.ndarray:
+    """The anchor of each row of a matrix of symbols."""
+    piece = _piece_length(windows.shape[1])
+    pieces = np.append(window_hashes(windows.ravel(), piece), np.zeros(piece - 1, np.uint64)).reshape(windows.shape)
+    return pieces[:, : windows.shape[1] - piece + 1].min(axis=1).view(np.int64)
 
 
 def merged_spans(spans: pa.Array, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -94,26 +109,22 @@ def without_ranges(texts: Ragged, starts: np.ndarray, ends: np.ndarray) -> pa.Ar
     return to_binary(kept.values, texts.offsets - removed_before)
 
 
-def _places(texts: DataFrame, unit: Unit, window: int) -> DataFrame:
-    """Every maximal run of windows with shared anchors: its row, ``offset``, ``length``, ``text`` and ``digest``."""
+def _places(texts: DataFrame, unit: Unit, window: int, one_anchor_each: bool) -> DataFrame:
+    """Every run of windows with shared anchors: its row, ``offset``, ``length``, ``text`` and ``digest``."""
     schema = "id_hash long, text_hash long, anchor long, recurs boolean, first int, end int"
-    anchors = store(map_slices(texts, schema, partial(_anchors, unit, window), unit.slice_bytes), "anchors")
-    uses = anchors.groupBy("anchor").agg(F.sum(F.col("recurs").cast("int") + 1).alias("uses"))
-    shared = as_lookup(materialize(uses.where("uses > 1").select("anchor")))
-
-    # The runs of one text do not overlap, so they merge by cancelling each end against an equal start.
+    anchors = map_slices(texts, schema, partial(_anchors, unit, window), unit.slice_bytes)
     firsts, ends = F.collect_set("first"), F.collect_set("end")
-    runs = (
-        anchors.join(shared, "anchor", "semi")
-        .groupBy(*KEY)
-        .agg(
-            F.sort_array(F.array_except(firsts, ends)).alias("firsts"),
-            F.sort_array(F.array_except(ends, firsts)).alias("ends"),
-        )
-    )
+    if not one_anchor_each:
+        # The runs of one text do not overlap, so they merge by cancelling each end against an equal start.
+        firsts, ends = F.array_except(firsts, ends), F.array_except(ends, firsts)
+    with stored_for_now(anchors, "anchors") as anchors:
+        uses = anchors.groupBy("anchor").agg(F.sum(F.col("recurs").cast("int") + 1).alias("uses"))
+        shared = rows_with_key(anchors, uses.where("uses > 1").select("anchor")).groupBy(*KEY)
+        runs = materialize(shared.agg(F.sort_array(firsts).alias("firsts"), F.sort_array(ends).alias("ends")))
+
     schema = "id_hash long, text_hash long, offset long, length long, text binary"
-    places = map_slices(texts.join(as_lookup(runs), KEY), schema, partial(_excerpts, unit, window))
-    return store(places.withColumn("digest", F.unhex(F.sha2("text", 256))), "stretches")
+    places = map_slices(texts.join(never_broadcast(runs), KEY), schema, partial(_excerpts, unit, window))
+    return materialize(places.withColumn("digest", F.unhex(F.sha2("text", 256))))
 
 
 def _anchors(unit: Unit, window: int, docs: pa.RecordBatch) -> Columns:
@@ -122,7 +133,7 @@ def _anchors(unit: Unit, window: int, docs: pa.RecordBatch) -> Columns:
     In periodic text, two equal windows can lie in one run. Its anchor then ``recurs`` within it.
     """
     symbols, offsets = unit.symbols(docs["text"])
-    piece = (window + 2) // 3
+    piece = _piece_length(window)
     pieces = window_hashes(symbols, piece)
     minima = _window_minima(pieces, window - piece + 1)
     fits = window_fits(offsets, window)
@@ -138,6 +149,11 @@ def _anchors(unit: Unit, window: int, docs: pa.RecordBatch) -> Columns:
     }
 
 
+def _piece_length(window: int) -> int:
+    """Longer pieces are shared by chance less often, but change from one window to the next more often."""
+    return (window + 2) // 3
+
+
 def _window_minima(values: np.ndarray, length: int) -> np.ndarray:
     covered = 1
     while covered < length:

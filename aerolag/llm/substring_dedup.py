@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 
 from aerolag.llm.arrays import Ragged, expand_ranges, from_binary, from_lists, offsets_of, owners, to_lists
 from aerolag.llm.batches import SLICE_BYTES, Columns, add_columns, map_slices
-from aerolag.llm.storage import materialize, store
+from aerolag.llm.rows import rows_with_key
+from aerolag.llm.storage import materialize, stored_for_now
 from aerolag.llm.stretches import Unit, add_repeated_spans, describe_spans, merged_spans, without_ranges
 from aerolag.llm.words import NON_SPACE, scramble, split_words, window_fits, window_hashes
-from aerolag.operators.joins import as_lookup
+from aerolag.operators.joins import never_broadcast
 
 WINDOW_WORDS = 35
 
@@ -57,16 +58,15 @@ def repeated_paths(stretches: DataFrame, window: int) -> DataFrame:
     ``stretches`` has an id ``stretch`` and a ``text`` of at least ``window`` words.
     """
     schema = "stretch long, position int, node long, context long"
-    visits = store(map_slices(stretches, schema, partial(_node_visits, window - 1)), "graph")
-    ways = visits.groupBy("node").agg((F.min("context") != F.max("context")).alias("branches"))
-    branching = as_lookup(materialize(ways.where("branches").select("node")))
-    cuts = visits.join(branching, "node", "semi").groupBy("stretch").agg(F.collect_list("position").alias("cuts"))
+    with stored_for_now(map_slices(stretches, schema, partial(_node_visits, window - 1)), "graph") as visits:
+        ways = visits.groupBy("node").agg((F.min("context") != F.max("context")).alias("branches"))
+        branching = rows_with_key(visits, ways.where("branches").select("node"))
+        cuts = materialize(branching.groupBy("stretch").agg(F.collect_list("position").alias("cuts")))
 
     schema = "stretch long, start long, end long, words binary"
-    paths = map_slices(stretches.join(as_lookup(cuts), "stretch", "left"), schema, partial(_paths, window - 1))
+    paths = map_slices(stretches.join(never_broadcast(cuts), "stretch", "left"), schema, partial(_paths, window - 1))
     paths = materialize(paths.select("stretch", "start", "end", F.unhex(F.sha2("words", 256)).alias("path")))
-    repeated = as_lookup(paths.groupBy("path").count().where("count > 1").select("path"))
-    return paths.join(repeated, "path", "semi").drop("path")
+    return rows_with_key(paths, paths.groupBy("path").count().where("count > 1").select("path")).drop("path")
 
 
 def _word_hashes(texts: pa.Array) -> Ragged:
