@@ -1,4 +1,4 @@
-"""Sorting suffixes across the cluster with the difference cover {1, 2} modulo 3.
+"""Sorting suffixes with the difference cover {1, 2} modulo 3.
 
 This is the DC3 algorithm of Kärkkäinen, Sanders and Burkhardt, "Linear Work Suffix Array Construction" (2006):
 
@@ -10,60 +10,57 @@ This is the DC3 algorithm of Kärkkäinen, Sanders and Burkhardt, "Linear Work S
 Suffixes are ordered by exactly their first ``depth`` symbols, and tie if those are equal. The depth shrinks to a third
 at each level, so the recursion ends after a few levels however long the repeats are. No step relies on a hash.
 
-The text is a table of ``page`` (an id, not negative) and ``symbols`` (big-endian numbers of one width). A suffix that
-has fewer than ``depth`` symbols left in its page gets a rank without meaning.
+The text lies in pages of ``symbols``, big-endian numbers of one width. Over many pages every sort is a shuffle across
+the cluster; a single page runs the same steps within its task. Every page counts as followed by zeros.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial
+from typing import TypeVar
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
 
-from aerolag.llm.record_sort import BUCKET_RECORDS, Sorting, close_gaps, flag_repeats, rank_records, rank_rows, sort_rows
-from aerolag.llm.storage import materialize
+from aerolag.llm.record_sort import ManyPages, OnePage, Sorting, close_gaps, rank_rows, sort_rows
+
+Pages = TypeVar("Pages", OnePage, ManyPages)
 
 # A prefix this short is no longer than the record that the merge would sort in its place.
 _DIRECT_DEPTH = 7
 
 
-def rank_suffixes(
-    pages: DataFrame, width: int, depth: int, bucket_records: int = BUCKET_RECORDS
-) -> tuple[DataFrame, int]:
-    """The inverse suffix array: each ``page`` with the rank of every position as ``values``, and a rank's width."""
-    return rank_records(*_suffix_sorting(pages, width, depth, bucket_records), bucket_records)
+def rank_suffixes(pages: Pages, width: int, depth: int) -> tuple[Pages, int]:
+    """The inverse suffix array: pages whose symbols are the ranks of all positions, and the width of a rank."""
+    pages, sorting = _suffix_sorting(pages, width, depth)
+    return pages.ranked(sorting)
 
 
-def flag_repeated_prefixes(
-    pages: DataFrame, depth: int, positions: Callable[[dict], np.ndarray], bucket_records: int = BUCKET_RECORDS
-) -> DataFrame:
+def flag_repeated_prefixes(pages: Pages, depth: int, positions: Callable[[dict], np.ndarray]) -> Pages:
     """Sort the suffixes at the given ``positions`` of pages of bytes, and compare adjacent ones.
 
-    Each ``page`` gets packed bits as ``values``, one for each of those positions, set if it shares its first ``depth``
-    bytes with another.
+    Each page gains ``repeats``: a packed bit for each of those positions, set if it shares its first ``depth`` bytes
+    with another.
     """
-    pages, sorting = _suffix_sorting(pages, 1, depth, bucket_records)
+    pages, sorting = _suffix_sorting(pages, 1, depth)
     chosen = sorting._replace(records=lambda page: sorting.records(page).take(positions(page), axis=0))
-    return flag_repeats(pages, chosen, bucket_records)
+    return pages.with_repeats(chosen)
 
 
-def _suffix_sorting(pages: DataFrame, width: int, depth: int, bucket_records: int) -> tuple[DataFrame, Sorting]:
+def _suffix_sorting(pages: Pages, width: int, depth: int) -> tuple[Pages, Sorting]:
     """Rank the sampled suffixes, and say how all suffixes are then sorted."""
     if depth <= _DIRECT_DEPTH:
         return pages, Sorting(lambda page: _windows(page["symbols"], width, 0, depth), depth * width, rank_rows)
 
-    triples = Sorting(partial(_sampled_triples, width), 3 * width, rank_rows)
-    names, name_width = rank_records(pages, triples, bucket_records)
     name_depth = (depth - 2) // 3
-    ranks, rank_width = rank_suffixes(names.toDF("page", "symbols"), name_width, name_depth, bucket_records)
+    names, name_width = pages.ranked(Sorting(partial(_sampled_triples, width, name_depth), 3 * width, rank_rows))
+    ranks, rank_width = rank_suffixes(names, name_width, name_depth)
 
     tail = depth - 3 * name_depth
     records = partial(_merge_records, width, rank_width, depth, tail)
     sorting = Sorting(records, 1 + (2 + tail) * width + 2 * rank_width, partial(_merge, width, rank_width))
-    return materialize(pages.join(ranks.toDF("page", "ranks").hint("merge"), "page")), sorting
+    return pages.with_ranks(ranks), sorting
 
 
 def _windows(symbols: bytes, width: int, shift: int, length: int) -> np.ndarray:
@@ -72,14 +69,14 @@ def _windows(symbols: bytes, width: int, shift: int, length: int) -> np.ndarray:
     return sliding_window_view(padded[shift * width :], length * width)[: len(symbols) : width]
 
 
-def _sampled_positions(count: int) -> np.ndarray:
-    """In this order, the names of consecutive triples stand next to each other."""
-    return np.concatenate([np.arange(1, count, 3), np.arange(2, count, 3)])
-
+def _sampled_triples(width: int, gap: int, page: dict) -> np.ndarray:
+    """The triples at 1, 4, 7, ... and then at 2, 5, 8, ..., so that consecutive triples get neighbouring names.
 
-def _sampled_triples(width: int, page: dict) -> np.ndarray:
+    The gap of zeros keeps the first half from running on into the second. As the smallest record it also takes the
+    rank 0, which therefore stands for the zeros after a page at every level.
+    """
     triples = _windows(page["symbols"], width, 0, 3)
-    return np.concatenate([triples[1::3], triples[2::3]])
+    return np.concatenate([triples[1::3], np.zeros((gap, 3 * width), np.uint8), triples[2::3]])
 
 
 def _merge_records(width: int, rank_width: int, depth: int, tail: int, page: dict) -> np.ndarray:
@@ -87,9 +84,10 @@ def _merge_records(width: int, rank_width: int, depth: int, tail: int, page: dic
     next two, and the last ``tail`` symbols within ``depth``, which those ranks may not reach."""
     count = len(page["symbols"]) // width
     ranks = np.zeros(count + 2, f"V{rank_width}")
-    ranks[_sampled_positions(count)] = np.frombuffer(page["ranks"], ranks.dtype)
+    halves = np.frombuffer(page["ranks"], ranks.dtype)
+    ranks[1:count:3], ranks[2:count:3] = halves[: (count + 1) // 3], halves[len(halves) - count // 3 :]
     positions = np.arange(count)
-    residues = np.resize(np.arange(3, dtype=np.uint8), count)
+    residues = (positions % 3).astype(np.uint8)
     sampled = np.column_stack([positions + (residues == 0), positions + 2 - (residues == 1)])
     head, last = _windows(page["symbols"], width, 0, 2), _windows(page["symbols"], width, depth - tail, tail)
     return np.hstack([residues[:, None], head, ranks[sampled].view(np.uint8), last])

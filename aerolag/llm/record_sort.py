@@ -38,37 +38,58 @@ class Sorting(NamedTuple):
     rank: Callable[[np.ndarray], np.ndarray]
 
 
-def rank_records(pages: DataFrame, sorting: Sorting, bucket_records: int) -> tuple[DataFrame, int]:
-    """Each ``page`` with the ranks of its records as ``values``, and the number of big-endian bytes of a rank.
+class OnePage(NamedTuple):
+    """A page whose records need to be compared only with each other, and are sorted in the task that holds it."""
 
-    Ranks have gaps, but they compare just as their records do.
-    """
-    splitters = _splitters(pages, sorting, bucket_records)
-    capacity = _HEADROOM * max(bucket_records, _SAMPLES_PER_BUCKET)
-    width = (((len(splitters) + 1) * capacity).bit_length() + 7) // 8
+    page: dict
+
+    def ranked(self, sorting: Sorting) -> tuple[OnePage, int]:
+        """The page whose ``symbols`` are the ranks of the records, and the number of big-endian bytes of a rank."""
+        ranks = sorting.rank(sorting.records(self.page))
+        width = _bytes_for(len(ranks))
+        return OnePage({"symbols": _big_endian(ranks, width).tobytes()}), width
+
+    def with_ranks(self, ranked: OnePage) -> OnePage:
+        """The same page, with the symbols of another as its ``ranks``."""
+        return OnePage({**self.page, "ranks": ranked.page["symbols"]})
+
+    def with_repeats(self, sorting: Sorting) -> OnePage:
+        """The same page with ``repeats``: packed bits, set for the records that equal a neighbour in sorted order."""
+        repeated = _equals_neighbour(sorting.rank(sorting.records(self.page)))
+        return OnePage({**self.page, "repeats": np.packbits(repeated).tobytes()})
+
+
+class ManyPages(NamedTuple):
+    """Like `OnePage` for a table of pages, whose records are sorted together. ``page`` is an id, not negative."""
 
-    def answer(bucket: int, ranks: np.ndarray) -> np.ndarray:
-        if ranks.max() >= capacity:
-            raise OverflowError(f"A bucket has more than {capacity} distinct records")
-        return (bucket * capacity + ranks).astype(">u8").view(np.uint8).reshape(-1, 8)[:, -width:]
+    table: DataFrame
+    bucket_records: int = BUCKET_RECORDS
 
-    return _exchange(pages, sorting, splitters, answer, partial(np.take, axis=0)), width
+    def ranked(self, sorting: Sorting) -> tuple[ManyPages, int]:
+        """These ranks have gaps, but they start at 0 and compare just as their records do."""
+        splitters = _splitters(self.table, sorting, self.bucket_records)
+        capacity = _HEADROOM * max(self.bucket_records, _SAMPLES_PER_BUCKET)
+        width = _bytes_for((len(splitters) + 1) * capacity)
 
+        def answer(bucket: int, ranks: np.ndarray) -> np.ndarray:
+            if ranks.max() >= capacity:
+                raise OverflowError(f"A bucket has more than {capacity} distinct records")
+            return _big_endian(bucket * capacity + ranks, width)
 
-def flag_repeats(pages: DataFrame, sorting: Sorting, bucket_records: int) -> DataFrame:
-    """Each ``page`` with packed bits as ``values``, set for the records that equal a neighbour in sorted order."""
+        ranks = _exchange(self.table, sorting, splitters, answer, partial(np.take, axis=0))
+        return self._replace(table=ranks.toDF("page", "symbols")), width
 
-    def answer(_: int, ranks: np.ndarray) -> np.ndarray:
-        order = np.argsort(ranks)
-        differs = changes(ranks[order])
-        repeated = np.empty(len(ranks), np.uint8)
-        repeated[order] = ~(differs & np.append(differs[1:], True))
-        return repeated
+    def with_ranks(self, ranked: ManyPages) -> ManyPages:
+        ranks = ranked.table.toDF("page", "ranks")
+        return self._replace(table=materialize(self.table.join(ranks.hint("merge"), "page")))
 
-    def finish(repeated: np.ndarray, distinct: np.ndarray) -> np.ndarray:
-        return np.packbits((repeated.ravel() | (np.bincount(distinct) > 1))[distinct])
+    def with_repeats(self, sorting: Sorting) -> ManyPages:
+        def finish(repeated: np.ndarray, distinct: np.ndarray) -> np.ndarray:
+            return np.packbits((repeated.ravel() | (np.bincount(distinct) > 1))[distinct])
 
-    return _exchange(pages, sorting, _splitters(pages, sorting, bucket_records), answer, finish)
+        splitters = _splitters(self.table, sorting, self.bucket_records)
+        flags = _exchange(self.table, sorting, splitters, lambda _, ranks: _equals_neighbour(ranks), finish)
+        return self._replace(table=self.table.join(flags.toDF("page", "repeats").hint("merge"), "page"))
 
 
 def sort_rows(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,6 +131,22 @@ def each_page(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(row, 1).to_pylist()[0]
 
 
+def _bytes_for(largest: int) -> int:
+    return max((largest.bit_length() + 7) // 8, 1)
+
+
+def _big_endian(numbers: np.ndarray, width: int) -> np.ndarray:
+    return numbers.astype(">u8").view(np.uint8).reshape(-1, 8)[:, -width:]
+
+
+def _equals_neighbour(ranks: np.ndarray) -> np.ndarray:
+    order = np.argsort(ranks)
+    differs = changes(ranks[order])
+    repeated = np.empty(len(ranks), bool)
+    repeated[order] = ~(differs & np.append(differs[1:], True))
+    return repeated
+
+
 def _splitters(pages: DataFrame, sorting: Sorting, bucket_records: int) -> np.ndarray:
     """Sorted records with about ``bucket_records`` between them. The sample has a fixed size per bucket."""
     share = min(_SAMPLES_PER_BUCKET / bucket_records, 1.0)
@@ -166,7 +203,7 @@ def _scatter(sorting: Sorting, splitters: Broadcast, batches: Iterable[pa.Record
         distinct = close_gaps(ranks).astype(np.int32)
         examples = np.empty(distinct.max() + 1, np.int64)
         examples[distinct] = np.arange(len(records))
-        buckets = np.searchsorted(limits, ranks[examples], "right")
+        buckets = np.searchsorted(limits, ranks[examples])
         starts = np.flatnonzero(changes(buckets))
         blocks = to_binary(records.take(examples, axis=0), np.append(starts, len(examples)))
         yield pa.record_batch(

@@ -2,11 +2,14 @@
 
 Suffixes that start with the same string are neighbours in the suffix array, so comparing adjacent prefixes finds every
 repeat (Lee et al., "Deduplicating Training Data Makes Language Models Better", 2022).
+
+Suffixes with equal prefixes have the same anchor, so the suffix array is divided by anchors and no repeat crosses from
+one part to another. The parts that fit a page are sorted side by side, each in one task. The suffixes of crowded
+anchors, such as those at the edges of boilerplate, are sorted across the cluster. Both ways give the same result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -17,16 +20,18 @@ from pyspark.sql import functions as F
 from aerolag.llm.arrays import changes, from_binary, offsets_of
 from aerolag.llm.batches import Columns, add_columns, map_slices
 from aerolag.llm.difference_cover import flag_repeated_prefixes
-from aerolag.llm.record_sort import BUCKET_RECORDS, each_page
-from aerolag.llm.storage import materialize
-from aerolag.llm.stretches import Unit, add_repeated_spans, describe_spans, merged_spans, without_ranges
+from aerolag.llm.record_sort import BUCKET_RECORDS, ManyPages, OnePage, each_page
+from aerolag.llm.storage import materialize, materialize_with_total
+from aerolag.llm.stretches import Unit, add_repeated_spans, anchors_of, describe_spans, merged_spans, without_ranges
 from aerolag.llm.words import window_fits
+from aerolag.operators.joins import as_lookup
 
 MIN_REPEAT_BYTES = 200
 PAGE_BYTES = 2**18
 
 # Anchoring keeps several 8-byte numbers per byte of text, and is fastest while those fit the processor's cache.
 _ANCHOR_SLICE_BYTES = 2**16
+_RANGES = "stretch long, start long, end long"
 
 
 def remove_repeated_bytes(
@@ -50,8 +55,9 @@ def remove_repeated_bytes(
     """
     if min(length, page_bytes, bucket_records) < 1:
         raise ValueError(f"Lengths and sizes are positive, got {length}, {page_bytes} and {bucket_records}")
-    search = partial(repeated_strings, length=length, page_bytes=page_bytes, bucket_records=bucket_records)
-    marked = add_repeated_spans(docs, doc_id, text, Unit(from_binary, _byte_ranges, _ANCHOR_SLICE_BYTES), length, search)
+    search = partial(_search_by_anchor, length, page_bytes, bucket_records)
+    unit = Unit(from_binary, _byte_ranges, _ANCHOR_SLICE_BYTES)
+    marked = add_repeated_spans(docs, doc_id, text, unit, length, search, one_anchor_each=True)
     schema = "n_bytes long, n_removed long, spans array<struct<start long, end long>>, kept binary"
     return add_columns(marked, [text, "spans"], schema, lambda: _remove_bytes)
 
@@ -71,13 +77,35 @@ def repeated_strings(
         .withColumn("text", F.substring("text", F.col("offset") + 1, F.lit(page_bytes + length - 1)))
     )
     schema = "symbols binary, stretches array<long>, offsets array<long>, lengths array<long>"
-    pages = map_slices(pieces, schema, _pack_page, page_bytes)
-    pages = materialize(pages.withColumn("page", F.monotonically_increasing_id()))
+    pages = map_slices(pieces, schema, lambda rows: {key: [value] for key, value in _page(rows).items()}, page_bytes)
+    pages = ManyPages(materialize(pages.withColumn("page", F.monotonically_increasing_id())), bucket_records)
+    flagged = flag_repeated_prefixes(pages, length, partial(_string_starts, length)).table.drop("symbols", "ranks")
+    return flagged.mapInArrow(lambda batches: (_ranges(length, page) for page in each_page(batches)), _RANGES)
+
+
+def _search_by_anchor(length: int, page_bytes: int, bucket_records: int, stretches: DataFrame) -> DataFrame:
+    """Like `repeated_strings` for stretches that have one anchor each, sorting across tasks only where it must."""
+
+    def anchor(windows: pa.Array) -> Columns:
+        return {"anchor": anchors_of(from_binary(windows).values.reshape(-1, length))}
 
-    text = pages.select("page", "symbols", "lengths")
-    flags = flag_repeated_prefixes(text, length, partial(_string_starts, length), bucket_records)
-    flagged = pages.drop("symbols").join(flags.hint("merge"), "page")
-    return flagged.mapInArrow(partial(_flagged_ranges, length), "stretch long, start long, end long")
+    def search_part(part: pa.Table) -> pa.Table:
+        page = OnePage(_page(part.combine_chunks().to_batches()[0]))
+        return pa.table(_ranges(length, flag_repeated_prefixes(page, length, partial(_string_starts, length)).page))
+
+    anchored = add_columns(stretches, [F.substring("text", 1, length)], "anchor long", lambda: anchor, _ANCHOR_SLICE_BYTES)
+    anchored, total_bytes = materialize_with_total(anchored, F.length("text"))
+    sizes = anchored.groupBy("anchor").agg(F.sum(F.length("text")).alias("bytes"))
+    crowded, crowded_count = materialize_with_total(sizes.where(F.col("bytes") > page_bytes).select("anchor"))
+
+    # Parts are small on average, so that one with a few large anchors still takes no more than a few pages.
+    part = F.pmod(F.xxhash64("anchor"), F.lit(4 * total_bytes // page_bytes + 1))
+    crowded = as_lookup(crowded)
+    parts = anchored.join(crowded, "anchor", "anti").withColumn("part", part).withColumn("offset", F.lit(0))
+    found = parts.groupBy("part").applyInArrow(search_part, _RANGES)
+    if not crowded_count:
+        return found
+    return found.union(repeated_strings(anchored.join(crowded, "anchor", "semi"), length, page_bytes, bucket_records))
 
 
 def _byte_ranges(texts: pa.Array, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -85,13 +113,13 @@ def _byte_ranges(texts: pa.Array, rows: np.ndarray, starts: np.ndarray, ends: np
     return pa.array([data.row(row)[start:end].tobytes() for row, start, end in zip(rows, starts, ends)], pa.binary())
 
 
-def _pack_page(pieces: pa.RecordBatch) -> Columns:
+def _page(pieces: pa.RecordBatch) -> dict:
     data = from_binary(pieces["text"])
     return {
-        "symbols": [data.values.tobytes()],
-        "stretches": [pieces["stretch"].to_pylist()],
-        "offsets": [pieces["offset"].to_pylist()],
-        "lengths": [data.lengths],
+        "symbols": data.values.tobytes(),
+        "stretches": pieces["stretch"].to_numpy(),
+        "offsets": pieces["offset"].to_numpy().astype(np.int64),
+        "lengths": data.lengths,
     }
 
 
@@ -99,20 +127,20 @@ def _string_starts(length: int, page: dict) -> np.ndarray:
     return np.flatnonzero(window_fits(offsets_of(page["lengths"]), length))
 
 
-def _flagged_ranges(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for page in each_page(batches):
-        starts, bounds = _string_starts(length, page), offsets_of(page["lengths"])
-        starts = starts[np.unpackbits(np.frombuffer(page["values"], np.uint8), count=len(starts)).view(bool)]
-        pieces = np.searchsorted(bounds, starts, "right") - 1
-        opens = changes(starts - np.arange(len(starts))) | changes(pieces)
-        shifts = (np.array(page["offsets"]) - bounds[:-1])[pieces[opens]]
-        yield pa.record_batch(
-            {
-                "stretch": np.array(page["stretches"])[pieces[opens]],
-                "start": starts[opens] + shifts,
-                "end": starts[np.roll(opens, -1)] + shifts + length,
-            }
-        )
+def _ranges(length: int, page: dict) -> pa.RecordBatch:
+    """The bytes that each run of a page's flagged strings covers."""
+    starts, bounds = _string_starts(length, page), offsets_of(page["lengths"])
+    starts = starts[np.unpackbits(np.frombuffer(page["repeats"], np.uint8), count=len(starts)).view(bool)]
+    pieces = np.searchsorted(bounds, starts, "right") - 1
+    opens = changes(starts - np.arange(len(starts))) | changes(pieces)
+    shifts = (np.asarray(page["offsets"]) - bounds[:-1])[pieces[opens]]
+    return pa.record_batch(
+        {
+            "stretch": np.asarray(page["stretches"])[pieces[opens]],
+            "start": starts[opens] + shifts,
+            "end": starts[np.roll(opens, -1)] + shifts + length,
+        }
+    )
 
 
 def _remove_bytes(texts: pa.Array, spans: pa.Array) -> Columns:
