@@ -94,7 +94,9 @@ def find_contamination(
         raise ValueError(f"A window needs at least one word, got {window}")
 
     def search(rows: DataFrame, column: str, items: Broadcast) -> DataFrame:
-        return add_columns(rows, [column], _SCHEMA, lambda: partial(_hits, _Benchmark(items.value), window), shard_bytes)
+        return add_columns(
+            rows, [column], _SCHEMA, lambda: partial(_hits, _Benchmark(items.value), window), shard_bytes
+        )
 
     parts = _parts(benchmark, part_bytes)
     if len(parts) == 1:

@@ -122,7 +122,9 @@ def _unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-30)
 
 
-def _vote(projection: np.ndarray, examples: np.ndarray, labels: np.ndarray, neighbours: int, texts: pa.Array) -> Columns:
+def _vote(
+    projection: np.ndarray, examples: np.ndarray, labels: np.ndarray, neighbours: int, texts: pa.Array
+) -> Columns:
     scores = np.zeros(len(texts))
     last = max(len(examples) - neighbours, 0)
     for start in range(0, len(texts) if len(examples) else 0, _BLOCK_ROWS):

@@ -93,7 +93,8 @@ def _search_by_anchor(length: int, page_bytes: int, bucket_records: int, stretch
         page = OnePage(_page(part.combine_chunks().to_batches()[0]))
         return pa.table(_ranges(length, flag_repeated_prefixes(page, length, partial(_string_starts, length)).page))
 
-    anchored = add_columns(stretches, [F.substring("text", 1, length)], "anchor long", lambda: anchor, _ANCHOR_SLICE_BYTES)
+    first_window = F.substring("text", 1, length)
+    anchored = add_columns(stretches, [first_window], "anchor long", lambda: anchor, _ANCHOR_SLICE_BYTES)
     anchored, total_bytes = materialize_with_total(anchored, F.length("text"))
     sizes = anchored.groupBy("anchor").agg(F.sum(F.length("text")).alias("bytes"))
     crowded, crowded_count = materialize_with_total(sizes.where(F.col("bytes") > page_bytes).select("anchor"))

@@ -36,7 +36,9 @@ class SuffixArray:
             keys = ranks[self.order[tied]] * 2 * len(symbols) + ranks[self.order[tied] + sorted_depth]
             sorted_depth *= 2
 
-    def search(self, patterns: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    def search(
+        self, patterns: np.ndarray, starts: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """Match the patterns that begin at ``starts`` and end with a separator, one more symbol at a time.
 
         For each length from 1 this yields the length, the indices into ``starts`` of the patterns that still match,

@@ -171,7 +171,9 @@ def _log_odds(hashes: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> Wor
     return WordScores(hashes[telling], toxic - clean)
 
 
-def _scan(docs: DataFrame, text: Column | str, choice: Column | str, scores: list[WordScores], law: ChanceLaw) -> DataFrame:
+def _scan(
+    docs: DataFrame, text: Column | str, choice: Column | str, scores: list[WordScores], law: ChanceLaw
+) -> DataFrame:
     """Search each text with the word scores at position ``choice``."""
     shared = docs.sparkSession.sparkContext.broadcast([tuple(table) for table in scores])
     return add_columns(

@@ -49,7 +49,8 @@ def judge_urls(
     rules = materialize(_distinct_rules(rules))
     entry_bytes = F.octet_length("host") + F.octet_length("path") + _BYTES_PER_ENTRY
     malformed = ~F.col("verdict").isin(ALLOW, BLOCK) | F.col("host").contains("/") | F.col("path").rlike("^[^/]")
-    size, longest_host, faults = rules.agg(F.sum(2 * entry_bytes), F.max(F.length("host")), F.count_if(malformed)).first()
+    figures = rules.agg(F.sum(2 * entry_bytes), F.max(F.length("host")), F.count_if(malformed))
+    size, longest_host, faults = figures.first()
     if faults or default not in (ALLOW, BLOCK):
         raise ValueError(f"Verdicts are {ALLOW} or {BLOCK}, hosts hold no slash, and paths start with one")
 

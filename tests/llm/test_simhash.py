@@ -17,7 +17,8 @@ from tests.llm.corpora import assert_working_names_kept, by_id, frame, prose, re
 def test_classes_equal_brute_force(spark, mixed_dir):
     fingerprints = dict(enumerate(map(brute_force.fingerprint, read_texts(mixed_dir))))
     classes = brute_force.fingerprint_classes(fingerprints)
-    assert by_id(simhash_classes(spark, mixed_dir)) == [(f"{own:016x}", classes[at]) for at, own in fingerprints.items()]
+    expected = [(f"{own:016x}", classes[at]) for at, own in fingerprints.items()]
+    assert by_id(simhash_classes(spark, mixed_dir)) == expected
 
 
 @pytest.mark.parametrize(("fingerprints", "keys"), [(10, 5), (10**5, 15), (10**8, 35), (10**12, 126)])
