@@ -68,7 +68,8 @@ def forecast_outcome_scoring(
         forecast = output.write_table("forecast", _last_week_at_origin(spark, data_dir))
     elif not set(FLIGHT_KEY) <= set(forecast.columns):
         schedule = read_table(spark, data_dir, "flights_test") if schedule is None else schedule
-        forecast = schedule.select(ROW_ID, *FLIGHT_KEY).join(never_broadcast(forecast.select(ROW_ID, _FORECAST)), ROW_ID)
+        by_id = never_broadcast(forecast.select(ROW_ID, _FORECAST))
+        forecast = schedule.select(ROW_ID, *FLIGHT_KEY).join(by_id, ROW_ID)
     reports = read_table(spark, data_dir, "flights") if reports is None else reports
     flights = output.write_table("outcomes", match_outcomes(forecast, reports))
 

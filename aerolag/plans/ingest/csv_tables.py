@@ -67,7 +67,10 @@ def load_csv_tables(
     own = {name: JobOutput(spark, output.path(name)) for name in ("flights", "weather", "holidays")}
 
     def flights() -> DataFrame:
-        lines = read_numbered_lines(spark, flight_csv) if flight_csv else read_table(spark, data_dir, "flight_csv_lines")
+        if flight_csv:
+            lines = read_numbered_lines(spark, flight_csv)
+        else:
+            lines = read_table(spark, data_dir, "flight_csv_lines")
         return _with_ids(load_lines(spread(lines), FLIGHT_CSV, own["flights"], keep=["line_no"]), own["flights"])
 
     def weather() -> DataFrame:

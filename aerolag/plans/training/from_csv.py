@@ -32,6 +32,10 @@ RECIPES = {
     "boosted": ("weather", "holidays"),
     "late_classifier": ("weather", "holidays"),
 }
+_LEAST_SQUARES = {
+    "baseline": (baseline_feature_table, BASELINE_FEATURES),
+    "linear": (linear_feature_table, LINEAR_FEATURES),
+}
 _SCORES = ("split", "label", "prediction")
 
 
@@ -94,7 +98,7 @@ def carrier_extract_model(
     loaded = write_data_folder(output, {"flights": flights, **others})
 
     features, scores = _train(recipe, output, loaded, train_share, seed, recipe_options or {})
-    shown = [name for name in ("traffic_by_origin", "dep_delay_by_origin", "taxi_in_by_dest") if name in features.columns]
+    shown = [] if recipe == "baseline" else ["traffic_by_origin", "dep_delay_by_origin", "taxi_in_by_dest"]
     described = flights.select(
         ROW_ID, "fl_date", "mkt_carrier_fl_num", "origin_airport_id", "dest_airport_id", "crs_dep_time"
     )
@@ -117,10 +121,8 @@ def _train(
 ) -> tuple[DataFrame, DataFrame]:
     """Run a recipe on a data folder, and give its stored features and the scores of all rows that it could use."""
     spark, options = output.spark, {**options, "output_dir": output.root}
-    if recipe in ("baseline", "linear"):
-        build, names = (linear_feature_table, LINEAR_FEATURES)
-        if recipe == "baseline":
-            build, names = (baseline_feature_table, BASELINE_FEATURES)
+    if recipe in _LEAST_SQUARES:
+        build, names = _LEAST_SQUARES[recipe]
         rows = build(spark, data_dir, **options)
         return rows, train_and_score(rows, {"prediction": names}, train_share, seed, output)
 

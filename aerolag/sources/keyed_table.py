@@ -47,7 +47,8 @@ class KeyedTable:
         paths = [commit.path for commit in commits]
         if self.divisions > 1 and paths and matching is not None and set(self.key) <= set(matching.columns):
             touched = ",".join(str(number) for (number,) in matching.select(self._division()).distinct().collect())
-            paths = [found for path in paths for found in files.glob(self.folder.spark, f"{path}/division={{{touched}}}")]
+            patterns = [f"{path}/division={{{touched}}}" for path in paths]
+            paths = [found for pattern in patterns for found in files.glob(self.folder.spark, pattern)]
         versions = self.folder.read_parquet(StructType([*self.schema]).add("commit", "string"), paths)
         if matching is not None:
             versions = versions.join(matching, [name for name in self.key if name in matching.columns], "semi")

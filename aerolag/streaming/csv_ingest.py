@@ -49,7 +49,8 @@ def start_csv_ingest(lines: DataFrame, output: JobOutput, trigger: Trigger = Non
             contents.upsert(name, own_files.withColumn("batch", F.lit(name)))
         seen = folder.read_parquet(STORED_LINES, [stored[found] for found in related if found in stored])
         distinct = batch.select("file_name", "line_text").distinct()
-        new = distinct.withColumn("digest", F.unhex(F.sha2("line_text", 256))).join(seen, ["file_name", "digest"], "anti")
+        identified = distinct.withColumn("digest", F.unhex(F.sha2("line_text", 256)))
+        new = identified.join(seen, ["file_name", "digest"], "anti")
         parsed = keep_text_of_bad_lines(parse_lines(new.sortWithinPartitions("file_name"), FLIGHT_CSV))
         folder.commit(parsed.write.partitionBy("status").parquet, name)
 

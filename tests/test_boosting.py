@@ -25,24 +25,25 @@ from aerolag.session import concurrently, using_settings
 from aerolag.sources.output import JobOutput
 from tests.support import as_tuples, expected_result, r2, read_pandas, stop_before_commit, write_tables
 
-# For tests of what a job does with its model. Accuracy is tested under the default settings.
+# For tests of what a job does with its model. Accuracy is tested on full runs.
 BRIEF = BoostingSettings(max_depth=3, max_rounds=3)
 STUMPS = BoostingSettings(max_depth=1, feature_share=1.0)
+LARGE_LEAVES = BoostingSettings(min_leaf_rows=50)
 
 
 @pytest.fixture(scope="module")
 def full_runs(spark, small_dir, medium_dir):
-    """The result and the output folder of four jobs under their default settings, run side by side to save time."""
+    """The result and the output folder of four jobs that run until they stop, side by side to save time."""
     runs = {
-        boosted.boosting_early_stopping: small_dir,
-        boosted.boosted_delay_model: medium_dir,
-        boosted.late_flight_classifier: medium_dir,
-        forecast.week_ahead_backtest: medium_dir,
+        boosted.boosting_early_stopping: (small_dir, BoostingSettings()),
+        boosted.boosted_delay_model: (medium_dir, LARGE_LEAVES),
+        boosted.late_flight_classifier: (medium_dir, LARGE_LEAVES),
+        forecast.week_ahead_backtest: (medium_dir, LARGE_LEAVES),
     }
 
     def run(job):
-        output = JobOutput(spark)
-        return job(spark, runs[job], output_dir=output.root).toPandas(), output
+        output, (data_dir, settings) = JobOutput(spark), runs[job]
+        return job(spark, data_dir, settings=settings, output_dir=output.root).toPandas(), output
 
     return dict(zip(runs, concurrently(spark, *[partial(run, job) for job in runs])))
 
@@ -91,16 +92,26 @@ def test_the_model_does_not_depend_on_how_the_rows_are_ordered_or_divided(spark)
 
 
 def test_the_model_does_not_depend_on_the_number_of_cores(spark, medium_dir, monkeypatch):
+    sampling_rows = BoostingSettings(max_rounds=3, row_share=0.7)
+
     def predictions(cores):
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
         settings = dict.fromkeys(["spark.sql.shuffle.partitions", "spark.sql.leafNodeDefaultParallelism"], str(cores))
         with using_settings(spark, settings):
-            scored = boosted.boosted_delay_model(spark, medium_dir, settings=BoostingSettings(max_rounds=3, row_share=0.7))
+            scored = boosted.boosted_delay_model(spark, medium_dir, settings=sampling_rows)
         return dict(scored.select("flight_id", "prediction").collect())
 
     assert predictions(2) == pytest.approx(predictions(5), abs=1e-9)
 
 
+@pytest.mark.parametrize(
+    ("job", "score"), [(boosted.boosted_delay_model, "prediction"), (boosted.late_flight_classifier, "probability")]
+)
+def test_a_few_trees_without_a_leaf_minimum_already_rank_test_flights(spark, medium_dir, job, score):
+    test = job(spark, medium_dir, settings=BoostingSettings(max_rounds=5)).where("split = 'test'")
+    assert test.corr("label", score) > 0.15
+
+
 def test_a_small_table_is_fitted_better_than_by_its_mean(spark, small_dir, tmp_path):
     flights = pq.read_table(f"{small_dir}/flights.parquet")[:140].to_pylist()
     scored = boosted.boosted_delay_model(spark, write_tables(tmp_path, flights=flights), settings=BRIEF)

@@ -4,7 +4,6 @@ import datetime as dt
 import math
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from aerolag.catalog import jobs
@@ -196,7 +195,8 @@ def test_delay_by_category(run):
 
 
 def test_delay_by_cause(run):
-    flights = table("mkt_carrier carrier_delay weather_delay", ("A", 10, 0), ("A", 20, 10), ("A", NAN, -5), (None, 9, 9))
+    names = "mkt_carrier carrier_delay weather_delay"
+    flights = table(names, ("A", 10, 0), ("A", 20, 10), ("A", NAN, -5), (None, 9, 9))
     assert as_tuples(run("delay_by_cause", flights=flights)) == [
         ("A", "carrier", 2, 30.0, 0.75),
         *[("A", cause, 0, 0.0, 0.0) for cause in ("late_aircraft", "nas", "security")],
