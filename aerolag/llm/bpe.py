@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 from functools import partial
 from pathlib import Path
 
@@ -24,7 +25,8 @@ from aerolag.llm.backtracking import BacktrackingEncoder
 from aerolag.llm.batches import Columns, add_columns
 
 _ID = np.dtype("<u4")
-_MAX_REMEMBERED_CHUNKS = 400_000
+# The chunks that a worker meets first include all frequent ones.
+_MAX_REMEMBERED_CHUNKS = 690_000
 _MAX_REMEMBERED_CHUNK_BYTES = 64
 
 # A byte-level vocabulary writes the printable bytes as themselves, and the others as the characters from U+0100 on.
@@ -53,11 +55,11 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text", decod
     a text spells out are recognised. A null or empty text has no ids, and repeated rows get equal ones. With
     ``decode_again`` the same pass adds the column of `decode_ids`.
     """
-    definition = _broadcast_definition(docs, tokenizer_file)
+    shared = _broadcast_definition(docs, tokenizer_file)
     schema = "n_tokens long, ids binary" + (", decoded string" if decode_again else "")
 
     def prepare():
-        return partial(_encode, _TextEncoder(definition.value), _Decoder(definition.value) if decode_again else None)
+        return partial(_encode, _built(_TextEncoder, shared), _built(_Decoder, shared) if decode_again else None)
 
     return add_columns(docs, [F.make_valid_utf8(text)], schema, prepare, slice_bytes=2 * 2**20)
 
@@ -68,8 +70,8 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str, ids: str = "ids") -> Dat
     For a vocabulary without a decoder that is the tokens with spaces between them. Null gives an empty text, and ids
     that the vocabulary lacks are skipped.
     """
-    definition = _broadcast_definition(encoded, tokenizer_file)
-    return add_columns(encoded, [ids], "decoded string", lambda: _Decoder(definition.value).decode)
+    shared = _broadcast_definition(encoded, tokenizer_file)
+    return add_columns(encoded, [ids], "decoded string", lambda: _built(_Decoder, shared).decode)
 
 
 class _TextEncoder:
@@ -110,10 +112,8 @@ class _TextEncoder:
             else:
                 for word, _ in self._split(self._normalize(part)):
                     ids += self._words.encode(_mark_end(word) if self._suffix else word)
-        packed = np.array(ids, _ID).tobytes()
-        if len(self._known) >= _MAX_REMEMBERED_CHUNKS:
-            self._known.clear()
-        if len(chunk) <= _MAX_REMEMBERED_CHUNK_BYTES:
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(self._known) < _MAX_REMEMBERED_CHUNKS and len(chunk) <= _MAX_REMEMBERED_CHUNK_BYTES:
             self._known[chunk] = packed
         return packed
 
@@ -188,7 +188,15 @@ def _broadcast_definition(df: DataFrame, tokenizer_file: str) -> Broadcast:
     }
     if not all(supported.values()):
         raise ValueError(f"Unsupported {', '.join(part for part, fine in supported.items() if not fine)}")
-    return df.sparkSession.sparkContext.broadcast(definition)
+    return df.sparkSession.sparkContext.broadcast((definition, {}))
+
+
+def _built(kind: type, shared: Broadcast):
+    """A Python worker keeps a broadcast value between its tasks, and with it the tables that were built from it."""
+    definition, built = shared.value
+    if kind.__name__ not in built:
+        built[kind.__name__] = kind(definition)
+    return built[kind.__name__]
 
 
 def _steps(setting: dict | None, members: str) -> list[dict]:
