@@ -91,17 +91,22 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
     The readings are those of the first value of the first location. Each is null on its own if it is absent, empty
     or unreadable. A body without such a value is unusable, and ``error`` says why.
     """
-    typed = _read_envelope(F.col("body"), _LOCATION_SCHEMA.format(_READING_SCHEMA))
-    reading = F.when(F.isnull("_typed.misfit"), F.get(_first_location("_typed")["values"], 0))
+    typed = F.from_json(_envelope(), _ENVELOPE_SCHEMA.format(_LOCATION_SCHEMA.format(_READING_SCHEMA)), _JSON_OPTIONS)
+    fits = F.isnull("_typed.misfit") & (F.get("_typed.parts", 1)["seal"] == F.col("_seal"))
+    reading = F.when(fits, F.get(_first_value(F.get("_typed.parts", 0)["locations"])["values"], 0))
     may_be_nested = F.concat_ws("", *[reading[name] for name in _TEXT_READINGS]).rlike(r"[\[{]")
     # A body that gives no plain reading under the full schema is read again level by level, the level below kept as
     # text. That finds the reason, and keeps an oddly shaped part that is not needed from spoiling the part that is.
-    values = F.from_json(_first_location("_envelope"), _LOCATION_SCHEMA.format("string"))["values"]
+    second_part = F.get(F.from_json(_envelope(), "parts array<string>", _JSON_OPTIONS)["parts"], 1)
+    is_whole = F.when(F.isnull("_fitting"), F.contains(second_part, F.col("_seal")))
+    locations = F.when(F.col("_whole"), F.from_json("body", "locations map<string, string>")["locations"])
+    values = F.from_json(_first_value(F.col("_locations")), _LOCATION_SCHEMA.format("string"))["values"]
     parsed = (
         responses.withColumn("_seal", _once(F.xxhash64("body").cast("string")))
         .withColumn("_typed", _once(typed))
         .withColumn("_fitting", F.when(~may_be_nested, reading))
-        .withColumn("_envelope", _once(_read_envelope(F.when(F.isnull("_fitting"), F.col("body")), "string")))
+        .withColumn("_whole", _once(is_whole.eqNullSafe(True)))
+        .withColumn("_locations", _once(locations))
         .withColumn("_values", _once(values))
         .withColumn("_reading", _once(F.coalesce("_fitting", F.from_json(F.get("_values", 0), _READING_SCHEMA))))
     )
@@ -109,8 +114,8 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
     error = (
         F.when(usable, None)
         .when(F.isnull("body"), "no body")
-        .when(~_is_whole("_envelope"), "not a whole JSON document")
-        .when(~_has_entries(F.get("_envelope.parts", 0)["locations"]), "no location")
+        .when(~F.col("_whole"), "not a whole JSON document")
+        .when(~_has_entries("_locations"), "no location")
         .otherwise("no values")
     )
     return parsed.select(
@@ -130,21 +135,16 @@ def best_responses(flattened: DataFrame) -> DataFrame:
     return best.select(*CITY_DAY, "best.*")
 
 
-def _read_envelope(body: Column, location_schema: str) -> Column:
+def _envelope() -> Column:
     """Spark stops at the end of the first JSON value, so the body is read as a list's first element.
 
     The second holds the body's hash, which the body cannot supply itself. It is found there only if nothing trailed.
     """
-    envelope = F.concat(F.lit('{"parts":['), body, F.lit(',{"seal":"'), F.col("_seal"), F.lit('"}]}'))
-    return F.from_json(envelope, _ENVELOPE_SCHEMA.format(location_schema), _JSON_OPTIONS)
+    return F.concat(F.lit('{"parts":['), F.col("body"), F.lit(',{"seal":"'), F.col("_seal"), F.lit('"}]}'))
 
 
-def _is_whole(envelope: str) -> Column:
-    return F.get(f"{envelope}.parts", 1)["seal"].eqNullSafe(F.col("_seal"))
-
-
-def _first_location(envelope: str) -> Column:
-    return F.when(_is_whole(envelope), F.get(F.map_values(F.get(f"{envelope}.parts", 0)["locations"]), 0))
+def _first_value(entries: Column) -> Column:
+    return F.get(F.map_values(entries), 0)
 
 
 def _text_reading(name: str) -> Column:
@@ -155,7 +155,7 @@ def _text_reading(name: str) -> Column:
     return F.when(F.isnull(as_object) & F.isnull(as_list), F.nullif(f"_reading.{name}", F.lit("")))
 
 
-def _has_entries(collection: Column | str) -> Column:
+def _has_entries(collection: str) -> Column:
     return F.zeroifnull(F.size(collection)) > 0
 
 
