@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -13,13 +14,15 @@ from aerolag.sources.files import scratch_folder
 
 # Once a result lies in the shared folder, nothing reads the shuffle files that led to it.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SETTING_LOCK = threading.Lock()
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` and let Spark release its shuffle files at once."""
-    with using_settings(df.sparkSession, _RELEASE_SHUFFLES):
-        # A DataFrame reads the setting when it is made.
-        return checkpoint(df.select("*"))
+    # A DataFrame reads the setting when it is made. The lock keeps concurrent jobs from leaving it switched on.
+    with _SETTING_LOCK, using_settings(df.sparkSession, _RELEASE_SHUFFLES):
+        releasing = df.select("*")
+    return checkpoint(releasing)
 
 
 def materialize_with_total(df: DataFrame, amount: Column | None = None) -> tuple[DataFrame, int]:
@@ -42,6 +45,5 @@ def stored_for_now(df: DataFrame, label: str) -> Iterator[DataFrame]:
 
 
 def _write_and_read(df: DataFrame, path: str) -> DataFrame:
-    with using_settings(df.sparkSession, _RELEASE_SHUFFLES):
-        df.select("*").write.parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
