@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolag.llm.storage import materialize, materialize_with_total
+from aerolag.operators.joins import never_broadcast
 
 LINKS_PER_TASK = 1_000_000
 
@@ -68,11 +69,11 @@ def _lowest_roots(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node to the lowest neighbour of its root."""
-    raised = links.join(_lowest_roots(links).withColumnRenamed("node", "root"), "root", "left")
+    raised = links.join(never_broadcast(_lowest_roots(links).withColumnRenamed("node", "root")), "root", "left")
     return raised.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and all its roots to the lowest of those."""
     lowest = _lowest_roots(links)
-    return links.join(lowest, "node").select("root", "lowest").union(lowest).toDF("node", "root")
+    return links.join(never_broadcast(lowest), "node").select("root", "lowest").union(lowest).toDF("node", "root")

@@ -24,7 +24,7 @@ from aerolag.llm.components import connected_components, spanning_stars
 from aerolag.llm.rows import with_others_hidden
 from aerolag.llm.storage import materialize, materialize_with_total
 from aerolag.llm.words import NON_SPACE, split_words
-from aerolag.operators.joins import as_lookup
+from aerolag.operators.joins import never_broadcast
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -81,7 +81,7 @@ def drop_near_duplicates(
     kept, surplus = materialize_with_total(by_id.where("doc_id = component_id"), F.col("rows") - 1)
 
     def keep(rows: DataFrame) -> DataFrame:
-        rows = rows.join(as_lookup(kept.select(F.col("doc_id").alias(doc_id))), doc_id, "semi")
+        rows = rows.join(never_broadcast(kept.select(F.col("doc_id").alias(doc_id))), doc_id, "semi")
         if not surplus:
             return rows
         place = F.row_number().over(Window.partitionBy(doc_id).orderBy(text))
@@ -103,8 +103,8 @@ def link_fingerprints(rows: DataFrame, max_distance: int = MAX_DISTANCE, slice_s
     pairs = _slice_pairs(distinct, block_masks(count, max_distance), slice_size)
     roots = connected_components(pairs.mapInArrow(partial(_close_links, max_distance), "node long, root long"))
     component = F.coalesce("root", "node").alias("component_id")
-    classes = as_lookup(distinct.join(roots, "node", "left").select("fingerprint", component))
-    return rows.join(classes, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    classes = materialize(distinct.join(never_broadcast(roots), "node", "left").select("fingerprint", component))
+    return rows.join(never_broadcast(classes), "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
 
 
 def block_masks(fingerprints: int, max_distance: int) -> list[int]:
@@ -153,10 +153,14 @@ def _slice_pairs(distinct: DataFrame, masks: list[int], slice_size: int) -> Data
     """The block join: a row for every two slices of one bucket, and for every slice with itself."""
     keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
     keyed = distinct.withColumn("bucket", F.explode(F.array(*keys)))
-    shared = keyed.groupBy("bucket").count().where("count > 1")
+    shared = materialize(keyed.groupBy("bucket").count().where("count > 1"))
     slices = materialize(
-        keyed.join(as_lookup(shared.select("bucket", F.ceil(F.col("count") / slice_size).alias("slices"))), "bucket")
-        .groupBy("bucket", "slices", F.pmod(F.xxhash64("fingerprint"), "slices").alias("slice"))
+        keyed.join(never_broadcast(shared), "bucket")
+        .withColumn("slices", F.ceil(F.col("count") / slice_size))
+        .withColumn("slice", F.pmod(F.xxhash64("fingerprint"), "slices"))
+        # Otherwise the grouping would reuse the join's partitions, in which a bucket lies whole.
+        .repartition("bucket", "slice")
+        .groupBy("bucket", "slices", "slice")
         .agg(F.collect_list(F.struct("fingerprint", "node")).alias("members"))
     )
     left = slices.selectExpr("bucket", "slice AS low", "explode(sequence(slice, slices - 1)) AS high", "members AS a")
