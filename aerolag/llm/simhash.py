@@ -15,7 +15,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolag.llm.arrays import Ragged, expand_ranges, from_binary, from_lists, offsets_of, owners
@@ -94,14 +94,14 @@ def link_fingerprints(rows: DataFrame, max_distance: int = MAX_DISTANCE, slice_s
     """Add ``component_id`` to a table of ``doc_id`` and ``fingerprint``.
 
     Equal fingerprints are reduced to one first. A bucket with more than ``slice_size`` distinct ones is cut into
-    slices, each pair of slices is verified on its own, and only a spanning forest of its close pairs is passed on.
+    slices, which are linked each on its own. That joins up nearly all of a large group of near copies in linear work.
+    Only what then lies outside the bucket's largest class is compared with the other slices, so no link is lost.
     """
     if not 0 <= max_distance < _BITS:
         raise ValueError(f"The distance lies between 0 and {_BITS - 1} bits, got {max_distance}")
     smallest = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).where("node IS NOT NULL")
     distinct, count = materialize_with_total(smallest)
-    pairs = _slice_pairs(distinct, block_masks(count, max_distance), slice_size)
-    roots = connected_components(pairs.mapInArrow(partial(_close_links, max_distance), "node long, root long"))
+    roots = _roots(distinct, block_masks(count, max_distance), max_distance, slice_size)
     component = F.coalesce("root", "node").alias("component_id")
     classes = materialize(distinct.join(never_broadcast(roots), "node", "left").select("fingerprint", component))
     return rows.join(never_broadcast(classes), "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
@@ -124,6 +124,26 @@ def block_masks(fingerprints: int, max_distance: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
+def undecided_pairs(members: DataFrame, slice_size: int) -> DataFrame:
+    """The slices ``a`` and ``b`` of one bucket that may still hold a link between two classes.
+
+    ``members`` has ``bucket``, ``fingerprint``, ``node`` and the ``root`` of its class so far. The slices of a bucket's
+    largest class are never paired with each other, and a bucket of one class gives no pair at all.
+    """
+    layout = members.groupBy("bucket", "root").count().groupBy("bucket").agg(
+        F.max(F.struct("count", "root"))["root"].alias("main_root"),
+        F.ceil(F.max("count") / slice_size).alias("main"),
+        F.ceil((F.sum("count") - F.max("count")) / slice_size).alias("loose"),
+    )
+    mixed = members.join(never_broadcast(materialize(layout.where("loose > 0"))), "bucket")
+    number = F.when(F.col("root") == F.col("main_root"), F.col("loose") + _one_of("main")).otherwise(_one_of("loose"))
+    slices = materialize(_slices(mixed, number, "loose", "main"))
+    later, earlier = "sequence(slice, loose + main - 1)", "sequence(0L, least(slice, loose - 1))"
+    left = slices.where("slice < loose").selectExpr("bucket", "slice low", f"explode({later}) high", "members a")
+    right = slices.selectExpr("bucket", f"explode({earlier}) low", "slice high", "members b")
+    return left.join(never_broadcast(right), ["bucket", "low", "high"])
+
+
 def _fingerprints(shingle_words: int, texts: pa.Array) -> Columns:
     hashes = _shingle_hashes(texts, shingle_words)
     cells = owners(hashes.offsets) * 256
@@ -149,24 +169,36 @@ def _shingle_hashes(texts: pa.Array, shingle_words: int) -> Ragged:
     return Ragged(np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), "<u8"), offsets_of(counts))
 
 
-def _slice_pairs(distinct: DataFrame, masks: list[int], slice_size: int) -> DataFrame:
-    """The block join: a row for every two slices of one bucket, and for every slice with itself."""
+def _roots(distinct: DataFrame, masks: list[int], max_distance: int, slice_size: int) -> DataFrame:
+    """The block join: each linked ``node`` with the smallest one that it can reach as its ``root``."""
+
+    def links(pairs: DataFrame) -> DataFrame:
+        sides = pairs.select("a.fingerprint", "a.node", "b.fingerprint", "b.node").toDF("a", "a_nodes", "b", "b_nodes")
+        return sides.mapInArrow(partial(_close_links, max_distance), "node long, root long")
+
     keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
     keyed = distinct.withColumn("bucket", F.explode(F.array(*keys)))
-    shared = materialize(keyed.groupBy("bucket").count().where("count > 1"))
-    slices = materialize(
-        keyed.join(never_broadcast(shared), "bucket")
-        .withColumn("slices", F.ceil(F.col("count") / slice_size))
-        .withColumn("slice", F.pmod(F.xxhash64("fingerprint"), "slices"))
-        # Otherwise the grouping would reuse the join's partitions, in which a bucket lies whole.
-        .repartition("bucket", "slice")
-        .groupBy("bucket", "slices", "slice")
-        .agg(F.collect_list(F.struct("fingerprint", "node")).alias("members"))
-    )
-    left = slices.selectExpr("bucket", "slice AS low", "explode(sequence(slice, slices - 1)) AS high", "members AS a")
-    right = slices.selectExpr("bucket", "explode(sequence(0L, slice)) AS low", "slice AS high", "members AS b")
-    pairs = left.join(right.hint("merge"), ["bucket", "low", "high"])
-    return pairs.select("a.fingerprint", "a.node", "b.fingerprint", "b.node").toDF("a", "a_nodes", "b", "b_nodes")
+    sizes, is_crowded = keyed.groupBy("bucket").count(), F.col("count") > slice_size
+    shared, crowded_count = materialize_with_total(sizes.where("count > 1"), is_crowded.cast("int"))
+    slices = _slices(keyed.join(never_broadcast(shared), "bucket"), _one_of(F.ceil(F.col("count") / slice_size)))
+    roots = connected_components(links(slices.selectExpr("members AS a", "members AS b")))
+    if not crowded_count:
+        return roots
+
+    crowd = keyed.join(never_broadcast(shared.where(is_crowded)), "bucket", "semi")
+    classed = crowd.join(never_broadcast(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return connected_components(roots.union(links(undecided_pairs(materialize(classed), slice_size))))
+
+
+def _one_of(slice_count: Column | str) -> Column:
+    """A slice drawn anew for each bucket, so that a fingerprint meets other partners under each of its keys."""
+    return F.pmod(F.xxhash64("bucket", "fingerprint"), slice_count)
+
+
+def _slices(rows: DataFrame, number: Column, *kept: str) -> DataFrame:
+    # Without new partitions the grouping would reuse those of a join, in which a bucket lies whole.
+    dealt = rows.withColumn("slice", number).repartition("bucket", "slice")
+    return dealt.groupBy("bucket", "slice", *kept).agg(F.collect_list(F.struct("fingerprint", "node")).alias("members"))
 
 
 def _close_links(max_distance: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,7 @@ import pytest
 
 from aerolag.llm.components import connected_components
 from aerolag.llm.queries import simhash_classes
-from aerolag.llm.simhash import block_masks, drop_near_duplicates, link_fingerprints
+from aerolag.llm.simhash import block_masks, drop_near_duplicates, link_fingerprints, undecided_pairs
 from aerolag.operators.reshape import summary_table
 from tests.llm import brute_force
 from tests.llm.corpora import assert_working_names_kept, by_id, frame, prose, read_texts, text, with_working_names
@@ -46,6 +46,14 @@ def test_crowded_buckets_lose_no_link(spark):
     assert dict(found.collect()) == brute_force.fingerprint_classes(dict(enumerate(values)))
 
 
+def test_a_large_class_is_compared_only_with_what_lies_outside_it(spark):
+    members = spark.range(6000).selectExpr("id % 2 bucket", "id fingerprint", "id node", "if(id = 7, 7L, 0L) root")
+    pairs = undecided_pairs(members, slice_size=30).collect()
+    assert len(pairs) == 1 + 3000 // 30
+    assert {member.node for pair in pairs for member in pair.a} == {7}
+    assert sorted(member.node for pair in pairs for member in pair.b) == list(range(1, 6000, 2))
+
+
 def test_components_join_up_across_tasks(spark):
     nodes = random.Random(2).sample(range(-50, 200), 120)
     links = [*pairwise(nodes[:40]), *[(nodes[40], leaf) for leaf in nodes[41:100]], (nodes[110], nodes[110])] * 2
