@@ -5,11 +5,15 @@ yields many records. Each page sorts its own, drops repeats and sends them to *b
 sampled splitters. Each bucket ranks what it gets and answers every page. A record that fills a third of the corpus
 thus reaches its bucket only once per page.
 
+No set of splitters has more than ``fan_out`` members. Where that leaves the buckets too large, each is divided again
+by splitters of its own, which never leave the cluster. Three such levels give a billion buckets.
+
 Records are the rows of a byte matrix.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
@@ -18,14 +22,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from aerolag.llm.arrays import changes, from_binary, to_binary
-from aerolag.llm.storage import materialize
+from aerolag.llm.arrays import changes, from_binary, owners, to_binary
+from aerolag.llm.storage import materialize, materialize_with_total
+from aerolag.operators.joins import never_broadcast
 
 BUCKET_RECORDS = 2**19
+FAN_OUT = 1024
 
 _SAMPLES_PER_BUCKET = 32
-# Ranks are reserved for this many times the expected size of a bucket. The chance that one needs more is below 1e-60.
+# Ranks are reserved for this many times the expected size of a bucket. One that needs more is an error.
 _HEADROOM = 8
 _BLOCKS = "bucket long, page long, block binary"
 
@@ -38,6 +45,17 @@ class Sorting(NamedTuple):
     rank: Callable[[np.ndarray], np.ndarray]
 
 
+class _Division(NamedTuple):
+    """The splitters of the first level, and into how many buckets each later level divides a bucket."""
+
+    splitters: np.ndarray
+    later_fan_outs: list[int]
+
+    @property
+    def bucket_count(self) -> int:
+        return (len(self.splitters) + 1) * math.prod(self.later_fan_outs)
+
+
 class OnePage(NamedTuple):
     """A page whose records need to be compared only with each other, and are sorted in the task that holds it."""
 
@@ -64,19 +82,20 @@ class ManyPages(NamedTuple):
 
     table: DataFrame
     bucket_records: int = BUCKET_RECORDS
+    fan_out: int = FAN_OUT
 
     def ranked(self, sorting: Sorting) -> tuple[ManyPages, int]:
         """These ranks have gaps, but they start at 0 and compare just as their records do."""
-        splitters = _splitters(self.table, sorting, self.bucket_records)
+        division = _division(self, sorting)
         capacity = _HEADROOM * max(self.bucket_records, _SAMPLES_PER_BUCKET)
-        width = _bytes_for((len(splitters) + 1) * capacity)
+        width = _bytes_for(division.bucket_count * capacity)
 
         def answer(bucket: int, ranks: np.ndarray) -> np.ndarray:
             if ranks.max() >= capacity:
                 raise OverflowError(f"A bucket has more than {capacity} distinct records")
             return _big_endian(bucket * capacity + ranks, width)
 
-        ranks = _exchange(self.table, sorting, splitters, answer, partial(np.take, axis=0))
+        ranks = _exchange(self.table, sorting, division, answer, partial(np.take, axis=0))
         return self._replace(table=ranks.toDF("page", "symbols")), width
 
     def with_ranks(self, ranked: ManyPages) -> ManyPages:
@@ -87,8 +106,8 @@ class ManyPages(NamedTuple):
         def finish(repeated: np.ndarray, distinct: np.ndarray) -> np.ndarray:
             return np.packbits((repeated.ravel() | (np.bincount(distinct) > 1))[distinct])
 
-        splitters = _splitters(self.table, sorting, self.bucket_records)
-        flags = _exchange(self.table, sorting, splitters, lambda _, ranks: _equals_neighbour(ranks), finish)
+        division = _division(self, sorting)
+        flags = _exchange(self.table, sorting, division, lambda _, ranks: _equals_neighbour(ranks), finish)
         return self._replace(table=self.table.join(flags.toDF("page", "repeats").hint("merge"), "page"))
 
 
@@ -147,25 +166,83 @@ def _equals_neighbour(ranks: np.ndarray) -> np.ndarray:
     return repeated
 
 
-def _splitters(pages: DataFrame, sorting: Sorting, bucket_records: int) -> np.ndarray:
-    """Sorted records with about ``bucket_records`` between them. The sample has a fixed size per bucket."""
-    share = min(_SAMPLES_PER_BUCKET / bucket_records, 1.0)
+def _division(pages: ManyPages, sorting: Sorting) -> _Division:
+    """As few levels as give buckets of about ``bucket_records``. Only the first level's sample is fetched."""
+    if pages.fan_out < 2:
+        raise ValueError(f"A bucket is divided into at least two, got {pages.fan_out}")
+    share = min(_SAMPLES_PER_BUCKET / pages.bucket_records, 1.0)
 
     def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for page in each_page(batches):
-            records, random = sorting.records(page), np.random.default_rng(page["page"])
-            chosen = random.choice(len(records), random.binomial(len(records), share), replace=False)
-            yield pa.record_batch({"block": [records[chosen].tobytes()]})
+            random = np.random.default_rng(page["page"])
+            chosen = _sample(sorting.records(page), share, random)
+            records = pa.array([record.tobytes() for record in chosen], pa.binary())
+            yield pa.record_batch({"block": records, "lot": random.random(len(chosen))})
+
+    sample, count = materialize_with_total(pages.table.mapInArrow(draw, "block binary, lot double"))
+    buckets, later_fan_outs = max(math.ceil(count / _SAMPLES_PER_BUCKET), 1), []
+    while buckets > pages.fan_out:
+        later_fan_outs.append(min(math.ceil(buckets / pages.fan_out), pages.fan_out))
+        buckets = math.ceil(buckets / later_fan_outs[-1])
+    fetched = sample.where(F.col("lot") * count <= buckets * _SAMPLES_PER_BUCKET).toArrow()
+    return _Division(_splitters(_unpack(fetched, sorting), sorting, buckets), later_fan_outs)
+
+
+def _sample(records: np.ndarray, share: float, random: np.random.Generator) -> np.ndarray:
+    return records[random.choice(len(records), random.binomial(len(records), share), replace=False)]
+
 
-    blocks = pages.mapInArrow(draw, "block binary").toArrow()["block"].combine_chunks()
-    sample = from_binary(blocks).values.reshape(-1, sorting.width)
-    return sample[np.argsort(sorting.rank(sample))[_SAMPLES_PER_BUCKET::_SAMPLES_PER_BUCKET]]
+def _unpack(blocks: pa.Table, sorting: Sorting) -> np.ndarray:
+    return from_binary(blocks["block"].combine_chunks()).values.reshape(-1, sorting.width)
+
+
+def _splitters(sample: np.ndarray, sorting: Sorting, buckets: int) -> np.ndarray:
+    """Fewer than ``buckets`` sorted records that divide the sample evenly."""
+    buckets = max(min(buckets, len(sample)), 1)
+    return sample[np.argsort(sorting.rank(sample))[np.arange(1, buckets) * len(sample) // buckets]]
+
+
+def _divide_again(sent: DataFrame, sorting: Sorting, fan_out: int) -> DataFrame:
+    """Divide every bucket into ``fan_out`` consecutive ones. A task sees one slice of a bucket, or its sample."""
+
+    def draw(blocks: pa.Table) -> pa.Table:
+        bucket, number, size = (blocks[name][0].as_py() for name in ("bucket", "slice", "size"))
+        share, random = min(_SAMPLES_PER_BUCKET * fan_out / size, 1.0), np.random.default_rng([bucket, number])
+        chosen = _sample(_unpack(blocks.sort_by("page"), sorting), share, random)
+        return pa.table({"bucket": [bucket], "slices": blocks["slices"][:1], "block": [chosen.tobytes()]})
+
+    def choose(samples: pa.Table) -> pa.Table:
+        splitters = _splitters(_unpack(samples, sorting), sorting, fan_out)
+        return samples[:1].set_column(2, "block", [[splitters.tobytes()]])
+
+    def divide(blocks: pa.Table, splitters: pa.Table) -> pa.Table:
+        data, offsets = from_binary(blocks["block"].combine_chunks())
+        records, rows = data.reshape(-1, sorting.width), owners(offsets // sorting.width)
+        ranks, limits = np.split(sorting.rank(np.concatenate([records, _unpack(splitters, sorting)])), [len(records)])
+        buckets = blocks["bucket"].to_numpy()[rows] * fan_out + np.searchsorted(limits, ranks)
+        starts = np.flatnonzero(changes(buckets) | changes(rows))
+        pieces = to_binary(records, np.append(starts, len(records)))
+        return pa.table({"bucket": buckets[starts], "page": blocks["page"].take(rows[starts]), "block": pieces})
+
+    sent = materialize(sent)
+    size = F.sum(F.length("block")) / sorting.width
+    sizes = sent.where("bucket >= 0").groupBy("bucket").agg(size.alias("size"))
+    sizes = materialize(sizes.withColumn("slices", F.ceil(F.col("size") / BUCKET_RECORDS)))
+    sliced = sent.join(never_broadcast(sizes), "bucket").withColumn("slice", F.pmod(F.xxhash64("page"), "slices"))
+    # Without new partitions the grouping would reuse those of the join, in which a bucket lies whole.
+    sliced = sliced.repartition("bucket", "slice").groupBy("bucket", "slice")
+
+    schema = "bucket long, slices long, block binary"
+    splitters = materialize(sliced.applyInArrow(draw, schema).groupBy("bucket").applyInArrow(choose, schema))
+    copies = splitters.selectExpr("bucket", "explode(sequence(0L, slices - 1)) AS slice", "block")
+    divided = sliced.cogroup(copies.groupBy("bucket", "slice")).applyInArrow(divide, _BLOCKS)
+    return divided.union(sent.where("bucket < 0"))
 
 
 def _exchange(
     pages: DataFrame,
     sorting: Sorting,
-    splitters: np.ndarray,
+    division: _Division,
     answer: Callable[[int, np.ndarray], np.ndarray],
     finish: Callable[[np.ndarray, np.ndarray], np.ndarray],
 ) -> DataFrame:
@@ -189,8 +266,10 @@ def _exchange(
         values = finish(np.frombuffer(b"".join(answers), np.uint8).reshape(distinct.max() + 1, -1), distinct)
         return pa.table({"page": blocks["page"][:1], "values": [values.tobytes()]})
 
-    shared = pages.sparkSession.sparkContext.broadcast(splitters)
+    shared = pages.sparkSession.sparkContext.broadcast(division.splitters)
     sent = pages.mapInArrow(partial(_scatter, sorting, shared), _BLOCKS)
+    for fan_out in division.later_fan_outs:
+        sent = _divide_again(sent, sorting, fan_out)
     answered = sent.groupBy("bucket").applyInArrow(rank_bucket, _BLOCKS)
     return materialize(answered.groupBy("page").applyInArrow(gather_page, "page long, values binary"))
 
