@@ -23,6 +23,8 @@ from aerolag.operators.joins import as_lookup
 from aerolag.operators.sampling import sample_exactly
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+# A task works through its pairs of a shard and a block one at a time, so fewer tasks need no more memory.
+_MAX_TASKS_PER_CORE = 16
 
 
 @dataclass(frozen=True)
@@ -120,12 +122,13 @@ class _Search:
         shards = max(math.ceil(self._row_count / per_task), 1)
         cores = queries.sparkSession.sparkContext.defaultParallelism
         blocks = max(math.ceil(query_count / per_task), min(math.ceil(cores / shards), query_count), 1)
+        tasks = min(4 * shards * blocks, _MAX_TASKS_PER_CORE * cores)
 
         def dealt(df: DataFrame, own: str, own_count: int, other: str, other_count: int):
             place = F.pmod(F.xxhash64("id"), F.lit(own_count)).cast("int").alias(own)
             copies = df.select("*", place, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))).alias(other))
             # The work is heavy for its bytes, so the partitions must not be merged by size.
-            return copies.repartition(4 * shards * blocks, "shard", "block").groupBy("shard", "block")
+            return copies.repartition(tasks, "shard", "block").groupBy("shard", "block")
 
         cells = dealt(self._rows, "shard", shards, "block", blocks).cogroup(
             dealt(queries, "block", blocks, "shard", shards)
