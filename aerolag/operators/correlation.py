@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from aerolag.functions.columns import number
 from aerolag.operators.cleaning import complete_rows
 from aerolag.operators.moments import ROUNDING_NOISE, pair_moments
-from aerolag.operators.reshape import as_rows, numbers_by_column, summary_table
+from aerolag.operators.reshape import as_rows, summary_table
 
 
 def pearson(products: Column, squares_a: Column, squares_b: Column) -> Column:
@@ -44,23 +44,14 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], full: bool = True)
 
 
 def rank_by_correlation(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
-    """The columns with their correlation to ``target``, its ``strength``, and their ``place`` by strength.
-
-    With one pair per column there is no matrix to compute, so Spark's own aggregates do the work.
-    """
-    pairs = numbers_by_column(complete_rows(df, [target]), columns, keep=[number(target).alias("target")])
-    variance = {side: F.var_pop(side) for side in ("value", "target")}
-    varying = [F.when(F.sqrt(of) > ROUNDING_NOISE * F.abs(F.avg(side)), of) for side, of in variance.items()]
-    found = pairs.groupBy("position").agg(
-        F.count("*").alias("pair_count"), pearson(F.covar_pop("value", "target"), *varying).alias("correlation")
-    )
-    names = summary_table(df.sparkSession, enumerate(columns), "position int, column_name string")
+    """The columns with their correlation to ``target``, its ``strength``, and their ``place`` by strength."""
+    found = correlate(complete_rows(df, [target]), [(name, target) for name in columns])
     strength = F.abs("correlation")
     # Rounding keeps the order of equally strong columns from depending on the order of summation.
-    by_strength = Window.orderBy(F.round(strength, 6).desc_nulls_last(), "column_name")
-    return names.join(found, "position", "left").select(
-        "column_name",
-        F.zeroifnull("pair_count").alias("pair_count"),
+    by_strength = Window.orderBy(F.round(strength, 6).desc_nulls_last(), "column_a")
+    return found.select(
+        F.col("column_a").alias("column_name"),
+        "pair_count",
         "correlation",
         strength.alias("strength"),
         F.row_number().over(by_strength).alias("place"),
