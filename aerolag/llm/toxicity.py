@@ -4,6 +4,9 @@ Each word scores its log-odds of standing in a toxic text, smoothed by a Dirichl
 Words", 2008). The best segment of a clean text of ``n`` words then follows an extreme-value law: about
 ``K n exp(-lambda S)`` segments reach the score ``S`` by chance (Karlin and Altschul, 1990 and 1993). A short insult
 in a long text is therefore not averaged away, and a long text is not condemned for its length.
+
+An inflected insult has many forms, each of them rare. Stems, the first few bytes of words, are therefore counted as
+well, and a word takes the highest score among itself and its stems.
 """
 
 from __future__ import annotations
@@ -35,6 +38,10 @@ _CONTEXT_WORDS = 3
 _PRIOR_COUNT = 2.0
 # Toxic examples also differ in language and topic, which alone may make a word this many times as likely in them.
 _TOPIC_ODDS = 2.0
+# A stem pools many words, so it shows such a difference more surely and must exceed higher odds.
+_STEM_TOPIC_ODDS = 6.0
+# Stems are the first four to eight bytes of a word.
+_STEM_MASKS = [*(2 ** (8 * length) - 1 for length in range(4, 8)), -1]
 # A word must exceed those odds with at least this likelihood-ratio statistic, which chance does once in 2,000 times.
 _SIGNIFICANT = 10.8
 # A text counts as this many words longer, since the extreme-value law does not hold for very short ones.
@@ -46,14 +53,18 @@ _SCHEMA = """n_words long, best_segment double, evidence double,
 
 
 class WordScores(NamedTuple):
-    """The log-odds of the words with these sorted hashes, followed by the log-odds of any other word."""
+    """The log-odds of these sorted terms (hashes of words, and stems), followed by the log-odds of any other word."""
 
-    hashes: np.ndarray
+    terms: np.ndarray
     log_odds: np.ndarray
 
-    def of(self, hashes: np.ndarray) -> np.ndarray:
-        places = np.searchsorted(self.hashes, hashes)
-        return self.log_odds[np.where(np.append(self.hashes, 0)[places] == hashes, places, -1)]
+    def of(self, hashes: np.ndarray, heads: np.ndarray) -> np.ndarray:
+        """The scores of the words with these hashes and first bytes."""
+        return np.max([self._look_up(hashes), *(self._look_up(heads & mask) for mask in _STEM_MASKS)], axis=0)
+
+    def _look_up(self, terms: np.ndarray) -> np.ndarray:
+        places = np.searchsorted(self.terms, terms)
+        return self.log_odds[np.where(np.append(self.terms, 0)[places] == terms, places, -1)]
 
 
 class ChanceLaw(NamedTuple):
@@ -99,18 +110,18 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` documents that ``labels`` marks 0 or 1.
 
-    At most ``max_vocabulary`` words, the most telling ones, get their own score, which bounds the broadcast model.
+    At most ``max_vocabulary`` words and stems, the most telling ones, get a score, which bounds the broadcast model.
     The calibration scores each example with word scores learned without its fold. Unless both labels occur nothing can
     be learned, and the model scores every text 0.
     """
     examples = labelled_sample(docs, labels, label, max_examples, doc_id, text)
     examples = examples.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).cast("int"))
-    hashes, counts, totals = _word_counts(examples, max_vocabulary)
+    terms, is_stem, counts, totals = _term_counts(examples, max_vocabulary)
     if not totals.sum(axis=0).all():
         return ToxicityModel(WordScores(np.empty(0, np.int64), np.zeros(1)), ChanceLaw(), 0.0, -math.inf)
 
     def word_scores(folds: np.ndarray) -> WordScores:
-        return _log_odds(hashes, counts[:, folds].sum(axis=1), totals[folds].sum(axis=0))
+        return _log_odds(terms, is_stem, counts[:, folds].sum(axis=1), totals[folds].sum(axis=0))
 
     without_fold = [word_scores(np.arange(_FOLDS) != fold) for fold in range(_FOLDS)]
     law = _fit_law(_scan(examples.where("label = 0"), "text", "fold", without_fold, ChanceLaw()))
@@ -118,57 +129,65 @@ def fit_toxicity(
     return ToxicityModel(word_scores(np.arange(_FOLDS)), law, *_fit_curve(*np.array(sorted(evidence.collect())).T))
 
 
-def _hashed_words(texts: pa.Array) -> Ragged:
+def _hashed_words(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
+    """The hashes of each text's words, and the first bytes of all those words."""
     words = split_words(pc.utf8_lower(pc.replace_substring_regex(texts, _WIDE_PUNCTUATION, " ")), ALPHANUMERIC)
-    return Ragged(words.hashes().view(np.int64), words.offsets)
+    return Ragged(words.hashes().view(np.int64), words.offsets), words.heads().view(np.int64)
 
 
 def _word_uses(examples: pa.RecordBatch) -> Columns:
     """The first use of each word in each text."""
-    words = _hashed_words(examples["text"])
+    words, heads = _hashed_words(examples["text"])
     rows = owners(words.offsets)
     places = np.unique(words.values + rows, return_index=True)[1]
     padded = np.insert(words.values, np.repeat(words.offsets, _CONTEXT_WORDS), 0)
     contexts = window_hashes(padded, 2 * _CONTEXT_WORDS + 1)[places + rows[places] * _CONTEXT_WORDS]
     return {
-        "word": words.values[places],
+        "term": words.values[places],
+        "head": heads[places],
         "context": contexts.astype(np.int32),
         "label": examples["label"].take(rows[places]),
         "fold": examples["fold"].take(rows[places]),
     }
 
 
-def _word_counts(examples: DataFrame, max_vocabulary: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted hashes of the words that may be telling, their counts by fold and label, and the counts of all words.
+def _term_counts(examples: DataFrame, max_vocabulary: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted terms that may be telling, which are stems, their counts by fold and label, and those of all words.
 
     A word counts once per text, and once for all texts that first use it between the same few words. Copies of a text
-    and boilerplate thus cannot make their ordinary words look toxic.
+    and boilerplate thus cannot make their ordinary words look toxic. A stem has the counts of all its words.
     """
-    uses = map_slices(examples, "word long, context int, label int, fold int", _word_uses)
-    distinct = uses.groupBy("word", "context", "label").agg(F.min("fold").alias("fold"))
+    uses = map_slices(examples, "term long, head long, context int, label int, fold int", _word_uses)
+    distinct = uses.groupBy("term", "head", "context", "label").agg(F.min("fold").alias("fold"))
     cells = {f"n_{fold}_{label}": f"fold = {fold} AND label = {label}" for fold in range(_FOLDS) for label in (0, 1)}
-    counts = materialize(distinct.groupBy("word").agg(*[F.count_if(F.expr(c)).alias(n) for n, c in cells.items()]))
-    totals = np.reshape(counts.agg(*[F.zeroifnull(F.sum(name)) for name in cells]).first(), (_FOLDS, 2))
+    by_cell = [F.count_if(F.expr(condition)).alias(name) for name, condition in cells.items()]
+    words = materialize(distinct.groupBy("term", "head").agg(*by_cell))
+    totals = np.reshape(words.agg(*[F.zeroifnull(F.sum(name)) for name in cells]).first(), (_FOLDS, 2))
+    stem = F.explode(F.array_distinct(F.array([F.col("head").bitwiseAND(mask) for mask in _STEM_MASKS])))
+    stems = words.withColumn("term", stem).groupBy("term").agg(*[F.sum(name).alias(name) for name in cells])
+    counts = words.select("term", F.lit(0).alias("is_stem"), *cells).union(stems.select("term", F.lit(1), *cells))
 
     share = float(totals[:, 1].sum() / max(totals.sum(), 1))
     clean, toxic = (sum(F.col(f"n_{fold}_{label}") for fold in range(_FOLDS)) for label in (0, 1))
     chi_squared = F.try_divide((toxic - (clean + toxic) * share) ** 2, (clean + toxic) * share * (1 - share))
     telling = counts.where((toxic > (clean + toxic) * share) & (chi_squared > _SIGNIFICANT / 2) & (toxic > 1))
-    telling = telling.orderBy(chi_squared.desc(), "word").limit(max_vocabulary)
-    table = np.column_stack([column.to_numpy() for column in telling.toArrow().sort_by("word").columns])
-    return table[:, 0], table[:, 1:].reshape(-1, _FOLDS, 2), totals
+    telling = telling.orderBy(chi_squared.desc(), "term").limit(max_vocabulary)
+    table = np.column_stack([column.to_numpy() for column in telling.toArrow().sort_by("term").columns])
+    return table[:, 0], table[:, 1] == 1, table[:, 2:].reshape(-1, _FOLDS, 2), totals
 
 
-def _log_odds(hashes: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> WordScores:
-    """Score the words that are significantly commoner in toxic texts, and all other words as if they were one."""
+def _log_odds(terms: np.ndarray, is_stem: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> WordScores:
+    """Score the terms that are significantly commoner in toxic texts, and all other words as if they were one."""
     shares = (totals + 1) / (totals.sum() + 2)
-    tolerated = shares * [1, _TOPIC_ODDS] / (shares @ [1, _TOPIC_ODDS])
-    expected = np.maximum(counts.sum(axis=1, keepdims=True), 1) * tolerated
+    tolerated = shares * np.where(is_stem[:, None], [1, _STEM_TOPIC_ODDS], [1, _TOPIC_ODDS])
+    expected = np.maximum(counts.sum(axis=1, keepdims=True), 1) * tolerated / tolerated.sum(axis=1, keepdims=True)
     statistic = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=1)
     telling = (counts[:, 1] > expected[:, 1]) & (statistic > _SIGNIFICANT)
-    posterior = np.vstack([counts[telling], totals - counts[telling].sum(axis=0)]) + _PRIOR_COUNT * shares
-    clean, toxic = np.log(posterior / posterior.sum(axis=0)).T
-    return WordScores(hashes[telling], toxic - clean)
+    # Stems count the same occurrences again, so only the words make up the whole.
+    whole_words = counts[telling & ~is_stem]
+    posterior = np.vstack([counts[telling], totals - whole_words.sum(axis=0)]) + _PRIOR_COUNT * shares
+    clean, toxic = np.log(posterior / (totals + (len(whole_words) + 1) * _PRIOR_COUNT * shares)).T
+    return WordScores(terms[telling], toxic - clean)
 
 
 def _scan(
@@ -182,15 +201,19 @@ def _scan(
 
 
 def _passages(scores: list[WordScores], law: ChanceLaw, texts: pa.Array, choices: pa.Array) -> Columns:
-    words = _hashed_words(texts)
+    words, heads = _hashed_words(texts)
+    rows = owners(words.offsets)
     # Saying a word again at once is no new evidence.
-    is_new = changes(words.values) | changes(owners(words.offsets))
-    log_odds = [Ragged(table.of(words.values) * is_new, words.offsets) for table in scores]
+    is_new = changes(words.values) | changes(rows)
+    log_odds = Ragged(np.zeros(len(rows)), words.offsets)
+    for choice, table in enumerate(scores):
+        own = is_new & (choices.to_numpy() == choice)[rows]
+        log_odds.values[own] = table.of(words.values[own], heads[own])
     # Chance yields one segment above this score.
     chance_levels = (law.log_rate + np.log(words.lengths + _EDGE_WORDS)) / law.decay
     result = {"n_words": words.lengths, "best_segment": [], "evidence": [], "passages": []}
-    for row, (choice, level) in enumerate(zip(choices.to_pylist(), chance_levels.tolist())):
-        best, segments = segments_above(log_odds[choice].row(row), level)
+    for row, level in enumerate(chance_levels.tolist()):
+        best, segments = segments_above(log_odds.row(row), level)
         excesses = [law.decay * (score - level) for _, _, score in segments]
         result["best_segment"].append(best)
         result["evidence"].append(sum(excesses) if segments else law.decay * (best - level))

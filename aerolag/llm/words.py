@@ -43,8 +43,7 @@ class Words(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word, which depends on all its bytes and on nothing else."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eight_bytes_at = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
+        eight_bytes_at = self._eight_bytes_at()
         lengths = self.ends - self.starts
         hashes = scramble(lengths.astype(np.uint64))
         active = np.arange(len(lengths))
@@ -57,6 +56,14 @@ class Words(NamedTuple):
             hashes[word] = xxhash.xxh64_intdigest(self.data[self.starts[word] : self.ends[word]])
         return hashes
 
+    def heads(self) -> np.ndarray:
+        """The first eight bytes of every word as a little-endian number. Shorter words are filled up with zeros."""
+        return self._eight_bytes_at()[self.starts] & _LOW_BYTES[np.minimum(self.ends - self.starts, 8)]
+
+    def _eight_bytes_at(self) -> np.ndarray:
+        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
+        return np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
+
 
 def split_words(texts: pa.Array, alphabet: bytes, lower: bool = False) -> Words:
     """The maximal runs of the alphabet's bytes in each text. ``lower`` turns A-Z, and only those, into a-z."""

@@ -78,6 +78,23 @@ def test_held_out_labels_and_the_order_of_rows_do_not_reach_the_model(spark, exa
     assert (other.law, other.slope, other.intercept) == (model.law, model.slope, model.intercept)
 
 
+def test_unseen_forms_of_an_insult_are_caught_and_a_language_is_not_blamed(spark):
+    def inflected(seed):
+        return prose(seed, 60) + [f"blörch{seed}{ending}" for ending in "abc"]
+
+    def foreign(seed, length):
+        return [f"linguano{ending}" for ending in prose(seed + 0.5, length)]
+
+    # Toxic texts have four times the share of foreign words that clean ones have.
+    texts = [text(prose(seed, 100), foreign(seed, 10)) for seed in range(300)]
+    texts += [text(inflected(seed), foreign(seed, 36)) for seed in range(300, 360)]
+    labels = summary_table(spark, [(at, int(at >= 300)) for at in range(360)], LABEL_SCHEMA)
+    unseen = frame(spark, [text(inflected(777)), text(foreign(777, 500))])
+    toxic, clean = sorted(toxicity_model(frame(spark, texts), labels).score(unseen).collect())
+    assert toxic.toxicity > 0.9 and [(found.start, found.end) for found in toxic.passages] == [(60, 63)]
+    assert clean.toxicity < 0.1 and not clean.passages
+
+
 def test_one_label_alone_teaches_nothing(spark):
     docs = frame(spark, [text(insulting(seed)) for seed in range(9)])
     model = toxicity_model(docs, summary_table(spark, [(at, 1) for at in range(9)], LABEL_SCHEMA))
