@@ -90,7 +90,7 @@ class ToxicityModel:
         - ``passages``: every maximal segment that chance yields less than once in such a text, as a half-open range
           of words with its log-odds and p-value.
         - ``evidence``: the sum of their normalised scores or, without any, that of the best segment.
-        - ``toxicity``: the probability of the label 1. It is 0 for a text that is null or has no words.
+        - ``toxicity``: the probability that they earn the label 1. It is 0 for a text that is null or has no words.
 
         The result depends on the text alone, so repeated rows get equal results.
         """
@@ -229,11 +229,18 @@ def _fit_law(clean: DataFrame) -> ChanceLaw:
 
 
 def _fit_curve(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept of a logistic regression. A slight penalty keeps them finite on separable examples."""
+    """The slope and intercept of a logistic regression. A slight penalty keeps them finite on separable examples.
+
+    Some texts are labelled toxic for a reason that no passage shows. Expectation-maximisation estimates their share
+    and sets them aside, so that they do not flatten the curve.
+    """
     design, weights, penalty = np.column_stack([evidence, np.ones(len(evidence))]), np.zeros(2), 0.1
-    for _ in range(50):
+    unexplained = labels.mean() / 10
+    for _ in range(100):
         fitted = (1 + np.tanh(design @ weights / 2)) / 2
+        explained = labels * fitted / np.maximum(fitted + unexplained * (1 - fitted), 1e-300)
+        unexplained = (labels - explained).sum() / max((1 - explained).sum(), 1)
         curvature = (design.T * (fitted * (1 - fitted))) @ design + penalty * np.eye(2)
-        step = np.linalg.solve(curvature, design.T @ (labels - fitted) - penalty * weights)
+        step = np.linalg.solve(curvature, design.T @ (explained - fitted) - penalty * weights)
         weights += step / max(np.abs(step).max(), 1)
     return float(weights[0]), float(weights[1])

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from aerolag.llm.queries import toxicity_model, toxicity_scores
 from aerolag.llm.segments import segments_above
+from aerolag.llm.toxicity import _fit_curve
 from aerolag.operators.reshape import summary_table
 from tests.llm.corpora import ODD_TEXTS, assert_working_names_kept, frame, prose, text, with_working_names
 
@@ -95,6 +96,14 @@ def test_unseen_forms_of_an_insult_are_caught_and_a_language_is_not_blamed(spark
     assert clean.toxicity < 0.1 and not clean.passages
 
 
+def test_toxic_labels_without_evidence_do_not_flatten_the_calibration():
+    evidence = np.append(np.linspace(-2, 3, 240), np.linspace(10, 60, 30))
+    labels = (evidence > 5) | (np.arange(270) % 60 == 0)
+    slope, intercept = _fit_curve(np.arcsinh(evidence), labels.astype(float))
+    highest_clean, lowest_toxic = 1 / (1 + np.exp(-slope * np.arcsinh([3, 10]) - intercept))
+    assert highest_clean < 0.2 and lowest_toxic > 0.7
+
+
 def test_one_label_alone_teaches_nothing(spark):
     docs = frame(spark, [text(insulting(seed)) for seed in range(9)])
     model = toxicity_model(docs, summary_table(spark, [(at, 1) for at in range(9)], LABEL_SCHEMA))
