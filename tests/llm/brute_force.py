@@ -1,9 +1,11 @@
 """What the corpus operators must return, computed in the plainest way. Texts are given as lists."""
 
 import hashlib
+import math
 import re
 import struct
 from collections import Counter
+from itertools import combinations
 
 import xxhash
 
@@ -137,3 +139,56 @@ def contamination_report(texts, items):
         (len(flags), sum(flags), len(ids), sha256(",".join(ids)), any(flags))
         for flags, ids in contamination(texts, items)
     ]
+
+
+def shingle_set(text, shingle_words=4):
+    words = spaced_words(lower(text))
+    return {tuple(words[at : at + shingle_words]) for at in range(max(len(words) - shingle_words + 1, 1)) if words}
+
+
+def jaccard_links(texts, shingle_words=4, percent=80):
+    sets = [shingle_set(text, shingle_words) for text in texts]
+    return [
+        (one, other)
+        for one, other in combinations(range(len(texts)), 2)
+        for shared in [len(sets[one] & sets[other])]
+        if shared and 100 * shared >= percent * (len(sets[one]) + len(sets[other]) - shared)
+    ]
+
+
+def jaccard_report(texts, shingle_words=4, percent=80):
+    classes = components(range(len(texts)), jaccard_links(texts, shingle_words, percent))
+    return [(len(shingle_set(text, shingle_words)), classes[at], classes[at] == at) for at, text in enumerate(texts)]
+
+
+def is_finite(vector):
+    return vector is not None and all(entry is not None and math.isfinite(entry) for entry in vector)
+
+
+def nearest_entry(part, book):
+    """The squared distance to the nearest entry, and its index."""
+    return min((sum((a - b) ** 2 for a, b in zip(part, entry)), index) for index, entry in enumerate(book))
+
+
+def vector_code_report(rows, parts=16, entries=64, rounds=2):
+    """From dicts of ``vec_id``, ``embedding`` and ``label``, the columns of the report after the id, in id order."""
+    rows = sorted((row for row in rows if is_finite(row["embedding"])), key=lambda row: row["vec_id"])
+    vectors = [[math.floor(256 * entry) for entry in row["embedding"]] for row in rows]
+    width = len(vectors[0]) // parts
+    books, found = [], []
+    for start in range(0, parts * width, width):
+        own = [vector[start : start + width] for vector in vectors]
+        book = own[:entries]
+        for _ in range(rounds):
+            nearest = [nearest_entry(part, book)[1] for part in own]
+            groups = [[part for part, at in zip(own, nearest) if at == index] for index in range(len(book))]
+            book = [[sum(values) // len(group) for values in zip(*group)] or old for group, old in zip(groups, book)]
+        books.append(book)
+        found.append([nearest_entry(part, book) for part in own])
+    codes = ["".join(f"{index:02x}" for _, index in own) for own in zip(*found)]
+    errors = [sum(distance for distance, _ in own) for own in zip(*found)]
+    by_label = Counter()
+    for row, error in zip(rows, errors):
+        by_label[row["label"]] += error
+    digest = sha256(",".join(str(value) for book in books for entry in book for value in entry))
+    return [(code, error, by_label[row["label"]], digest) for code, error, row in zip(codes, errors, rows)]

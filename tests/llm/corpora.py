@@ -1,5 +1,6 @@
 """Small corpora for the tests. All texts are made up."""
 
+import math
 import random
 from pathlib import Path
 
@@ -78,6 +79,16 @@ def read_texts(data_dir):
     return pq.read_table(f"{data_dir}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
 
 
+def embeddings_with_odd_rows(data_dir):
+    """The sample embeddings as dicts, with made-up unusable vectors, a crowd of equal ones and null labels."""
+    rows = pq.read_table(f"{data_dir}/embeddings.parquet").to_pylist()
+    common = rows[7]["embedding"]
+    odd = [None, *[[entry, *common[1:]] for entry in (None, math.nan, math.inf, -math.inf)], [-0.0] * len(common)]
+    extra = zip(range(-20, -180, -1), [*odd, *[common] * 20])
+    crowd = [{"vec_id": 10**6 + at, "embedding": common, "label": at % 2 or None} for at in range(150)]
+    return rows + crowd + [{"vec_id": vec_id, "embedding": vector, "label": None} for vec_id, vector in extra]
+
+
 def by_id(df, width=None):
     """The rows in the order of their first column, without that column and cut to ``width`` others."""
     return [tuple(row[1:][:width]) for row in sorted(df.collect(), key=lambda row: row[0])]

@@ -22,6 +22,9 @@ COLUMNS = {
     queries.contamination_report: "doc_id n_words n_hit n_items items_sha256 contaminated longest_match_words"
     " longest_match_start",
     queries.repeated_byte_report: "doc_id n_bytes n_removed n_spans kept_sha256",
+    queries.minhash_classes: "doc_id n_shingles component_id kept",
+    queries.whitening_report: "vec_id component n deviation whitened explained identity_error",
+    queries.vector_code_report: "vec_id code error label_error codebooks_sha256",
     corpus_pipeline.run: "doc_id lang source n_chars n_tokens ids",
 }
 
