@@ -11,39 +11,43 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark import SparkContext
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from aerolag import schemas
 from aerolag.features import sets
 from aerolag.features.weather import WEATHER_FEATURES
-from aerolag.models import boosting
+from aerolag.models import boosting, tree_growth
+from aerolag.models.binning import bin_floors, to_bins
 from aerolag.models.boosting import Booster, BoostingSettings, Logistic, SquaredError
+from aerolag.models.trees import TreeModel
 from aerolag.plans.training import boosted, forecast
 from aerolag.plans.training.comparison import model_comparison
+from aerolag.plans.training.from_csv import csv_delay_model
 from aerolag.session import concurrently, using_settings
+from aerolag.sources.commits import CommitFolder
 from aerolag.sources.output import JobOutput
 from tests.support import as_tuples, expected_result, r2, read_pandas, stop_before_commit, write_tables
 
 # For tests of what a job does with its model. Accuracy is tested on full runs.
 BRIEF = BoostingSettings(max_depth=3, max_rounds=3)
-STUMPS = BoostingSettings(max_depth=1, feature_share=1.0)
-LARGE_LEAVES = BoostingSettings(min_leaf_rows=50)
+STUMPS = BoostingSettings(max_depth=1, feature_share=1.0, leaf_penalty=0.0)
 
 
 @pytest.fixture(scope="module")
 def full_runs(spark, small_dir, medium_dir):
-    """The result and the output folder of four jobs that run until they stop, side by side to save time."""
+    """The result and the output folder of jobs that run with their defaults, side by side to save time."""
     runs = {
-        boosted.boosting_early_stopping: (small_dir, BoostingSettings()),
-        boosted.boosted_delay_model: (medium_dir, LARGE_LEAVES),
-        boosted.late_flight_classifier: (medium_dir, LARGE_LEAVES),
-        forecast.week_ahead_backtest: (medium_dir, LARGE_LEAVES),
+        boosted.boosting_early_stopping: small_dir,
+        boosted.boosted_delay_model: medium_dir,
+        boosted.late_flight_classifier: medium_dir,
+        forecast.week_ahead_backtest: medium_dir,
+        forecast.week_ahead_forecast: small_dir,
+        csv_delay_model: small_dir,
     }
 
     def run(job):
-        output, (data_dir, settings) = JobOutput(spark), runs[job]
-        return job(spark, data_dir, settings=settings, output_dir=output.root).toPandas(), output
+        output = JobOutput(spark)
+        return job(spark, runs[job], output_dir=output.root).toPandas(), output
 
     return dict(zip(runs, concurrently(spark, *[partial(run, job) for job in runs])))
 
@@ -52,8 +56,17 @@ def predictions_by_x(model, rows):
     return dict(model.transform(rows).select("x", "prediction").distinct().collect())
 
 
+def nodes_of(fit, spark):
+    return as_tuples(fit.model.to_table(spark))
+
+
+def waves(spark, count=3000):
+    rows = spark.range(count).selectExpr("id", "sin(id) AS a", "if(id % 9 = 0, NULL, cos(id / 7)) AS b", "id % 5 AS c")
+    return rows.withColumn("y", F.expr("10 * a * coalesce(b, 2) + c + 3 * sin(id * id)"))
+
+
 def test_every_tree_closes_the_same_share_of_the_gap(spark, monkeypatch):
-    monkeypatch.setattr(boosting, "_ROUNDS_PER_CACHE", 2)
+    monkeypatch.setattr(boosting, "_ROUNDS_PER_SNAPSHOT", 2)
     monkeypatch.setattr(boosting, "_ROUNDS_PER_CHECKPOINT", 4)
     rows = spark.range(400).selectExpr("id", "id % 2 AS x", "id % 2 * 20 AS y")
     fit = Booster(rows, ["x"], "y", F.col("id") >= 300).fit(SquaredError(), replace(STUMPS, max_rounds=12))
@@ -71,6 +84,86 @@ def test_the_classifier_takes_a_newton_step(spark):
     assert predictions_by_x(fit.model, rows) == pytest.approx({0: 1 - chance, 1: chance})
 
 
+@pytest.mark.parametrize(("loss", "gradient", "curvature"), [(SquaredError(), 75, 150), (Logistic(), 75, 37.5)])
+def test_a_leaf_takes_the_penalised_step_of_its_sums(spark, loss, gradient, curvature):
+    rows = spark.range(400).selectExpr("id", "id % 2 AS x", "id % 2 AS y")
+    fit = Booster(rows, ["x"], "y", F.col("id") >= 300).fit(loss, replace(STUMPS, max_rounds=1, leaf_penalty=50.0))
+    leaves = fit.model.to_table(spark).select("node", "row_count", "gradient_sum", "curvature_sum", "leaf_value")
+    step = 0.3 * gradient / (curvature + 50)
+    expected = [(2, 150, gradient, curvature, -step), (3, 150, -gradient, curvature, step)]
+    assert as_tuples(leaves.where("node > 1")) == [pytest.approx(leaf) for leaf in expected]
+
+
+@pytest.mark.parametrize(("rare_rows", "node_count"), [(3, 1), (4, 3)])
+def test_a_leaf_needs_a_curvature_of_one(spark, rare_rows, node_count):
+    rows = spark.range(100).selectExpr("id", f"int(id < {rare_rows}) AS x", "int(id < 50) AS y")
+    fit = Booster(rows, ["x"], "y", F.lit(False)).fit(Logistic(), replace(STUMPS, max_rounds=1))
+    assert len(nodes_of(fit, spark)) == node_count
+
+
+def test_a_split_that_the_penalty_outweighs_is_not_made(spark):
+    rows = spark.range(40).selectExpr("id", "id % 4 AS x", "if(id % 4 < 2, -10, 10) + id % 2 AS y")
+    booster, one_tree = Booster(rows, ["x"], "y", F.lit(False)), replace(STUMPS, max_depth=5, max_rounds=1)
+    fits = [booster.fit(SquaredError(), replace(one_tree, leaf_penalty=penalty)) for penalty in (0.0, 1.0)]
+    assert [len(nodes_of(fit, spark)) for fit in fits] == [7, 3]
+
+
+@pytest.mark.parametrize(("gaps", "label", "expected"), [(10, 0, 0), (10, 8, 8), (0, 0, 8)])
+def test_gaps_go_the_way_that_they_have_learned_or_else_with_most_rows(spark, gaps, label, expected):
+    rows = spark.range(-gaps, 90).selectExpr("if(id < 0, NULL, id % 3) x", f"if(id < 0, {label}, 8 * sign(id % 3)) y")
+    fit = Booster(rows, ["x"], "y", F.lit(False)).fit(SquaredError(), replace(STUMPS, max_rounds=1, step_size=1.0))
+    odd = spark.sql("SELECT explode(array(NULL, double('NaN'), double('-Infinity'), double('Infinity'))) AS x")
+    assert [row.prediction for row in fit.model.transform(odd).collect()] == pytest.approx([expected, expected, 0, 8])
+
+
+def test_thresholds_avoid_unsampled_values_and_rounding_noise():
+    values = np.arange(-3000, 3000) / 4
+    floors = bin_floors(np.append(values[::40], [0.3, 0.1 + 0.2, np.nan, np.inf]), 256)
+    assert np.abs(np.subtract.outer(floors[np.isfinite(floors)], values)).min() > 1e-3
+    assert len(set(to_bins(np.array([0.3, 0.1 + 0.2]), floors))) == 1
+    assert np.ptp(np.bincount(to_bins(values, bin_floors(values, 32)))[2:]) <= 2
+
+
+@pytest.mark.parametrize(("branch_rows", "merged_at_once"), [(0, 16), (200, 2)])
+def test_the_trees_are_the_same_wherever_histograms_are_merged_and_branches_finished(
+    spark, monkeypatch, branch_rows, merged_at_once
+):
+    def fit():
+        deep = BoostingSettings(max_depth=7, max_rounds=2, leaf_penalty=1.0, feature_share=1.0)
+        return Booster(waves(spark), list("abc"), "y", F.col("id") % 4 == 0).fit(SquaredError(), deep)
+
+    direct = nodes_of(fit(), spark)
+    monkeypatch.setattr(boosting, "_MAX_ROWS_PER_TASK", 450)
+    monkeypatch.setattr(tree_growth, "MAX_BRANCH_ROWS", branch_rows)
+    monkeypatch.setattr(tree_growth, "MERGED_AT_ONCE", merged_at_once)
+    assert nodes_of(fit(), spark) == [pytest.approx(node, abs=1e-9) for node in direct]
+
+
+@pytest.mark.parametrize(("loss", "label"), [(SquaredError(), "y"), (Logistic(), "int(y > 2)")])
+def test_a_stopped_fit_grows_only_the_missing_trees_and_ends_alike(spark, tmp_path, monkeypatch, loss, label):
+    monkeypatch.setattr(boosting, "_ROUNDS_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(boosting, "_ROUNDS_PER_CHECKPOINT", 3)
+    grown, grow_tree = [], boosting.grow_tree
+    monkeypatch.setattr(boosting, "grow_tree", lambda *arguments: grown.append(1) or grow_tree(*arguments))
+    rows, settings = waves(spark).withColumn("y", F.expr(label)), replace(BRIEF, max_rounds=7, row_share=0.8)
+
+    def fit(rows=rows, settings=settings, snapshots=CommitFolder(spark, tmp_path)):
+        grown.clear()
+        return Booster(rows, list("abc"), "y", F.col("id") % 4 == 0, row_id="id").fit(loss, settings, snapshots)
+
+    unbroken = fit(snapshots=None)
+    with stop_before_commit("commit=00000002"):
+        fit()
+    resumed = fit(rows.repartition(5))
+    assert len(grown) == 3
+    assert (resumed.curve, nodes_of(resumed, spark)) == (unbroken.curve, nodes_of(unbroken, spark))
+
+    shorter = replace(settings, max_rounds=1)
+    assert (fit(settings=shorter).curve, grown) == (unbroken.curve[:1], [])
+    assert fit(rows.where("id != 5"), shorter) and grown == [1]
+    assert fit(settings=replace(shorter, leaf_penalty=2.0)) and grown == [1]
+
+
 def test_a_gap_is_a_value_of_its_own_or_the_learning_rows_mean(spark):
     rows = spark.range(800).selectExpr("id", "if(id < 400, nullif(id % 4, 3), 99) AS x", "if(id % 4 = 3, 40, 0) AS y")
     one_tree = replace(STUMPS, max_depth=3, max_rounds=1, step_size=1.0)
@@ -107,7 +200,7 @@ def test_the_model_does_not_depend_on_the_number_of_cores(spark, medium_dir, mon
 @pytest.mark.parametrize(
     ("job", "score"), [(boosted.boosted_delay_model, "prediction"), (boosted.late_flight_classifier, "probability")]
 )
-def test_a_few_trees_without_a_leaf_minimum_already_rank_test_flights(spark, medium_dir, job, score):
+def test_a_few_trees_already_rank_test_flights(spark, medium_dir, job, score):
     test = job(spark, medium_dir, settings=BoostingSettings(max_rounds=5)).where("split = 'test'")
     assert test.corr("label", score) > 0.15
 
@@ -146,7 +239,7 @@ def test_feature_sets_hold_no_label_and_the_week_ahead_set_no_outcome():
     assert len(set(sets.WEEK_AHEAD_FEATURES) - {*schemas.OUTCOME_COLUMNS, *WEATHER_FEATURES}) == 38
 
 
-def test_boosting_stops_thirty_trees_after_its_best_and_keeps_that_model(full_runs):
+def test_boosting_stops_thirty_trees_after_its_best_and_keeps_that_model(spark, full_runs):
     result, output = full_runs[boosted.boosting_early_stopping]
     curve = result.set_index("round_number")
     best = curve["validation_mae"].idxmin()
@@ -155,7 +248,7 @@ def test_boosting_stops_thirty_trees_after_its_best_and_keeps_that_model(full_ru
     assert curve["train_mae"].iloc[-1] < curve["train_mae"].iloc[0]
     assert output.read_report("training")["trees"] == best
 
-    scored = PipelineModel.load(output.folder("model").latest()).transform(output.read_table("rows"))
+    scored = TreeModel.load(spark, output.folder("model").latest()).transform(output.read_table("rows"))
     errors = dict(scored.groupBy("split").agg(F.avg(F.abs(F.col("arr_delay") - F.col("prediction")))).collect())
     assert errors == pytest.approx({"train": curve["train_mae"][best], "validation": curve["validation_mae"][best]})
 
@@ -186,8 +279,15 @@ def test_classifier_ranks_unseen_flights(full_runs, medium_dir):
     assert recalls == pytest.approx([(late > step / 20).mean() for step in range(1, 20)])
 
 
-def test_sweep_carries_each_winner_forward(spark, small_dir, tmp_path):
-    trials = boosted.boosted_parameter_sweep(spark, small_dir, rounds=2, output_dir=tmp_path).toPandas()
+def test_sweep_carries_each_winner_forward_and_caches_the_rows_once(spark, small_dir, tmp_path, monkeypatch):
+    caches, still_cached, cached, grow_tree = [], [], boosting.cached, boosting.grow_tree
+    monkeypatch.setattr(boosting, "cached", lambda rows: caches.append(rows) or cached(rows))
+    monkeypatch.setattr(boosting, "grow_tree", lambda *own: still_cached.append(caches[0].is_cached) or grow_tree(*own))
+    trials = boosted.boosted_parameter_sweep(spark, small_dir, output_dir=tmp_path).toPandas()
+    assert set(trials["rounds"]) == {10} and still_cached == [True] * 50
+    assert sum("label" in rows.columns for rows in caches) == 1
+    assert not any(rows.storageLevel.useMemory for rows in caches)
+
     current = {"max_depth": 10, "row_share": 1.0, "feature_share": 0.5, "step_size": 0.3}
     for (setting, values), (_, stage) in zip(boosted.SWEEP.items(), trials.groupby("stage"), strict=True):
         assert stage[list(current)].to_dict("records") == [current | {setting: value} for value in values]
@@ -216,6 +316,21 @@ def test_forecast_covers_the_schedule_and_reuses_a_finished_model(spark, awkward
     assert len(output.folder("model").history()) == 2
 
 
+def test_the_default_forecast_is_finite_varied_and_centred(full_runs, small_dir):
+    scored, _ = full_runs[forecast.week_ahead_forecast]
+    low, high = read_pandas(small_dir, "flights")["arr_delay"].quantile([0.05, 0.95])
+    assert sorted(scored["flight_id"]) == sorted(read_pandas(small_dir, "flights_test")["flight_id"])
+    assert np.isfinite(scored["predicted_delay"]).all() and scored["predicted_delay"].nunique() > 1
+    assert low < scored["predicted_delay"].mean() < high
+
+
+def test_the_default_model_of_csv_files_beats_the_mean_and_reports_its_test_errors(full_runs):
+    scored, output = full_runs[csv_delay_model]
+    train, test = (scored[scored["split"] == name] for name in ("train", "test"))
+    assert r2(train["label"], train["prediction"]) > 0
+    assert output.read_report("test_errors")["r2"] == pytest.approx(r2(test["label"], test["prediction"]))
+
+
 def test_forecast_names_the_columns_that_a_schedule_lacks(spark, tmp_path):
     schedule = f"{write_tables(tmp_path)}/flights_test.parquet"
     pq.write_table(pq.read_table(schedule).drop_columns(["tail_num"]), schedule)

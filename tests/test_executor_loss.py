@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerolag.catalog import jobs
-from aerolag.models import boosting, penalized
+from aerolag.models import boosting, penalized, tree_growth
 from aerolag.models.boosting import Booster, BoostingSettings, SquaredError
 from aerolag.plans.training.penalized import huber_regression
 from aerolag.session import cached
@@ -54,14 +54,14 @@ def test_a_result_can_be_read_again_after_the_loss(spark, awkward_dir, job):
     assert_same_table(result, expected_result(awkward_dir, job))
 
 
-def test_boosting_survives_a_loss_after_every_tree(spark, monkeypatch):
-    monkeypatch.setattr(boosting, "_ROUNDS_PER_CACHE", 2)
+def test_boosting_survives_a_loss_after_every_level(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "_ROUNDS_PER_SNAPSHOT", 2)
     monkeypatch.setattr(boosting, "_ROUNDS_PER_CHECKPOINT", 2)
     rows = spark.range(900).selectExpr("id", "id % 7 AS a", "id % 11 AS b", "sin(id) + id % 7 * (id % 11) AS y")
     booster = Booster(rows, ["a", "b"], "y", F.col("id") % 4 == 0)
     settings = BoostingSettings(max_depth=3, max_rounds=4, row_share=0.7)
     undisturbed = booster.fit(SquaredError(), settings).curve
-    lose_executor_after(spark, monkeypatch, boosting, "_grow_tree")
+    lose_executor_after(spark, monkeypatch, tree_growth, "sum_histograms")
     assert booster.fit(SquaredError(), settings).curve == [pytest.approx(scores) for scores in undisturbed]
 
 
