@@ -1,22 +1,30 @@
-"""Copying periods of the flight database to CSV, so that later jobs need no database."""
+"""Copying periods of the flight database to CSV, so that later jobs need no database.
+
+An extract is read in ranges of dates, each of which is marked once its files are complete. A job that was stopped and
+is started again with the same parameters and ``output_dir`` reads only the other ranges. After a job has ended, which
+its report ``extracted`` records, a further run reads everything anew.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolag.functions.calendar import in_period, month_label
+from aerolag.functions.calendar import in_period, month_label, parse_date
 from aerolag.functions.columns import number
 from aerolag.schemas import FLIGHT_EXTRACT
-from aerolag.session import spread
-from aerolag.sources.csv_folder import CsvFolder
+from aerolag.sources.csv_folder import PIECES_AT_ONCE, CsvFolder
 from aerolag.sources.output import JobOutput
 from aerolag.sources.tables import read_table
 
+RANGE_MONTHS = 3
+
 
 class Extract(NamedTuple):
     """The flights with ``start <= fl_date < until`` whose airline matches a SQL ``LIKE`` pattern.
@@ -37,7 +45,28 @@ class Extract(NamedTuple):
         """The extract's rows and columns of a table or a database."""
         wanted = in_period("fl_date", self.start, self.until) & F.col("mkt_carrier").like(self.carrier_pattern)
         columns = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in FLIGHT_EXTRACT]
-        return spread(source.where(wanted).selectExpr(columns))
+        return source.where(wanted).selectExpr(columns)
+
+    def ranges(self, source: DataFrame, months: int = RANGE_MONTHS) -> list[Extract]:
+        """Consecutive extracts, each with the flights of at most ``months`` months, that together make up this one.
+
+        An open period is cut only where the source has flights, so a stray date adds one range and not centuries.
+        """
+        if months < 1:
+            raise ValueError(f"A range covers at least one month, got {months}")
+        if self.start is None or self.until is None:
+            flown = self.rows_of(source).select(F.trunc("fl_date", "month")).distinct().collect()
+            covered = [_month_number(date) for (date,) in flown]
+        else:
+            last = parse_date(self.until) - dt.timedelta(days=1)
+            covered = range(_month_number(parse_date(self.start)), _month_number(last) + 1)
+        firsts = sorted({month - month % months for month in covered})
+        cuts = [dt.date(month // 12, month % 12 + 1, 1).isoformat() for month in firsts[1:]]
+        return [Extract(*period, self.carrier_pattern) for period in pairwise([self.start, *cuts, self.until])]
+
+    def pieces_of(self, source: DataFrame, months: int = RANGE_MONTHS) -> dict[str, DataFrame]:
+        """The rows of each of the `ranges` under its name. Their dates reach the database or the scan as filters."""
+        return {part.name: part.rows_of(source) for part in self.ranges(source, months)}
 
 
 CARRIER_EXTRACTS = (
@@ -55,31 +84,46 @@ def flights_extract(
     until: str | None = "2019-12-31",
     carrier_pattern: str = "%",
     source: DataFrame | None = None,
+    range_months: int = RANGE_MONTHS,
+    ranges_at_once: int = PIECES_AT_ONCE,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Copy a period of the flights to the CSV folder ``extracts``, and return what the folder holds.
 
-    The day ``until`` is left out. ``source`` replaces the flights table, for instance by `Database.read_period`. A
-    later run on the same ``output_dir`` takes the place of this one, whatever its period.
+    The day ``until`` is left out. ``source`` replaces the flights table, for instance by `Database.read_period`; a
+    restart must be given the same one. A later run on the same ``output_dir`` takes the place of this one, whatever
+    its period.
     """
+    output = JobOutput(spark, output_dir)
     flights = read_table(spark, data_dir, "flights") if source is None else source
-    folder = CsvFolder(spark, JobOutput(spark, output_dir).path("extracts"))
-    folder.replace(Extract(start, until, carrier_pattern).rows_of(flights))
+    extract, folder = Extract(start, until, carrier_pattern), CsvFolder(spark, output.path("extracts"), ranges_at_once)
+    folder.replace(extract.pieces_of(flights, range_months), _current_run(output, data_dir))
+    output.report("extracted", [extract._asdict()])
     return folder.read(FLIGHT_EXTRACT)
 
 
 def carrier_extract_append(
-    spark: SparkSession, data_dir: str, *, extracts: Sequence[Extract] = CARRIER_EXTRACTS, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    extracts: Sequence[Extract] = CARRIER_EXTRACTS,
+    source: DataFrame | None = None,
+    range_months: int = RANGE_MONTHS,
+    ranges_at_once: int = PIECES_AT_ONCE,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Gather several extracts in one CSV folder, and count its rows and delays by airline and month.
 
     A flight that two extracts match is there twice. An extract that is run again takes the place of its earlier run,
-    and leaves the others as they are.
+    and leaves the others as they are. ``source`` is as in `flights_extract`.
     """
-    folder = CsvFolder(spark, JobOutput(spark, output_dir).path("extracts"))
-    flights = read_table(spark, data_dir, "flights")
-    for extract in (Extract(*fields) for fields in extracts):
-        folder.append(extract.rows_of(flights), extract.name)
+    output = JobOutput(spark, output_dir)
+    flights = read_table(spark, data_dir, "flights") if source is None else source
+    folder, run = CsvFolder(spark, output.path("extracts"), ranges_at_once), _current_run(output, data_dir)
+    extracts = [Extract(*fields) for fields in extracts]
+    for extract in extracts:
+        folder.append(extract.pieces_of(flights, range_months), extract.name, run)
+    output.report("extracted", [extract._asdict() for extract in extracts])
     return (
         folder.read(FLIGHT_EXTRACT)
         .groupBy("mkt_carrier", month_label("fl_date").alias("fl_month"))
@@ -89,3 +133,12 @@ def carrier_extract_append(
             F.sum(number("arr_delay")).alias("delay_sum"),
         )
     )
+
+
+def _current_run(output: JobOutput, data_dir: str) -> str:
+    """A text that stays the same until a run on this input has ended."""
+    return f"{len(output.folder('extracted').history())} {data_dir}"
+
+
+def _month_number(date: dt.date) -> int:
+    return 12 * date.year + date.month - 1

@@ -57,7 +57,7 @@ def weather_lookup(
     status = F.when(F.col("usable"), "ok").when(~F.col("usable"), "failed").otherwise("unanswered")
     weather = needed.join(_answers(responses), CITY_DAY, "left").select(*CITY_DAY, status.alias("status"), *READINGS)
     folder = CsvFolder(spark, output.path("weather"))
-    folder.replace(weather)
+    folder.replace({"weather": weather})
     # CSV reads an empty name as null, which no city of this table is.
     return folder.read(weather.schema).fillna("", ["city_name"])
 

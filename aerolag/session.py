@@ -118,9 +118,9 @@ def spread_partitions(df: DataFrame, *by: str) -> DataFrame:
     return df.repartition(cores, *by) if 0 < df.rdd.getNumPartitions() * 2 <= cores else df
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+def concurrently(spark: SparkSession, *steps: Callable[[], Any], at_once: int | None = None) -> list[Any]:
     """Run independent steps side by side, so that small Spark jobs share the cluster, and return their results."""
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=at_once or max(len(steps), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
 

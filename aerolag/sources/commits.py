@@ -68,12 +68,18 @@ class CommitFolder:
             raise FileNotFoundError(f"Nothing has been written to {self.root}")
         return history[-1].path
 
-    def commit(self, write: Callable[[str], object], name: str = "all") -> str:
-        """Let ``write`` fill a new subfolder, mark that as finished and return its path."""
+    def commit(self, write: Callable[[str], object], name: str = "all", token: str | None = None) -> str:
+        """Let ``write`` fill a new subfolder, mark that as finished and return its path.
+
+        A write that was stopped gets the same subfolder again if it gives the same ``token``, of eight hex digits, and
+        nothing has been finished since.
+        """
         if not re.fullmatch(_NAME, name):
             raise ValueError(f"A commit name may only hold letters, digits, '_', '.' and '-', got {name!r}")
+        if token is not None and not re.fullmatch("[0-9a-f]{8}", token):
+            raise ValueError(f"A token has eight hex digits, got {token!r}")
         sequence = max((commit.sequence + 1 for commit in self.history()), default=0)
-        path = f"{self.root}/commit={sequence:08d}-{name}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/commit={sequence:08d}-{name}-{token or uuid.uuid4().hex[:8]}"
         write(path)
         files.write_text(self.spark, f"{path}/{_MARKER}", "")
         if self._known is not None:

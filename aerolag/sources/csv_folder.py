@@ -1,62 +1,99 @@
 """A plain folder of CSV files for other programs to read, in which no rerun or stop doubles a row.
 
-Files are written outside the folder and moved in once their write is finished. Those of a superseded write are first
-moved back to where they were written, and kept there::
+A write consists of pieces, such as ranges of dates. Each is written outside the folder and marked when it is complete,
+so a stopped write goes on with the others. Once all are there, their files are moved in, many at a time. Those of a
+superseded write are first moved out, and kept::
 
-    extracts/part-00000002-all-a41b8f02_00000-....csv         published
-    extracts_writes/commit=00000001-all-5c1f09aa/part-...     superseded
-    extracts_writes/commit=00000002-all-0d93c6e4/part-...     stopped halfway, never published
+    extracts/part-00000002-all-a41b8f02_00000-....csv                   published
+    extracts_writes/commit=00000001-all-5c1f09aa/part-...               superseded
+    extracts_writes/commit=00000003-all-0d93c6e4/commit=.../part-...    a piece of a write that is under way
 
 While files are being moved, a reader can see too few rows but never too many. Running the job again completes the move.
 """
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
+import uuid
+from collections import defaultdict
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from aerolag.session import concurrently
 from aerolag.sources import files
 from aerolag.sources.commits import CommitFolder
 from aerolag.sources.csv_files import read_csv, write_csv
 
+PIECES_AT_ONCE = 4
+
 _WHOLE = "all"
 
 
 class CsvFolder:
     """The published folder at ``path``. Files that it did not write are left alone."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, pieces_at_once: int = PIECES_AT_ONCE):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._pieces_at_once = pieces_at_once
         self._writes = CommitFolder(spark, f"{self.path}_writes")
 
-    def replace(self, df: DataFrame) -> None:
-        """Publish these rows in place of all earlier ones."""
-        self.append(df, _WHOLE)
+    def replace(self, pieces: Mapping[str, DataFrame], run: str | None = None) -> None:
+        """Publish the rows of some named pieces in place of all earlier ones. ``run`` is as in `append`."""
+        self.append(pieces, _WHOLE, run)
+
+    def append(self, pieces: Mapping[str, DataFrame], name: str, run: str | None = None) -> None:
+        """Publish the rows of some named pieces beside the others, in place only of an earlier write of that name.
 
-    def append(self, df: DataFrame, name: str) -> None:
-        """Publish these rows beside the others, in place only of an earlier write of the same name."""
-        self._writes.commit(lambda path: write_csv(df, path), name)
+        ``run`` is a text that stands for their content. A call that repeats it, with the same names, computes only the
+        pieces that the earlier call did not finish. Without it every piece is written anew.
+        """
+        token = hashlib.sha256(repr((run or uuid.uuid4(), list(pieces))).encode()).hexdigest()[:8]
+        if not self._published_writes().get(name, "").endswith(token):
+            self._writes.commit(partial(self._write_pieces, pieces), name, token)
         self._publish()
 
     def read(self, schema: StructType) -> DataFrame:
         """What the folder holds."""
         return read_csv(self.spark, self.path, schema)
 
-    def _publish(self) -> None:
+    def _write_pieces(self, pieces: Mapping[str, DataFrame], path: str) -> None:
+        # Pieces differ in name and are never compared by age, so they may be committed side by side.
+        folder = CommitFolder(self.spark, path)
+        finished = folder.current()
+        steps = [partial(folder.commit, partial(write_csv, pieces[own]), own) for own in pieces if own not in finished]
+        concurrently(self.spark, *steps, at_once=self._pieces_at_once)
+
+    def _published_writes(self) -> dict[str, str]:
+        """The path of each write, by name, whose files belong in the folder."""
         history = self._writes.history()
         last_whole = max((at for at, commit in enumerate(history) if commit.name == _WHOLE), default=0)
-        current = {commit.name: commit.path for commit in history[last_whole:]}.values()
-        homes = {commit.path.rpartition("commit=")[2]: commit.path for commit in history}
-
-        for published in files.glob(self.spark, f"{self.path}/part-*"):
-            write, _, part = posixpath.basename(published).removeprefix("part-").rpartition("_")
-            if write in homes and homes[write] not in current:
-                files.move(self.spark, published, f"{homes[write]}/part-{part}")
-        for write, home in homes.items():
-            if home in current:
-                for part in files.glob(self.spark, f"{home}/part-*"):
-                    name = posixpath.basename(part).replace("part-", f"part-{write}_", 1)
-                    files.move(self.spark, part, f"{self.path}/{name}")
+        return {commit.name: commit.path for commit in history[last_whole:]}
+
+    def _publish(self) -> None:
+        current = set(self._published_writes().values())
+        superseded = {_label(path): path for _, _, path in self._writes.history() if path not in current}
+        leaving: dict[str, dict[str, str]] = defaultdict(dict)
+        for path in files.glob(self.spark, f"{self.path}/part-*"):
+            name = posixpath.basename(path)
+            if home := superseded.get(name.removeprefix("part-").rpartition("_")[0]):
+                leaving[home][path] = name
+        for home, names in leaving.items():
+            files.move_into(self.spark, home, names)
+
+        arriving = {
+            path: posixpath.basename(path).replace("part-", f"part-{_label(home)}_", 1)
+            for home in current
+            for piece in CommitFolder(self.spark, home).current().values()
+            for path in files.glob(self.spark, f"{piece}/part-*")
+        }
+        files.move_into(self.spark, self.path, arriving)
+
+
+def _label(write: str) -> str:
+    """What the published files of a write carry in their names."""
+    return write.rpartition("commit=")[2]

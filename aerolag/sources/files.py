@@ -5,13 +5,19 @@ Nothing here overwrites a file, and the only thing deleted is a scratch folder b
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import posixpath
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from aerolag.session import new_folder
 
+MOVES_AT_ONCE_SETTING = "spark.aerolag.movesAtOnce"
+DEFAULT_MOVES_AT_ONCE = 64
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -21,7 +27,9 @@ def _locate(spark: SparkSession, path: str):
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, in name order."""
     system, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+    # Joined in the JVM, since reading them one by one would take three calls for each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.globStatus(location))
+    return sorted(spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")) if paths else []
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -49,12 +57,27 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def move(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file a new path on the same file system; it is an error if that path exists."""
-    system, location = _locate(spark, path)
-    _, target = _locate(spark, new_path)
-    system.mkdirs(target.getParent())
-    if system.exists(target) or not system.rename(location, target):
+def move_into(spark: SparkSession, folder: str, new_names: Mapping[str, str]) -> None:
+    """Move files, given by path, into a folder of their file system under new names. None may be taken there yet.
+
+    On an object store every move is a copy, so ``spark.aerolag.movesAtOnce`` of them are under way together, and each
+    takes a single call. After a failure no further move is begun.
+    """
+    if not new_names:
+        return
+    names = set(new_names.values())
+    if len(names) < len(new_names) or names.intersection(map(posixpath.basename, glob(spark, f"{folder}/*"))):
+        raise FileExistsError(f"Moving these files into {folder} would overwrite one")
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    mover = partial(move, system, spark._jvm.org.apache.hadoop.fs.Path)
+    with ThreadPoolExecutor(int(spark.conf.get(MOVES_AT_ONCE_SETTING, str(DEFAULT_MOVES_AT_ONCE)))) as pool:
+        list(pool.map(mover, new_names, [f"{folder}/{name}" for name in new_names.values()]))
+
+
+def move(system, as_location, path: str, new_path: str) -> None:
+    """One move of `move_into`, given Hadoop's file system and its class of paths."""
+    if not system.rename(as_location(path), as_location(new_path)):
         raise OSError(f"Cannot move {path} to {new_path}")
 
 
