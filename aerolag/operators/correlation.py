@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from aerolag.functions.columns import number
 from aerolag.operators.cleaning import complete_rows
 from aerolag.operators.moments import ROUNDING_NOISE, pair_moments
-from aerolag.operators.reshape import as_rows, summary_table
+from aerolag.operators.reshape import aggregate_rows, as_rows, summary_table
 
 
 def pearson(products: Column, squares_a: Column, squares_b: Column) -> Column:
@@ -43,19 +43,34 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], full: bool = True)
     return correlate(df, product(columns, repeat=2) if full else combinations(sorted(columns), 2))
 
 
+def correlate_with(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
+    """Each ``column_name`` with its ``pair_count`` and its ``correlation`` to one target.
+
+    It is a single aggregate of built-in co-moments, so the work grows with the columns and not with their pairs, and
+    each task sends on one row.
+    """
+    values = df.select(*[number(name).alias(f"x{at}") for at, name in enumerate(columns)], number(target).alias("y"))
+    figures = ("count", "avgx", "avgy", "sxx", "syy", "sxy")
+    sums = aggregate_rows(
+        values.where("y IS NOT NULL"),
+        (
+            {"column_name": F.lit(name), **{figure: F.expr(f"regr_{figure}(y, x{at})") for figure in figures}}
+            for at, name in enumerate(columns)
+        ),
+    )
+    # Merging the means of several tasks can leave a trace of variance in a constant column.
+    squares = (F.expr(f"if(s{v}{v} > count * pow({ROUNDING_NOISE} * avg{v}, 2), s{v}{v}, 0)") for v in "xy")
+    correlation = pearson(F.col("sxy"), *squares)
+    return sums.select("column_name", F.col("count").alias("pair_count"), correlation.alias("correlation"))
+
+
 def rank_by_correlation(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
     """The columns with their correlation to ``target``, its ``strength``, and their ``place`` by strength."""
-    found = correlate(complete_rows(df, [target]), [(name, target) for name in columns])
     strength = F.abs("correlation")
     # Rounding keeps the order of equally strong columns from depending on the order of summation.
-    by_strength = Window.orderBy(F.round(strength, 6).desc_nulls_last(), "column_a")
-    return found.select(
-        F.col("column_a").alias("column_name"),
-        "pair_count",
-        "correlation",
-        strength.alias("strength"),
-        F.row_number().over(by_strength).alias("place"),
-    )
+    by_strength = Window.orderBy(F.round(strength, 6).desc_nulls_last(), "column_name")
+    found = correlate_with(df, columns, target)
+    return found.withColumns({"strength": strength, "place": F.row_number().over(by_strength)})
 
 
 def explained_by_category(df: DataFrame, categories: Mapping[str, Column], target: str) -> DataFrame:
