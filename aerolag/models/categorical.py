@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from aerolag.functions.columns import named, number
 from aerolag.operators.cleaning import complete_rows
-from aerolag.operators.joins import as_lookup, never_broadcast
+from aerolag.operators.encoding import look_up_categories
+from aerolag.operators.joins import never_broadcast
 from aerolag.operators.reshape import summary_table
 from aerolag.session import checkpoint
 
@@ -62,12 +63,10 @@ def fit_effects(
 
 def add_prediction(df: DataFrame, categories: Mapping[str, Column], effects: DataFrame, name: str) -> DataFrame:
     """Add the intercept plus the weights of each row's values. A null or unseen value adds nothing."""
-    weights = as_lookup(effects.select(F.concat_ws("=", "category", "value"), "weight").toDF("term", "weight"))
-    terms = _terms(categories)
-    scored = df
-    for at, term in enumerate(terms):
-        scored = scored.join(weights.toDF(f"_term_{at}", f"_weight_{at}"), term == F.col(f"_term_{at}"), "left")
-    return scored.select(*df.columns, sum(F.zeroifnull(f"_weight_{at}") for at in range(len(terms))).alias(name))
+    (intercept,) = effects.where(F.col("category") == INTERCEPT).agg(F.zeroifnull(F.sum("weight"))).first()
+    wanted = {f"_weight_{at}": category for at, category in enumerate(categories.items())}
+    weighted = look_up_categories(df, effects.select("category", "value", "weight"), wanted)
+    return weighted.select(*df.columns, sum(map(F.zeroifnull, wanted), F.lit(intercept)).alias(name))
 
 
 def _terms(categories: Mapping[str, Column]) -> list[Column]:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolag.operators.joins import as_lookup, attach
+from aerolag.operators.joins import as_lookup
 from aerolag.operators.ordering import write_in_order
-from aerolag.session import new_folder
+from aerolag.session import concurrently, new_folder
 from aerolag.sources.commits import CommitFolder
 
 
@@ -37,9 +38,20 @@ def add_positions(df: DataFrame, vocabulary: DataFrame, outputs: Mapping[str, st
 
     This is the sparse form of one-hot encoding: a row stays as narrow with a million categories as with two.
     """
-    positions = as_lookup(vocabulary.select("column_name", "value", "position"))
-    for column, output in outputs.items():
-        keyed = df.withColumns({"_column": F.lit(column), "_value": F.col(column).cast("string")})
-        found = attach(keyed, positions, {"column_name": "_column", "value": "_value"}, prefix="_")
-        df = found.select(*df.columns, F.col("_position").alias(output))
+    wanted = {output: (column, F.col(column)) for column, output in outputs.items()}
+    return look_up_categories(df, vocabulary.select("column_name", "value", "position"), wanted)
+
+
+def look_up_categories(df: DataFrame, table: DataFrame, wanted: Mapping[str, tuple[str, Column]]) -> DataFrame:
+    """Add figures from a table with three columns: a category, one of its values as text, and that value's figure.
+
+    ``wanted`` gives the category and the value to look up for each new column. Every category is measured on its own,
+    so one with millions of values costs one shuffle and leaves the small ones broadcast.
+    """
+    entries = table.toDF("_category", "_value", "_figure")
+    parts = [entries.where(F.col("_category") == category).drop("_category") for category, _ in wanted.values()]
+    lookups = concurrently(df.sparkSession, *[partial(as_lookup, part) for part in parts])
+    for (name, (_, value)), lookup in zip(wanted.items(), lookups):
+        found = df.join(lookup, value.cast("string") == F.col("_value"), "left")
+        df = found.select(*df.columns, F.col("_figure").alias(name))
     return df
