@@ -224,3 +224,121 @@ def test_schedule_feature_coverage(run):
     found = as_tuples(run("schedule_feature_coverage", flights=flights, flights_test=schedule))
     assert len(found) == 2 * 12
     assert [row for row in found if row[3]] == [(informed, "dep_delay_by_tail", 2, 1, 0.5)]
+
+
+def test_weather_features(run):
+    weather = table(
+        "fl_date city_name wspd visibility conditions",
+        (MAY_1, "Twice", 9.99, 0.99, "Rain"),
+        (MAY_1, "Twice", 19.99, NAN, "Clear"),
+        (MAY_1, "Twice", None, 2.99, None),
+        (MAY_1, "Three", 3.0, -0.01, "Snow, Partially cloudy, Overcast"),
+        (MAY_2, "Three", None, 4.0, "rain, Snow,Overcast, Hail"),
+        *[(MAY_1, None, 1.0, 1.0, "Rain"), (None, "Twice", 1.0, 1.0, "Rain")],
+    )
+    trips = [(MAY_1, "Twice", "Three"), (MAY_2, "Three", "Twice"), (MAY_1, "twice", None), (None, "Twice", "Twice")]
+    flights = table("fl_date origin_city_name dest_city_name", *trips)
+    # Wind, visibility and their ratio, then overcast, partially cloudy, rain and snow.
+    repeated, zero_divisor = (14.99, 1.99, 15 / 2, 0, 0, 1, 0), (3.0, -0.01, None, 1, 1, 0, 1)
+    misspelt, unmatched = (None, 4.0, None, 0, 0, 0, 0), (None, None, None, 0, 0, 0, 0)
+    assert as_tuples(run("flight_weather_features", flights=flights, weather=weather)) == close_to(
+        (0, *repeated, *zero_divisor), (1, *misspelt, *unmatched), (2, *unmatched * 2), (3, *unmatched * 2)
+    )
+
+
+def test_describe(run):
+    flights = table("arr_delay distance", (9, None), (-1, NAN), (1, None), (3, None), (NAN, 500), (None, None))
+    found = {row[0]: row[1:] for row in as_tuples(run("describe_numeric", flights=flights))}
+    # The quartiles of -1, 1, 3, 9 stand at the positions 0.75, 1.5 and 2.25.
+    assert found.pop("arr_delay") == pytest.approx((4, 3, math.sqrt((16 + 4 + 0 + 36) / 3), -1, 0.5, 2, 4.5, 9))
+    assert found.pop("distance") == (1, 500, None, 500, 500, 500, 500, 500)
+    assert list(found.values()) == [(0, *[None] * 7)] * 14
+
+
+def test_head_and_tail(run):
+    dates = [MAY_2, None, MAY_1, NEW_YEAR, MAY_1, None]
+    flights = table("fl_date arr_delay", *[(date, 10.0 * at) for at, date in enumerate(dates)])
+    found = run("flights_head_tail", flights=flights).select("side", "place", "flight_id", "fl_date", "arr_delay")
+    assert as_tuples(found) == [
+        (side, place, flight, dates[flight], 10.0 * flight)
+        for side, order in [("head", [3, 2, 4, 0, 1]), ("tail", [0, 1, 5])]
+        for place, flight in enumerate(order, start=1)
+    ]
+
+
+def test_serving_rows(run):
+    names = "fl_date mkt_carrier_fl_num origin_airport_id dest_airport_id crs_dep_time crs_arr_time crs_elapsed_time"
+    known = dict(zip([*names.split(), "distance"], (MAY_1, 7, 1, 2, 900, 1030, 90.0, 400.0)))
+    changes = [
+        *[{"arr_delay": 0.5}, {"arr_delay": 0.0, "tail_num": ""}, {"arr_delay": NAN}],
+        *[{"tail_num": None}, {"distance": NAN}, {"fl_date": None}],
+    ]
+    flights = [{"flight_id": at, "tail_num": "N1", "air_time": 60.0, **known, **own} for at, own in enumerate(changes)]
+    found = run("serving_training_rows", flights=flights)
+    assert found.columns == ["flight_id", *known, "arr_delay", "late"]
+    assert as_tuples(found) == [(0, *known.values(), 0.5, 1), (1, *known.values(), 0, 0), (2, *known.values(), None, 0)]
+
+
+def test_airport_taxi_means(run):
+    names = "origin_airport_id dest_airport_id taxi_out taxi_in"
+    flights = table(names, (1, 2, 10, 4), (1, 2, 10, 8), (1, 3, 40, NAN), (1, 1, None, 5), (None, 2, 99, None))
+    assert as_tuples(run("airport_taxi_means", flights=flights)) == [
+        *[(0, 20, 6), (1, 20, 6)],
+        *[(2, 20, None), (3, 20, 5), (4, None, 6)],
+    ]
+
+
+def test_weather_requests(run):
+    trips = [(MAY_1, "A", "B"), (MAY_1, "B", "a"), (MAY_2, None, "A"), (None, "C", "C")]
+    found = run("weather_requests", flights=table("fl_date origin_city_name dest_city_name", *trips))
+    assert as_tuples(found) == [
+        (date, city, f"{date}T00:00:00", f"{date}T23:59:00", 24, "metric", "json", "0:0:00", "0:0:00")
+        for date, city in [(MAY_1, "A"), (MAY_1, "B"), (MAY_1, "a"), (MAY_2, "A")]
+    ]
+
+
+def test_recurring_late_flights(run):
+    def flown(carrier, number, late, on_time):
+        return [(carrier, number, 8.0)] * late + [(carrier, number, 0.0)] * on_time + [(carrier, number, NAN)]
+
+    rows = flown("A", 1, 5, 5) + flown("A", 2, 10, 10) + flown("A", 3, 9, 3) + flown("A", 4, 9, 0)
+    rows += flown(None, 1, 10, 0) + [row for number in range(11, 0, -1) for row in flown("B", number, 0, 10)]
+    found = run("recurring_late_flights", flights=table("mkt_carrier mkt_carrier_fl_num arr_delay", *rows))
+    assert as_tuples(found) == [
+        *[("A", 1, 3, 12, 0.75, 6), ("A", 2, 2, 20, 0.5, 4), ("A", 3, 1, 10, 0.5, 4)],
+        *[("B", number, number, 10, 0, 0) for number in range(1, 11)],
+    ]
+
+
+def test_exploration_report(run):
+    flights = table("arr_delay crs_elapsed_time", *[(delay, 60) for delay in (0, 2, 4, 6, 88)], (NAN, None))
+    # The delay's fences are -4 and 12. Those of the duration are both 60, so it has no inlier and no fill value.
+    assert as_tuples(run("delay_exploration_report", flights=flights)) == close_to(
+        ("arr_delay", "filled", 6, 0, 6, 103 / 6, math.sqrt((7809 - 103**2 / 6) / 5), 0, 2.25, 3.5, 5.5, 88),
+        ("arr_delay", "inliers", 4, 0, 4, 3, math.sqrt(20 / 3), 0, 1.5, 3, 4.5, 6),
+        ("arr_delay", "raw", 6, 1, 5, 20, math.sqrt(5800 / 4), 0, 2, 4, 6, 88),
+        ("crs_elapsed_time", "filled", 6, 1, 5, 60, 0, *[60] * 5),
+        ("crs_elapsed_time", "inliers", 0, 0, 0, *[None] * 7),
+        ("crs_elapsed_time", "raw", 6, 1, 5, 60, 0, *[60] * 5),
+    )
+
+
+def test_rolling_baseline(run):
+    # One flight every third day, and two on the first. Only the ninth and tenth date have two daily means that lie
+    # seven dates back: (2 + 6) / 2 = 4 against a delay of 1, and (2 + 6 + 10) / 3 = 6 against 10.
+    days = [(0, 0.0), (0, 4.0), (1, 6.0), (2, 10.0), *[(day, 50.0) for day in range(3, 8)], (8, 1.0), (9, 10.0)]
+    flights = table("fl_date tail_num arr_delay", *[(MAY_1 + dt.timedelta(3 * day), "N1", own) for day, own in days])
+    assert as_tuples(run("rolling_baseline_backtest", flights=flights)) == close_to(
+        *[(key, 0, None, None, None) for key in ("dest_airport_id", "mkt_carrier_fl_num", "origin_airport_id")],
+        ("tail_num", 2, 3.5, math.sqrt(25 / 2), 1 - 25 / 40.5),
+    )
+
+
+def test_regression_metrics_by_segment(run):
+    names = "run_name fl_date mkt_carrier origin_airport_id arr_delay predicted_delay"
+    scores = table(names, ("r", MAY_1, "A", 7, 0, 3), ("r", MAY_2, None, 7, 10, 6), ("r", None, "A", None, 5, NAN))
+    both = (2, 3.5, math.sqrt(25 / 2), 1 - 25 / 50)
+    assert as_tuples(run("regression_metrics_by_segment", holdout_scores=scores)) == close_to(
+        *[("r", "carrier", "A", 1, 3, 3, None), ("r", "carrier", "unknown", 1, 4, 4, None)],
+        *[("r", "month", "2019-05", *both), ("r", "origin", "7", *both)],
+    )
