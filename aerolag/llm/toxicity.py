@@ -12,6 +12,7 @@ well, and a word takes the highest score among itself and its stems.
 from __future__ import annotations
 
 import math
+import warnings
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -26,14 +27,16 @@ from aerolag.llm.arrays import Ragged, changes, owners
 from aerolag.llm.batches import Columns, add_columns, map_slices
 from aerolag.llm.examples import labelled_sample
 from aerolag.llm.segments import segments_above
-from aerolag.llm.storage import materialize
+from aerolag.llm.storage import materialize, materialize_with_total
 from aerolag.llm.words import ALPHANUMERIC, split_words, window_hashes
 
 MAX_EXAMPLES = 20_000
-MAX_VOCABULARY = 200_000
+MAX_MODEL_BYTES = 256 * 2**20
 
 _FOLDS = 4
 _CONTEXT_WORDS = 3
+# A term, whether it is a stem, and its counts by fold and label.
+_BYTES_PER_TERM = 8 * (2 + 2 * _FOLDS)
 # The Dirichlet prior adds this many occurrences of every word, shared between the classes by their sizes.
 _PRIOR_COUNT = 2.0
 # Toxic examples also differ in language and topic, which alone may make a word this many times as likely in them.
@@ -106,17 +109,20 @@ def fit_toxicity(
     doc_id: str = "doc_id",
     text: str = "text",
     max_examples: int = MAX_EXAMPLES,
-    max_vocabulary: int = MAX_VOCABULARY,
+    max_model_bytes: int = MAX_MODEL_BYTES,
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` documents that ``labels`` marks 0 or 1.
 
-    At most ``max_vocabulary`` words and stems, the most telling ones, get a score, which bounds the broadcast model.
-    The calibration scores each example with word scores learned without its fold. Unless both labels occur nothing can
-    be learned, and the model scores every text 0.
+    Every telling word and stem gets a score. Their table is measured before it is fetched and broadcast, and one of
+    over ``max_model_bytes`` is an error. The calibration scores each example with word scores learned without its fold.
+
+    Unless both labels occur nothing can be learned, and the model scores every text 0. An insult must be seen in
+    several toxic examples to count, which takes some dozens of them. A warning says when the model is too weak to find
+    any of its own toxic examples more likely toxic than not.
     """
     examples = labelled_sample(docs, labels, label, max_examples, doc_id, text)
     examples = examples.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).cast("int"))
-    terms, is_stem, counts, totals = _term_counts(examples, max_vocabulary)
+    terms, is_stem, counts, totals = _term_counts(examples, max_model_bytes)
     if not totals.sum(axis=0).all():
         return ToxicityModel(WordScores(np.empty(0, np.int64), np.zeros(1)), ChanceLaw(), 0.0, -math.inf)
 
@@ -125,8 +131,12 @@ def fit_toxicity(
 
     without_fold = [word_scores(np.arange(_FOLDS) != fold) for fold in range(_FOLDS)]
     law = _fit_law(_scan(examples.where("label = 0"), "text", "fold", without_fold, ChanceLaw()))
-    evidence = _scan(examples, "text", "fold", without_fold, law).select(F.asinh("evidence"), "label")
-    return ToxicityModel(word_scores(np.arange(_FOLDS)), law, *_fit_curve(*np.array(sorted(evidence.collect())).T))
+    judged = _scan(examples, "text", "fold", without_fold, law).select(F.asinh("evidence"), "label")
+    evidence, is_toxic = np.array(sorted(judged.collect())).T
+    slope, intercept = _fit_curve(evidence, is_toxic)
+    if (slope * evidence + intercept)[is_toxic == 1].max() <= 0:
+        warnings.warn(f"The model flags none of its {is_toxic.sum():.0f} toxic examples; it needs more", stacklevel=2)
+    return ToxicityModel(word_scores(np.arange(_FOLDS)), law, slope, intercept)
 
 
 def _hashed_words(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
@@ -151,7 +161,7 @@ def _word_uses(examples: pa.RecordBatch) -> Columns:
     }
 
 
-def _term_counts(examples: DataFrame, max_vocabulary: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _term_counts(examples: DataFrame, max_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The sorted terms that may be telling, which are stems, their counts by fold and label, and those of all words.
 
     A word counts once per text, and once for all texts that first use it between the same few words. Copies of a text
@@ -171,7 +181,9 @@ def _term_counts(examples: DataFrame, max_vocabulary: int) -> tuple[np.ndarray,
     clean, toxic = (sum(F.col(f"n_{fold}_{label}") for fold in range(_FOLDS)) for label in (0, 1))
     chi_squared = F.try_divide((toxic - (clean + toxic) * share) ** 2, (clean + toxic) * share * (1 - share))
     telling = counts.where((toxic > (clean + toxic) * share) & (chi_squared > _SIGNIFICANT / 2) & (toxic > 1))
-    telling = telling.orderBy(chi_squared.desc(), "term").limit(max_vocabulary)
+    telling, size = materialize_with_total(telling, F.lit(_BYTES_PER_TERM))
+    if size > max_bytes:
+        raise ValueError(f"The telling terms take {size} bytes; raise max_model_bytes or lower max_examples")
     table = np.column_stack([column.to_numpy() for column in telling.toArrow().sort_by("term").columns])
     return table[:, 0], table[:, 1] == 1, table[:, 2:].reshape(-1, _FOLDS, 2), totals
 

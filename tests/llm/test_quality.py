@@ -11,6 +11,7 @@ from aerolag.llm import quality
 from aerolag.llm.quality import fit_quality
 from aerolag.llm.queries import quality_scores
 from aerolag.operators.reshape import summary_table
+from tests.llm import plain_classifiers
 from tests.llm.corpora import ODD_TEXTS, assert_working_names_kept, frame, prose, text, with_working_names
 
 
@@ -44,6 +45,14 @@ def test_votes_equal_brute_force(spark, model):
     assert any(0.1 < score < 0.9 for score in found)
 
 
+def test_scores_equal_plain_python_from_the_texts_on(spark, model):
+    examples = [(text(prose(seed, 80)), 1) for seed in range(40)] + [(garbled(seed), 0) for seed in range(20)]
+    texts = [text(prose(seed, 90 - seed), [garbled(seed)[: 7 * seed], "7x" * seed]) for seed in range(90)]
+    found = [row.quality for row in sorted(model.score(frame(spark, texts), neighbours=25).collect())]
+    assert found == pytest.approx(plain_classifiers.quality_scores(examples, texts, 16, 25), abs=1e-5)
+    assert any(0.1 < score < 0.9 for score in found)
+
+
 def test_long_repeated_and_empty_texts_have_defined_scores(spark, model):
     texts = [text(prose("new", 300)), *[garbled("new") * 2000] * 2, *ODD_TEXTS]
     rows = sorted(model.score(with_working_names(frame(spark, texts)).selectExpr("*", "'old' AS quality")).collect())

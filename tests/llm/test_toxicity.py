@@ -11,9 +11,10 @@ from hypothesis import strategies as st
 
 from aerolag.llm.queries import toxicity_model, toxicity_scores
 from aerolag.llm.segments import segments_above
-from aerolag.llm.toxicity import _fit_curve
+from aerolag.llm.toxicity import _fit_curve, fit_toxicity
 from aerolag.operators.reshape import summary_table
 from tests.llm.corpora import ODD_TEXTS, assert_working_names_kept, frame, prose, text, with_working_names
+from tests.llm.plain_classifiers import PlainToxicity, maximal_segments
 
 INSULTS = ["zork", "xyzzy", "quux", "blorch"]
 LABEL_SCHEMA = "doc_id long, toxic int"
@@ -37,15 +38,6 @@ def model(spark, examples):
     return toxicity_model(docs, summary_table(spark, labels * 2 + [(3, None), (None, 1), (10**9, 1)], LABEL_SCHEMA))
 
 
-def maximal_segments(scores, start, end):
-    """The best segment, the shortest among equals, and then those on either side of it."""
-    ranges = [(low, high) for low in range(start, end) for high in range(low + 1, end + 1)]
-    score, _, low, high = max(((sum(scores[a:b]), a - b, a, b) for a, b in ranges), default=(0, 0, 0, 0))
-    if score <= 0:
-        return []
-    return [*maximal_segments(scores, start, low), (low, high, score), *maximal_segments(scores, high, end)]
-
-
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.integers(-6, 6), max_size=25), st.integers(-1, 8))
 def test_segments_equal_brute_force(scores, least):
@@ -55,6 +47,49 @@ def test_segments_equal_brute_force(scores, least):
     assert best == max((score for _, _, score in expected), default=0)
 
 
+def test_counts_passages_and_scores_equal_plain_python(spark):
+    def with_insults(seed, count):
+        words, draw = prose(seed, 40 + seed % 50), random.Random(seed)
+        for _ in range(count):
+            words.insert(draw.randrange(len(words)), draw.choice([*INSULTS, f"Grümph{seed}!", "“ZORK” zork"]))
+        return text(words)
+
+    known = [(with_insults(seed, seed % 40 == 0), 0) for seed in range(300)]
+    known += [(with_insults(seed, seed % 7), 1) for seed in [*range(300, 390), 303, 303]]
+    unseen = [with_insults(seed, seed % 6) for seed in range(1000, 1060)]
+    texts, labels = zip(*known)
+    model = fit_toxicity(frame(spark, texts), summary_table(spark, enumerate(labels), LABEL_SCHEMA))
+    plain = PlainToxicity(known)
+    assert model.law == pytest.approx((plain.decay, plain.log_rate))
+
+    def likelihood(slope, intercept):
+        evidence, toxic = np.array(plain.evidence).T
+        unexplained = np.linspace(0, 0.2, 4001)[:, None]
+        chance = 1 - (1 - unexplained) / (1 + np.exp(slope * np.arcsinh(evidence) + intercept))
+        return np.log(np.where(toxic, chance, 1 - chance)).sum(axis=1).max() - 0.05 * (slope**2 + intercept**2)
+
+    nearby = [likelihood(model.slope + a, model.intercept + b) for a in (-0.05, 0, 0.05) for b in (-0.05, 0, 0.05)]
+    assert np.argmax(nearby) == 4
+    rows = sorted(model.score(frame(spark, unseen)).collect())
+    for row, (evidence, passages) in zip(rows, map(plain.judge, unseen), strict=True):
+        assert row.passages == [pytest.approx(passage) for passage in passages]
+        assert row.evidence == pytest.approx(evidence)
+        assert row.toxicity == pytest.approx(1 / (1 + np.exp(-model.slope * np.arcsinh(evidence) - model.intercept)))
+    assert {row.toxicity > 0.7 for row in rows} == {True, False}
+
+
+def test_a_model_too_large_to_broadcast_is_refused_and_not_cut(spark, examples):
+    docs, labels = examples
+    with pytest.raises(ValueError, match="max_model_bytes"):
+        fit_toxicity(docs, summary_table(spark, labels, LABEL_SCHEMA), max_model_bytes=100)
+
+
+def test_too_few_toxic_examples_give_a_warning(spark):
+    docs = frame(spark, [text(insulting(seed) if seed < 3 else prose(seed, 100)) for seed in range(60)])
+    with pytest.warns(UserWarning, match="none of its 3 toxic examples"):
+        fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id < 3) AS toxic"))
+
+
 def test_every_passage_of_a_long_text_is_found_and_clean_texts_are_left_alone(spark, model):
     long_clean, shouted = prose("long", 100_000), [f"“{word.upper()}”" for word in INSULTS]
     texts = [
