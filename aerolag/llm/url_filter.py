@@ -1,12 +1,16 @@
 """Allowing and blocking URLs by a list of rules that may have millions of entries.
 
-Spark sorts the rules by their XXH64 digests into one Arrow file. Executors map that file into memory, so all Python
-workers of a machine share one copy and a lookup touches only the pages that its binary search visits.
+Spark sorts the rules by their XXH64 digests, and each task writes its range of them as an Arrow file. Executors map
+those files into memory, so all Python workers of a machine share one copy, and a lookup touches only the pages that its
+binary search visits. The index is thus bounded by an executor's disk, and no process ever holds it in memory.
 """
 
 from __future__ import annotations
 
+import math
+import posixpath
 import string
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import repeat
 
@@ -25,7 +29,8 @@ from aerolag.session import new_folder
 from aerolag.sources import files
 
 ALLOW, BLOCK = "allow", "block"
-MAX_INDEX_BYTES = 256 * 2**20
+FILE_BYTES = 64 * 2**20
+MAX_INDEX_BYTES = 64 * 2**30
 
 # The seed of Spark's xxhash64.
 _SEED = 42
@@ -34,7 +39,12 @@ _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, url: str = "url", default: str = ALLOW, max_index_bytes: int = MAX_INDEX_BYTES
+    pages: DataFrame,
+    rules: DataFrame,
+    url: str = "url",
+    default: str = ALLOW,
+    file_bytes: int = FILE_BYTES,
+    max_index_bytes: int = MAX_INDEX_BYTES,
 ) -> DataFrame:
     """Add ``host``, ``path``, the winning ``rule`` (its host and path, or null) and the ``verdict``.
 
@@ -44,50 +54,53 @@ def judge_urls(
     rule wins, then the one with the longer host, then ``block``. Where none fits the verdict is ``default``. Rules
     without a host or verdict are ignored, and repeated pages get equal results.
 
-    The pages are not shuffled, unless the index would exceed ``max_index_bytes``; then they are joined with the rules.
+    The pages are never shuffled, and a URL of any length costs little more than reading it. The index has files of
+    about ``file_bytes``. It is measured before executors fetch it, and one of over ``max_index_bytes`` is an error.
     """
     rules = materialize(_distinct_rules(rules))
     entry_bytes = F.octet_length("host") + F.octet_length("path") + _BYTES_PER_ENTRY
     malformed = ~F.col("verdict").isin(ALLOW, BLOCK) | F.col("host").contains("/") | F.col("path").rlike("^[^/]")
-    figures = rules.agg(F.sum(2 * entry_bytes), F.max(F.length("host")), F.count_if(malformed))
+    figures = rules.agg(F.zeroifnull(F.sum(2 * entry_bytes)), F.max(F.length("host")), F.count_if(malformed))
     size, longest_host, faults = figures.first()
     if faults or default not in (ALLOW, BLOCK):
         raise ValueError(f"Verdicts are {ALLOW} or {BLOCK}, hosts hold no slash, and paths start with one")
+    if size > max_index_bytes:
+        raise ValueError(f"The index would take up to {size} bytes on every executor's disk; raise max_index_bytes")
 
     address = F.coalesce(F.make_valid_utf8(url), F.lit(""))
     host, path = (F.regexp_extract(address, _HOST_AND_PATH, group) for group in (1, 2))
     parsed = pages.withColumns({"host": _lower(host), "path": path})
     # No rule can fit more of a host than this, however many labels the host has.
     host_end = F.right(F.concat(F.lit("."), "host"), F.lit((longest_host or 0) + 1))
-    if (size or 0) <= max_index_bytes:
-        name = _publish_index(rules)
-        schema = "rule string, verdict string"
-        judged = add_columns(parsed, ["path", host_end], schema, lambda: partial(_look_up, DigestIndex.open(name)))
-    else:
-        judged = _join_rules(parsed, rules, host_end)
+    names, schema = _publish_index(rules, max(math.ceil(size / file_bytes), 1)), "rule string, verdict string"
+    judged = add_columns(parsed, ["path", host_end], schema, lambda: partial(_look_up, DigestIndex.open(names)))
     return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
 
 
 class DigestIndex:
-    """Rows with a string ``entry``, in the order of its ``digest``."""
+    """Rows with a string ``entry`` in the order of its ``digest``, in ranges that share no digest."""
 
-    def __init__(self, rows: pa.RecordBatch):
-        self.rows = rows
-        self._digests = rows["digest"].to_numpy()
+    def __init__(self, *ranges: pa.RecordBatch):
+        self._ranges = sorted(ranges, key=lambda rows: rows["digest"][0].as_py())
+        self._firsts = np.array([rows["digest"][0].as_py() for rows in self._ranges], np.int64)
 
     @classmethod
-    def open(cls, name: str) -> DigestIndex:
-        """Map a file that was added to the Spark context, without reading it."""
-        return cls(pa.ipc.open_file(pa.memory_map(SparkFiles.get(name))).get_batch(0))
+    def open(cls, names: list[str]) -> DigestIndex:
+        """Map files that were added to the Spark context, without reading them."""
+        return cls(*[pa.ipc.open_stream(pa.memory_map(SparkFiles.get(name))).read_next_batch() for name in names])
 
     def find(self, keys: list[str], column: str) -> list[tuple[int, object]]:
         """The position of each key that is stored, with its value in ``column``. Equal digests alone do not count."""
-        digests = np.fromiter(map(xxhash.xxh64_intdigest, map(str.encode, keys), repeat(_SEED)), np.uint64)
-        starts, ends = (np.searchsorted(self._digests, digests.view(np.int64), side) for side in ("left", "right"))
-        asked, stored = np.repeat(np.arange(len(keys)), ends - starts), expand_ranges(starts, ends)
-        equal = pc.equal(pa.array(keys, pa.string()).take(asked), self.rows["entry"].take(stored))
-        confirmed = equal.to_numpy(zero_copy_only=False)
-        return list(zip(asked[confirmed].tolist(), self.rows[column].take(stored[confirmed]).to_pylist()))
+        hashed = map(xxhash.xxh64_intdigest, map(str.encode, keys), repeat(_SEED))
+        digests, texts = np.fromiter(hashed, np.uint64).view(np.int64), pa.array(keys, pa.string())
+        order, found = np.argsort(digests), []
+        for rows, own in zip(self._ranges, np.split(order, np.searchsorted(digests[order], self._firsts))[1:]):
+            if len(own):
+                starts, ends = (rows["digest"].to_numpy().searchsorted(digests[own], at) for at in ("left", "right"))
+                asked, stored = np.repeat(own, ends - starts), expand_ranges(starts, ends)
+                confirmed = pc.equal(texts.take(asked), rows["entry"].take(stored)).to_numpy(zero_copy_only=False)
+                found += zip(asked[confirmed].tolist(), rows[column].take(stored[confirmed]).to_pylist())
+        return sorted(found)
 
 
 def _lower(text: Column | str) -> Column:
@@ -104,23 +117,32 @@ def _path_lengths(rules: DataFrame) -> DataFrame:
     return rules.groupBy("host").agg(F.collect_set(F.length("path")).alias("path_lengths"))
 
 
-def _publish_index(rules: DataFrame) -> str:
-    """Write the index to the shared folder, have Spark hand it to every executor, and return its name.
+def _publish_index(rules: DataFrame, file_count: int) -> list[str]:
+    """Let tasks write the index to the shared folder, have Spark hand it to every executor, and name its files.
 
     It has an entry for each rule, and one for each host that tells how long the paths of its rules are.
     """
     by_rule = rules.select(F.concat("host", "path").alias("entry"), "verdict")
     entries = by_rule.join(_path_lengths(rules).withColumnRenamed("host", "entry"), "entry", "full")
-    table = entries.withColumn("digest", F.xxhash64("entry")).orderBy("digest").toArrow()
-    content = pa.BufferOutputStream()
-    with pa.ipc.new_file(content, table.schema) as writer:
-        writer.write_batch(pa.record_batch([column.combine_chunks() for column in table.columns], table.schema))
-
+    ranges = entries.withColumn("digest", F.xxhash64("entry")).repartitionByRange(file_count, "digest")
     spark = rules.sparkSession
-    path = f"{new_folder(spark, 'url-rules')}.arrow"
-    files.write_bytes(spark, path, content.getvalue().to_pybytes())
-    spark.sparkContext.addFile(path)
-    return path.rpartition("/")[2]
+    folder = new_folder(spark, "url-rules")
+    # The text writer copies the bytes as they are, and adds a line end that an Arrow reader never reaches.
+    streams = ranges.mapInArrow(_as_one_stream, "first long, content binary").selectExpr("first", "string(content)")
+    streams.write.partitionBy("first").text(folder, compression="none")
+    paths = files.glob(spark, f"{folder}/first=*/part-*")
+    for path in paths:
+        spark.sparkContext.addFile(path)
+    return list(map(posixpath.basename, paths))
+
+
+def _as_one_stream(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's entries, sorted by digest, as the bytes of an Arrow stream with a single batch."""
+    if batches := list(batches):
+        entries, content = pa.Table.from_batches(batches).sort_by("digest").combine_chunks(), pa.BufferOutputStream()
+        with pa.ipc.new_stream(content, entries.schema) as writer:
+            writer.write_table(entries)
+        yield pa.record_batch({"first": [entries["digest"][0]], "content": [content.getvalue().to_pybytes()]})
 
 
 def _look_up(index: DigestIndex, paths: pa.Array, host_ends: pa.Array) -> Columns:
@@ -142,26 +164,3 @@ def _look_up(index: DigestIndex, paths: pa.Array, host_ends: pa.Array) -> Column
         *_, row, rule = candidates[at]
         rules[row], verdicts[row] = rule, verdict
     return {"rule": rules, "verdict": verdicts}
-
-
-def _join_rules(parsed: DataFrame, rules: DataFrame, host_end: Column) -> DataFrame:
-    """The same two probes as joins. Each has one row per key on its right, so adaptive execution splits hot hosts."""
-    rows = parsed.select(host_end.alias("host_end"), F.col("path").alias("asked"), F.struct("*").alias("row"))
-    dots = F.regexp_count("host_end", F.lit(r"\."))
-    best = F.max(F.struct(F.length("rule"), F.length("host"), "rule", "verdict"))
-    winners = (
-        rows.select("host_end", "asked")
-        .distinct()
-        .withColumn("labels", F.explode(F.sequence(F.lit(0), dots)))
-        .withColumn("host", F.expr("substring_index(host_end, '.', -labels)"))
-        .join(materialize(_path_lengths(rules)).hint("merge"), "host")
-        .withColumn("length", F.explode("path_lengths"))
-        .withColumn("path", F.left("asked", "length"))
-        .join(rules.hint("merge"), ["host", "path"])
-        .withColumn("rule", F.concat("host", "path"))
-        .groupBy("host_end", "asked")
-        .agg(best.alias("best"))
-    )
-    kept = [F.col("row")[name].alias(name) for name in parsed.drop("rule", "verdict").columns]
-    judged = rows.join(materialize(winners).hint("merge"), ["host_end", "asked"], "left")
-    return judged.select(*kept, "best.rule", "best.verdict")
