@@ -1,7 +1,9 @@
 """Finding benchmark text in training documents with suffix arrays.
 
 Each task builds a suffix array over one shard of the training words at a time and binary-searches every suffix of
-every benchmark item in it. The benchmark travels to the shards, so the training texts are never shuffled.
+every benchmark item in it, first as far as its window reaches. Suffixes with the same window are searched together.
+Only the stretches that match are then compared to their ends, so a long leak costs little more than its length. The
+benchmark travels to the shards, so the training texts are never shuffled.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. They are compared exactly.
 """
@@ -9,7 +11,7 @@ Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lo
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -20,12 +22,24 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolag.llm.arrays import changes, expand_ranges, from_lists, merge_ranges, owners, to_lists, to_struct
+from aerolag.llm.arrays import (
+    changes,
+    expand_ranges,
+    from_binary,
+    from_lists,
+    merge_ranges,
+    offsets_of,
+    owners,
+    to_binary,
+    to_lists,
+    to_struct,
+)
 from aerolag.llm.batches import Columns, add_columns, map_slices
 from aerolag.llm.rows import KEY, attach_to_rows, keyed_texts, with_others_hidden
 from aerolag.llm.storage import materialize, materialize_with_total
-from aerolag.llm.suffix_search import SEPARATOR, SuffixArray
+from aerolag.llm.suffix_search import SEPARATOR, CommonPrefixes, Patterns, SuffixArray
 from aerolag.llm.words import ALPHANUMERIC, split_words
+from aerolag.operators.joins import as_lookup
 
 WINDOW_WORDS = 10
 SHARD_BYTES = 4 * 2**20
@@ -54,6 +68,10 @@ class _Sequences(NamedTuple):
         texts = np.searchsorted(self.starts, positions, "right") - 1
         return texts, positions - self.starts[texts]
 
+    def excerpts(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The symbols of some ranges, with a separator after each."""
+        return self.of(self.symbols[expand_ranges(starts, ends)], offsets_of(ends - starts)).symbols
+
 
 class _Benchmark:
     def __init__(self, items: pa.Table):
@@ -61,14 +79,49 @@ class _Benchmark:
         numbered = words.column().dictionary_encode()
         self.ids = items["item_id"].combine_chunks()
         self.items = _Sequences.of(numbered.indices.to_numpy() + 1, words.offsets)
-        self._vocabulary = numbered.dictionary
+        self.vocabulary = numbered.dictionary
 
-    def index(self, texts: pa.Array) -> tuple[_Sequences, SuffixArray]:
-        """A shard and its suffix array. A word that no item has ends every match, just as a separator does."""
+    def number(self, texts: pa.Array) -> _Sequences:
+        """A shard in the items' word numbers. A word that no item has ends every match, just as a separator does."""
         words = split_words(texts, ALPHANUMERIC, lower=True)
-        numbers = pc.index_in(words.column(), self._vocabulary).fill_null(-1).to_numpy() + 1
-        shard = _Sequences.of(numbers, words.offsets)
-        return shard, SuffixArray(shard.symbols, self.items.lengths.max(initial=0))
+        return _Sequences.of(pc.index_in(words.column(), self.vocabulary).fill_null(-1).to_numpy() + 1, words.offsets)
+
+
+class _Windows:
+    """The distinct windows of a benchmark as sorted ``patterns``, and the named items that have each."""
+
+    def __init__(self, benchmark: _Benchmark, window: int):
+        self.benchmark, items = benchmark, benchmark.items
+        starts = SuffixArray(items.symbols, window).order
+        item_of, words = items.locate(starts)
+        fits = (words == 0) | (words + window <= items.lengths[item_of])
+        starts, item_of = starts[fits], item_of[fits]
+        lengths, is_new = np.minimum(items.lengths[item_of], window), np.zeros(len(starts), bool)
+        for depth in range(lengths.max(initial=0)):
+            is_new |= changes(items.symbols[starts + np.minimum(depth, lengths)])
+        self.patterns = Patterns(items.symbols, starts[is_new], lengths[is_new], len(benchmark.vocabulary))
+        self._starts, self._ends, self._firsts = starts, starts + lengths, np.flatnonzero(np.append(is_new, True))
+
+        # Windows that belong to the same items share one list of them, which a document then expands only once.
+        numbered = benchmark.ids.dictionary_encode()
+        names = numbered.indices.fill_null(-1).to_numpy()[item_of]
+        windows, names = _distinct_pairs(np.cumsum(is_new)[names >= 0] - 1, names[names >= 0])
+        lists = to_binary(names, np.searchsorted(windows, np.arange(is_new.sum() + 1))).dictionary_encode()
+        packed, offsets = from_binary(lists.dictionary)
+        self._ids, self._list_of = numbered.dictionary, lists.indices.to_numpy()
+        self._names, self._offsets = packed.view(np.int64), offsets // 8
+
+    def in_items(self, windows: np.ndarray) -> np.ndarray:
+        """The stretches of the items that some windows cover, wherever they occur, with a separator after each."""
+        places = expand_ranges(self._firsts[windows], self._firsts[windows + 1])
+        return self.benchmark.items.excerpts(*merge_ranges(self._starts[places], self._ends[places]))
+
+    def item_ids(self, rows: np.ndarray, windows: np.ndarray, row_count: int) -> pa.Array:
+        """From pairs of a row and a window in it, each row's sorted ids."""
+        rows, lists = _distinct_pairs(rows, self._list_of[windows])
+        starts, ends = self._offsets[lists], self._offsets[lists + 1]
+        rows, names = _distinct_pairs(np.repeat(rows, ends - starts), self._names[expand_ranges(starts, ends)])
+        return to_lists(self._ids.take(names), np.searchsorted(rows, np.arange(row_count + 1)))
 
 
 def find_contamination(
@@ -88,39 +141,46 @@ def find_contamination(
     - ``longest_match``: the ``length`` and ``start`` of the longest verbatim match, the last of equals, or null.
 
     ``benchmark`` has ``item_id`` and ``text``. Items without words match nothing, and repeated items count once. Each
-    document is judged alone. A benchmark of over ``part_bytes`` is broadcast and searched one part after the other.
+    document is judged alone. A benchmark of over ``part_bytes`` is broadcast and searched one part after the other,
+    and only the rows that a part hits are stored. A text of 20 MB is a shard of its own, of about 250 MB in memory.
     """
-    if window < 1:
-        raise ValueError(f"A window needs at least one word, got {window}")
-
-    def search(rows: DataFrame, column: str, items: Broadcast) -> DataFrame:
-        return add_columns(
-            rows, [column], _SCHEMA, lambda: partial(_hits, _Benchmark(items.value), window), shard_bytes
-        )
-
     parts = _parts(benchmark, part_bytes)
     if len(parts) == 1:
-        return search(docs, text, _broadcast(parts[0]))
-    found = _search_in_turn(parts, lambda items: search(keyed_texts(docs, doc_id, text), "text", items).drop("text"))
-    merged = found.groupBy(*KEY).agg(
-        F.max("n_words").alias("n_words"),
+        return _search(docs, text, window, shard_bytes, _broadcast(parts[0]))
+    merged = _rows_hit(keyed_texts(docs, doc_id, text), parts, window, shard_bytes).groupBy(*KEY).agg(
         F.flatten(F.collect_set("hits")).alias("hits"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
         F.max("longest_match").alias("longest_match"),
     )
+    # The hits are counted further down; their column is added here so that it has its usual place.
+    counted = add_columns(docs, [text], "n_words long, n_hit long", lambda: _word_counts)
+    rows = attach_to_rows(counted, doc_id, text, materialize(merged))
     schema = "n_hit long, hits array<struct<start long, end long>>"
-    merged = add_columns(merged, [F.lit(""), "n_words", "hits.start", "hits.end"], schema, lambda: _merged_hits)
-    ordered = merged.select(*KEY, "n_words", "n_hit", "hits", "item_ids", "longest_match")
-    return attach_to_rows(docs, doc_id, text, materialize(ordered))
+    rows = add_columns(rows, [F.lit(""), "n_words", "hits.start", "hits.end"], schema, lambda: _merged_hits)
+    return rows.withColumn("item_ids", F.coalesce("item_ids", F.array()))
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW_WORDS
+    docs: DataFrame,
+    benchmark: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    window: int = WINDOW_WORDS,
+    part_bytes: int = BENCHMARK_PART_BYTES,
 ) -> DataFrame:
-    """The rows, unchanged, in which `find_contamination` finds nothing. Null and empty texts stay."""
-    return with_others_hidden(
-        docs, [doc_id, text], lambda rows: find_contamination(rows, benchmark, doc_id, text, window).where("n_hit = 0")
-    )
+    """The rows, unchanged, in which `find_contamination` finds nothing. Null and empty texts stay.
+
+    With a benchmark in several parts the keys of the rows that go are measured, and broadcast if they are few enough.
+    """
+    parts = _parts(benchmark, part_bytes)
+
+    def clean(rows: DataFrame) -> DataFrame:
+        if len(parts) == 1:
+            return _search(rows, text, window, SHARD_BYTES, _broadcast(parts[0])).where("n_hit = 0")
+        hit = as_lookup(_rows_hit(keyed_texts(rows, doc_id, text), parts, window, SHARD_BYTES).select(*KEY).distinct())
+        return rows.join(hit, [F.xxhash64(rows[own]) == hit[key] for own, key in zip((doc_id, text), KEY)], "anti")
+
+    return with_others_hidden(docs, [doc_id, text], clean)
 
 
 def longest_matches(
@@ -170,37 +230,55 @@ def _search_in_turn(parts: list[DataFrame], search: Callable[[Broadcast], DataFr
     return reduce(DataFrame.union, results)
 
 
-def _hits(benchmark: _Benchmark, window: int, texts: pa.Array) -> Columns:
-    shard, index = benchmark.index(texts)
-    lengths, firsts = benchmark.items.lengths, benchmark.items.starts[:-1]
-    suffixes = expand_ranges(firsts, firsts + np.maximum(lengths - window + 1, lengths > 0))
-    item_of = benchmark.items.locate(suffixes)[0]
-    needed = np.minimum(lengths, window)[item_of]
+def _search(rows: DataFrame, text: str, window: int, shard_bytes: int, items: Broadcast) -> DataFrame:
+    if window < 1:
+        raise ValueError(f"A window needs at least one word, got {window}")
+    return add_columns(
+        rows, [text], _SCHEMA, lambda: partial(_hits, _Windows(_Benchmark(items.value), window), window), shard_bytes
+    )
+
 
-    match_length = np.zeros(len(shard.symbols), np.int64)
-    item_ids = [set() for _ in range(len(texts))]
-    for length, matching, lows, highs in index.search(benchmark.items.symbols, suffixes):
-        # Suffixes with the same words share one range, which is expanded once however often the items repeat them.
-        long_enough = np.flatnonzero(needed[matching] <= length)
-        distinct = long_enough[np.unique(lows[long_enough], return_index=True)[1]]
-        match_length[index.order[expand_ranges(lows[distinct], highs[distinct])]] = length
-        windows = np.flatnonzero(needed[matching] == length)
-        for sharing in _grouped(windows, lows[windows]):
-            names = benchmark.ids.take(item_of[matching[sharing]]).drop_null().unique().to_pylist()
-            for row in np.unique(shard.locate(index.order[lows[sharing[0]] : highs[sharing[0]]])[0]):
-                item_ids[row].update(names)
+def _rows_hit(keyed: DataFrame, parts: list[DataFrame], window: int, shard_bytes: int) -> DataFrame:
+    def hit_by(items: Broadcast) -> DataFrame:
+        # A filter would be moved below the projection, where it would run the search a second time.
+        found = F.when(F.col("n_hit") > 0, F.array(F.struct("hits", "item_ids", "longest_match")))
+        return _search(keyed, "text", window, shard_bytes, items).select(*KEY, F.inline(found))
 
-    positions = np.flatnonzero(match_length)
-    longest = [None] * len(texts)
-    for length, row, start in sorted(zip(match_length[positions].tolist(), *map(list, shard.locate(positions)))):
-        longest[row] = (length, start)
-    covered = _covered(shard, positions, positions + match_length[positions])
-    return {"n_words": shard.lengths, **covered, "item_ids": list(map(sorted, item_ids)), "longest_match": longest}
+    return _search_in_turn(parts, hit_by)
 
 
-def _grouped(values: np.ndarray, keys: np.ndarray) -> Iterator[np.ndarray]:
-    order = np.argsort(keys)
-    yield from np.split(values[order], np.flatnonzero(changes(keys[order])))[1:]
+def _hits(windows: _Windows, window: int, texts: pa.Array) -> Columns:
+    shard, patterns = windows.benchmark.number(texts), windows.patterns
+    index = SuffixArray(shard.symbols, window)
+    found, lows, highs = index.search(patterns)
+    positions, matched = index.order[expand_ranges(lows, highs)], np.repeat(found, highs - lows)
+    in_shard = merge_ranges(positions, positions + patterns.lengths[matched])
+
+    # A match of more than a window consists of matched windows, so it lies within these ranges on both sides.
+    own, theirs = shard.excerpts(*in_shard), windows.in_items(found)
+    prefixes = CommonPrefixes(np.concatenate([own, theirs]))
+    reach = prefixes.longest(np.flatnonzero(own), prefixes.in_order(len(own) + np.flatnonzero(theirs)))
+    match_lengths = np.zeros(len(shard.symbols), np.int64)
+    match_lengths[expand_ranges(*in_shard)] = np.where(reach >= window, reach, 0)
+    np.maximum.at(match_lengths, positions, patterns.lengths[matched])
+    return {
+        "n_words": shard.lengths,
+        **_covered(shard, *in_shard),
+        "item_ids": windows.item_ids(shard.locate(positions)[0], matched, len(texts)),
+        "longest_match": _longest_by_text(shard, match_lengths),
+    }
+
+
+def _longest_by_text(shard: _Sequences, match_lengths: np.ndarray) -> pa.Array:
+    size = len(match_lengths)
+    lengths, positions = np.divmod(np.maximum.reduceat(match_lengths * size + np.arange(size), shard.starts[:-1]), size)
+    fields = [lengths, positions - shard.starts[:-1]]
+    return pa.StructArray.from_arrays(fields, ["length", "start"], mask=pa.array(lengths == 0))
+
+
+def _distinct_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort(firsts << 32 | seconds)
+    return np.divmod(pairs[changes(pairs)], 2**32)
 
 
 def _covered(shard: _Sequences, starts: np.ndarray, ends: np.ndarray) -> Columns:
@@ -210,8 +288,12 @@ def _covered(shard: _Sequences, starts: np.ndarray, ends: np.ndarray) -> Columns
     return {"n_hit": np.bincount(rows, ends - starts, len(hits)).astype(np.int64), "hits": hits}
 
 
+def _word_counts(texts: pa.Array) -> Columns:
+    return {"n_words": split_words(texts, ALPHANUMERIC).counts, "n_hit": np.zeros(len(texts), np.int64)}
+
+
 def _merged_hits(_: pa.Array, n_words: pa.Array, starts: pa.Array, ends: pa.Array) -> Columns:
-    layout = _Sequences(np.empty(0), np.append(0, np.cumsum(n_words.to_numpy() + 1)))
+    layout = _Sequences(np.empty(0), offsets_of(n_words.to_numpy() + 1))
     starts, ends = from_lists(starts), from_lists(ends)
     shifts = layout.starts[owners(starts.offsets)]
     return _covered(layout, starts.values + shifts, ends.values + shifts)
@@ -219,17 +301,18 @@ def _merged_hits(_: pa.Array, n_words: pa.Array, starts: pa.Array, ends: pa.Arra
 
 def _longest_by_item(benchmark: _Benchmark, docs: pa.RecordBatch) -> Columns:
     docs = docs.sort_by("doc_id")
-    shard, index = benchmark.index(docs["text"])
-    suffixes = np.flatnonzero(benchmark.items.symbols != SEPARATOR)
-    lengths, lows, highs = np.zeros((3, len(suffixes)), np.int64)
-    for length, matching, low, high in index.search(benchmark.items.symbols, suffixes):
-        lengths[matching], lows[matching], highs[matching] = length, low, high
+    shard = benchmark.number(docs["text"])
+    prefixes = CommonPrefixes(np.concatenate([benchmark.items.symbols, shard.symbols]))
+    suffixes, shift = np.flatnonzero(benchmark.items.symbols), len(benchmark.items.symbols)
+    array = prefixes.in_order(shift + np.flatnonzero(shard.symbols))
+    lengths = prefixes.longest(suffixes, array)
 
     items, item_starts = benchmark.items.locate(suffixes)
     longest = np.ones(len(benchmark.ids), np.int64)
     np.maximum.at(longest, items, lengths)
     best = np.flatnonzero(lengths == longest[items])
-    rows, starts = shard.locate(np.array([index.order[lows[at] : highs[at]].min() for at in best], np.int64))
+    firsts = [array[low:high].min() for low, high in zip(*prefixes.ranges(suffixes[best], lengths[best], array))]
+    rows, starts = shard.locate(np.array(firsts, np.int64) - shift)
     return {
         "item_id": benchmark.ids.take(items[best]),
         "length": lengths[best],

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import count
-
 import numpy as np
 
 from aerolag.llm.arrays import changes
@@ -12,6 +9,30 @@ from aerolag.llm.arrays import changes
 SEPARATOR = 0
 
 
+class Patterns:
+    """Stretches of positive symbols, prepared once for any number of searches, which are fastest if they are sorted.
+
+    A pattern that is shorter than the longest must be followed by a separator. No symbol, here or in a text that is
+    searched, may exceed ``largest``.
+    """
+
+    def __init__(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, largest: int):
+        self.symbols, self.starts, self.lengths = symbols, starts, lengths
+        self.bits = max(largest, 1).bit_length()
+        self.head_length = min(62 // self.bits, int(lengths.max(initial=1)))
+        self.least_heads = pack_heads(symbols, starts, self.bits, self.head_length)
+        self.greatest_heads = self.least_heads + (1 << self.bits * np.maximum(self.head_length - lengths, 0)) - 1
+
+
+def pack_heads(symbols: np.ndarray, starts: np.ndarray, bits: int, length: int) -> np.ndarray:
+    """The first symbols of some suffixes as one number each, which sorts as they do. Zeros follow a separator."""
+    heads = np.zeros(len(starts), np.int64)
+    for _ in range(length):
+        following = symbols[starts]
+        heads, starts = heads << bits | following, starts + (following != SEPARATOR)
+    return heads
+
+
 class SuffixArray:
     """The suffixes of positive symbols that end with a separator, sorted by at least their first ``depth`` symbols.
 
@@ -36,25 +57,23 @@ class SuffixArray:
             keys = ranks[self.order[tied]] * 2 * len(symbols) + ranks[self.order[tied] + sorted_depth]
             sorted_depth *= 2
 
-    def search(
-        self, patterns: np.ndarray, starts: np.ndarray
-    ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """Match the patterns that begin at ``starts`` and end with a separator, one more symbol at a time.
+    def search(self, patterns: Patterns) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The indices of the patterns that occur, and the half-open range of `order` in which each does.
 
-        For each length from 1 this yields the length, the indices into ``starts`` of the patterns that still match,
-        and the half-open range of `order` in which each occurs.
+        One binary search by their packed heads rules out most patterns. The others go on one symbol at a time.
         """
-        matching = np.arange(len(starts))
-        lows, highs = np.zeros(len(starts), np.int64), np.full(len(starts), len(self.order))
-        for depth in count():
-            wanted = patterns[starts[matching] + depth]
-            lows = self._first_at_least(wanted, depth, lows, highs)
-            highs = self._first_at_least(wanted + 1, depth, lows, highs)
-            found = (lows < highs) & (wanted != SEPARATOR)
-            if not found.any():
-                return
-            matching, lows, highs = matching[found], lows[found], highs[found]
-            yield depth + 1, matching, lows, highs
+        heads = pack_heads(self._symbols, self.order, patterns.bits, patterns.head_length)
+        lows = np.searchsorted(heads, patterns.least_heads)
+        found = np.flatnonzero(np.append(heads, np.iinfo(np.int64).max)[lows] <= patterns.greatest_heads)
+        lows, highs = lows[found], np.searchsorted(heads, patterns.greatest_heads[found], "right")
+        for depth in range(patterns.head_length, patterns.lengths.max(initial=0)):
+            longer = np.flatnonzero(patterns.lengths[found] > depth)
+            wanted = patterns.symbols[patterns.starts[found[longer]] + depth]
+            lows[longer] = self._first_at_least(wanted, depth, lows[longer], highs[longer])
+            highs[longer] = self._first_at_least(wanted + 1, depth, lows[longer], highs[longer])
+            occurs = lows < highs
+            found, lows, highs = found[occurs], lows[occurs], highs[occurs]
+        return found, lows, highs
 
     def _first_at_least(self, wanted: np.ndarray, depth: int, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
         """Binary search by the symbol at ``depth``, in ranges whose suffixes agree before it."""
@@ -65,3 +84,51 @@ class SuffixArray:
             lows[active[below]] = middles[below] + 1
             highs[active[~below]] = middles[~below]
         return lows
+
+
+class CommonPrefixes:
+    """How far any two suffixes agree, in steps that grow with the logarithm of that length, also in periodic text.
+
+    It keeps the ranks of all stretches of 1, 2, 4, ... symbols. The last one is a separator, which matches nothing.
+    """
+
+    def __init__(self, symbols: np.ndarray):
+        self._ranks: list[np.ndarray] = []
+        keys = np.where(symbols == SEPARATOR, -np.arange(len(symbols)), symbols)
+        while True:
+            distinct, ranks = np.unique(keys, return_inverse=True)
+            keys = ranks * len(symbols) + np.roll(ranks, -(2 ** len(self._ranks)))
+            self._ranks.append(ranks.astype(np.int32))
+            if len(distinct) == len(symbols):
+                break
+
+    def between(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """The length of the common prefix of each two different suffixes."""
+        lengths = np.zeros(len(one), np.int64)
+        for level, ranks in reversed(list(enumerate(self._ranks))):
+            lengths += (ranks[one + lengths] == ranks[other + lengths]) * 2**level
+        return lengths
+
+    def in_order(self, suffixes: np.ndarray) -> np.ndarray:
+        """Some suffixes as a suffix array."""
+        return suffixes[np.argsort(self._ranks[-1][suffixes])]
+
+    def longest(self, suffixes: np.ndarray, array: np.ndarray) -> np.ndarray:
+        """The longest match of each suffix in an array of others. It lies beside the suffix's own place there."""
+        if not len(array):
+            return np.zeros(len(suffixes), np.int64)
+        places = self._places(suffixes, array)
+        return np.maximum(*(self.between(suffixes, array.take(at, mode="clip")) for at in (places - 1, places)))
+
+    def ranges(self, suffixes: np.ndarray, lengths: np.ndarray, array: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The half-open range of an array of other suffixes that match each suffix for at least its length."""
+        lows = self._places(suffixes, array)
+        highs = lows.copy()
+        for step in 2 ** np.arange(len(array).bit_length())[::-1]:
+            for ends, move, at in ((lows, -step, lows - step), (highs, step, highs + step - 1)):
+                matches = self.between(suffixes, array.take(at, mode="clip")) >= lengths
+                ends[matches & (at >= 0) & (at < len(array))] += move
+        return lows, highs
+
+    def _places(self, suffixes: np.ndarray, array: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self._ranks[-1][array], self._ranks[-1][suffixes])

@@ -1,6 +1,8 @@
 """The suffix-array search for benchmark text. The benchmark items are made up for the tests."""
 
 import random
+import time
+from itertools import product
 from os.path import commonprefix
 
 import numpy as np
@@ -9,9 +11,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from aerolag.llm import decontamination
 from aerolag.llm.decontamination import drop_contaminated, find_contamination, longest_matches
 from aerolag.llm.queries import contamination_report
-from aerolag.llm.suffix_search import SuffixArray
+from aerolag.llm.suffix_search import CommonPrefixes, Patterns, SuffixArray
 from aerolag.operators.reshape import summary_table
 from tests.llm import brute_force
 from tests.llm.corpora import (
@@ -25,7 +28,9 @@ from tests.llm.corpora import (
     with_working_names,
     write_corpus,
 )
+from tests.support import final_plan
 
+SYMBOLS = st.lists(st.sampled_from([0, 1, 1, 1, 2]), max_size=60)
 QUESTION, UNNAMED = prose("question", 30), prose("unnamed", 12)
 ITEMS = [
     *[(10, text(QUESTION))] * 2,
@@ -56,16 +61,55 @@ def benchmark(spark):
 
 
 @settings(deadline=None, database=None, max_examples=200)
-@given(st.lists(st.sampled_from([0, 1, 1, 1, 2]), max_size=60), st.lists(st.integers(1, 2), min_size=1, max_size=9))
-def test_the_search_finds_every_occurrence_of_every_prefix(symbols, pattern):
-    index = SuffixArray(np.array([*symbols, 0]), len(pattern))
-    steps = index.search(np.array([*pattern, 0]), np.array([0]))
-    found = {length: sorted(index.order[low:high]) for length, _, (low,), (high,) in steps}
+@given(SYMBOLS, st.lists(st.integers(1, 2), min_size=1, max_size=9), st.sampled_from([1, 2**14, 2**29]))
+def test_the_search_finds_every_occurrence_of_every_prefix(symbols, pattern, scale):
+    index, lengths = SuffixArray(np.array([*symbols, 0]) * scale, len(pattern)), np.arange(1, len(pattern) + 1)
+    prefixes = np.concatenate([[*pattern[:length], 0] for length in lengths]) * scale
+    ranges = zip(*index.search(Patterns(prefixes, np.cumsum(lengths + 1) - lengths - 1, lengths, 2 * scale)))
+    found = {lengths[at]: sorted(index.order[low:high]) for at, low, high in ranges}
     for length in range(1, len(pattern) + 1):
         places = [at for at in range(len(symbols)) if symbols[at : at + length] == pattern[:length]]
         assert found.get(length, []) == places
 
 
+@settings(deadline=None, database=None, max_examples=200)
+@given(SYMBOLS, SYMBOLS)
+def test_longest_matches_and_their_places_equal_brute_force(asking, among):
+    symbols = [*asking, 0, *among, 0]
+    prefixes, suffixes = CommonPrefixes(np.array(symbols)), np.arange(len(asking))
+    array = prefixes.in_order(len(asking) + 1 + np.arange(len(among)))
+    shared = [[[*commonprefix([symbols[a:], symbols[b:]]), 0].index(0) for b in array] for a in suffixes]
+    lengths = prefixes.longest(suffixes, array)
+    assert lengths.tolist() == [max(own, default=0) for own in shared]
+    for own, low, high in zip(shared, *prefixes.ranges(suffixes, lengths, array)):
+        assert list(range(low, high)) == [at for at, length in enumerate(own) if length == max(own)]
+
+
+def test_the_longest_match_of_every_text_equals_brute_force(spark):
+    draw = random.Random(8)
+    docs, items = ([draw.choices("ab", k=draw.randint(4, 40)) for _ in range(count)] for count in (150, 12))
+    benchmark = summary_table(spark, enumerate(map(text, items)), "item_id long, text string")
+
+    def longest(doc):
+        starts = product(range(len(doc)), items, range(40))
+        matches = [(len(commonprefix([doc[start:], item[own:]])), start, item) for start, item, own in starts]
+        return max(((length, start) for length, start, item in matches if length >= min(len(item), 10)), default=None)
+
+    found = find_contamination(frame(spark, list(map(text, docs))), benchmark, shard_bytes=2000)
+    assert by_id(found.select("doc_id", "longest_match")) == [(longest(doc),) for doc in docs]
+
+
+def test_a_very_long_leak_is_measured_in_seconds_even_if_it_is_periodic(spark):
+    items = [prose("book", 50_000), ["la", "di"] * 25_000]
+    docs = frame(spark, [text(["before"], item, item[:777]) for item in items])
+    benchmark = summary_table(spark, enumerate(map(text, items)), "item_id long, text string")
+    started = time.monotonic()
+    found = by_id(find_contamination(docs, benchmark).select("doc_id", "n_hit", "item_ids", "longest_match"))
+    assert found == [(50_777, ["0"], (50_000, 1)), (50_777, ["1"], (50_000, 777))]
+    assert by_id(longest_matches(docs, benchmark)) == [(50_000, 0, 1, 0), (50_000, 1, 1, 0)]
+    assert time.monotonic() - started < 60
+
+
 def test_the_report_equals_brute_force(spark, medium_dir, tmp_path):
     items = ITEMS + list(pd.read_parquet(f"{medium_dir}/benchmark.parquet").itertuples(index=False))
     texts = TEXTS + read_texts(medium_dir)
@@ -84,6 +128,16 @@ def test_small_shards_and_a_benchmark_in_parts_give_the_same_hits(spark, benchma
     assert_working_names_kept(rows)
 
 
+def test_a_benchmark_in_parts_stores_only_hits_and_shuffles_no_text(spark, benchmark, monkeypatch):
+    stored, materialize = [], decontamination.materialize
+    monkeypatch.setattr(decontamination, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    clean = [text(prose(seed, 20)) for seed in range(500)]
+    kept = drop_contaminated(frame(spark, TEXTS + clean), benchmark, part_bytes=200)
+    assert by_id(kept) == [(own,) for own in TEXTS[3:5] + ODD_TEXTS + clean]
+    assert len(stored) > 1 and all(rows.count() <= 8 for rows in stored)
+    assert "Exchange hashpartitioning" not in final_plan(kept)
+
+
 def test_clean_rows_stay_unchanged(spark, benchmark):
     docs = frame(spark, TEXTS).selectExpr("*", "7 AS n_hit")
     assert by_id(drop_contaminated(docs, benchmark)) == [(own, 7) for own in TEXTS[3:5] + ODD_TEXTS]
