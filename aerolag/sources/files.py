@@ -1,6 +1,6 @@
 """Listing and small files on any file system that Spark can reach.
 
-Nothing here overwrites a file, and the only thing deleted is a scratch folder by the block that made it.
+Nothing here overwrites a file, and only a scratch folder or a checkpoint is deleted, by the block that made it.
 """
 
 from __future__ import annotations
@@ -11,9 +11,9 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from aerolag.session import new_folder
+from aerolag.session import checkpoint, new_folder
 
 MOVES_AT_ONCE_SETTING = "spark.aerolag.movesAtOnce"
 DEFAULT_MOVES_AT_ONCE = 64
@@ -61,7 +61,7 @@ def move_into(spark: SparkSession, folder: str, new_names: Mapping[str, str]) ->
     """Move files, given by path, into a folder of their file system under new names. None may be taken there yet.
 
     On an object store every move is a copy, so ``spark.aerolag.movesAtOnce`` of them are under way together, and each
-    takes a single call. After a failure no further move is begun.
+    takes a single call. A failure cancels the moves that are still waiting.
     """
     if not new_names:
         return
@@ -98,3 +98,14 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
         yield path
     finally:
         system.delete(location, True)
+
+
+@contextmanager
+def checkpoint_for_now(df: DataFrame) -> Iterator[DataFrame]:
+    """A new checkpoint of ``df``, which is removed again at the end of the block."""
+    stored = checkpoint(df)
+    system, location = _locate(df.sparkSession, stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    try:
+        yield stored
+    finally:
+        system.delete(location, True)

@@ -23,7 +23,8 @@ from aerolag.models.trees import TreeModel
 from aerolag.plans.training import boosted, forecast
 from aerolag.plans.training.comparison import model_comparison
 from aerolag.plans.training.from_csv import csv_delay_model
-from aerolag.session import concurrently, using_settings
+from aerolag.session import concurrently, shared_folder, using_settings
+from aerolag.sources import files
 from aerolag.sources.commits import CommitFolder
 from aerolag.sources.output import JobOutput
 from tests.support import as_tuples, expected_result, r2, read_pandas, stop_before_commit, write_tables
@@ -69,7 +70,10 @@ def test_every_tree_closes_the_same_share_of_the_gap(spark, monkeypatch):
     monkeypatch.setattr(boosting, "_ROUNDS_PER_SNAPSHOT", 2)
     monkeypatch.setattr(boosting, "_ROUNDS_PER_CHECKPOINT", 4)
     rows = spark.range(400).selectExpr("id", "id % 2 AS x", "id % 2 * 20 AS y")
-    fit = Booster(rows, ["x"], "y", F.col("id") >= 300).fit(SquaredError(), replace(STUMPS, max_rounds=12))
+    booster, checkpoints = Booster(rows, ["x"], "y", F.col("id") >= 300), f"{shared_folder(spark)}/rdd-*"
+    before = set(files.glob(spark, checkpoints))
+    fit = booster.fit(SquaredError(), replace(STUMPS, max_rounds=12))
+    assert set(files.glob(spark, checkpoints)) <= before
     gaps = [10 * 0.7**trees for trees in range(1, 13)]
     assert [scores.validation for scores in fit.curve] == pytest.approx(gaps)
     assert fit.model.transform(rows).columns == [*rows.columns, "prediction"]
@@ -154,7 +158,8 @@ def test_a_stopped_fit_grows_only_the_missing_trees_and_ends_alike(spark, tmp_pa
     unbroken = fit(snapshots=None)
     with stop_before_commit("commit=00000002"):
         fit()
-    resumed = fit(rows.repartition(5))
+    # Features that are built again may differ in their last digits.
+    resumed = fit(rows.repartition(5).withColumn("a", F.col("a") * (1 + 2.0**-52)))
     assert len(grown) == 3
     assert (resumed.curve, nodes_of(resumed, spark)) == (unbroken.curve, nodes_of(unbroken, spark))
 
@@ -298,6 +303,12 @@ def test_sweep_carries_each_winner_forward_and_caches_the_rows_once(spark, small
     assert JobOutput(spark, tmp_path).read_report("final_settings").items() >= current.items()
 
 
+def test_the_default_penalty_does_better_on_validation_rows_than_a_slight_one(spark, medium_dir):
+    penalties = {"leaf_penalty": [1, BoostingSettings().leaf_penalty]}
+    trials = boosted.boosted_parameter_sweep(spark, medium_dir, values=penalties)
+    assert as_tuples(trials.select("leaf_penalty", "chosen")) == [(1, False), (100, True)]
+
+
 def test_forecast_covers_the_schedule_and_reuses_a_finished_model(spark, awkward_dir, tmp_path):
     output = JobOutput(spark, tmp_path / "job")
     with stop_before_commit("job/forecast"):
