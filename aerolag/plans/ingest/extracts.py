@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -25,6 +25,9 @@ from aerolag.sources.tables import read_table
 
 RANGE_MONTHS = 3
 
+# The flights as a table, or as a function that reads those of a period, given its start and its excluded end.
+Source = DataFrame | Callable[[str, str], DataFrame]
+
 
 class Extract(NamedTuple):
     """The flights with ``start <= fl_date < until`` whose airline matches a SQL ``LIKE`` pattern.
@@ -41,13 +44,14 @@ class Extract(NamedTuple):
         """What tells this extract from the others in a folder."""
         return f"{self.start}_{self.until}_{hashlib.sha256(self.carrier_pattern.encode()).hexdigest()[:16]}"
 
-    def rows_of(self, source: DataFrame) -> DataFrame:
+    def rows_of(self, source: Source) -> DataFrame:
         """The extract's rows and columns of a table or a database."""
         wanted = in_period("fl_date", self.start, self.until) & F.col("mkt_carrier").like(self.carrier_pattern)
         columns = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in FLIGHT_EXTRACT]
-        return source.where(wanted).selectExpr(columns)
+        flights = source if isinstance(source, DataFrame) else source(self.start, self.until)
+        return flights.where(wanted).selectExpr(columns)
 
-    def ranges(self, source: DataFrame, months: int = RANGE_MONTHS) -> list[Extract]:
+    def ranges(self, source: Source, months: int = RANGE_MONTHS) -> list[Extract]:
         """Consecutive extracts, each with the flights of at most ``months`` months, that together make up this one.
 
         An open period is cut only where the source has flights, so a stray date adds one range and not centuries.
@@ -64,7 +68,7 @@ class Extract(NamedTuple):
         cuts = [dt.date(month // 12, month % 12 + 1, 1).isoformat() for month in firsts[1:]]
         return [Extract(*period, self.carrier_pattern) for period in pairwise([self.start, *cuts, self.until])]
 
-    def pieces_of(self, source: DataFrame, months: int = RANGE_MONTHS) -> dict[str, DataFrame]:
+    def pieces_of(self, source: Source, months: int = RANGE_MONTHS) -> dict[str, DataFrame]:
         """The rows of each of the `ranges` under its name. Their dates reach the database or the scan as filters."""
         return {part.name: part.rows_of(source) for part in self.ranges(source, months)}
 
@@ -83,16 +87,16 @@ def flights_extract(
     start: str | None = "2019-01-01",
     until: str | None = "2019-12-31",
     carrier_pattern: str = "%",
-    source: DataFrame | None = None,
+    source: Source | None = None,
     range_months: int = RANGE_MONTHS,
     ranges_at_once: int = PIECES_AT_ONCE,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Copy a period of the flights to the CSV folder ``extracts``, and return what the folder holds.
 
-    The day ``until`` is left out. ``source`` replaces the flights table, for instance by `Database.read_period`; a
-    restart must be given the same one. A later run on the same ``output_dir`` takes the place of this one, whatever
-    its period.
+    The day ``until`` is left out. ``source`` replaces the flights table, and a restart must be given the same one. If
+    it is a function such as `Database.read_period`, each range is divided among its own connections. A later run on
+    the same ``output_dir`` takes the place of this one, whatever its period.
     """
     output = JobOutput(spark, output_dir)
     flights = read_table(spark, data_dir, "flights") if source is None else source
@@ -107,7 +111,7 @@ def carrier_extract_append(
     data_dir: str,
     *,
     extracts: Sequence[Extract] = CARRIER_EXTRACTS,
-    source: DataFrame | None = None,
+    source: Source | None = None,
     range_months: int = RANGE_MONTHS,
     ranges_at_once: int = PIECES_AT_ONCE,
     output_dir: str | None = None,

@@ -100,9 +100,8 @@ def flight_history_merge(
         raise ValueError(f"At least one load is needed, got {loads}")
     output = JobOutput(spark, output_dir)
     history, reports = FlightHistory(output), read_table(spark, data_dir, "flights")
-    first, last = reports.agg(F.zeroifnull(F.min(ROW_ID)), F.zeroifnull(F.max(ROW_ID))).first()
-    for start, until in pairwise(sorted({first + (last + 1 - first) * part // loads for part in range(loads + 1)})):
-        history.merge(reports.where(F.col(ROW_ID).between(start, until - 1)))
+    for load in _in_loads(reports, loads):
+        history.merge(load)
 
     others = {name: read_table(spark, data_dir, name) for name in with_tables}
     folder = write_data_folder(output, {**others, "flights": history.read()})
@@ -113,6 +112,14 @@ def flight_history_merge(
     return flights
 
 
+def _in_loads(reports: DataFrame, count: int) -> list[DataFrame]:
+    """The reports in the order of their arrival, as ranges of ids with about as many rows each."""
+    shares = [part / count for part in range(count)]
+    first, last, cuts = reports.agg(F.min(ROW_ID), F.max(ROW_ID), F.percentile_approx(ROW_ID, shares)).first()
+    bounds = sorted({first, *cuts[1:], last + 1}) if cuts else []
+    return [reports.where(F.col(ROW_ID).between(start, until - 1)) for start, until in pairwise(bounds)]
+
+
 def _has_key() -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in FLIGHT_KEY))
 

@@ -17,7 +17,7 @@ from aerolag.operators.ordering import write_in_order
 from aerolag.operators.sampling import DEFAULT_SEED, TEST, TRAIN
 from aerolag.plans.features.tables import baseline_feature_table, linear_feature_table
 from aerolag.plans.ingest.csv_tables import load_csv_tables, write_data_folder
-from aerolag.plans.ingest.extracts import flights_extract
+from aerolag.plans.ingest.extracts import Source, flights_extract
 from aerolag.plans.training.boosted import boosted_delay_model, late_flight_classifier
 from aerolag.plans.training.linear import train_and_score
 from aerolag.plans.training.penalized import score_tuned_rows, tuned_linear_delay_model
@@ -74,7 +74,7 @@ def carrier_extract_model(
     recipe_options: Mapping[str, Any] | None = None,
     train_share: float = 0.75,
     seed: int = DEFAULT_SEED,
-    source: DataFrame | None = None,
+    source: Source | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Extract one airline's period to CSV, load the files, and train and test a model on that extract alone.

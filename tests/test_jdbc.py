@@ -1,12 +1,14 @@
 """Reading from a database, using the Derby engine that runs inside Spark's own process and opens no port."""
 
+from functools import partial
+
 import pytest
 
 from aerolag import schemas
 from aerolag.plans.ingest.extracts import flights_extract
 from aerolag.sources.jdbc import Database
 from aerolag.sources.tables import read_table
-from tests.support import assert_same_table, expected_result, final_plan, read_pandas
+from tests.support import assert_same_table, expected_result, final_plan, read_pandas, stop_before_commit
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +37,19 @@ def test_an_extract_is_the_same_however_the_read_is_divided(spark, database, sma
     assert_same_table(flights_extract(spark, empty_dir, source=source), expected_result(small_dir, "flights_extract"))
 
 
+def test_a_stopped_extract_asks_the_database_only_for_its_unfinished_range(spark, database, small_dir, tmp_path):
+    read_period = partial(database.read_period, "flights", "fl_date", connections=3)
+
+    def only_the_summer(start, until):
+        return read_period(start, until).where(f"assert_true('{start}' = '2019-07-01') IS NULL")
+
+    with stop_before_commit("-2019-07-01_"):
+        flights_extract(spark, "database", source=read_period, output_dir=tmp_path)
+    extracted = flights_extract(spark, "database", source=only_the_summer, output_dir=tmp_path)
+    assert_same_table(extracted, expected_result(small_dir, "flights_extract"))
+    assert len(extracted.inputFiles()) == 4 * 3
+
+
 def test_filters_reach_the_database(database):
     period = database.read_period("flights", "fl_date", "2019-01-01", "2019-02-01")
     plan = final_plan(period.where("mkt_carrier LIKE 'Q%'").select("flight_id"))
