@@ -9,13 +9,10 @@ inner product (Bachrach et al., 2014).
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from aerolag.llm.arrays import changes, expand_ranges
-
 
 class Hashing(NamedTuple):
     """The hash functions of all tables, the order of probes, and the norm that no indexed row exceeds."""
@@ -53,34 +50,6 @@ class Hashing(NamedTuple):
         return slots.astype(np.int64) @ self.multipliers[table], within
 
 
-class HashTables:
-    """The tables over one shard of rows."""
-
-    def __init__(self, hashing: Hashing, rows: np.ndarray):
-        self._hashing = hashing
-        keys = hashing.row_keys(rows)
-        self._members = np.argsort(keys, axis=1).astype(np.int32)
-        self._buckets = []
-        for ordered in np.take_along_axis(keys, self._members, axis=1):
-            starts = np.flatnonzero(changes(ordered))
-            self._buckets.append((ordered[starts], np.append(starts, len(rows))))
-
-    def candidates(self, queries: np.ndarray, at_once: int = 128) -> Iterator[np.ndarray]:
-        """For each query, the distinct rows in the buckets that it visits in any table."""
-        size = self._members.shape[1]
-        for first in range(0, len(queries), at_once):
-            starts, ends = [], []
-            for table, (keys, bounds) in enumerate(self._buckets):
-                wanted = self._hashing.probe_keys(queries[first : first + at_once], table)
-                places = np.searchsorted(keys, wanted)
-                starts.append(table * size + bounds[places])
-                ends.append(table * size + bounds[places + (keys.take(places, mode="clip") == wanted)])
-            for start, end in zip(np.hstack(starts), np.hstack(ends)):
-                found = np.zeros(size, bool)
-                found[self._members.take(expand_ranges(start, end))] = True
-                yield np.flatnonzero(found)
-
-
 def probe_order(hashes: int, count: int) -> np.ndarray:
     """Which borders each probe crosses, as 0/1 rows over a query's borders from the nearest to the farthest.
 

@@ -1,28 +1,29 @@
 """Searching a table of vectors for the largest inner products with a set of queries.
 
-Rows are dealt into shards by a hash of their id, so a vector that a third of the rows share crowds no task. Each block
-of queries visits each shard, probes the shard's hash tables and reranks the candidates exactly. Only the best few of
-every shard are shuffled on.
+Queries meet rows only in the hash buckets that they probe (`aerolag.llm.bucket_index`). Rows of about the same length
+are indexed together, with slots just wide enough for the wanted recall, so a few long vectors do not blur the index of
+all the others. Of a vector that many rows share, only the copies that can be among the best are indexed.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerolag.llm.arrays import from_lists
-from aerolag.llm.multiprobe import Hashing, HashTables, narrowest_slots
+from aerolag.llm.bucket_index import FOUND, BucketIndex, as_doubles, best_candidates, top_ranks
+from aerolag.llm.multiprobe import Hashing, narrowest_slots
 from aerolag.llm.storage import materialize, materialize_with_total
 from aerolag.operators.joins import as_lookup
 from aerolag.operators.sampling import sample_exactly
 
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+# The longest row of a range is at most this many times as long as the shortest, except in the last range.
+_NORM_RATIO = 1.5
+_MAX_NORM_RANGES = 16
 # A task works through its pairs of a shard and a block one at a time, so fewer tasks need no more memory.
 _MAX_TASKS_PER_CORE = 16
 
@@ -32,12 +33,12 @@ class SearchSettings:
     """The shape of the index, and how much a task holds.
 
     The slots are made just wide enough to reach ``recall`` on at most ``tuning_queries`` queries, whose true neighbours
-    are found by brute force. A shard or a block of queries has about ``task_numbers`` components in all.
+    are found by brute force. The rows that a task holds at a time have about ``task_numbers`` components in all.
     """
 
-    tables: int = 32
+    tables: int = 8
     hashes: int = 12
-    probes: int = 64
+    probes: int = 256
     recall: float = 0.96
     tuning_queries: int = 200
     task_numbers: int = 2**21
@@ -59,13 +60,16 @@ def nearest_neighbours(
     rows is compared with all rows. Rows take no part if their id is null or their vector is null, zero or holds a null
     or non-finite component. Shorter vectors are filled up with zeros. An id counts once, with its smallest vector.
     """
-    search = _Search(vectors, queries, k, vec_id, vector, settings)
-    found = materialize(search.run(search.queries, search.query_count, search.tuned_hashing()))
+    search = Search(vectors, queries, k, vec_id, vector, settings)
+    if (index := search.tuned_index()) is None:
+        return search.exactly(search.queries, search.query_count)
+    found = materialize(index.search(search.queries, k))
     complete = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
     short, count = materialize_with_total(search.queries.join(complete, "id", "anti"))
     if not count:
         return found
-    return found.join(short.select(F.col("id").alias("query_id")), "query_id", "anti").union(search.run(short, count))
+    others = found.join(short.select(F.col("id").alias("query_id")), "query_id", "anti")
+    return others.union(search.exactly(short, count))
 
 
 def exact_neighbours(
@@ -77,8 +81,8 @@ def exact_neighbours(
     settings: SearchSettings = SearchSettings(),
 ) -> DataFrame:
     """Like `nearest_neighbours` by brute force, as the yardstick for its recall."""
-    search = _Search(vectors, queries, k, vec_id, vector, settings)
-    return search.run(search.queries, search.query_count)
+    search = Search(vectors, queries, k, vec_id, vector, settings)
+    return search.exactly(search.queries, search.query_count)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -88,40 +92,59 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return hits / total if total else 1.0
 
 
-class _Search:
+class Search:
+    """The usable ``rows`` and ``queries`` of a search as ``id`` and ``vector``, and the two ways to carry it out."""
+
     def __init__(self, rows: DataFrame, queries: DataFrame, k: int, vec_id: str, vector: str, settings: SearchSettings):
         if k < 1:
             raise ValueError(f"At least one neighbour must be asked for, got {k}")
         self._k, self._settings = k, settings
-        self._rows, self._row_count = materialize_with_total(_usable(rows, vec_id, vector))
+        # Ties go to the smaller id, so only the first k copies of a vector can be found, or the next if one is asking.
+        copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+        findable = _usable(rows, vec_id, vector).withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
+        norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + F.pow(value, 2)))
+        self.rows, self._row_count = materialize_with_total(findable.withColumn("norm", norm))
         self.queries, self.query_count = materialize_with_total(_usable(queries, vec_id, vector))
-        norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
-        extents = self._rows.select(F.size("vector"), norm).union(self.queries.select(F.size("vector"), F.lit(0.0)))
-        dimensions, self._max_norm = extents.toDF("size", "norm").agg(F.max("size"), F.max("norm")).first()
+        extents = self.rows.unionByName(self.queries, allowMissingColumns=True)
+        dimensions, self._max_norm = extents.agg(F.max(F.size("vector")), F.max("norm")).first()
         self._dimensions = dimensions or 1
+        self._task_rows = max(settings.task_numbers // max(self._dimensions, k), 1)
+
+    def tuning_queries(self) -> DataFrame:
+        """The sample of the queries on which the slots are tuned."""
+        return sample_exactly(self.queries, self._settings.tuning_queries, "id")
 
-    def tuned_hashing(self) -> Hashing | None:
-        """Hash functions that reach the wanted recall on a sample of the queries; None if there is nothing to find."""
+    def tuned_index(self) -> BucketIndex | None:
+        """An index that reaches the wanted recall on the `tuning_queries`; None if they have nothing to find."""
         settings = self._settings
-        sample, count = materialize_with_total(sample_exactly(self.queries, settings.tuning_queries, "id"))
+        shrinkage = F.log(_NORM_RATIO, F.try_divide(F.lit(self._max_norm), F.col("norm")))
+        rows = self.rows.withColumn("norms", F.least(F.floor(shrinkage), F.lit(_MAX_NORM_RANGES - 1)))
+        sample, count = materialize_with_total(self.tuning_queries())
         # At most tuning_queries times k pairs.
-        truth = as_lookup(self.run(sample, count).select("query_id", F.col("vec_id").alias("id")))
-        pairs = self._rows.join(truth, "id").join(F.broadcast(sample.toDF("query_id", "query")), "query_id").toArrow()
+        truth = as_lookup(self.exactly(sample, count).select("query_id", F.col("vec_id").alias("id")))
+        pairs = rows.join(truth, "id").join(F.broadcast(sample.toDF("query_id", "query")), "query_id").toArrow()
         if not len(pairs):
             return None
-        hashing = Hashing.draw(
-            self._dimensions, self._max_norm, settings.tables, settings.hashes, settings.probes, settings.seed
-        )
-        queries, neighbours = (_matrix(pairs[name], self._dimensions) for name in ("query", "vector"))
-        return narrowest_slots(hashing, queries, neighbours, settings.recall)
-
-    def run(self, queries: DataFrame, query_count: int, hashing: Hashing | None = None) -> DataFrame:
-        """The best rows among each query's candidates, which without ``hashing`` are all rows."""
-        k, dimensions = self._k, self._dimensions
-        per_task = max(self._settings.task_numbers // max(dimensions, self._settings.tables, k), 1)
-        shards = max(math.ceil(self._row_count / per_task), 1)
+        queries, neighbours = (as_doubles(pairs[name], self._dimensions) for name in ("query", "vector"))
+        drawn = Hashing.draw(self._dimensions, 1.0, settings.tables, settings.hashes, settings.probes, settings.seed)
+        longest = dict(rows.groupBy("norms").max("norm").collect())
+        hashings = {norms: drawn._replace(max_norm=norm or 1.0) for norms, norm in longest.items()}
+        widths = {
+            norms: narrowest_slots(hashings[norms], queries[own], neighbours[own], settings.recall).slot_width
+            for norms in hashings
+            if (own := pairs["norms"].to_numpy() == norms).any()
+        }
+        # A range in which the sample has no neighbour is searched as narrowly as any.
+        narrowest = min(widths.values())
+        tuned = {norms: own._replace(slot_width=widths.get(norms, narrowest)) for norms, own in hashings.items()}
+        return BucketIndex(rows.drop("norm"), self._row_count, tuned, self._dimensions, self._task_rows)
+
+    def exactly(self, queries: DataFrame, query_count: int) -> DataFrame:
+        """The best of all rows for some queries. Each block of them visits each shard of the rows."""
+        shards = max(math.ceil(self._row_count / self._task_rows), 1)
+        blocks = max(math.ceil(query_count / self._task_rows), 1)
         cores = queries.sparkSession.sparkContext.defaultParallelism
-        blocks = max(math.ceil(query_count / per_task), min(math.ceil(cores / shards), query_count), 1)
+        shards = max(shards, math.ceil(cores / blocks))
         tasks = min(4 * shards * blocks, _MAX_TASKS_PER_CORE * cores)
 
         def dealt(df: DataFrame, own: str, own_count: int, other: str, other_count: int):
@@ -130,19 +153,17 @@ class _Search:
             # The work is heavy for its bytes, so the partitions must not be merged by size.
             return copies.repartition(tasks, "shard", "block").groupBy("shard", "block")
 
-        cells = dealt(self._rows, "shard", shards, "block", blocks).cogroup(
+        cells = dealt(self.rows, "shard", shards, "block", blocks).cogroup(
             dealt(queries, "block", blocks, "shard", shards)
         )
-        found = cells.applyInArrow(
-            lambda shard, block: _search_shard(shard, block, k, dimensions, hashing),
-            "query_id long, vec_id long, score double",
-        )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        k, dimensions = self._k, self._dimensions
+        return top_ranks(cells.applyInArrow(lambda shard, block: _search_shard(k, dimensions, shard, block), FOUND), k)
 
 
 def _usable(df: DataFrame, vec_id: str, vector: str) -> DataFrame:
-    rows = df.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
+    # Single precision travels as it is, and is widened without loss where it is used.
+    kind = "array<float>" if df.select(vector).dtypes[0][1] == "array<float>" else "array<double>"
+    rows = df.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).cast(kind).alias("vector"))
     # Spark orders NaN above infinity.
     largest = F.greatest(F.array_max("vector"), -F.array_min("vector"))
     complete = F.size(F.array_compact("vector")) == F.size("vector")
@@ -150,31 +171,6 @@ def _usable(df: DataFrame, vec_id: str, vector: str) -> DataFrame:
     return usable.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
-def _matrix(vectors: pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    components = from_lists(vectors.combine_chunks())
-    matrix = np.zeros((len(vectors), dimensions))
-    matrix[np.arange(dimensions) < components.lengths[:, None]] = components.values
-    return matrix
-
-
-def _search_shard(shard: pa.Table, block: pa.Table, k: int, dimensions: int, hashing: Hashing | None) -> pa.Table:
-    if not len(shard) or not len(block):
-        return _FOUND.empty_table()
-    rows, queries = _matrix(shard["vector"], dimensions), _matrix(block["vector"], dimensions)
-    ids, query_ids = shard["id"].to_numpy(), block["id"].to_numpy()
-    candidate_sets = HashTables(hashing, rows).candidates(queries) if hashing else repeat(np.arange(len(rows)))
-    margins = 1e-12 * np.linalg.norm(rows, axis=1).max() * np.linalg.norm(queries, axis=1)
-
-    found_ids, found_scores = [], []
-    for query_id, query, margin, candidates in zip(query_ids, queries, margins, candidate_sets):
-        candidates = candidates[ids[candidates] != query_id]
-        if len(candidates) > k:
-            rough = rows.take(candidates, axis=0) @ query
-            candidates = candidates[rough >= np.partition(rough, -k)[-k] - margin]
-        # Summing from left to right gives equal vectors equal scores, which a matrix product does not promise.
-        scores = np.cumsum(rows[candidates] * query, axis=1)[:, -1]
-        best = np.lexsort((ids[candidates], -scores))[:k]
-        found_ids.append(ids[candidates[best]])
-        found_scores.append(scores[best])
-    asked = np.repeat(query_ids, list(map(len, found_ids)))
-    return pa.table([asked, np.concatenate(found_ids), np.concatenate(found_scores)], _FOUND)
+def _search_shard(k: int, dimensions: int, shard: pa.Table, block: pa.Table) -> pa.Table:
+    everything = [np.arange(len(shard))] * len(block)
+    return best_candidates(shard["id"].to_numpy(), as_doubles(shard["vector"], dimensions), block, everything, k)

@@ -5,9 +5,10 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from aerolag.llm.multiprobe import Hashing, HashTables, narrowest_slots, probe_order
-from aerolag.llm.neighbours import SearchSettings, exact_neighbours, nearest_neighbours, recall
+from aerolag.llm.multiprobe import Hashing, narrowest_slots, probe_order
+from aerolag.llm.neighbours import Search, SearchSettings, exact_neighbours, nearest_neighbours, recall
 from aerolag.llm.queries import embedding_neighbours
 from aerolag.operators.reshape import summary_table
 from tests.llm.corpora import with_working_names
@@ -20,6 +21,25 @@ def true_neighbours(vectors, query, k):
     return [(int(at), scores[at]) for at in np.lexsort((np.arange(len(scores)), -scores)) if at != query][:k]
 
 
+def clustered(clusters):
+    """Unit vectors in groups of twenty."""
+    draw = np.random.default_rng(4)
+    vectors = np.repeat(draw.standard_normal((clusters, 32)), 20, axis=0)
+    vectors += 0.3 * draw.standard_normal(vectors.shape)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def candidates_per_query(spark, vectors):
+    """How many distinct rows a query meets on average, and how many buckets it travels to."""
+    table = summary_table(spark, enumerate(vectors.tolist()), SCHEMA)
+    search = Search(table, table.where("vec_id % 20 = 0"), 10, "vec_id", "embedding", SearchSettings())
+    index = search.tuned_index()
+    members = index.hashed.select(F.col("id").alias("row"), F.explode("buckets").alias("bucket"))
+    met = index.probes(search.queries).join(members, "bucket")
+    counts = met.agg(F.count_distinct("id", "row"), F.count_distinct("id", "bucket")).first()
+    return np.array(counts) / search.query_count
+
+
 def test_recall_and_scores_on_the_sample_vectors(spark, large_dir):
     table = pd.read_parquet(f"{large_dir}/embeddings.parquet").sort_values("vec_id")
     vectors = np.stack(table["embedding"]).astype(float)
@@ -33,6 +53,30 @@ def test_recall_and_scores_on_the_sample_vectors(spark, large_dir):
     assert hits / len(found) >= 0.93
 
 
+def test_queries_that_the_slots_were_not_tuned_on_reach_the_recall(spark, large_dir):
+    table = spark.read.parquet(f"{large_dir}/embeddings.parquet")
+    queries = table.where("vec_id % 2 = 1")
+    tuned_on = Search(table, queries, 20, "vec_id", "embedding", SearchSettings()).tuning_queries()
+    others = queries.join(tuned_on, queries["vec_id"] == tuned_on["id"], "anti")
+    assert others.count() == 800
+    assert recall(nearest_neighbours(table, queries, 20), exact_neighbours(table, others, 20)) >= 0.93
+
+
+def test_the_work_for_a_query_hardly_grows_with_a_clustered_table(spark):
+    small, large = (candidates_per_query(spark, clustered(clusters)) for clusters in (200, 1600))
+    assert small[0] < 0.02 * 4000 and (large < 2 * small).all()
+
+
+def test_one_long_vector_is_found_and_does_not_blur_the_index(spark):
+    vectors = clustered(200)
+    vectors[1] *= 10
+    assert candidates_per_query(spark, vectors)[0] < 0.02 * len(vectors)
+    table = summary_table(spark, enumerate(vectors.tolist()), SCHEMA)
+    queries = table.where("vec_id % 4 = 0")
+    found, exact = nearest_neighbours(table, queries, 10), exact_neighbours(table, queries, 10)
+    assert recall(found, exact) >= 0.9 and recall(found, exact.where("vec_id = 1")) >= 0.9
+
+
 def test_shards_unequal_lengths_and_a_hot_vector_keep_the_recall(spark):
     draw = np.random.default_rng(3)
     vectors = draw.standard_normal((1500, 16)) * draw.lognormal(0, 0.5, (1500, 1))
@@ -64,16 +108,14 @@ def test_probes_start_at_home_and_never_cross_both_borders_of_a_slot():
 
 
 def test_clustered_vectors_need_few_candidates_and_probes_add_recall():
-    draw = np.random.default_rng(4)
-    vectors = np.repeat(draw.standard_normal((200, 32)), 20, axis=0) + 0.3 * draw.standard_normal((4000, 32))
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    queries = np.arange(0, 4000, 40)
+    vectors, queries = clustered(200), np.arange(0, 4000, 40)
     truth = np.array([[at for at, _ in true_neighbours(vectors, query, 10)] for query in queries])
     hashing = Hashing.draw(32, 1.0, tables=8, hashes=12, probes=64, seed=1)
     hashing = narrowest_slots(hashing, vectors[queries.repeat(10)], vectors[truth.ravel()], 0.95)
 
     def recall_and_share(chosen):
-        found = list(HashTables(chosen, vectors).candidates(vectors[queries]))
+        keys, probed = chosen.row_keys(vectors), [chosen.probe_keys(vectors[queries], table) for table in range(8)]
+        found = [np.flatnonzero(np.isin(keys, own).any(axis=0)) for own in np.hstack(probed)]
         return np.mean([np.isin(own, seen) for own, seen in zip(truth, found)]), np.mean(list(map(len, found))) / 4000
 
     probed_recall, share = recall_and_share(hashing)
