@@ -165,13 +165,13 @@ def whitening_report(spark: SparkSession, data_dir: str) -> DataFrame:
         identity_error = whitening.identity_error(distinct)
         deviation = _scaled_deviation(distinct, whitening.covariance.count)
     measured = whitening.transform(rows.withColumn("deviation", deviation))
-    return measured.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+    return measured.select("*", F.posexplode(F.lit(whitening.explained)).alias("at", "explained")).select(
         "vec_id",
         (F.col("at") + 1).alias("component"),
         F.lit(whitening.covariance.count).cast("long").alias("n"),
         "deviation",
-        "whitened",
-        F.get(F.lit(whitening.explained), "at").alias("explained"),
+        F.get("whitened", "at").alias("whitened"),
+        "explained",
         F.lit(identity_error).alias("identity_error"),
     )
 

@@ -20,7 +20,9 @@ _NUMBERS_AT_ONCE = 2**18
 
 def finite_vectors(df: DataFrame, vector: str) -> DataFrame:
     """The rows whose vector is not null and holds neither null, NaN nor infinity."""
-    return df.where(F.forall(vector, lambda entry: (entry > -math.inf) & (entry < math.inf)))
+    # A search that finds nothing in an array with a null gives null, which drops that row too.
+    above, below, undefined = (F.array_contains(vector, odd) for odd in (math.inf, -math.inf, math.nan))
+    return df.where(~(above | below | undefined))
 
 
 def longest_length(df: DataFrame, vector: str) -> int:
@@ -29,9 +31,13 @@ def longest_length(df: DataFrame, vector: str) -> int:
 
 
 def on_grid(vector: str, scale: int, length: int, offset: int = 0) -> Column:
-    """The vector, filled up with zeros to ``length``, with each entry as the long ``floor(scale * c) + offset``."""
+    """The vector, filled up with zeros to ``length``, with each entry as the long ``floor(scale * c) + offset``.
+
+    The floor stops at 2 ** 61 on either side, so that no entry, and no difference of two, overflows.
+    """
     filled = F.concat(F.col(vector).cast("array<double>"), F.array_repeat(F.lit(0.0), length - F.size(vector)))
-    return F.transform(filled, lambda entry: F.floor(entry * scale) + offset)
+    bound = F.lit(2**61)
+    return F.transform(filled, lambda entry: F.greatest(F.least(F.floor(entry * scale), bound), -bound) + offset)
 
 
 def as_matrix(vectors: pa.Array, length: int) -> np.ndarray:
@@ -63,7 +69,7 @@ def sum_over_vectors(vectors: DataFrame, length: int, function: Callable[[np.nda
     """The sum of ``function`` over matrices that together hold a table's only column, of doubles or of longs.
 
     ``function`` returns an array of that type whose shape does not depend on the rows. Each task adds up its own
-    arrays and Spark adds the tasks' cell by cell, so the driver receives a single one.
+    arrays and Spark adds the tasks' cell by cell, so only a single one is collected.
     """
     kind = vectors.schema[0].dataType.elementType.simpleString()
     zeros = np.zeros_like(function(np.zeros((1, length), np.float64 if kind == "double" else np.int64)))

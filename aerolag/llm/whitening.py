@@ -1,18 +1,19 @@
 """Whitening embeddings: projecting them on their principal components, each scaled to a variance of one.
 
 Spark sums the covariance in two passes, the second around the mean of the first, so that a large common offset costs
-no precision. The driver receives only that matrix, whose size does not depend on the number of rows, and decomposes it
+no precision. Only that matrix, whose size does not depend on the number of rows, is collected. It is decomposed
 in mixed precision (`aerolag.llm.eigen`). Applying the result needs no shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolag.llm.arrays import to_lists
@@ -23,6 +24,8 @@ from aerolag.llm.vectors import add_from_vectors, finite_vectors, sum_over_vecto
 # The covariance of this many dimensions takes 128 MiB.
 MAX_DIMENSIONS = 4096
 
+Transform = Callable[[np.ndarray], np.ndarray]
+
 
 class Covariance(NamedTuple):
     """The covariance ``matrix`` of ``count`` vectors, with that divisor.
@@ -55,18 +58,21 @@ class Whitening:
         Rows whose vector is null or holds a null or non-finite entry are dropped. Shorter vectors are filled up with
         zeros, and equal vectors get equal results.
         """
-        _, centre, drift, _ = self.covariance
-        scaled = self.axes / np.sqrt(np.where(self.variances > 0, self.variances, np.inf))
-        doubles, project = F.col(vector).cast("array<double>"), partial(_project, centre, drift, scaled)
-        return add_from_vectors(finite_vectors(df, vector), doubles, len(centre), "whitened array<double>", project)
+        whiten, schema = partial(_as_column, self._projection()), "whitened array<double>"
+        return add_from_vectors(finite_vectors(df, vector), _doubles(vector), len(self.axes), schema, whiten)
 
     def identity_error(self, df: DataFrame, vector: str = "embedding") -> float:
         """How far these vectors are from white once transformed, measured on all of them.
 
         It is the largest absolute entry of their covariance minus the identity, over the components with variance.
         """
-        measured = covariance(self.transform(df.select(vector), vector), "whitened")
-        return float(np.abs(measured.matrix - np.diag(self.variances > 0)).max(initial=0)) if measured.count else 0.0
+        vectors = finite_vectors(df, vector).select(_doubles(vector))
+        count, _, matrix = _moments(vectors, len(self.axes), self._projection())
+        return float(np.abs(matrix - np.diag(self.variances > 0)).max(initial=0)) if count else 0.0
+
+    def _projection(self) -> Transform:
+        scaled = self.axes / np.sqrt(np.where(self.variances > 0, self.variances, np.inf))
+        return partial(_project, self.covariance.centre, self.covariance.drift, scaled)
 
 
 def fit_whitening(df: DataFrame, components: int, vector: str = "embedding") -> Whitening:
@@ -89,24 +95,36 @@ def covariance(df: DataFrame, vector: str = "embedding") -> Covariance:
 
     A vector that is null or holds a null or non-finite entry is left out. Shorter ones are filled up with zeros.
     """
-    vectors = finite_vectors(df, vector).select(F.col(vector).cast("array<double>").alias("vector"))
+    vectors = finite_vectors(df, vector).select(_doubles(vector).alias("vector"))
     count, length = vectors.agg(F.count("*"), F.zeroifnull(F.max(F.size("vector")))).first()
     if length > MAX_DIMENSIONS:
         raise ValueError(f"A covariance may have {MAX_DIMENSIONS} dimensions, got a vector of {length}")
-    divisor = max(count, 1)
-    centre = sum_over_vectors(vectors, length, partial(np.sum, axis=0)) / divisor
-    moments = sum_over_vectors(vectors, length, partial(_centred_sums, centre)) / divisor
-    drift = moments[0]
-    return Covariance(count, centre, drift, moments[1:] - np.outer(drift, drift))
+    centre = sum_over_vectors(vectors, length, partial(np.sum, axis=0)) / max(count, 1)
+    _, drift, matrix = _moments(vectors, length, partial(np.add, -centre))
+    return Covariance(count, centre, drift, matrix)
+
 
+def _doubles(vector: str) -> Column:
+    return F.col(vector).cast("array<double>")
 
-def _centred_sums(centre: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """The sum of the centred vectors, above the sums of their products."""
-    centred = vectors - centre
-    return np.vstack([centred.sum(axis=0), centred.T @ centred])
 
+def _moments(vectors: DataFrame, length: int, centring: Transform) -> tuple[int, np.ndarray, np.ndarray]:
+    """In one pass the count, mean and covariance of vectors under a transform that brings their mean close to zero."""
 
-def _project(centre: np.ndarray, drift: np.ndarray, scaled_axes: np.ndarray, vectors: np.ndarray) -> Columns:
+    def products(matrix: np.ndarray) -> np.ndarray:
+        with_ones = np.column_stack([np.ones(len(matrix)), centring(matrix)])
+        return with_ones.T @ with_ones
+
+    sums = sum_over_vectors(vectors, length, products)
+    means = sums / max(sums[0, 0], 1)
+    return int(sums[0, 0]), means[0, 1:], means[1:, 1:] - np.outer(means[0, 1:], means[0, 1:])
+
+
+def _project(centre: np.ndarray, drift: np.ndarray, scaled_axes: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     # Unlike a matrix product, einsum rounds a row alike wherever it stands in the batch.
-    whitened = np.einsum("rd,dc->rc", vectors - centre - drift, scaled_axes)
-    return {"whitened": to_lists(whitened.ravel(), np.arange(len(vectors) + 1) * scaled_axes.shape[1])}
+    return np.einsum("rd,dc->rc", vectors - centre - drift, scaled_axes)
+
+
+def _as_column(projection: Transform, vectors: np.ndarray) -> Columns:
+    whitened = projection(vectors)
+    return {"whitened": to_lists(whitened.ravel(), np.arange(len(vectors) + 1) * whitened.shape[1])}
