@@ -11,6 +11,9 @@ import numpy as np
 
 from aerolag.llm.arrays import changes
 
+# The first coefficients are compared for every entry, since fewer would rule out too few to repay the bookkeeping.
+_FOR_ALL_ENTRIES = 2
+
 
 def padded_length(length: int) -> int:
     """The smallest power of two that holds ``length`` numbers."""
@@ -36,17 +39,18 @@ def nearest_entries(points: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray
     def scaled_distances(rows: np.ndarray, chosen: np.ndarray) -> np.ndarray:
         return np.square(points[rows] - entries[chosen]).sum(axis=1)
 
-    running = np.square(points[:, :1] - entries[:, 0])
+    point_waves, entry_waves = np.ascontiguousarray(points.T), np.ascontiguousarray(entries.T)
+    running = sum(np.square(own[:, None] - theirs) for own, theirs in zip(point_waves[:_FOR_ALL_ENTRIES], entry_waves))
     bounds = scaled_distances(np.arange(len(points)), running.argmin(axis=1))
     rows, alive = np.nonzero(running <= bounds[:, None])
     running = running[rows, alive]
-    for done in range(2, points.shape[1] + 1):
-        running += np.square(points[rows, done - 1] - entries[alive, done - 1])
+    for done in range(_FOR_ALL_ENTRIES + 1, points.shape[1] + 1):
+        running += np.square(point_waves[done - 1].take(rows) - entry_waves[done - 1].take(alive))
         if done.bit_count() == 1:
             leaders = _leaders(rows, running)
             bounds = np.minimum(bounds, scaled_distances(rows[leaders], alive[leaders]))
         # An entry that only reaches the bound stays, since it may win the tie.
-        within = running <= bounds[rows]
+        within = np.flatnonzero(running <= bounds.take(rows))
         rows, alive, running = rows[within], alive[within], running[within]
     winners = _leaders(rows, running)
     return alive[winners], running[winners] // points.shape[1]
