@@ -2,11 +2,14 @@
 
 This file belongs to `aerolag.llm`. A stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder
 of the tables ``labels`` and ``benchmark``. All but the last return the columns that they were given, whatever those
-are called. An empty table passes through every stage.
+are called. An empty table passes through every stage. Every stage reads a text whole, however long: one of 20 MB takes
+about 550 MB of a task's memory in the first two stages, and about 300 MB in the others.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from aerolag.llm.decontamination import drop_contaminated
 from aerolag.llm.queries import TOXIC_FROM, toxicity_model, vocabulary_path
 from aerolag.llm.rows import with_others_hidden
 from aerolag.llm.simhash import drop_near_duplicates
-from aerolag.llm.storage import store
+from aerolag.llm.storage import store, stored_for_now
 from aerolag.llm.substring_dedup import remove_repeated_words
 from aerolag.session import spread
 from aerolag.sources.tables import read_as_stored
@@ -68,8 +71,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and read again."""
+    """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and read again.
+
+    A stage's table is removed once the next one has been written, so at most two exist at a time.
+    """
     docs = read_as_stored(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = store(stage(spark, spread(docs, "doc_id"), sf_dir), name)
-    return docs
+    *earlier, (last_name, last_stage) = STAGES
+    with ExitStack() as tables:
+        for name, stage in earlier:
+            with tables.pop_all():
+                docs = tables.enter_context(stored_for_now(stage(spark, spread(docs, "doc_id"), sf_dir), name))
+        return store(last_stage(spark, spread(docs, "doc_id"), sf_dir), last_name)
