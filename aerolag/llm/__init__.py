@@ -4,6 +4,9 @@ Unless its docstring says otherwise, an operator returns each input row with all
 input column that has the name of an added one is replaced; no other name can clash. A null text counts as empty, and
 an empty table gives an empty result.
 
+No text is ever cut short. A very long one is handled alone and whole by one task, so its limit is that task's memory,
+and at the very most the 2 GB of a Spark value. Each operator says about how much memory a text of 20 MB takes.
+
 Nothing else in the library imports this package.
 """
 

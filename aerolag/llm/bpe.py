@@ -53,7 +53,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text", decod
 
     The ids are those of the tokenizers library without truncation, padding or special tokens added; special tokens that
     a text spells out are recognised. A null or empty text has no ids, and repeated rows get equal ones. With
-    ``decode_again`` the same pass adds the column of `decode_ids`.
+    ``decode_again`` the same pass adds the column of `decode_ids`. A text of 20 MB takes about 300 MB of memory.
     """
     shared = _broadcast_definition(docs, tokenizer_file)
     schema = "n_tokens long, ids binary" + (", decoded string" if decode_again else "")

@@ -89,8 +89,8 @@ def jaccard_classes(
 
     A text that is null or has no words has no shingles and is linked with nothing. Each row is judged by its own text,
     so a repeated row is returned again and rows that share an id need not share a class. A row with a null id passes
-    links on, but names no component and is never kept. Other columns are ignored. A text is read whole however long
-    it is, and its task needs about 30 times its size in memory.
+    links on, but names no component and is never kept. Other columns are ignored. A text of 20 MB takes about 250 MB of
+    memory, and comparing two such texts about 600 MB.
     """
     band_count, band_length = banding(similarity.percent, miss_chance)
     named = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))

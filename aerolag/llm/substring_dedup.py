@@ -37,7 +37,8 @@ def remove_repeated_words(
     """Add what is left of each text without the words of every ``window`` words that also stand anywhere else.
 
     Words are separated by ASCII white space and compared unchanged. All occurrences of a repeat go, also within one
-    text, and repeated rows are copies of each other. Ids may be null or repeat.
+    text, and repeated rows are copies of each other. Ids may be null or repeat. A text of 20 MB takes about 250 MB of
+    memory, and more if much of it repeats; its runs are gathered in one row, which its own length bounds.
 
     - ``n_words`` and ``n_removed``.
     - ``spans``: the maximal runs of removed words, as half-open ranges.

@@ -45,7 +45,8 @@ def remove_repeated_bytes(
     """Add what is left of each text without every string of ``length`` UTF-8 bytes that also starts anywhere else.
 
     All occurrences of a repeat go, also overlapping ones within one text, and repeated rows are copies of each other.
-    No match crosses from one text into another. Ids may be null or repeat.
+    No match crosses from one text into another. Ids may be null or repeat. A text of 20 MB takes about 1.1 GB of
+    memory; its runs are gathered in one row, which its own length bounds.
 
     - ``n_bytes`` and ``n_removed``.
     - ``spans``: the maximal runs of removed bytes, as half-open ranges.

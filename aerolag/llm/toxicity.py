@@ -95,7 +95,8 @@ class ToxicityModel:
         - ``evidence``: the sum of their normalised scores or, without any, that of the best segment.
         - ``toxicity``: the probability that they earn the label 1. It is 0 for a text that is null or has no words.
 
-        The result depends on the text alone, so repeated rows get equal results.
+        The result depends on the text alone, so repeated rows get equal results. A text of 20 MB takes about 550 MB of
+        memory.
         """
         scanned = _scan(docs, F.make_valid_utf8(text), F.lit(0), [self.words], self.law)
         probability = 1 / (1 + F.exp(-self.slope * F.asinh("evidence") - self.intercept))
