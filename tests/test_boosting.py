@@ -232,6 +232,31 @@ def test_the_classifier_can_leave_out_flights_without_a_delay(spark, awkward_dir
     assert dict(scored.select("flight_id", "label").collect()) == (delays > 0).to_dict()
 
 
+def test_a_model_without_any_split_is_saved_and_predicts_its_start(spark, tmp_path):
+    rows, output = spark.range(50).selectExpr("id", "double(NULL) AS x", "7 AS y"), JobOutput(spark, tmp_path)
+    Booster(rows, ["x"], "y", F.col("id") < 9, fill_gaps=True).fit(SquaredError(), BRIEF).save(output)
+    assert predictions_by_x(TreeModel.load(spark, output.folder("model").latest()), rows) == {None: 7}
+
+
+def test_a_saved_model_keeps_its_fill_values_and_scores_a_stream(spark, tmp_path):
+    output = JobOutput(spark, tmp_path)
+    rows = output.write_table("rows", waves(spark).withColumn("y", F.expr("int(y > 2)")))
+    booster = Booster(rows, list("abc"), "y", F.col("id") % 4 == 0, fill_gaps=True)
+    fit = booster.fit(Logistic(), replace(BRIEF, feature_share=1.0))
+    fit.save(output)
+    stream = spark.readStream.schema(rows.schema).parquet(output.folder("rows").latest())
+    writer = TreeModel.load(spark, output.folder("model").latest()).transform(stream).writeStream
+    query = writer.trigger(availableNow=True).start(output.path("scored"), checkpointLocation=output.path("progress"))
+    assert query.awaitTermination(120)
+    assert as_tuples(spark.read.parquet(output.path("scored"))) == as_tuples(fit.model.transform(rows))
+
+
+@pytest.mark.parametrize("change", [{"leaf_penalty": -1}, {"min_curvature": 0}, {"row_share": 0}, {"max_depth": 0}])
+def test_impossible_settings_are_refused(change):
+    with pytest.raises(ValueError):
+        BoostingSettings(**change)
+
+
 def test_nothing_to_learn_from_is_an_error(spark):
     with pytest.raises(ValueError, match="no labelled rows"):
         Booster(spark.range(5).selectExpr("id", "double('NaN') AS y"), ["id"], "y", F.lit(False))

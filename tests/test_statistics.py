@@ -9,7 +9,7 @@ import pytest
 
 from aerolag.functions.columns import named
 from aerolag.operators.cleaning import fill_missing, fit_fences, fit_means, remove_outliers
-from aerolag.operators.correlation import correlation_matrix
+from aerolag.operators.correlation import correlate_with, correlation_matrix
 from aerolag.operators.moments import pair_moments
 from aerolag.operators.quantiles import exact_quantiles
 from aerolag.operators.scaling import Scaler
@@ -144,3 +144,16 @@ def test_normal_quantiles_match_numpy(spark, awkward_dir):
     np.testing.assert_allclose(found["probability"], np.arange(1, 100) / 100)
     np.testing.assert_allclose(found["quantile"], np.quantile(delays, found["probability"]), atol=1e-9)
     np.testing.assert_allclose(found["normal_quantile"].map(normal.cdf), found["probability"])
+
+
+def test_a_constant_has_no_correlation_with_the_target_however_its_rows_are_divided(spark):
+    columns = {
+        "constant": "0.1D",
+        "far_off": "737000D + id % 2",
+        "where_target_is_constant": "if(id % 2 = 0, id, NULL)",
+        "once": "if(id = 5, 1D, double('NaN'))",
+    }
+    named = [f"{value} AS {name}" for name, value in columns.items()]
+    rows = spark.range(0, 999, 1, 13).selectExpr(*named, "0.7D - id % 2 AS target")
+    found = {name: figures for name, *figures in correlate_with(rows, list(columns), "target").collect()}
+    assert found == dict(zip(columns, [[999, None], [999, pytest.approx(-1)], [500, None], [1, None]]))
