@@ -48,18 +48,20 @@ class BucketIndex:
         self.hashed = materialize(rows.mapInArrow(partial(_hashed_rows, hashings, dimensions), schema))
         slices = F.ceil(F.count("*") * _SLICES_PER_PAGE / page_rows).alias("slices")
         self.buckets = as_lookup(self.hashed.select(F.explode("buckets").alias("bucket")).groupBy("bucket").agg(slices))
+        # These are far fewer, so the rows seldom need a shuffle to learn their slices.
+        self._crowded = as_lookup(self.buckets.where("slices > 1"))
 
     def probes(self, queries: DataFrame) -> DataFrame:
         """Each query's ``id`` with every ``bucket`` that it probes and that holds rows."""
         probing = partial(_probed_buckets, self._hashings, self._dimensions)
-        # A query makes thousands of probes, so its bytes say nothing about the work.
+        # A query makes many probes, so its bytes say nothing about the work.
         probes = queries.repartition(self._pages, "id").mapInArrow(probing, "id long, bucket long")
         return probes.join(self.buckets, "bucket")
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """The `top_ranks` among the rows in all buckets that each query probes."""
-        placed = self.hashed.withColumn("bucket", F.explode("buckets")).join(self.buckets, "bucket")
-        home = self._page(F.pmod(F.xxhash64("id"), "slices"))
+        placed = self.hashed.withColumn("bucket", F.explode("buckets")).join(self._crowded, "bucket", "left")
+        home = self._page(F.zeroifnull(F.pmod(F.xxhash64("id"), "slices")))
         residents = placed.select(home, F.lit(False).alias("asks"), "id", "vector", F.array("bucket").alias("buckets"))
 
         sliced = self.probes(queries).withColumn("slice", F.explode(F.expr("sequence(0L, slices - 1)")))

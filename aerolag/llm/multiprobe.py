@@ -81,3 +81,10 @@ def narrowest_slots(hashing: Hashing, queries: np.ndarray, neighbours: np.ndarra
             found |= (trial.probe_keys(distinct, table)[query_of] == keys[:, None]).any(axis=1)
         narrow, wide = (narrow, trial.slot_width) if found.mean() >= recall else (trial.slot_width, wide)
     return hashing._replace(slot_width=wide)
+
+
+def rows_met(hashing: Hashing, queries: np.ndarray, rows: np.ndarray) -> float:
+    """How many of these rows lie in the buckets that one of these queries probes, on average and with repeats."""
+    keys = np.sort(hashing.row_keys(rows), axis=None)
+    probed = np.hstack([hashing.probe_keys(queries, table) for table in range(len(hashing.shifts))])
+    return (np.searchsorted(keys, probed, "right") - np.searchsorted(keys, probed)).sum() / len(queries)

@@ -9,14 +9,16 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolag.llm.bucket_index import FOUND, BucketIndex, as_doubles, best_candidates, top_ranks
-from aerolag.llm.multiprobe import Hashing, narrowest_slots
+from aerolag.llm.multiprobe import Hashing, narrowest_slots, rows_met
 from aerolag.llm.storage import materialize, materialize_with_total
 from aerolag.operators.joins import as_lookup
 from aerolag.operators.sampling import sample_exactly
@@ -24,6 +26,10 @@ from aerolag.operators.sampling import sample_exactly
 # The longest row of a range is at most this many times as long as the shortest, except in the last range.
 _NORM_RATIO = 1.5
 _MAX_NORM_RANGES = 16
+# The work of an index is estimated on this many rows. It is counted in scored rows: a probe has to be shuffled and
+# joined, and one that finds its bucket sends the whole query there.
+_ROWS_FOR_WORK = 4096
+_WORK_OF_A_PROBE, _WORK_OF_A_VISIT = 40, 400
 # A task works through its pairs of a shard and a block one at a time, so fewer tasks need no more memory.
 _MAX_TASKS_PER_CORE = 16
 
@@ -33,7 +39,8 @@ class SearchSettings:
     """The shape of the index, and how much a task holds.
 
     The slots are made just wide enough to reach ``recall`` on at most ``tuning_queries`` queries, whose true neighbours
-    are found by brute force. The rows that a task holds at a time have about ``task_numbers`` components in all.
+    are found by brute force. Twice the ``hashes`` and fewer ``probes`` are tried too, and the shape that reaches the
+    recall with the least work is used. The rows that a task holds at a time have about ``task_numbers`` components.
     """
 
     tables: int = 8
@@ -100,7 +107,7 @@ class Search:
             raise ValueError(f"At least one neighbour must be asked for, got {k}")
         self._k, self._settings = k, settings
         # Ties go to the smaller id, so only the first k copies of a vector can be found, or the next if one is asking.
-        copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+        copy = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id"))
         findable = _usable(rows, vec_id, vector).withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
         norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + F.pow(value, 2)))
         self.rows, self._row_count = materialize_with_total(findable.withColumn("norm", norm))
@@ -116,7 +123,6 @@ class Search:
 
     def tuned_index(self) -> BucketIndex | None:
         """An index that reaches the wanted recall on the `tuning_queries`; None if they have nothing to find."""
-        settings = self._settings
         shrinkage = F.log(_NORM_RATIO, F.try_divide(F.lit(self._max_norm), F.col("norm")))
         rows = self.rows.withColumn("norms", F.least(F.floor(shrinkage), F.lit(_MAX_NORM_RANGES - 1)))
         sample, count = materialize_with_total(self.tuning_queries())
@@ -125,19 +131,17 @@ class Search:
         pairs = rows.join(truth, "id").join(F.broadcast(sample.toDF("query_id", "query")), "query_id").toArrow()
         if not len(pairs):
             return None
-        queries, neighbours = (as_doubles(pairs[name], self._dimensions) for name in ("query", "vector"))
-        drawn = Hashing.draw(self._dimensions, 1.0, settings.tables, settings.hashes, settings.probes, settings.seed)
-        longest = dict(rows.groupBy("norms").max("norm").collect())
-        hashings = {norms: drawn._replace(max_norm=norm or 1.0) for norms, norm in longest.items()}
-        widths = {
-            norms: narrowest_slots(hashings[norms], queries[own], neighbours[own], settings.recall).slot_width
-            for norms in hashings
-            if (own := pairs["norms"].to_numpy() == norms).any()
+        others = sample_exactly(rows, min(_ROWS_FOR_WORK, self._task_rows), "id").toArrow()
+        longest = {norms: norm or 1.0 for norms, norm in rows.groupBy("norms").max("norm").collect()}
+        tuned = {
+            norms: self._cheapest(longest[norms], pairs.filter(own), others.filter(own), self._row_count / len(others))
+            for norms in sorted(pairs["norms"].unique().to_pylist())
+            for own in [pc.field("norms") == norms]
         }
         # A range in which the sample has no neighbour is searched as narrowly as any.
-        narrowest = min(widths.values())
-        tuned = {norms: own._replace(slot_width=widths.get(norms, narrowest)) for norms, own in hashings.items()}
-        return BucketIndex(rows.drop("norm"), self._row_count, tuned, self._dimensions, self._task_rows)
+        narrowest = min(tuned.values(), key=lambda hashing: hashing.slot_width)
+        hashings = {norms: tuned.get(norms, narrowest)._replace(max_norm=norm) for norms, norm in longest.items()}
+        return BucketIndex(rows.drop("norm"), self._row_count, hashings, self._dimensions, self._task_rows)
 
     def exactly(self, queries: DataFrame, query_count: int) -> DataFrame:
         """The best of all rows for some queries. Each block of them visits each shard of the rows."""
@@ -159,6 +163,21 @@ class Search:
         k, dimensions = self._k, self._dimensions
         return top_ranks(cells.applyInArrow(lambda shard, block: _search_shard(k, dimensions, shard, block), FOUND), k)
 
+    def _cheapest(self, max_norm: float, pairs: pa.Table, others: pa.Table, rows_per_other: float) -> Hashing:
+        """The hashing for one range of norms, from its true pairs and a sample of its rows."""
+        settings, columns = self._settings, (pairs["query"], pairs["vector"], others["vector"])
+        queries, neighbours, sampled = (as_doubles(column, self._dimensions) for column in columns)
+        # Still fewer probes need slots so wide that the unrelated rows in them soon outnumber the neighbours.
+        shapes = product((2 * settings.hashes, settings.hashes), (math.ceil(settings.probes / 4), settings.probes))
+        drawn = [Hashing.draw(self._dimensions, max_norm, settings.tables, *shape, settings.seed) for shape in shapes]
+
+        def work(hashing: Hashing) -> float:
+            met = rows_met(hashing, np.unique(queries, axis=0), sampled) * rows_per_other
+            probes = settings.tables * len(hashing.probes)
+            return met + _WORK_OF_A_PROBE * probes + _WORK_OF_A_VISIT * min(met, probes)
+
+        return min((narrowest_slots(hashing, queries, neighbours, settings.recall) for hashing in drawn), key=work)
+
 
 def _usable(df: DataFrame, vec_id: str, vector: str) -> DataFrame:
     # Single precision travels as it is, and is widened without loss where it is used.
