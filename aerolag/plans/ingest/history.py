@@ -76,7 +76,7 @@ class FlightHistory:
         logged = self._log.commit(nan_to_null(unseen.to(FLIGHTS)).write.parquet, name)
         new = self._log.read_parquet(FLIGHTS, [logged]).where(_has_key())
         dates = new.agg(F.min("fl_date"), F.max("fl_date")).first()
-        earlier = self._table.read(matching=never_broadcast(new.select(*FLIGHT_KEY)))
+        earlier = self._table.read(matching=never_broadcast(new.select(*FLIGHT_KEY).distinct()))
         singles = new.withColumns({"report_count": F.lit(1), "corrected": F.lit(False)})
         self._table.upsert(name, _combined(singles.unionByName(earlier.where(F.col("fl_date").between(*dates)))))
 
