@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from aerolag.functions.columns import number
 from aerolag.operators.cleaning import complete_rows
+from aerolag.operators.joins import never_broadcast
 from aerolag.operators.moments import ROUNDING_NOISE, pair_moments
-from aerolag.operators.reshape import aggregate_rows, as_rows, summary_table
+from aerolag.operators.reshape import as_rows, numbers_by_column, summary_table
 
 
 def pearson(products: Column, squares_a: Column, squares_b: Column) -> Column:
@@ -47,21 +48,17 @@ def correlate_with(df: DataFrame, columns: Sequence[str], target: str) -> DataFr
     """Each ``column_name`` with its ``pair_count`` and its ``correlation`` to one target.
 
     It is a single aggregate of built-in co-moments, so the work grows with the columns and not with their pairs, and
-    each task sends on one row.
+    each task sends on one row per column. The values are grouped by column within the task, because an aggregate with
+    buffers for fifty columns side by side is too wide for Spark to compile well.
     """
-    values = df.select(*[number(name).alias(f"x{at}") for at, name in enumerate(columns)], number(target).alias("y"))
-    figures = ("count", "avgx", "avgy", "sxx", "syy", "sxy")
-    sums = aggregate_rows(
-        values.where("y IS NOT NULL"),
-        (
-            {"column_name": F.lit(name), **{figure: F.expr(f"regr_{figure}(y, x{at})") for figure in figures}}
-            for at, name in enumerate(columns)
-        ),
-    )
+    values = numbers_by_column(complete_rows(df, [target]), columns, keep=[number(target).alias("y")])
+    figures = [F.expr(f"regr_{name}(y, value) AS {name}") for name in ("count", "avgx", "avgy", "sxx", "syy", "sxy")]
+    names = summary_table(df.sparkSession, enumerate(columns), "position int, column_name string")
+    sums = names.join(never_broadcast(values.groupBy("position").agg(*figures)), "position", "left")
     # Merging the means of several tasks can leave a trace of variance in a constant column.
     squares = (F.expr(f"if(s{v}{v} > count * pow({ROUNDING_NOISE} * avg{v}, 2), s{v}{v}, 0)") for v in "xy")
     correlation = pearson(F.col("sxy"), *squares)
-    return sums.select("column_name", F.col("count").alias("pair_count"), correlation.alias("correlation"))
+    return sums.select("column_name", F.zeroifnull("count").alias("pair_count"), correlation.alias("correlation"))
 
 
 def rank_by_correlation(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
