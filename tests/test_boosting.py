@@ -128,9 +128,9 @@ def test_thresholds_avoid_unsampled_values_and_rounding_noise():
     assert np.ptp(np.bincount(to_bins(values, bin_floors(values, 32)))[2:]) <= 2
 
 
-@pytest.mark.parametrize(("branch_rows", "merged_at_once"), [(0, 16), (200, 2)])
+@pytest.mark.parametrize(("branch_rows", "gathered_bytes"), [(0, 2**25), (200, 0)])
 def test_the_trees_are_the_same_wherever_histograms_are_merged_and_branches_finished(
-    spark, monkeypatch, branch_rows, merged_at_once
+    spark, monkeypatch, branch_rows, gathered_bytes
 ):
     def fit():
         deep = BoostingSettings(max_depth=7, max_rounds=2, leaf_penalty=1.0, feature_share=1.0)
@@ -139,7 +139,7 @@ def test_the_trees_are_the_same_wherever_histograms_are_merged_and_branches_fini
     direct = nodes_of(fit(), spark)
     monkeypatch.setattr(boosting, "_MAX_ROWS_PER_TASK", 450)
     monkeypatch.setattr(tree_growth, "MAX_BRANCH_ROWS", branch_rows)
-    monkeypatch.setattr(tree_growth, "MERGED_AT_ONCE", merged_at_once)
+    monkeypatch.setattr(tree_growth, "MAX_GATHERED_BYTES", gathered_bytes)
     assert nodes_of(fit(), spark) == [pytest.approx(node, abs=1e-9) for node in direct]
 
 
