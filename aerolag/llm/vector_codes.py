@@ -18,8 +18,16 @@ from pyspark.sql import functions as F
 
 from aerolag.llm.arrays import from_binary, to_binary, to_lists
 from aerolag.llm.batches import Columns, add_columns
-from aerolag.llm.vectors import add_from_vectors, as_matrix, finite_vectors, longest_length, on_grid, sum_over_vectors
-from aerolag.llm.walsh import nearest_entries, padded_length
+from aerolag.llm.vectors import (
+    Grid,
+    add_from_vectors,
+    as_matrix,
+    doubles,
+    finite_vectors,
+    longest_length,
+    sum_over_vectors,
+)
+from aerolag.llm.walsh import distance_bound, nearest_entries, padded_length
 
 MAX_ENTRIES = 256
 
@@ -43,8 +51,8 @@ class Codebooks:
         shorter vectors are filled up with zeros. Codebooks without entries give no rows. Nothing is shuffled.
         """
         rows = finite_vectors(df, vector).where(F.lit(self.entries.shape[1] > 0))
-        integers = on_grid(vector, self.scale, self.length)
-        return add_from_vectors(rows, integers, self.length, "code binary, error long", partial(_codes, self.entries))
+        codes = partial(_codes, self.entries, Grid(self.scale))
+        return add_from_vectors(rows, doubles(vector), self.length, "code binary, error long", codes)
 
     def decode(self, df: DataFrame, code: str = "code") -> DataFrame:
         """Add ``decoded``, the vector that a code stands for, on the scale of the input; empty for a null code."""
@@ -71,43 +79,44 @@ def fit_codebooks(
     """
     if not (parts >= 1 and 1 <= entries <= MAX_ENTRIES):
         raise ValueError(f"Expected at least one part and 1 to {MAX_ENTRIES} entries, got {parts} and {entries}")
-    usable = finite_vectors(df, vector)
+    usable, grid = finite_vectors(df, vector), Grid(scale)
     width = max(math.ceil(longest_length(usable, vector) / parts), 1)
-    rows = usable.select(F.col(vec_id).alias("id"), on_grid(vector, scale, parts * width).alias("vector"))
+    rows = usable.select(F.col(vec_id).alias("id"), doubles(vector).alias("vector"))
     first = rows.orderBy(F.asc_nulls_last("id"), "vector").limit(entries).toArrow()["vector"].combine_chunks()
-    books = _by_part(as_matrix(first, parts * width), parts)
+    books = _by_part(grid(as_matrix(first, parts * width)), parts)
     for _ in range(rounds if len(first) else 0):
-        totals = sum_over_vectors(rows.select("vector"), parts * width, partial(_sums_by_entry, books))
+        totals = sum_over_vectors(rows.select("vector"), parts * width, partial(_sums_by_entry, books, grid))
         sums, counts = totals[:, :, :-1], totals[:, :, -1:]
         books = np.where(counts > 0, sums // np.maximum(counts, 1), books)
     return Codebooks(books, scale)
 
 
 def _by_part(vectors: np.ndarray, parts: int) -> np.ndarray:
-    return vectors.reshape(len(vectors), parts, vectors.shape[1] // parts).swapaxes(0, 1)
+    """The vectors by part, row and position. In memory the rows come last, so that every step runs along them."""
+    return np.ascontiguousarray(vectors.T).reshape(parts, vectors.shape[1] // parts, len(vectors)).swapaxes(1, 2)
 
 
-def _assign(books: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _assign(books: np.ndarray, by_part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The nearest entries and the squared distances to them, both by part and row."""
     parts, _, width = books.shape
-    largest = max(abs(int(extreme(values))) for values in (books, vectors) for extreme in (np.min, np.max))
-    if (2 * largest) ** 2 * width * max(padded_length(width), parts) >= 2**63:
-        raise OverflowError(f"A scaled component of {largest} is too large for exact distances; use a smaller scale")
-    indexes, distances = zip(*map(nearest_entries, _by_part(vectors, parts), books))
+    if distance_bound(by_part, books) * max(padded_length(width), parts) >= 2**63:
+        raise OverflowError("The scaled components are too large for exact distances; use a smaller scale")
+    indexes, distances = zip(*map(nearest_entries, by_part, books))
     return np.array(indexes), np.array(distances)
 
 
-def _sums_by_entry(books: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+def _sums_by_entry(books: np.ndarray, grid: Grid, vectors: np.ndarray) -> np.ndarray:
     """For every entry the componentwise sum of the parts nearest to it, followed by their number."""
     parts, entries, width = books.shape
-    counted = np.pad(_by_part(vectors, parts), [(0, 0), (0, 0), (0, 1)], constant_values=1)
-    totals = np.zeros((parts, entries, width + 1), np.int64)
-    np.add.at(totals, (np.arange(parts)[:, None], _assign(books, vectors)[0]), counted)
-    return totals
+    by_part, totals = _by_part(grid(vectors), parts), np.zeros((parts, width + 1, entries), np.int64)
+    for points, indexes, of_part in zip(by_part, _assign(books, by_part)[0], totals):
+        for components, total in zip([*points.T, 1], of_part):
+            np.add.at(total, indexes, components)
+    return totals.swapaxes(1, 2).copy()
 
 
-def _codes(books: np.ndarray, vectors: np.ndarray) -> Columns:
-    indexes, distances = _assign(books, vectors)
+def _codes(books: np.ndarray, grid: Grid, vectors: np.ndarray) -> Columns:
+    indexes, distances = _assign(books, _by_part(grid(vectors), len(books)))
     return {"code": to_binary(indexes.T.astype(np.uint8), np.arange(len(vectors) + 1)), "error": distances.sum(axis=0)}
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,27 @@ from aerolag.llm.arrays import from_lists
 from aerolag.llm.batches import Columns
 
 _NUMBERS_AT_ONCE = 2**18
+_GRID_BOUND = 2.0**61
+
+
+class Grid(NamedTuple):
+    """Turns each entry ``c`` of a matrix, as a double, into the long ``floor(scale * c) + offset``.
+
+    The floor stops at 2 ** 61 on either side, so that no entry, and no difference of two, overflows.
+    """
+
+    scale: int
+    offset: int = 0
+
+    def __call__(self, vectors: np.ndarray) -> np.ndarray:
+        with np.errstate(over="ignore"):
+            scaled = np.multiply(vectors, self.scale, dtype=np.float64)
+        return np.floor(scaled.clip(-_GRID_BOUND, _GRID_BOUND, out=scaled), out=scaled).astype(np.int64) + self.offset
+
+
+def doubles(vector: str) -> Column:
+    """A column of vectors with entries of any numeric type, as doubles."""
+    return F.col(vector).cast("array<double>")
 
 
 def finite_vectors(df: DataFrame, vector: str) -> DataFrame:
@@ -68,11 +90,12 @@ def add_from_vectors(
 def sum_over_vectors(vectors: DataFrame, length: int, function: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """The sum of ``function`` over matrices that together hold a table's only column, of doubles or of longs.
 
-    ``function`` returns an array of that type whose shape does not depend on the rows. Each task adds up its own
+    ``function`` returns an array of either type whose shape does not depend on the rows. Each task adds up its own
     arrays and Spark adds the tasks' cell by cell, so only a single one is collected.
     """
-    kind = vectors.schema[0].dataType.elementType.simpleString()
-    zeros = np.zeros_like(function(np.zeros((1, length), np.float64 if kind == "double" else np.int64)))
+    of_doubles = vectors.schema[0].dataType.elementType.simpleString() == "double"
+    zeros = np.zeros_like(function(np.zeros((1, length), np.float64 if of_doubles else np.int64)))
+    kind = "double" if zeros.dtype == np.float64 else "long"
 
     def task_totals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.ravel(sum(map(function, _matrices((batch[0] for batch in batches), length))))

@@ -13,6 +13,9 @@ from aerolag.llm.arrays import changes
 
 # The first coefficients are compared for every entry, since fewer would rule out too few to repay the bookkeeping.
 _FOR_ALL_ENTRIES = 2
+# The quartiles of this many coefficients divide the space into the cells that give each point its first good entry.
+_FOR_THE_GUESS = 4
+_PAIRS_IN_CACHE = 2**16
 
 
 def padded_length(length: int) -> int:
@@ -25,35 +28,65 @@ def walsh_hadamard(rows: np.ndarray) -> np.ndarray:
     size = padded_length(rows.shape[1])
     # Each step joins the transforms of two neighbouring stretches. A wave with an odd number of sign changes ends on
     # minus, so repeating it adds a change and repeating it negated adds none; with an even number it is the reverse.
-    waves = np.pad(rows, [(0, 0), (0, size - rows.shape[1])])[:, :, None]
-    while waves.shape[1] > 1:
-        first, second = waves[:, 0::2], waves[:, 1::2] * (1 - 2 * (np.arange(waves.shape[2]) % 2))
-        waves = np.stack([first + second, first - second], axis=3).reshape(*first.shape[:2], 2 * first.shape[2])
-    return waves[:, 0]
+    waves = np.zeros((size, 1, len(rows)), rows.dtype)
+    waves[: rows.shape[1], 0] = rows.T
+    while len(waves) > 1:
+        first, second = waves[0::2], waves[1::2]
+        second[:, 1::2] *= -1
+        waves = np.stack([first + second, first - second], axis=2).reshape(len(first), 2 * first.shape[1], len(rows))
+    return waves[0].T
 
 
 def nearest_entries(points: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each point the index of the nearest entry, the lowest of equals, and the squared Euclidean distance to it."""
-    points, entries = walsh_hadamard(points), walsh_hadamard(entries)
+    size = padded_length(points.shape[1])
+    # Where no distance can exceed them, 32 bits give the same result in half the memory.
+    kind = np.int32 if distance_bound(points, entries) * size < 2**31 else np.int64
+    point_waves, entry_waves = (walsh_hadamard(rows.astype(kind)).T for rows in (points, entries))
+    guesses, step = _first_guesses(point_waves, entry_waves), max(_PAIRS_IN_CACHE // len(entries), 1)
+    shares = [slice(start, start + step) for start in range(0, len(points), step)]
+    indexes, distances = zip(*(_eliminate(point_waves[:, own], entry_waves, guesses[own]) for own in shares))
+    return np.concatenate(indexes), np.concatenate(distances, dtype=np.int64) // size
 
-    def scaled_distances(rows: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-        return np.square(points[rows] - entries[chosen]).sum(axis=1)
 
-    point_waves, entry_waves = np.ascontiguousarray(points.T), np.ascontiguousarray(entries.T)
-    running = sum(np.square(own[:, None] - theirs) for own, theirs in zip(point_waves[:_FOR_ALL_ENTRIES], entry_waves))
-    bounds = scaled_distances(np.arange(len(points)), running.argmin(axis=1))
-    rows, alive = np.nonzero(running <= bounds[:, None])
-    running = running[rows, alive]
-    for done in range(_FOR_ALL_ENTRIES + 1, points.shape[1] + 1):
+def distance_bound(points: np.ndarray, entries: np.ndarray) -> int:
+    """A squared distance that none between these points and entries exceeds. Their last axis holds the components."""
+    largest = max(abs(int(extreme(values))) for values in (points, entries) for extreme in (np.min, np.max))
+    return (2 * largest) ** 2 * entries.shape[-1]
+
+
+def _first_guesses(point_waves: np.ndarray, entry_waves: np.ndarray) -> np.ndarray:
+    """For each point the entry nearest to the middle of its cell. The closer it is, the sooner others are dropped."""
+    cells, from_cells = 0, np.zeros_like(entry_waves[:1])
+    for own, theirs in zip(point_waves[:_FOR_THE_GUESS], entry_waves):
+        octiles = np.sort(theirs)[np.arange(1, 8) * len(theirs) // 8]
+        cells = 4 * cells + sum(own > quartile for quartile in octiles[1::2])
+        from_cells = (from_cells[:, None] + np.square(octiles[0::2, None] - theirs)).reshape(-1, len(theirs))
+    return from_cells.argmin(axis=1)[cells]
+
+
+def _eliminate(point_waves: np.ndarray, entry_waves: np.ndarray, guesses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest entries and their scaled distances, from coefficients that are given by sequency, then by vector."""
+
+    def scaled_distances(chosen: np.ndarray) -> np.ndarray:
+        return np.square(point_waves - entry_waves.take(chosen, axis=1)).sum(axis=0, dtype=point_waves.dtype)
+
+    bounds, running = scaled_distances(guesses), np.zeros((len(guesses), entry_waves.shape[1]), point_waves.dtype)
+    gaps = np.empty_like(running)
+    for own, theirs in zip(point_waves[:_FOR_ALL_ENTRIES], entry_waves):
+        running += np.square(np.subtract(own[:, None], theirs, out=gaps), out=gaps)
+    # An entry that only reaches the bound stays, since it may win the tie.
+    within = np.flatnonzero(running <= bounds[:, None])
+    rows = within // running.shape[1]
+    alive, running = within - rows * running.shape[1], running.take(within)
+    for done in range(_FOR_ALL_ENTRIES + 1, len(point_waves) + 1):
         running += np.square(point_waves[done - 1].take(rows) - entry_waves[done - 1].take(alive))
-        if done.bit_count() == 1:
-            leaders = _leaders(rows, running)
-            bounds = np.minimum(bounds, scaled_distances(rows[leaders], alive[leaders]))
-        # An entry that only reaches the bound stays, since it may win the tie.
+        if done.bit_count() == 1 and done < len(point_waves):
+            bounds = np.minimum(bounds, scaled_distances(alive[_leaders(rows, running)]))
         within = np.flatnonzero(running <= bounds.take(rows))
-        rows, alive, running = rows[within], alive[within], running[within]
+        rows, alive, running = rows.take(within), alive.take(within), running.take(within)
     winners = _leaders(rows, running)
-    return alive[winners], running[winners] // points.shape[1]
+    return alive[winners], running[winners]
 
 
 def _leaders(rows: np.ndarray, distances: np.ndarray) -> np.ndarray:

@@ -43,7 +43,7 @@ def test_the_waves_are_orthogonal_integers_in_sequency_order(size):
     assert np.count_nonzero(np.diff(waves), axis=1).tolist() == list(range(size))
 
 
-@given(st.integers(1, 20), st.integers(1, 30), st.sampled_from([1, 3, 200, 2**25]), st.integers(0, 999))
+@given(st.integers(1, 20), st.integers(1, 30), st.sampled_from([1, 3, 200, 5792, 2**25]), st.integers(0, 999))
 def test_elimination_keeps_the_nearest_entry_and_the_lowest_of_equals(width, entry_count, largest, seed):
     draw = np.random.default_rng(seed)
     points, entries = (draw.integers(-largest, largest, (count, width), endpoint=True) for count in (25, entry_count))
@@ -53,6 +53,15 @@ def test_elimination_keeps_the_nearest_entry_and_the_lowest_of_equals(width, ent
     assert list(zip(distances.tolist(), indexes.tolist())) == expected
 
 
+@pytest.mark.parametrize(("width", "largest"), [(4, 5792), (4, 5793), (6, 90), (48, 3)])
+def test_many_points_and_distances_at_the_edge_of_32_bits_are_exact(width, largest):
+    draw = np.random.default_rng(width)
+    points = np.vstack([draw.integers(-largest, largest, (3000, width)), np.full(width, largest)])
+    for entries in (draw.integers(-largest, largest, (64, width)), np.full((2, width), -largest)):
+        distances = np.square(points[:, None] - entries).sum(axis=2)
+        np.testing.assert_equal(nearest_entries(points, entries), (distances.argmin(axis=1), distances.min(axis=1)))
+
+
 def test_means_are_floored_downwards_and_unused_entries_stay(spark):
     rows = [(1, [-0.5]), (1, [-0.5]), (2, [9.0]), (None, [-4.0]), (0, None), (3, [-1.5]), (4, [])]
     vectors = with_working_names(summary_table(spark, rows, SCHEMA)).selectExpr("*", "'old' AS code")
