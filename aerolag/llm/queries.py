@@ -13,20 +13,20 @@ from pyspark.sql import functions as F
 
 from aerolag.llm.bpe import encode_texts
 from aerolag.llm.decontamination import find_contamination
+from aerolag.llm.grid_whitening import fit_on_grid
 from aerolag.llm.licenses import scan_licenses
 from aerolag.llm.minhash import jaccard_classes
 from aerolag.llm.neighbours import nearest_neighbours
 from aerolag.llm.quality import fit_quality
 from aerolag.llm.shingles import Similarity
 from aerolag.llm.simhash import near_duplicate_classes
-from aerolag.llm.storage import materialize, stored_for_now
+from aerolag.llm.storage import materialize
 from aerolag.llm.substring_dedup import remove_repeated_words
 from aerolag.llm.suffix_dedup import remove_repeated_bytes
 from aerolag.llm.toxicity import ToxicityModel, fit_toxicity
 from aerolag.llm.url_filter import ALLOW, BLOCK, judge_urls
 from aerolag.llm.vector_codes import fit_codebooks
-from aerolag.llm.vectors import finite_vectors, longest_length, on_grid
-from aerolag.llm.whitening import fit_whitening
+from aerolag.llm.vectors import Grid
 from aerolag.operators.joins import as_lookup
 from aerolag.session import spread
 from aerolag.sources.tables import read_as_stored
@@ -157,22 +157,17 @@ def whitening_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Entries are stored as the longs ``floor(64 * c) + 1000000``, and the fit counts each distinct vector once: ``n`` of
     them with the sums ``S``. ``deviation`` is the exact sum of ``(n * x - S) ** 2``, or null if no long can hold it.
     """
-    usable = finite_vectors(read_as_stored(spark, data_dir, "embeddings"), "embedding")
-    length = longest_length(usable, "embedding")
-    rows = usable.select("vec_id", on_grid("embedding", 64, length, offset=1_000_000).alias("embedding"))
-    with stored_for_now(rows.select("embedding").distinct(), "distinct-vectors") as distinct:
-        whitening = fit_whitening(distinct, components=16)
-        identity_error = whitening.identity_error(distinct)
-        deviation = _scaled_deviation(distinct, whitening.covariance.count)
-    measured = whitening.transform(rows.withColumn("deviation", deviation))
-    return measured.select("*", F.posexplode(F.lit(whitening.explained)).alias("at", "explained")).select(
+    vectors = read_as_stored(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    fitted = fit_on_grid(vectors, components=16, grid=Grid(scale=64, offset=1_000_000))
+    components = F.posexplode(F.lit(fitted.whitening.explained)).alias("at", "explained")
+    return fitted.transform(vectors).select("*", components).select(
         "vec_id",
         (F.col("at") + 1).alias("component"),
-        F.lit(whitening.covariance.count).cast("long").alias("n"),
+        F.lit(fitted.mean.count).cast("long").alias("n"),
         "deviation",
         F.get("whitened", "at").alias("whitened"),
         "explained",
-        F.lit(identity_error).alias("identity_error"),
+        F.lit(fitted.identity_error).alias("identity_error"),
     )
 
 
@@ -188,20 +183,6 @@ def vector_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _scaled_deviation(vectors: DataFrame, count: int) -> Column:
-    """The squared distance of an integer ``embedding`` from the mean of ``count`` vectors, times ``count`` squared."""
-    entries = vectors.select(F.posexplode("embedding").alias("at", "entry"))
-    sums = sorted(entries.groupBy("at").agg(F.sum(F.col("entry").cast("decimal(38, 0)"))).collect())
-    # With each sum as a whole mean and a remainder, no step is much larger than the result.
-    means = [F.expr("struct({}L AS whole, {}L AS rest)".format(*divmod(int(total), count))) for _, total in sums]
-    if not means:
-        return F.lit(0).cast("long")
-    gaps = F.zip_with(
-        "embedding", F.array(means), lambda x, mean: F.try_multiply(x - mean["whole"], F.lit(count)) - mean["rest"]
-    )
-    return F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
-
-
 def _id_remainder(divisor: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
 

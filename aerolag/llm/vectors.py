@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from aerolag.llm.arrays import from_lists
+from aerolag.llm.arrays import from_lists, to_lists
 from aerolag.llm.batches import Columns
 
 _NUMBERS_AT_ONCE = 2**18
@@ -43,7 +43,9 @@ def doubles(vector: str) -> Column:
 def finite_vectors(df: DataFrame, vector: str) -> DataFrame:
     """The rows whose vector is not null and holds neither null, NaN nor infinity."""
     # A search that finds nothing in an array with a null gives null, which drops that row too.
-    above, below, undefined = (F.array_contains(vector, odd) for odd in (math.inf, -math.inf, math.nan))
+    # Searching for doubles would make Spark copy a vector of floats each time.
+    odd_values = (F.lit(odd).cast("float") for odd in (math.inf, -math.inf, math.nan))
+    above, below, undefined = (F.array_contains(vector, odd) for odd in odd_values)
     return df.where(~(above | below | undefined))
 
 
@@ -52,16 +54,6 @@ def longest_length(df: DataFrame, vector: str) -> int:
     return df.agg(F.max(F.size(vector))).first()[0] or 0
 
 
-def on_grid(vector: str, scale: int, length: int, offset: int = 0) -> Column:
-    """The vector, filled up with zeros to ``length``, with each entry as the long ``floor(scale * c) + offset``.
-
-    The floor stops at 2 ** 61 on either side, so that no entry, and no difference of two, overflows.
-    """
-    filled = F.concat(F.col(vector).cast("array<double>"), F.array_repeat(F.lit(0.0), length - F.size(vector)))
-    bound = F.lit(2**61)
-    return F.transform(filled, lambda entry: F.greatest(F.least(F.floor(entry * scale), bound), -bound) + offset)
-
-
 def as_matrix(vectors: pa.Array, length: int) -> np.ndarray:
     """One row for each vector, filled up with zeros to ``length``."""
     entries = from_lists(vectors)
@@ -72,6 +64,11 @@ def as_matrix(vectors: pa.Array, length: int) -> np.ndarray:
     return matrix
 
 
+def as_vectors(matrix: np.ndarray) -> pa.Array:
+    """One vector for each row."""
+    return to_lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
 def add_from_vectors(
     df: DataFrame, vector: Column, length: int, schema: str, function: Callable[[np.ndarray], Columns]
 ) -> DataFrame:

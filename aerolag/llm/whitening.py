@@ -13,13 +13,12 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolag.llm.arrays import to_lists
 from aerolag.llm.batches import Columns
 from aerolag.llm.eigen import eigenpairs
-from aerolag.llm.vectors import add_from_vectors, finite_vectors, sum_over_vectors
+from aerolag.llm.vectors import add_from_vectors, as_vectors, doubles, finite_vectors, sum_over_vectors
 
 # The covariance of this many dimensions takes 128 MiB.
 MAX_DIMENSIONS = 4096
@@ -58,56 +57,57 @@ class Whitening:
         Rows whose vector is null or holds a null or non-finite entry are dropped. Shorter vectors are filled up with
         zeros, and equal vectors get equal results.
         """
-        whiten, schema = partial(_as_column, self._projection()), "whitened array<double>"
-        return add_from_vectors(finite_vectors(df, vector), _doubles(vector), len(self.axes), schema, whiten)
+        whiten, schema = partial(_as_column, self.projection()), "whitened array<double>"
+        return add_from_vectors(finite_vectors(df, vector), doubles(vector), len(self.axes), schema, whiten)
 
     def identity_error(self, df: DataFrame, vector: str = "embedding") -> float:
         """How far these vectors are from white once transformed, measured on all of them.
 
         It is the largest absolute entry of their covariance minus the identity, over the components with variance.
         """
-        vectors = finite_vectors(df, vector).select(_doubles(vector))
-        count, _, matrix = _moments(vectors, len(self.axes), self._projection())
+        vectors = finite_vectors(df, vector).select(doubles(vector))
+        count, _, matrix = _moments(vectors, len(self.axes), self.projection())
         return float(np.abs(matrix - np.diag(self.variances > 0)).max(initial=0)) if count else 0.0
 
-    def _projection(self) -> Transform:
+    def projection(self) -> Transform:
+        """`transform` as a function of a matrix of vectors, which is small enough to send to tasks."""
         scaled = self.axes / np.sqrt(np.where(self.variances > 0, self.variances, np.inf))
         return partial(_project, self.covariance.centre, self.covariance.drift, scaled)
 
 
-def fit_whitening(df: DataFrame, components: int, vector: str = "embedding") -> Whitening:
+def fit_whitening(
+    df: DataFrame, components: int, vector: str = "embedding", centre: np.ndarray | None = None
+) -> Whitening:
     """Find the ``components`` directions of the largest variance, or all if there are fewer dimensions.
 
-    The rows count as in `covariance`. A variance that cannot be told from rounding noise becomes 0, as do all beyond
-    the number of distinct vectors less one. Equal variances get some orthonormal basis of their common subspace. An
-    empty table gives no components.
+    The rows and ``centre`` are as in `covariance`. A variance that cannot be told from rounding noise becomes 0, as do
+    all beyond the number of distinct vectors less one. Equal variances get some orthonormal basis of their common
+    subspace. An empty table gives no components.
     """
     if components < 1:
         raise ValueError(f"At least one component must be asked for, got {components}")
-    fitted = covariance(df, vector)
+    fitted = covariance(df, vector, centre)
     variances, axes = eigenpairs(fitted.matrix)
     variances[variances <= variances.max(initial=0) * len(variances) * np.finfo(np.float64).eps] = 0
     return Whitening(fitted, variances[:components], axes[:, :components])
 
 
-def covariance(df: DataFrame, vector: str = "embedding") -> Covariance:
+def covariance(df: DataFrame, vector: str = "embedding", centre: np.ndarray | None = None) -> Covariance:
     """The mean and covariance of a column of vectors, of which repeated ones count each time.
 
-    A vector that is null or holds a null or non-finite entry is left out. Shorter ones are filled up with zeros.
+    A vector that is null or holds a null or non-finite entry is left out. Shorter ones are filled up with zeros. Given
+    a ``centre`` that lies near the mean and has all dimensions, this takes a single pass.
     """
-    vectors = finite_vectors(df, vector).select(_doubles(vector).alias("vector"))
-    count, length = vectors.agg(F.count("*"), F.zeroifnull(F.max(F.size("vector")))).first()
-    if length > MAX_DIMENSIONS:
-        raise ValueError(f"A covariance may have {MAX_DIMENSIONS} dimensions, got a vector of {length}")
-    centre = sum_over_vectors(vectors, length, partial(np.sum, axis=0)) / max(count, 1)
-    _, drift, matrix = _moments(vectors, length, partial(np.add, -centre))
+    vectors = finite_vectors(df, vector).select(doubles(vector).alias("vector"))
+    if centre is None:
+        count, length = vectors.agg(F.count("*"), F.zeroifnull(F.max(F.size("vector")))).first()
+        centre = sum_over_vectors(vectors, length, partial(np.sum, axis=0)) / max(count, 1)
+    if len(centre) > MAX_DIMENSIONS:
+        raise ValueError(f"A covariance may have {MAX_DIMENSIONS} dimensions, got a vector of {len(centre)}")
+    count, drift, matrix = _moments(vectors, len(centre), partial(np.add, -centre))
     return Covariance(count, centre, drift, matrix)
 
 
-def _doubles(vector: str) -> Column:
-    return F.col(vector).cast("array<double>")
-
-
 def _moments(vectors: DataFrame, length: int, centring: Transform) -> tuple[int, np.ndarray, np.ndarray]:
     """In one pass the count, mean and covariance of vectors under a transform that brings their mean close to zero."""
 
@@ -126,5 +126,4 @@ def _project(centre: np.ndarray, drift: np.ndarray, scaled_axes: np.ndarray, vec
 
 
 def _as_column(projection: Transform, vectors: np.ndarray) -> Columns:
-    whitened = projection(vectors)
-    return {"whitened": to_lists(whitened.ravel(), np.arange(len(vectors) + 1) * whitened.shape[1])}
+    return {"whitened": as_vectors(projection(vectors))}

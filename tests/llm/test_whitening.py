@@ -4,10 +4,11 @@ import math
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from aerolag.llm.eigen import eigenpairs, refine
+from aerolag.llm.grid_whitening import ExactMean, exact_mean
 from aerolag.llm.queries import whitening_report
 from aerolag.llm.whitening import covariance, fit_whitening
 from aerolag.operators.reshape import summary_table
@@ -104,3 +105,19 @@ def test_a_deviation_beyond_the_longs_is_null(spark, tmp_path):
     data_dir = write_corpus(tmp_path, embeddings=[{"vec_id": at, "embedding": [at * 2.0**30]} for at in (-1, 0, 1)])
     found = as_tuples(whitening_report(spark, data_dir).select("vec_id", "deviation", "whitened"))
     assert found == [(-1, None, pytest.approx(-(1.5**0.5))), (0, 0, 0), (1, None, pytest.approx(1.5**0.5))]
+
+
+def test_the_mean_is_exact_where_the_sums_exceed_a_long(spark):
+    vectors = [[2**61 - at, -(2**61) + at * at, (-3) ** at] for at in range(11)]
+    mean = exact_mean(summary_table(spark, zip(vectors), "vector array<long>").repartition(3), 3)
+    assert mean.count == 11 and list(zip(mean.whole, mean.rest)) == [divmod(sum(own), 11) for own in zip(*vectors)]
+
+
+@given(st.integers(1, 2**42), st.lists(st.integers(-(2**61), 2**61), min_size=1, max_size=3), st.integers(0, 2**42))
+@example(count=1, vector=[2**31, 2**31], rest=0)
+@example(count=1, vector=[2**31, 2**31 - 1], rest=0)
+@example(count=2**32, vector=[2**32], rest=0)
+def test_a_deviation_is_exact_or_null(count, vector, rest):
+    mean = ExactMean(count, np.zeros(len(vector), np.int64), np.full(len(vector), rest % count))
+    expected = sum((count * entry - rest % count) ** 2 for entry in vector)
+    assert mean.scaled_deviations(np.array([vector])).to_pylist() == [expected if expected < 2**63 else None]
