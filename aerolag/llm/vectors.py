@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -18,6 +20,10 @@ from aerolag.llm.batches import Columns
 
 _NUMBERS_AT_ONCE = 2**18
 _GRID_BOUND = 2.0**61
+# A sum travels in pieces of this many cells. A small one is added up in several lanes, whose results are collected.
+_CELLS_OF_A_PIECE = 2**14
+_BYTES_OF_ALL_LANES = 2**22
+_PIECES = "start long, lane long, cells binary"
 
 
 class Grid(NamedTuple):
@@ -88,20 +94,43 @@ def sum_over_vectors(vectors: DataFrame, length: int, function: Callable[[np.nda
     """The sum of ``function`` over matrices that together hold a table's only column, of doubles or of longs.
 
     ``function`` returns an array of either type whose shape does not depend on the rows. Each task adds up its own
-    arrays and Spark adds the tasks' cell by cell, so only a single one is collected.
+    arrays and sends the result on in packed pieces, which are added as they stream past. What is collected has 4 MiB
+    or the size of one array, however many tasks there are.
     """
     of_doubles = vectors.schema[0].dataType.elementType.simpleString() == "double"
-    zeros = np.zeros_like(function(np.zeros((1, length), np.float64 if of_doubles else np.int64)))
-    kind = "double" if zeros.dtype == np.float64 else "long"
+    example = function(np.zeros((1, length), np.float64 if of_doubles else np.int64))
+    lanes = max(_BYTES_OF_ALL_LANES // max(example.nbytes, _CELLS_OF_A_PIECE), 1)
+    pieces = vectors.mapInArrow(partial(_task_pieces, length, function, lanes), _PIECES)
+    merged = pieces.repartition("start", "lane").mapInArrow(partial(_merged_pieces, example.dtype), _PIECES)
+    total = np.zeros(example.size, example.dtype)
+    for start, cells in _added_pieces(example.dtype, merged.toArrow().to_batches()).items():
+        total[start : start + len(cells)] = cells
+    return total.reshape(example.shape)
 
-    def task_totals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.ravel(sum(map(function, _matrices((batch[0] for batch in batches), length))))
-        if len(cells := np.flatnonzero(totals)):
-            yield pa.record_batch([cells, totals[cells]], ["cell", "total"])
 
-    found = vectors.mapInArrow(task_totals, f"cell long, total {kind}").groupBy("cell").sum("total").toArrow()
-    np.put(zeros, *(column.to_numpy() for column in found.columns))
-    return zeros
+def _task_pieces(
+    length: int, function: Callable[[np.ndarray], np.ndarray], lanes: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    total = np.ravel(sum(map(function, _matrices((batch[0] for batch in batches), length))))
+    for start in range(0, len(total), _CELLS_OF_A_PIECE):
+        if (cells := total[start : start + _CELLS_OF_A_PIECE]).any():
+            yield _piece(start, TaskContext.get().partitionId() % lanes, cells)
+
+
+def _merged_pieces(kind: np.dtype, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (_piece(start, 0, cells) for start, cells in _added_pieces(kind, batches).items())
+
+
+def _added_pieces(kind: np.dtype, batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
+    totals = {}
+    for batch in batches:
+        for start, cells in zip(batch["start"].to_pylist(), batch["cells"]):
+            totals[start] = totals.get(start, 0) + np.frombuffer(cells.as_buffer(), kind)
+    return totals
+
+
+def _piece(start: int, lane: int, cells: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"start": [start], "lane": [lane], "cells": [cells.tobytes()]})
 
 
 def _matrices(batches: Iterable[pa.Array], length: int) -> Iterator[np.ndarray]:

@@ -12,6 +12,7 @@ from aerolag.llm.grid_whitening import ExactMean, exact_mean
 from aerolag.llm.queries import whitening_report
 from aerolag.llm.whitening import covariance, fit_whitening
 from aerolag.operators.reshape import summary_table
+from aerolag.session import using_settings
 from tests.llm import brute_force
 from tests.llm.corpora import assert_working_names_kept, embeddings_with_odd_rows, with_working_names, write_corpus
 from tests.support import as_tuples
@@ -121,3 +122,11 @@ def test_a_deviation_is_exact_or_null(count, vector, rest):
     mean = ExactMean(count, np.zeros(len(vector), np.int64), np.full(len(vector), rest % count))
     expected = sum((count * entry - rest % count) ** 2 for entry in vector)
     assert mean.scaled_deviations(np.array([vector])).to_pylist() == [expected if expected < 2**63 else None]
+
+
+def test_a_covariance_that_travels_in_several_pieces_and_lanes_equals_numpy(spark):
+    vectors = np.random.default_rng(2).normal(size=(40, 300))
+    vectors[:, 50:200] = 0
+    with using_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = covariance(vector_table(spark, vectors.tolist()).repartition(13, "vec_id"))
+    np.testing.assert_allclose(found.matrix, np.cov(vectors.T, bias=True), atol=1e-14)
