@@ -23,7 +23,7 @@ from aerolag.llm.arrays import to_lists
 from aerolag.llm.batches import Columns, add_columns
 from aerolag.llm.components import connected_components
 from aerolag.llm.jaccard import SLICE_BYTES, compare_in_groups, links_between_classes
-from aerolag.llm.rows import KEY, keyed_texts, rows_with_key
+from aerolag.llm.rows import KEY, keyed_texts, rows_with_key, with_others_hidden
 from aerolag.llm.shingles import Similarity
 from aerolag.llm.storage import materialize, materialize_with_total, stored_for_now
 from aerolag.operators.joins import never_broadcast
@@ -122,6 +122,18 @@ def jaccard_classes(
     return joined.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
 
 
+def drop_alike_texts(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: Similarity = Similarity()
+) -> DataFrame:
+    """Keep, with all its columns, the row with the smallest id of each class of `jaccard_classes`.
+
+    Texts that are null or have no words all stay. Rows that share an id stay if that id names the class of any of
+    them, so no class loses its text. Rows with a null id go.
+    """
+    kept = jaccard_classes(docs, doc_id, text, similarity).where("kept").select(F.col("doc_id").alias(doc_id))
+    return with_others_hidden(docs, [doc_id], lambda rows: rows_with_key(rows, kept.distinct()))
+
+
 def _signatures(similarity: Similarity, hasher: CirculantHasher, texts: pa.Array) -> Columns:
     sets = similarity.hashed_sets(texts)
     signatures = np.array([hasher.signature(own) for own in sets])

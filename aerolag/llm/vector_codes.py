@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolag.llm.arrays import from_binary, to_binary, to_lists
@@ -22,6 +22,7 @@ from aerolag.llm.vectors import (
     Grid,
     add_from_vectors,
     as_matrix,
+    as_vectors,
     doubles,
     finite_vectors,
     longest_length,
@@ -60,6 +61,22 @@ class Codebooks:
         restore = partial(_restore, (self.entries + 0.5) / self.scale)
         return add_columns(df, [code], "decoded array<double>", lambda: restore)
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row per ``part`` and ``entry`` with its ``components`` and the ``scale``, to store beside the codes."""
+        part, entry = np.indices(self.entries.shape[:2], np.int32).reshape(2, -1)
+        components, scale = as_vectors(self.entries[part, entry]), np.full(len(part), self.scale)
+        return spark.createDataFrame(pa.table({"part": part, "entry": entry, "components": components, "scale": scale}))
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> Codebooks:
+        """The codebooks in a table of `to_table`. It is an error if that is empty, or lacks or repeats an entry."""
+        rows = table.toArrow().sort_by([("part", "ascending"), ("entry", "ascending")])
+        places = np.array([rows[name].to_numpy() for name in ("part", "entry")])
+        shape, scales = places.max(axis=1, initial=0) + 1, rows["scale"].unique().to_pylist()
+        if len(scales) != 1 or not np.array_equal(places, np.indices(shape).reshape(2, -1)):
+            raise ValueError("Expected one set of codebooks, with every entry of every part once")
+        return cls(np.array(rows["components"].to_pylist(), np.int64).reshape(*shape, -1), scales[0])
+
 
 def fit_codebooks(
     df: DataFrame,

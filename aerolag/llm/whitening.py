@@ -13,12 +13,13 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolag.llm.batches import Columns
 from aerolag.llm.eigen import eigenpairs
-from aerolag.llm.vectors import add_from_vectors, as_vectors, doubles, finite_vectors, sum_over_vectors
+from aerolag.llm.vectors import add_from_vectors, as_matrix, as_vectors, doubles, finite_vectors, sum_over_vectors
 
 # The covariance of this many dimensions takes 128 MiB.
 MAX_DIMENSIONS = 4096
@@ -74,6 +75,33 @@ class Whitening:
         scaled = self.axes / np.sqrt(np.where(self.variances > 0, self.variances, np.inf))
         return partial(_project, self.covariance.centre, self.covariance.drift, scaled)
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row per ``dimension``. Store it to whiten later vectors, such as queries, exactly like the first ones.
+
+        ``variance`` belongs to the component with the row's number, and is NaN beyond the last of them.
+        """
+        count, centre, drift, matrix = self.covariance
+        columns = {
+            "dimension": np.arange(len(centre), dtype=np.int32),
+            "count": np.full(len(centre), count),
+            "centre": centre,
+            "drift": drift,
+            "covariance": as_vectors(matrix),
+            "axes": as_vectors(self.axes),
+            "variance": np.append(self.variances, np.full(len(centre) - len(self.variances), np.nan)),
+        }
+        return spark.createDataFrame(pa.table(columns))
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> Whitening:
+        """The whitening in a table of `to_table`. It is an error if that is empty, or lacks or repeats a dimension."""
+        rows = table.toArrow().sort_by("dimension")
+        if not len(rows) or rows["dimension"].to_pylist() != list(range(len(rows["covariance"][0]))):
+            raise ValueError("Expected one whitening, with every dimension once")
+        matrix, axes = (as_matrix(rows[name].combine_chunks(), len(rows[name][0])) for name in ("covariance", "axes"))
+        centre, drift, variances = (rows[name].to_numpy() for name in ("centre", "drift", "variance"))
+        return cls(Covariance(rows["count"][0].as_py(), centre, drift, matrix), variances[: axes.shape[1]], axes)
+
 
 def fit_whitening(
     df: DataFrame, components: int, vector: str = "embedding", centre: np.ndarray | None = None
@@ -121,8 +149,8 @@ def _moments(vectors: DataFrame, length: int, centring: Transform) -> tuple[int,
 
 
 def _project(centre: np.ndarray, drift: np.ndarray, scaled_axes: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    # Unlike a matrix product, einsum rounds a row alike wherever it stands in the batch.
-    return np.einsum("rd,dc->rc", vectors - centre - drift, scaled_axes)
+    # Unlike a matrix product, einsum rounds a row alike wherever it stands in the batch, given one layout of the axes.
+    return np.einsum("rd,dc->rc", vectors - centre - drift, np.asfortranarray(scaled_axes))
 
 
 def _as_column(projection: Transform, vectors: np.ndarray) -> Columns:

@@ -10,11 +10,11 @@ from hypothesis import strategies as st
 
 from aerolag.llm import minhash
 from aerolag.llm.jaccard import links_between_classes, rare_shingle_contacts
-from aerolag.llm.minhash import CirculantHasher, banding, jaccard_classes
+from aerolag.llm.minhash import CirculantHasher, banding, drop_alike_texts, jaccard_classes
 from aerolag.llm.queries import minhash_classes
 from aerolag.llm.shingles import Similarity
 from tests.llm import brute_force
-from tests.llm.corpora import by_id, frame, prose, read_texts, text, with_working_names
+from tests.llm.corpora import assert_working_names_kept, by_id, frame, prose, read_texts, text, with_working_names
 from tests.support import as_tuples
 
 FOUR_WORDS = Similarity(words=4)
@@ -131,3 +131,14 @@ def test_odd_rows_have_their_stated_results(spark):
         (None, 1, None, False),
         (None, 100, 4, False),
     ]
+
+
+def test_dropping_keeps_a_whole_row_of_every_class(spark):
+    words = prose("original", 300)
+    rows = [(5, text(words)), (3, edited(words, 1, 1)), (4, "a"), (6, "A"), (6, "b"), (None, "c"), (1, None), (2, "")]
+    ids, texts = zip(*rows)
+    docs = with_working_names(frame(spark, texts, ids)).selectExpr("'old' AS kept", "*")
+    left = drop_alike_texts(docs).collect()
+    assert {(row.doc_id, row.text) for row in left} == set(rows) - {(5, text(words)), (None, "c")} and len(left) == 6
+    assert list(left[0].asDict()) == docs.columns and {row.kept for row in left} == {"old"}
+    assert_working_names_kept(left)

@@ -6,7 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from aerolag.llm.queries import vector_code_report
-from aerolag.llm.vector_codes import fit_codebooks
+from aerolag.llm.vector_codes import Codebooks, fit_codebooks
 from aerolag.llm.walsh import nearest_entries, walsh_hadamard
 from aerolag.operators.reshape import summary_table
 from tests.llm import brute_force
@@ -91,3 +91,14 @@ def test_decoding_leaves_the_stated_error_and_training_lowers_it(spark, small_di
 def test_components_too_large_for_exact_distances_are_refused(spark):
     with pytest.raises(OverflowError, match="smaller scale"):
         fit_codebooks(summary_table(spark, [(1, [1e30] * 16)], SCHEMA))
+
+
+def test_stored_codebooks_come_back_whole_or_not_at_all(spark, tmp_path):
+    entries = np.random.default_rng(4).integers(-99, 99, (3, 5, 2))
+    Codebooks(entries, scale=8).to_table(spark).repartition(2).write.parquet(f"{tmp_path}/codebooks")
+    stored = spark.read.parquet(f"{tmp_path}/codebooks")
+    loaded = Codebooks.from_table(stored)
+    assert (loaded.entries.tolist(), loaded.scale) == (entries.tolist(), 8)
+    for damaged in (stored.where("part + entry != 1"), stored.union(stored), stored.limit(0)):
+        with pytest.raises(ValueError, match="every entry of every part once"):
+            Codebooks.from_table(damaged)

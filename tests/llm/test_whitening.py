@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from aerolag.llm.eigen import eigenpairs, refine
 from aerolag.llm.grid_whitening import ExactMean, exact_mean
 from aerolag.llm.queries import whitening_report
-from aerolag.llm.whitening import covariance, fit_whitening
+from aerolag.llm.whitening import Whitening, covariance, fit_whitening
 from aerolag.operators.reshape import summary_table
 from aerolag.session import using_settings
 from tests.llm import brute_force
@@ -130,3 +130,16 @@ def test_a_covariance_that_travels_in_several_pieces_and_lanes_equals_numpy(spar
     with using_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         found = covariance(vector_table(spark, vectors.tolist()).repartition(13, "vec_id"))
     np.testing.assert_allclose(found.matrix, np.cov(vectors.T, bias=True), atol=1e-14)
+
+
+def test_a_stored_whitening_gives_later_vectors_the_same_bits(spark, tmp_path):
+    first, later = (vector_table(spark, own) for own in np.random.default_rng(3).normal(9, 2, (2, 30, 5)).tolist())
+    fitted = fit_whitening(first, components=3)
+    fitted.to_table(spark).repartition(2).write.parquet(f"{tmp_path}/whitening")
+    stored = spark.read.parquet(f"{tmp_path}/whitening")
+    loaded = Whitening.from_table(stored)
+    assert as_tuples(loaded.transform(later)) == as_tuples(fitted.transform(later))
+    assert (loaded.covariance.count, loaded.explained.tolist()) == (30, fitted.explained.tolist())
+    for damaged in (stored.where("dimension < 4"), stored.union(stored), stored.limit(0)):
+        with pytest.raises(ValueError, match="every dimension once"):
+            Whitening.from_table(damaged)
