@@ -1,9 +1,13 @@
 """Ridge regression with one weight for every value of some categories, however many values they have.
 
-One pass counts how often every two values occur together, which gives the normal equations as a sparse table.
-Conjugate gradients then solve them with joins, so neither the weights nor the equations need fit one machine. Frequent
-values are what makes the equations hard, since the penalty outweighs the counts of rare ones. Their bounded block is
-therefore inverted exactly as a preconditioner, which leaves a number of steps that does not grow with the table.
+Conjugate gradients solve the normal equations. While the weights are few enough to broadcast, each step is one pass
+over the cached rows, which are never shuffled (`aerolag.models.indicator_sums`). Beyond that, one pass counts how often
+every two values occur together, which gives the equations as a sparse table, and the same steps are taken with joins.
+So neither the weights nor the equations need fit one machine.
+
+Frequent values are what makes the equations hard, since the penalty outweighs the counts of rare ones. Their bounded
+block is therefore inverted exactly as a preconditioner, which leaves a number of steps that does not grow with the
+table.
 """
 
 from __future__ import annotations
@@ -12,18 +16,25 @@ import math
 from collections.abc import Callable, Mapping
 
 import numpy as np
+import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from aerolag.functions.columns import named, number
+from aerolag.models.indicator_sums import count_together, gram_product, pack_places
 from aerolag.operators.cleaning import complete_rows
 from aerolag.operators.encoding import look_up_categories
 from aerolag.operators.joins import never_broadcast
+from aerolag.operators.ordering import write_in_order
 from aerolag.operators.reshape import summary_table
-from aerolag.session import checkpoint
+from aerolag.session import cached, checkpoint, new_folder
+from aerolag.sources.commits import CommitFolder
 
 INTERCEPT = "intercept"
 FREQUENT_VALUES = 2000
+# A vector of this many weights takes 16 MB.
+MAX_BROADCAST_WEIGHTS = 2_000_000
 
 _MAX_STEPS = 500
 
@@ -43,22 +54,27 @@ def fit_effects(
     """
     if alpha <= 0:
         raise ValueError(f"Only a positive alpha makes the weights unique, got {alpha}")
-    rows = complete_rows(df, [label]).select(F.array_compact(F.array(_terms(categories))).alias("terms"), label)
-    combinations = rows.groupBy("terms").agg(F.count("*").alias("rows"), F.sum(number(label)).alias("total"))
-    pairs = combinations.withColumn("term", F.explode("terms")).withColumn("other", F.explode("terms"))
-    pairs, counted = _measured(
-        pairs.groupBy("term", "other").agg(F.sum("rows").alias("rows"), F.sum("total").alias("total")),
-        rows=F.max("rows"),
-    )
-    penalty = alpha * (counted["rows"] or 0)
-    is_penalised = (F.col("term") == F.col("other")) & (F.col("term") != f"{INTERCEPT}=")
-    matrix = pairs.withColumn("entry", F.col("rows") + F.when(is_penalised, penalty).otherwise(0.0))
+    labelled = complete_rows(df, [label])
+    rows = labelled.select(F.array_compact(F.array(_terms(categories))).alias("terms"), label)
+    sums = F.count("*").alias("rows"), F.sum(number(label)).alias("total")
+    by_term = labelled.select(F.explode(F.array(_terms(categories))).alias("term"), label).groupBy("term").agg(*sums)
+    terms, counted = _measured(by_term.dropna(subset="term"), rows=F.zeroifnull(F.max("rows")), terms=F.count("*"))
+    penalty = alpha * counted["rows"]
+    own_penalty = F.when(F.col("term") != f"{INTERCEPT}=", penalty).otherwise(0.0)
 
     # No eigenvalue is below the penalty over the number of terms in a row, which bounds the error by the residual.
-    largest_residual = tolerance * min(penalty, counted["rows"] or 0) / (2 * (len(categories) + 1) ** 1.5)
-    solution = _solve(matrix, largest_residual, frequent_values)
-    category, value = (F.split("term", "=", 2)[part] for part in (0, 1))
-    return solution.select(category.alias("category"), value.alias("value"), "weight")
+    largest_residual = tolerance * min(penalty, counted["rows"]) / (2 * (len(categories) + 1) ** 1.5)
+    if 0 < counted["terms"] <= MAX_BROADCAST_WEIGHTS:
+        numbered = _by_frequency(terms.withColumn("penalty", own_penalty))
+        with cached(pack_places(_places(labelled, categories, numbered), counted["rows"])) as blocks:
+            solution = _solve_in_passes(blocks, numbered, largest_residual, frequent_values)
+    else:
+        combinations = rows.groupBy("terms").agg(*sums)
+        pairs = combinations.withColumn("term", F.explode("terms")).withColumn("other", F.explode("terms"))
+        pairs = pairs.groupBy("term", "other").agg(F.sum("rows").alias("rows"), F.sum("total").alias("total"))
+        entry = F.col("rows") + F.when(F.col("term") == F.col("other"), own_penalty).otherwise(0.0)
+        solution = _solve_by_joins(checkpoint(pairs).withColumn("entry", entry), largest_residual, frequent_values)
+    return solution.select(*_category_and_value(), "weight")
 
 
 def add_prediction(df: DataFrame, categories: Mapping[str, Column], effects: DataFrame, name: str) -> DataFrame:
@@ -76,7 +92,43 @@ def _terms(categories: Mapping[str, Column]) -> list[Column]:
     return [F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in values.items()]
 
 
-def _solve(matrix: DataFrame, largest_residual: float, frequent_values: int) -> DataFrame:
+def _category_and_value() -> list[Column]:
+    return [F.split("term", "=", 2)[part].alias(name) for part, name in enumerate(["category", "value"])]
+
+
+def _by_frequency(terms: DataFrame) -> DataFrame:
+    """The terms with a ``place`` from 1, the most frequent first."""
+    folder = CommitFolder(terms.sparkSession, new_folder(terms.sparkSession, "terms"))
+    return write_in_order(terms.withColumn("rarity", -F.col("rows")), ["rarity", "term"], folder, "place")
+
+
+def _places(df: DataFrame, categories: Mapping[str, Column], terms: DataFrame) -> DataFrame:
+    """For each row the places of its terms, with 0 for a null value."""
+    wanted = {f"_place_{at}": own for at, own in enumerate({INTERCEPT: F.lit(""), **categories}.items())}
+    return look_up_categories(df, terms.select(*_category_and_value(), "place"), wanted).select(*wanted).fillna(0)
+
+
+def _solve_in_passes(blocks: RDD, terms: DataFrame, largest_residual: float, frequent_values: int) -> DataFrame:
+    """Preconditioned conjugate gradients, with all vectors as arrays in the order of the terms' places."""
+    figures = terms.select("place", F.col("rows").cast("double"), "penalty", "total").toArrow().sort_by("place")
+    places, counts, penalties, residual = (column.to_numpy() for column in figures.columns)
+    diagonal, frequent = counts + penalties, min(frequent_values, len(places))
+    inverse = np.linalg.inv(count_together(blocks, frequent) + np.diag(diagonal[:frequent]))
+    weights, direction, last_alignment = np.zeros(len(places)), np.zeros(len(places)), math.inf
+    for _ in range(_MAX_STEPS):
+        if np.linalg.norm(residual) <= largest_residual:
+            solved = terms.sparkSession.createDataFrame(pa.table({"place": places, "weight": weights}))
+            return terms.join(never_broadcast(solved), "place")
+        guess = np.append(inverse @ residual[:frequent], residual[frequent:] / diagonal[frequent:])
+        alignment = residual @ guess
+        direction, last_alignment = guess + alignment / last_alignment * direction, alignment
+        effect = gram_product(blocks, direction) + penalties * direction
+        step = alignment / (direction @ effect)
+        weights, residual = weights + step * direction, residual - step * effect
+    raise RuntimeError(f"The weights did not converge in {_MAX_STEPS} steps")
+
+
+def _solve_by_joins(matrix: DataFrame, largest_residual: float, frequent_values: int) -> DataFrame:
     """Preconditioned conjugate gradients, with all vectors as columns of a table that has a row per ``term``."""
     diagonal = matrix.where("term = other")
     precondition = _preconditioner(matrix, diagonal.orderBy(F.desc("rows"), "term").limit(frequent_values))
