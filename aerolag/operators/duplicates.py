@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aerolag.functions.columns import comparable_value_of
-from aerolag.operators.joins import as_lookup
+from aerolag.operators.joins import as_lookup, measure_lookup
 
 
 def content_digest(fields: StructType) -> dict[str, Column]:
@@ -31,3 +31,24 @@ def later_copies(digests: DataFrame, row_id: str, digest: Sequence[str]) -> Data
     groups = digests.groupBy(*digest).agg(F.min(row_id).alias("_first_id"), F.count("*").alias("_copies"))
     repeated = as_lookup(groups.where(F.col("_copies") > 1).drop("_copies"))
     return digests.join(repeated, list(digest)).where(F.col(row_id) > F.col("_first_id")).select(row_id)
+
+
+def split_off_sole_rows(
+    df: DataFrame, key: Sequence[str], others: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Rows whose key is sure to occur in no other row, here or in ``others``, and the rest.
+
+    Only a hash of each key is shuffled, so that the sole rows can skip a shuffle of all their columns. If the repeated
+    hashes are too many to broadcast, all rows count as the rest.
+    """
+    code = F.xxhash64(*key)
+    codes = df.select(code.alias("_code"), F.lit(True).alias("_own"))
+    if others is not None:
+        alike = others.select([F.col(name).cast(df.schema[name].dataType) for name in key])
+        codes = codes.union(alike.select(code, F.lit(False)))
+    shared = codes.groupBy("_code").agg(((F.count("*") > 1) & F.bool_or("_own")).alias("_shared"))
+    repeated, is_small = measure_lookup(shared.where("_shared").select("_code"))
+    if not is_small:
+        return df.limit(0), df
+    sole, rest = (df.join(F.broadcast(repeated), code == F.col("_code"), how) for how in ("anti", "semi"))
+    return sole, rest

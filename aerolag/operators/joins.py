@@ -24,11 +24,17 @@ def as_lookup(table: DataFrame) -> DataFrame:
     airport to attach a few thousand airport figures. A table over the limit (``spark.aerolag.broadcastBytes``) is
     joined by shuffle, where adaptive execution splits the partitions of hot keys.
     """
+    stored, is_small = measure_lookup(table)
+    return F.broadcast(stored) if is_small else never_broadcast(stored)
+
+
+def measure_lookup(table: DataFrame) -> tuple[DataFrame, bool]:
+    """Compute a lookup table once, and tell whether it is small enough to broadcast."""
     row_bytes = sum(map(_field_bytes, table.schema), F.lit(_BYTES_PER_ROW))
     size = Observation()
     stored = checkpoint(table.observe(size, F.sum(row_bytes).alias("bytes")))
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(stored) if (size.get["bytes"] or 0) <= limit else never_broadcast(stored)
+    return stored, (size.get["bytes"] or 0) <= limit
 
 
 def never_broadcast(table: DataFrame) -> DataFrame:

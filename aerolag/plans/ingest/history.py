@@ -12,8 +12,8 @@ from pyspark.sql.types import BooleanType, StructType
 from aerolag.features.labels import ROW_ID
 from aerolag.functions.columns import named
 from aerolag.operators.cleaning import nan_to_null
-from aerolag.operators.duplicates import content_digest
-from aerolag.operators.joins import never_broadcast
+from aerolag.operators.duplicates import content_digest, split_off_sole_rows
+from aerolag.operators.joins import as_lookup, never_broadcast
 from aerolag.plans.ingest.csv_tables import write_data_folder
 from aerolag.schemas import FLIGHTS, LONG, schema_of, without
 from aerolag.sources.keyed_table import KeyedTable
@@ -46,7 +46,7 @@ class FlightHistory:
 
     def read(self) -> DataFrame:
         """One row per flight. ``corrected`` says whether any two of its reports differ in more than their id."""
-        return self._table.read()
+        return self._table.read_whole()
 
     def reports(self) -> DataFrame:
         """Every report that has been merged, once."""
@@ -61,7 +61,7 @@ class FlightHistory:
         """Take in some reports, which may overlap earlier loads and come in any order.
 
         Only the flights that they concern are written. Earlier ids and flights are read only within the load's ranges
-        of ids and dates.
+        of ids and dates, and a flight's only report is written without being shuffled.
         """
         ids = F.count("*"), F.count_distinct(ROW_ID), F.min(ROW_ID), F.max(ROW_ID)
         row_count, id_count, *id_range = load.agg(*ids).first()
@@ -75,10 +75,11 @@ class FlightHistory:
         name = str(len(self._table.loads()))
         logged = self._log.commit(nan_to_null(unseen.to(FLIGHTS)).write.parquet, name)
         new = self._log.read_parquet(FLIGHTS, [logged]).where(_has_key())
-        dates = new.agg(F.min("fl_date"), F.max("fl_date")).first()
-        earlier = self._table.read(matching=never_broadcast(new.select(*FLIGHT_KEY).distinct()))
+        in_range = F.col("fl_date").between(*new.agg(F.min("fl_date"), F.max("fl_date")).first())
         singles = new.withColumns({"report_count": F.lit(1), "corrected": F.lit(False)})
-        self._table.upsert(name, _combined(singles.unionByName(earlier.where(F.col("fl_date").between(*dates)))))
+        sole, repeated = split_off_sole_rows(singles, FLIGHT_KEY, self._table.stored_keys().where(in_range))
+        earlier = self._table.read(matching=as_lookup(repeated.select(*FLIGHT_KEY).distinct())).where(in_range)
+        self._table.upsert(name, sole.unionByName(_combined(repeated.unionByName(earlier))))
 
 
 def flight_history_merge(

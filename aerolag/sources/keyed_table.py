@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aerolag.operators.duplicates import split_off_sole_rows
 from aerolag.sources import files
 from aerolag.sources.commits import Commit, CommitFolder
 
@@ -49,13 +50,22 @@ class KeyedTable:
             touched = ",".join(str(number) for (number,) in matching.select(self._division()).distinct().collect())
             patterns = [f"{path}/division={{{touched}}}" for path in paths]
             paths = [found for pattern in patterns for found in files.glob(self.folder.spark, pattern)]
-        versions = self.folder.read_parquet(StructType([*self.schema]).add("commit", "string"), paths)
+        versions = self._versions(paths)
         if matching is not None:
             versions = versions.join(matching, [name for name in self.key if name in matching.columns], "semi")
-        if len(commits) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))
-            versions = versions.withColumn("_age", age).where(F.col("_age") == 1)
-        return versions.select(self.schema.names)
+        return (self._newest(versions) if len(commits) > 1 else versions).select(self.schema.names)
+
+    def read_whole(self) -> DataFrame:
+        """Like `read`, for all rows of a wide table: a pass over the keys spares those with one version the shuffle."""
+        paths = [commit.path for commit in self._live_commits()]
+        if len(paths) <= 1:
+            return self.read()
+        sole, replaced = split_off_sole_rows(self._versions(paths), self.key)
+        return sole.select(self.schema.names).union(self._newest(replaced).select(self.schema.names))
+
+    def stored_keys(self) -> DataFrame:
+        """Every key, once for each of its stored versions. This needs no shuffle."""
+        return self._versions([commit.path for commit in self._live_commits()]).select(self.key)
 
     def upsert(self, load: str, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which must be distinct by key, and record the name of the load with them."""
@@ -64,6 +74,13 @@ class KeyedTable:
         if earlier >= self.max_changes:
             self._write(self.read(), _WHOLE)
 
+    def _versions(self, paths: Sequence[str]) -> DataFrame:
+        return self.folder.read_parquet(StructType([*self.schema]).add("commit", "string"), paths)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))
+        return versions.withColumn("_age", age).where(F.col("_age") == 1)
+
     def _write(self, rows: DataFrame, name: str) -> None:
         writer = rows.write
         if self.divisions > 1:

@@ -7,7 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from aerolag.catalog import jobs
+from aerolag.operators.joins import BROADCAST_LIMIT_SETTING
+from aerolag.plans.ingest import history as merging
 from aerolag.plans.ingest.history import FLIGHT_KEY, FlightHistory, flight_history_merge
+from aerolag.session import using_settings
+from aerolag.sources.keyed_table import KeyedTable
 from aerolag.sources.output import JobOutput
 from aerolag.sources.tables import read_table
 from tests.support import as_tuples, assert_same_table, expected_result, stop_before_commit, write_tables
@@ -83,3 +87,19 @@ def test_feature_jobs_read_the_written_history(spark, small_dir, tmp_path):
     same_rows = write_tables(tmp_path / "same", flights=history.toArrow().to_pylist(), weather=weather)
     features = jobs()["linear_feature_table"](spark, output.folder("tables").latest())
     assert_same_table(features, expected_result(same_rows, "linear_feature_table"))
+
+
+def test_only_flights_with_several_reports_are_shuffled_whole(spark, tmp_path, monkeypatch):
+    grouped, ranked, combined, newest = [], [], merging._combined, KeyedTable._newest
+    monkeypatch.setattr(merging, "_combined", lambda rows: grouped.append(rows.count()) or combined(rows))
+    monkeypatch.setattr(KeyedTable, "_newest", lambda table, rows: ranked.append(rows.count()) or newest(table, rows))
+    flights = [{"flight_id": at, **FLIGHT, "mkt_carrier_fl_num": at % 98} for at in range(100)]
+    found = flight_history_merge(spark, write_tables(tmp_path, flights=flights), loads=2)
+    assert as_tuples(found.select("flight_id", "report_count")) == [(at, 1 + (at >= 98)) for at in range(2, 100)]
+    assert (grouped, ranked) == ([0, 4], [4])
+
+
+def test_repeated_flights_that_are_too_many_to_broadcast_are_merged_alike(spark, small_dir):
+    with using_settings(spark, {BROADCAST_LIMIT_SETTING: "-1"}):
+        found = flight_history_merge(spark, small_dir)
+    assert_same_table(found, expected_result(small_dir, "flight_history_merge"))
